@@ -1,0 +1,85 @@
+"""Shared storage: checkpoints that outlive an executor, and folders on any Hadoop file system."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stayscope.session import map_concurrently
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder, named by ``spark.checkpoint.dir``, that every executor can reach.
+
+    A temporary folder stands in only for a local session that names none.
+    """
+    context = spark.sparkContext
+    registered = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or registered
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="stayscope-")
+    if not registered:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where the loss of an executor cannot touch them.
+
+    Column pruning stops at a checkpoint, so select what is needed first.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_all(rows: DataFrame, *reports: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """Compute several independent reports on the same rows side by side."""
+    shared_folder(rows.sparkSession)
+    return map_concurrently(rows.sparkSession, lambda report: materialize(report(rows)), reports)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in shared storage."""
+    return f"{shared_folder(spark)}/stayscope-{purpose}-{uuid.uuid4().hex}"
+
+
+class Location:
+    """A path on whichever file system the session resolves it to: local, HDFS or object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def depth(self) -> int:
+        """The number of components in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def touch(self) -> None:
+        """Create an empty marker file, failing if it is already there."""
+        self._files.create(self._path, False).close()
+
+    def rename_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is not taken yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self._path} to {target._path}")
