@@ -11,7 +11,7 @@ from stayscope.modeling.encoding import NO_FOLD, Encoding, fit_encodings
 from stayscope.modeling.logistic import LogisticModel, fit_logistic
 from stayscope.modeling.trees import TreeModel, fit_boosted, fit_forest, fit_tree
 from stayscope.schema import PREDICTORS
-from stayscope.sources.storage import materialize
+from stayscope.storage import Location, materialize
 
 ChurnModel = LogisticModel | TreeModel
 
@@ -65,10 +65,12 @@ def fit_model(name: str, customers: DataFrame) -> ChurnModel:
     return learner(training, fit_encodings(training)[NO_FOLD])
 
 
-def load_model(spark: SparkSession, folder: str) -> ChurnModel:
-    """Load what a model's ``save`` wrote to ``folder``."""
-    terms = spark.read.parquet(f"{folder}/terms")
+def load_model(spark: SparkSession, path: str) -> ChurnModel:
+    """Load the folder that a model's ``save`` wrote, or a bare table of logistic terms."""
+    if not Location(spark, f"{path}/terms").exists():
+        return LogisticModel.from_table(spark.read.parquet(path))
+    terms = spark.read.parquet(f"{path}/terms")
     name = terms.first().model
     if name == LogisticModel.name:
         return LogisticModel.from_table(terms)
-    return TreeModel.load(name, terms, folder)
+    return TreeModel.load(name, terms, path)

@@ -19,7 +19,7 @@ from stayscope.operators.campaign import assign_interventions
 from stayscope.operators.reshape import constant_table
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.schema import PREDICTORS
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 RECONSTRUCTION_TOLERANCE = 1e-10
 # Contributions this close to zero are rounding noise and are not reported as factors.
@@ -49,6 +49,8 @@ class Explainer:
     @classmethod
     def fit(cls, model: LogisticModel, background: DataFrame) -> "Explainer":
         """Measure the background in one scan. After that, explaining needs no shuffle."""
+        if not isinstance(model, LogisticModel):
+            raise DataCheckError("only a logistic model can be split into exact contributions")
         require_columns(background, model.features, "explaining")
 
         def mean(term: Term) -> str:
@@ -166,19 +168,21 @@ class Explainer:
 
         Scoring, assigning and explaining fuse into one scan, followed by one small aggregation.
         """
-        scored = self.contributions(features).selectExpr(
-            "*", "predicted_probability AS probability", f"explode({_smallest('-{}', 1)}) AS factor"
+        inputs = F.struct(*PREDICTORS).alias("inputs")
+        campaign = assign_interventions(
+            self.model.score(features).select("*", inputs), threshold, keep=["inputs"]
         )
+        explained = self.contributions(campaign.select("primary_intervention", "inputs.*"))
         raises = f"factor.amount > {literal(NEGLIGIBLE)}"
         leading = named(leading_factor=f"if({raises}, {_FEATURE}, 'none')")
         of_intervention = F.sum("customers").over(Window.partitionBy("primary_intervention"))
         return (
-            assign_interventions(scored, threshold, keep=["factor"])
+            explained.selectExpr("*", f"explode({_smallest('-{}', 1)}) AS factor")
             .groupBy("primary_intervention", *leading)
             .agg(
                 *named(
                     customers="count(*)",
-                    expected_churners="sum(predicted_churn_probability)",
+                    expected_churners="sum(predicted_probability)",
                     mean_contribution=f"avg(factor.amount) FILTER (WHERE {raises})",
                 )
             )

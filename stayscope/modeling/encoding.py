@@ -20,7 +20,7 @@ from stayscope.operators.quantiles import quantile
 from stayscope.operators.reshape import constant_table, group_by_each, stack
 from stayscope.schema import BLANK_LABELS, CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 from stayscope.session import run_concurrently
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 TERM_SCHEMA = (
     "term string, kind string, feature string, level string, "
@@ -57,13 +57,15 @@ class Term:
     def raw(self, source: str | None = None) -> str:
         """SQL for ``x``, from the predictor's column or from another ``source`` expression."""
         source = source or self.feature
+        if self.kind == "level" and self.if_null == 0:
+            return f"double({source} <=> {literal(self.level)})"
         known = source if self.kind == "numeric" else f"{source} = {literal(self.level)}"
         return f"coalesce(double({known}), {literal(self.if_null)})"
 
     def scaled(self, x: str) -> str:
         if (self.center, self.scale) == (0, 1):
             return x
-        return f"(({x} - {literal(self.center)}) / {literal(self.scale)})"
+        return f"(({x} - {literal(self.center)}) * {literal(1 / self.scale)})"
 
     def value(self, source: str | None = None) -> str:
         return self.scaled(self.raw(source))

@@ -13,7 +13,7 @@ from stayscope.modeling.logistic import LogisticModel
 from stayscope.operators.quantiles import exact_quantiles
 from stayscope.operators.reshape import constant_table, group_by_each, with_summary
 from stayscope.schema import BLANK_LABELS
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 PROFILED_NUMBERS = ("tenure_in_months", "monthly_charge", "number_of_referrals")
 PROFILED_LABELS = (

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from stayscope.modeling.splits import SEED
 from stayscope.operators.ordering import shuffled_positions
 from stayscope.schema import PREDICTORS
 from stayscope.session import ship_with_tasks
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -40,10 +41,10 @@ _TRIAL = ["slot", "repeat"]
 _PIECES = "slot long, repeat long, band long, churn_flag long, n long, scores binary, ties binary"
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    """The ``shares`` of a table's rows in position order, as predictors by customers."""
-    shares = table["shares"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    return np.ascontiguousarray(shares[np.argsort(table["position"].to_numpy())].T)
+def _matrix(table: pa.Table, *order_by: str) -> np.ndarray:
+    """The ``shares`` of a table's rows in the given order, as predictors by rows."""
+    shares = pc.list_flatten(table["shares"]).to_numpy().reshape(len(table), -1)
+    return shares[np.lexsort([table[column].to_numpy() for column in reversed(order_by)])].T
 
 
 def _other_shares(shares: np.ndarray) -> np.ndarray:
@@ -66,13 +67,13 @@ def _cut(scores: np.ndarray, edges: np.ndarray) -> Iterator[dict]:
 
 
 def _rescore(block: pa.Table, edges: np.ndarray) -> pa.Table:
-    repeats = block["repeat"].to_numpy()
-    customers = block.filter(repeats == _UNSHUFFLED)
-    others = _other_shares(_matrix(customers))
-    flags = customers.sort_by("position")["churn_flag"].to_numpy()
+    """Score a block's customers for every trial. Its unshuffled rows carry the outcomes."""
+    flags = block.select(["position", "churn_flag"]).drop_null().sort_by("position")[1].to_numpy()
+    deals = np.hsplit(_matrix(block, "repeat", "position"), len(block) // len(flags))
+    others = _other_shares(deals[0])
     pieces = []
-    for repeat in np.unique(repeats).tolist():
-        trials = others + _matrix(block.filter(repeats == repeat))
+    for repeat, shares in enumerate(deals, start=_UNSHUFFLED):
+        trials = np.add(others, shares, order="C")
         for flag in (0, 1):
             for slot, scores in enumerate(np.compress(flags == flag, trials, axis=1)):
                 labels = {"slot": slot, "repeat": repeat, "churn_flag": flag}
@@ -105,7 +106,8 @@ def _band_edges(customers: DataFrame, bands: int) -> np.ndarray:
     """Per predictor, scores that cut a shuffled ranking evenly. They affect only the balance."""
     if bands == 1:
         return np.empty((len(PREDICTORS), 0))
-    pilot = _matrix(customers.where(F.col("position") < bands * PILOT_ROWS_PER_BAND).toArrow())
+    sample = customers.where(F.col("position") < bands * PILOT_ROWS_PER_BAND)
+    pilot = _matrix(sample.toArrow(), "position")
     scores = _other_shares(pilot) + np.roll(pilot, 1, axis=1)
     return np.quantile(scores, np.arange(1, bands) / bands, axis=1, method="lower").T
 

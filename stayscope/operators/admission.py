@@ -101,7 +101,7 @@ def _turning_points(
     """In each plan's block, the first candidate who breaks the budget or takes the last seat."""
     ranking = Window.partitionBy("plan").orderBy(*order_by)
     so_far = ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turns = {plan: f"spent > {walk.budget} OR seated = {walk.seats}" for plan, walk in walks.items()}
+    turns = {p: f"spent > {walk.budget} OR seated = {walk.seats}" for p, walk in walks.items()}
     first = f"min(struct(seated, spent, _cost AS cost, struct({', '.join(order_by)}) AS position))"
     return (
         undecided.where(_per_plan({p: f"{BLOCK} = {walk.block}" for p, walk in walks.items()}))

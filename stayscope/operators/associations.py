@@ -4,9 +4,11 @@ All of them start from value counts, so equal values merge before any shuffle ho
 are. Only the finished statistics, one row per field, meet in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from stayscope.functions.tails import chi_square_p_value
 from stayscope.operators.joins import BYTES_PER_FIELD, lookup
 from stayscope.operators.ordering import running_totals
 from stayscope.operators.quantiles import quantile, value_counts
-from stayscope.operators.reshape import group_by_each, summarize_each, with_summary
+from stayscope.operators.reshape import group_by_each, repeat_for, with_summary
 from stayscope.schema import MEASURES, YES_NO_COLUMNS
-from stayscope.sources.storage import materialize
+from stayscope.session import ship_with_tasks
+from stayscope.storage import materialize
+
+ship_with_tasks(__name__)
 
 CATEGORICAL_FIELDS = (
     *(column for column in YES_NO_COLUMNS if column != "churn_label"),
@@ -176,6 +181,17 @@ def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows
 
 
+def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's sums of products for all pairs of columns: one matrix product for 120 SQL sums."""
+    products, rows = 0, 0
+    for batch in batches:
+        columns = np.stack([column.to_numpy() for column in batch.columns])
+        products, rows = products + (columns @ columns.T).ravel(), rows + len(batch)
+    if rows:
+        cells = np.arange(len(products), dtype=np.int32)
+        yield pa.record_batch({"cell": cells, "product": products, "n": [rows] * len(cells)})
+
+
 def redundant_pairs(
     features: DataFrame, measures: Sequence[str] = MEASURES, minimum: float = REDUNDANT_CORRELATION
 ) -> DataFrame:
@@ -187,22 +203,24 @@ def redundant_pairs(
     complete = features.dropna(subset=list(measures)).selectExpr(
         "customer_id", *(f"double({measure}) AS {measure}" for measure in measures)
     )
-
-    def product(first: str, second: str) -> str:
-        return f"sum({first}_rank * {second}_rank)"
-
-    pairs = summarize_each(
-        _centred_ranks(complete, measures),
-        (
-            {
-                "feature_1": literal(a),
-                "feature_2": literal(b),
-                "spearman_correlation": (
-                    f"try_divide({product(a, b)}, sqrt({product(a, a)} * {product(b, b)}))"
-                ),
-                "customers": "count(*)",
-            }
-            for a, b in combinations(measures, 2)
-        ),
+    ranks = _centred_ranks(complete, measures).selectExpr(*(f"{m}_rank" for m in measures))
+    in_cell_order = "sort_array(collect_list(struct(cell, product))).product"
+    products = (
+        ranks.mapInArrow(_cross_products, "cell int, product double, n long")
+        .groupBy("cell")
+        .agg(*named(product="sum(product)", n="sum(n)"))
+        .select(*named(matrix=in_cell_order, n="max(n)"))
+    )
+    width = len(measures)
+    pairs = (
+        {"feature_1": measures[a], "feature_2": measures[b], "a": a, "b": b}
+        for a, b in combinations(range(width), 2)
+    )
+    spread = f"sqrt(get(matrix, a * {width} + a) * get(matrix, b * {width} + b))"
+    correlations = repeat_for(products, pairs).selectExpr(
+        "feature_1",
+        "feature_2",
+        f"try_divide(get(matrix, a * {width} + b), {spread}) AS spearman_correlation",
+        "n AS customers",
     )
-    return pairs.where(F.abs("spearman_correlation") >= minimum)
+    return correlations.where(F.abs("spearman_correlation") >= minimum)

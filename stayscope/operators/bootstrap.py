@@ -20,7 +20,7 @@ from stayscope.operators.ordering import running_totals
 from stayscope.operators.quantiles import quantile, value_counts
 from stayscope.operators.reshape import constant_table
 from stayscope.session import ship_with_tasks
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -89,6 +89,19 @@ def _replicate_differences(
     for feature, flag, _, size in sorted(slices.groupBy(*keys).sum("n").collect()):
         sizes[feature, flag].append(size)
 
+    def seed_of(feature: str, flag: int) -> list[int]:
+        return [seed, zlib.crc32(feature.encode()), int(flag)]
+
+    def slices_in_play(feature: str, flag: int) -> str:
+        """SQL for a group's slices that matter: for a median, only those around the middle."""
+        group = f"feature = {literal(feature)} AND churn_flag = {flag}"
+        if statistics[feature] == "mean":
+            return group
+        ends = np.cumsum(sizes[feature, flag])
+        positions = _middle_positions(int(ends[-1]), replicates, seed_of(feature, flag))
+        reached = np.searchsorted(ends, positions, side="right")
+        return f"{group} AND slice BETWEEN {reached.min()} AND {reached.max()}"
+
     def redraw(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         feature, flag, own = key
         part = part.sort_values("value")
@@ -98,16 +111,16 @@ def _replicate_differences(
             np.array(sizes[feature, flag]),
             int(own),
             replicates,
-            [seed, zlib.crc32(feature.encode()), int(flag)],
+            seed_of(feature, flag),
         )
-        used = np.flatnonzero(shares) if own else np.arange(replicates)
-        signed = shares[used] if flag else -shares[used]
-        return pd.DataFrame({"feature": feature, "replicate": used, "share": signed})
+        signed = shares if flag else -shares
+        return pd.DataFrame({"feature": feature, "replicate": range(replicates), "share": signed})
 
     # Adding the shares in sorted order makes reruns agree to the last bit.
     in_fixed_order = "aggregate(sort_array(collect_list(share)), 0D, (sum, one) -> sum + one)"
     return (
-        slices.select(*keys, "value", "n")
+        slices.where(" OR ".join(slices_in_play(*group) for group in sizes) or "false")
+        .select(*keys, "value", "n")
         .groupBy(*keys)
         .applyInPandas(redraw, "feature string, replicate long, share double")
         .groupBy("feature", "replicate")
@@ -129,9 +142,9 @@ def bootstrap_intervals(
     counts = value_counts(features, list(statistics), ["churn_flag"]).withColumn("step", F.lit(1))
     width = f"greatest({VALUES_PER_SLICE}, ceil(total_step / {MAX_SLICES}))"
     slices = materialize(
-        running_totals(counts, ["value"], ["n", "step"], groups).selectExpr(
-            *groups, "value", "n", "running_n", "total_n", f"(running_step - 1) DIV {width} AS slice"
-        )
+        running_totals(counts, ["value"], ["n", "step"], groups)
+        .withColumn("slice", F.expr(f"(running_step - 1) DIV {width}"))
+        .drop("step", "running_step", "total_step")
     )
     is_mean = f"{translate('feature', statistics)} = 'mean'"
     observed = (
@@ -152,8 +165,9 @@ def bootstrap_intervals(
             )
         )
     )
+    spark = features.sparkSession
     return (
-        constant_table(features.sparkSession, statistics.items(), "feature string, statistic string")
+        constant_table(spark, statistics.items(), "feature string, statistic string")
         .join(observed.join(bounds, "feature"), "feature", "left")
         .withColumn("excludes_zero", F.expr("(ci_lower > 0 OR ci_upper < 0) IS TRUE"))
     )

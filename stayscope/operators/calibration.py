@@ -11,7 +11,7 @@ from stayscope.functions.sql import literal, named, sigmoid, total
 from stayscope.operators.metrics import BRIER_SCORE, CLASS_COUNTS
 from stayscope.operators.ordering import running_totals
 from stayscope.operators.reshape import with_summary
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 BINS = 10
 # Probabilities are kept this far from 0 and 1, where their log-odds would be infinite.

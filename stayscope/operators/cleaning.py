@@ -7,7 +7,7 @@ from stayscope.functions.sql import literal, named
 from stayscope.operators.joins import lookup
 from stayscope.operators.rules import failure_reasons
 from stayscope.schema import BLANK_LABELS, SNAPSHOT_COLUMNS
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 ZIP_CODE_WIDTH = 5
 
@@ -23,7 +23,7 @@ def judge_records(records: DataFrame) -> DataFrame:
         .agg(*named(copies="count(*)"))
         .withColumn("reasons", failure_reasons())
     )
-    conflicts = (
+    conflicts = materialize(
         distinct.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(*named(versions="count(*)"))

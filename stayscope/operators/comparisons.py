@@ -54,7 +54,7 @@ def rate_intervals(
     comparisons: Mapping[str, Comparison] = COMPARISONS,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """The churn rate and its Wilson interval for everybody and for both sides of each comparison."""
+    """The churn rate and its Wilson interval for everybody and both sides of each comparison."""
     groups = [("overall", "all", "true")]
     for name, comparison in comparisons.items():
         groups += [(name, "exposed", comparison.exposed), (name, "reference", comparison.reference)]
@@ -81,16 +81,16 @@ def add_effects(counts: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     The difference has Newcombe's hybrid score interval. A claim is validated only if the intervals
     of both the difference and the ratio lie wholly on the side of more churn.
     """
-    rates = {}
+    rates, counted = {}, []
     for side in ("exposed", "reference"):
         churned, customers = f"{side}_churned", f"{side}_customers"
         rates[f"{side}_rate"] = f"try_divide({churned}, {customers})"
-        rates[f"{side}_lower"], rates[f"{side}_upper"] = wilson_bounds(churned, customers, confidence)
+        bounds = wilson_bounds(churned, customers, confidence)
+        rates[f"{side}_lower"], rates[f"{side}_upper"] = bounds
+        counted += [churned, customers]
     down = "hypot(exposed_rate - exposed_lower, reference_upper - reference_rate)"
     up = "hypot(exposed_upper - exposed_rate, reference_rate - reference_lower)"
-    ratio_lower, ratio_upper = rate_ratio_bounds(
-        "exposed_churned", "exposed_customers", "reference_churned", "reference_customers", confidence
-    )
+    ratio_lower, ratio_upper = rate_ratio_bounds(*counted, confidence)
     return counts.select("*", *named(**rates)).select(
         "*",
         *named(

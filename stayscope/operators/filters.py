@@ -32,7 +32,7 @@ COMPARISON_DIMENSIONS = (
 def select_customers(features: DataFrame, choices: Mapping[str, Sequence[Scalar]]) -> DataFrame:
     """Apply one ad-hoc filter. A field with no choices is left open; an unknown one is an error."""
     require_columns(features, choices, "the filter")
-    conditions = [f"`{field}` IN ({literals(values)})" for field, values in choices.items() if values]
+    conditions = [f"`{field}` IN ({literals(some)})" for field, some in choices.items() if some]
     return features.where(" AND ".join(conditions) or "true")
 
 

@@ -32,9 +32,10 @@ def _ranked_places(
 
 
 def hotspots(features: DataFrame, minimums: Mapping[str, int] = HOTSPOT_MINIMUMS) -> DataFrame:
-    """Rank the places of each geography in ``minimums`` that have enough customers by churn rate."""
+    """Rank each geography's places by churn rate, if they have its minimum of customers."""
     exposure = named(active_monthly_charge_exposure=total("monthly_charge", "active_flag = 1"))
-    return _ranked_places(features, minimums, [*outcome_counts(), *exposure], "hotspot_rank").select(
+    ranked = _ranked_places(features, minimums, [*outcome_counts(), *exposure], "hotspot_rank")
+    return ranked.select(
         "geography",
         "location",
         "hotspot_rank",

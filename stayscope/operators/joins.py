@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from stayscope.functions.sql import total
-from stayscope.sources.storage import materialize
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
@@ -28,7 +27,7 @@ def _measure(table: DataFrame) -> int:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, size: int | None = None
 ) -> DataFrame:
-    """Left-join ``rows`` to ``table``, which has one row per key.
+    """Left-join ``rows`` to a stored or checkpointed ``table`` that has one row per key.
 
     The table is broadcast if its measured size allows; pass ``size`` in bytes if it is known.
     Otherwise only its heaviest keys are, going by the ``weight`` column, which must count the rows
@@ -36,10 +35,7 @@ def lookup(
     join, and no key left for that join has more than ``1 / HOT_KEYS`` of the rows.
     """
     keys = list(keys)
-    if size is None:
-        table = materialize(table)
-        size = _measure(table)
-    if size <= BROADCAST_BYTES:
+    if (_measure(table) if size is None else size) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, "left")
 
     packed = table.select(*keys, F.struct(*table.drop(*keys).columns).alias("_cold"))

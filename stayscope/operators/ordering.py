@@ -7,10 +7,11 @@ each block adds the totals of the blocks before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stayscope.sources.storage import materialize
+from stayscope.functions.sql import named
+from stayscope.storage import materialize
 
 BLOCK = "_block"
 
@@ -33,38 +34,48 @@ def ordered_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order_by).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def _accumulate(
+def _sums(prefix: str, amounts: Sequence[str], window: WindowSpec) -> list[Column]:
+    return [F.sum(amount).over(window).alias(f"{prefix}_{amount}") for amount in amounts]
+
+
+def _within_blocks(
     blocks: DataFrame, order_by: Order, amounts: Sequence[str], group_by: Sequence[str]
 ) -> DataFrame:
-    keys = [BLOCK, *group_by]
-    across = Window.partitionBy(*group_by).orderBy(BLOCK)
-    inside = Window.partitionBy(*keys).orderBy(*order_by)
+    inside = Window.partitionBy(BLOCK, *group_by).orderBy(*order_by)
+    return blocks.select(
+        "*",
+        *_sums("running", amounts, inside.rowsBetween(*_SO_FAR)),
+        *_sums("total", amounts, inside.rowsBetween(*_WHOLE)),
+    )
 
-    def sums(prefix: str, window, frame: tuple[int, int]) -> list[Column]:
-        framed = window.rowsBetween(*frame)
-        return [F.sum(amount).over(framed).alias(f"{prefix}_{amount}") for amount in amounts]
 
-    # Only a group that crosses a block boundary has something to carry over, so the size of this
-    # broadcast depends on the number of blocks and not on the number of rows or groups.
+def _across_blocks(
+    blocks: DataFrame, partial: DataFrame, amounts: Sequence[str], group_by: Sequence[str]
+) -> DataFrame:
+    """Complete the ``partial`` totals of each block with those of the group's other blocks.
+
+    Only a group that crosses a block boundary has something to carry over, so the size of the
+    broadcast depends on the number of blocks and not on the number of rows or groups.
+    """
+    place = F.struct(BLOCK, *group_by)
+    across = Window.partitionBy(*group_by).orderBy(BLOCK)
     carried = (
-        blocks.groupBy(*keys)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        blocks.groupBy(BLOCK, *group_by)
+        .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
         .select(
-            F.struct(*keys).alias("_place"),
-            *sums("_earlier", across, _EARLIER),
-            *sums("_overall", across, _WHOLE),
+            place.alias("_place"),
+            *_sums("_earlier", amounts, across.rowsBetween(*_EARLIER)),
+            *_sums("_overall", amounts, across.rowsBetween(*_WHOLE)),
             F.count("*").over(across.rowsBetween(*_WHOLE)).alias("_blocks"),
         )
         .where("_blocks > 1")
     )
-    return (
-        blocks.select("*", *sums("_so_far", inside, _SO_FAR), *sums("_here", inside, _WHOLE))
-        .join(F.broadcast(carried), F.struct(*keys) == F.col("_place"), "left")
-        .selectExpr(
-            *(f"`{column}`" for column in blocks.columns if column != BLOCK),
-            *(f"_so_far_{x} + coalesce(_earlier_{x}, 0) AS running_{x}" for x in amounts),
-            *(f"coalesce(_overall_{x}, _here_{x}) AS total_{x}" for x in amounts),
-        )
+    columns = {column: f"`{column}`" for column in partial.columns if column != BLOCK}
+    for amount in amounts:
+        columns[f"running_{amount}"] = f"running_{amount} + coalesce(_earlier_{amount}, 0)"
+        columns[f"total_{amount}"] = f"coalesce(_overall_{amount}, total_{amount})"
+    return partial.join(F.broadcast(carried), place == F.col("_place"), "left").selectExpr(
+        *(f"{value} AS `{name}`" for name, value in columns.items())
     )
 
 
@@ -74,8 +85,14 @@ def running_totals(
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``.
 
     ``order_by`` must tell a group's rows apart: aggregate equal values first, or end on an id.
+    Amounts must not be null.
     """
-    return _accumulate(ordered_blocks(rows, [*group_by, *order_by]), order_by, amounts, group_by)
+    blocks = ordered_blocks(rows, [*group_by, *order_by])
+    count = blocks.rdd.getNumPartitions()
+    if count <= 1:
+        return _within_blocks(blocks, order_by, amounts, group_by).drop(BLOCK)
+    partial = _within_blocks(blocks.repartitionById(count, BLOCK), order_by, amounts, group_by)
+    return _across_blocks(blocks, partial, amounts, group_by)
 
 
 def row_numbers(
@@ -96,7 +113,7 @@ def first_rows(rows: DataFrame, order_by: Order, count: int) -> DataFrame:
 def shuffled_positions(
     rows: DataFrame, key: str, seed: int, group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Put each of a few groups in pseudo-random order: adds ``position``, from 0, and ``group_size``.
+    """Shuffle each of a few groups: adds the row's ``position``, from 0, and its ``group_size``.
 
     The order is that of a seeded hash of the group and the unique ``key``, so it does not depend
     on how the input is laid out. Hashes are uniform, which gives even blocks without sampling.
@@ -105,6 +122,7 @@ def shuffled_positions(
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *group_by, key)).selectExpr(
         "*", "1 AS _row", f"shiftright(shiftright(_draw, 32) * {blocks}, 32) AS {BLOCK}"
     )
-    return _accumulate(drawn, ["_draw", key], ["_row"], group_by).selectExpr(
+    partial = _within_blocks(drawn, ["_draw", key], ["_row"], group_by)
+    return _across_blocks(drawn, partial, ["_row"], group_by).selectExpr(
         *rows.columns, "running__row - 1 AS position", "total__row AS group_size"
     )

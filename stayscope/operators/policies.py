@@ -10,7 +10,7 @@ from stayscope.functions.sql import first_match, literals
 from stayscope.operators.decisions import OBJECTIVES, SUMMARY, Policy, summarize_policies
 from stayscope.operators.economics import BASE, RATE_ASSUMPTIONS, Assumptions
 from stayscope.operators.reshape import constant_table, stack
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 NUMERIC_SETTINGS = ("budget_per_candidate", "capacity_percent", *BASE.settings())
 

@@ -1,25 +1,36 @@
 """Data-quality reports on raw customer records and on the tables that are joined to them."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import any_holds, first_match, literal, named, total
 from stayscope.operators import rules
-from stayscope.operators.reshape import group_by_each, summarize_each, with_summary
+from stayscope.operators.reshape import group_by_each, stack, summarize_each, with_summary
 from stayscope.schema import SNAPSHOT_COLUMNS, YES_NO_COLUMNS
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 SKETCH_PRECISION = 15
+GLANCE_ROWS = 200
+FEW_VALUES = 80
 
 
-def _is_constant(column: str) -> str:
-    """SQL aggregate: the column has exactly one value, null counting as a value."""
-    all_or_none_filled = f"count({column}) IN (0, count(*))"
-    return f"(count(*) > 0 AND {all_or_none_filled} AND min({column}) <=> max({column}))"
+def _glance(rows: DataFrame) -> dict[str, set]:
+    """Each column's values in a few rows. They choose a cheap method and never decide a result."""
+    few = rows.take(GLANCE_ROWS)
+    return {column: {row[column] for row in few} for column in rows.columns}
 
 
 def audit(records: DataFrame) -> DataFrame:
     """One row on a delivery as a whole: size, repeats, missing ids, gaps and constant columns."""
+    # Only a column with one value at a glance can be constant; all its rows are compared with that.
+    constant = [
+        f"bigint(every({column} <=> {literal(*values)}))"
+        for column, values in _glance(records.selectExpr(*SNAPSHOT_COLUMNS)).items()
+        if len(values) == 1
+    ]
+    incomplete = [f"bigint(count({column}) < count(*))" for column in SNAPSHOT_COLUMNS]
     versions = records.groupBy(*SNAPSHOT_COLUMNS).agg(*named(copies="count(*)"))
     ids = (
         versions.groupBy("customer_id")
@@ -35,8 +46,8 @@ def audit(records: DataFrame) -> DataFrame:
         *named(
             total_rows=total("copies"),
             duplicate_rows=total("copies - 1"),
-            columns_with_nulls=" + ".join(f"bigint(count({c}) < count(*))" for c in SNAPSHOT_COLUMNS),
-            constant_columns=" + ".join(f"bigint({_is_constant(c)})" for c in SNAPSHOT_COLUMNS),
+            columns_with_nulls=" + ".join(incomplete),
+            constant_columns=" + ".join(constant) or "0L",
         )
     )
     return with_summary(columns, ids).select(
@@ -135,27 +146,61 @@ def reconcile_revenue(records: DataFrame) -> DataFrame:
     )
 
 
-def approximate_cardinalities(rows: DataFrame) -> DataFrame:
-    """Estimate each column's distinct values from sketches of fixed size; no row is shuffled."""
-
-    def estimate(column: str) -> str:
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))"
+def column_cardinalities(rows: DataFrame) -> DataFrame:
+    """Exact ``filled_rows``, ``null_rows`` and ``distinct_values``, null included, per column.
 
-    return summarize_each(
-        rows,
-        (
-            {
-                "column_name": literal(column),
-                "filled_rows": f"count(`{column}`)",
-                "approx_distinct": f"least({estimate(f'`{column}`')}, count(`{column}`))",
-                "is_constant": _is_constant(f"`{column}`"),
-            }
-            for column in rows.columns
-        ),
+    Columns are grouped by type, so that each is read once and compared without conversion.
+    """
+    by_type = defaultdict(list)
+    for column, data_type in rows.dtypes:
+        by_type[data_type].append(column)
+    values = stack(
+        group_by_each(rows, columns, data_type, named(n="count(*)")).selectExpr(
+            "feature", "value IS NULL AS is_null", "n"
+        )
+        for data_type, columns in by_type.items()
+    )
+    return values.groupBy("feature").agg(
+        *named(
+            filled_rows=total("n", "NOT is_null"),
+            null_rows=total("n", "is_null"),
+            distinct_values="count(*)",
+        )
     )
 
 
+def approximate_cardinalities(rows: DataFrame) -> DataFrame:
+    """Each column's number of distinct non-null values, without shuffling ids, amounts or text.
+
+    Varied columns go into sketches of fixed size. Columns that repeat a few values are counted
+    exactly, which is cheaper still and tells for certain whether they are constant.
+    """
+    repetitive = [column for column, seen in _glance(rows).items() if 0 < len(seen) <= FEW_VALUES]
+    varied = [column for column in rows.columns if column not in repetitive]
+
+    def sketched(column: str) -> dict[str, str]:
+        hashed = f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))"
+        return {
+            "column_name": literal(column),
+            "filled_rows": f"count(`{column}`)",
+            "approx_distinct": f"least({estimate}, count(`{column}`))",
+            "is_constant": "false",
+        }
+
+    profiles = [summarize_each(rows, map(sketched, varied))] if varied else []
+    if repetitive:
+        profiles.append(
+            column_cardinalities(rows.select(*repetitive)).selectExpr(
+                "feature AS column_name",
+                "filled_rows",
+                "distinct_values - if(null_rows > 0, 1, 0) AS approx_distinct",
+                "distinct_values = 1 AS is_constant",
+            )
+        )
+    return stack(profiles)
+
+
 def _per_id(customers: DataFrame, other: DataFrame, **aggregates: str) -> DataFrame:
     """Per id in either table: whether it ``is_customer``, and its ``other_rows``.
 

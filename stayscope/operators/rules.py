@@ -65,8 +65,8 @@ RULE_FAMILIES = {
 def failure_reasons() -> Column:
     """The rules that a record breaks, as an array of ``family:rule``; empty for a valid record."""
     reasons = (
-        f"if({condition}, {literal(f'{family}:{rule}')}, NULL)"
+        f"if({condition}, {literal(f'{family}:{rule}')}, '')"
         for family, rules in RULE_FAMILIES.items()
         for rule, condition in rules.items()
     )
-    return F.expr(f"array_compact(array({', '.join(reasons)}))")
+    return F.expr(f"array_remove(array({', '.join(reasons)}), '')")

@@ -21,6 +21,13 @@ def latest_scores(history: DataFrame) -> DataFrame:
     )
 
 
+def current_scores(table: DataFrame) -> DataFrame:
+    """``customer_id, probability`` from a score history or from the scores of a single run."""
+    if "scored_at" in table.columns:
+        return latest_scores(table)
+    return table.selectExpr("customer_id", "predicted_churn_probability AS probability")
+
+
 def risk_overview(
     features: DataFrame, scores: DataFrame, threshold: float = HIGH_RISK_THRESHOLD
 ) -> DataFrame:

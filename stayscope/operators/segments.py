@@ -104,12 +104,14 @@ def rank_segments(features: DataFrame, segments: Mapping[str, Segment] = SEGMENT
 
     sized = summarize_each(
         features, (summary(place, *entry) for place, entry in enumerate(segments.items()))
-    ).withColumn("opportunity_index", F.expr("observed_churn_rate * active_monthly_charge_exposure"))
-    by_priority = Window.orderBy(F.desc("opportunity_index"), F.desc("observed_churn_rate"), "place")
+    )
+    at_stake = F.expr("observed_churn_rate * active_monthly_charge_exposure")
+    by_priority = Window.orderBy(at_stake.desc(), F.desc("observed_churn_rate"), "place")
     return sized.select(
         "segment_id",
         F.row_number().over(by_priority).alias("priority_rank"),
         *sized.drop("place", "segment_id").columns,
+        at_stake.alias("opportunity_index"),
     )
 
 

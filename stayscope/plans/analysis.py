@@ -15,7 +15,7 @@ from stayscope.operators.governance import field_register
 from stayscope.operators.reshape import stack
 from stayscope.operators.segments import SEGMENTS, Segment, lifecycle_cohorts, rank_segments
 from stayscope.sources.outputs import publish
-from stayscope.sources.storage import materialize_all
+from stayscope.storage import materialize_all
 
 
 def _reconcile_cohorts(cohorts: DataFrame, features: DataFrame) -> None:

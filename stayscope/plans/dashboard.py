@@ -8,7 +8,7 @@ from stayscope.operators.geography import map_locations
 from stayscope.operators.profiles import churn_summary, departure_reasons
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD, risk_overview
 from stayscope.sources.outputs import publish
-from stayscope.sources.storage import materialize_all
+from stayscope.storage import materialize_all
 
 
 def refresh_dashboard(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stayscope.checks import expect, expect_one_row_per_customer
 from stayscope.functions.sql import literal, named, total
 from stayscope.modeling.candidates import ChurnModel, fit_model
+from stayscope.modeling.logistic import LogisticModel
 from stayscope.modeling.splits import holdout_customers, training_customers
 from stayscope.modeling.validation import score_out_of_fold
 from stayscope.operators.calibration import Calibration
@@ -15,11 +16,28 @@ from stayscope.operators.reshape import with_summary
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.session import run_concurrently
 from stayscope.sources.outputs import publish, store
-from stayscope.sources.storage import materialize
+from stayscope.storage import materialize
 
 _HOLDOUT_METRICS = ("roc_auc", "pr_auc", "precision", "recall", "f1", "f2", "flagged_rate")
 
 
+def _verdict(threshold: float) -> dict[str, str]:
+    flagged = f"probability >= {literal(threshold)}"
+    return {"predicted_churn_probability": "probability", "high_risk": flagged}
+
+
+def score_records(
+    model: ChurnModel, records: DataFrame, output_dir: str, threshold: float = HIGH_RISK_THRESHOLD
+) -> DataFrame:
+    """Score customers with a saved model, without refitting; write and return the ``scores``.
+
+    Records that lack a predictor column are refused. A logistic model also gives its log-odds.
+    """
+    log_odds = {"log_odds": model.log_odds()} if isinstance(model, LogisticModel) else {}
+    scores = model.score(records).select("customer_id", *named(**log_odds, **_verdict(threshold)))
+    return store(output_dir, scores=scores)
+
+
 def publish_scores(
     model: ChurnModel, features: DataFrame, output_dir: str, threshold: float = HIGH_RISK_THRESHOLD
 ) -> DataFrame:
@@ -27,11 +45,7 @@ def publish_scores(
     scores = model.score(features).select(
         "customer_id",
         "customer_status",
-        *named(
-            actual_churn="churn_flag",
-            predicted_churn_probability="probability",
-            high_risk=f"probability >= {literal(threshold)}",
-        ),
+        *named(actual_churn="churn_flag", **_verdict(threshold)),
         "monthly_charge",
         "cltv",
     )

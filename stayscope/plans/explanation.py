@@ -11,7 +11,7 @@ from stayscope.modeling.permutation import REPEATS, permutation_importance
 from stayscope.modeling.splits import holdout_customers
 from stayscope.operators.reshape import with_summary
 from stayscope.sources.outputs import publish
-from stayscope.sources.storage import materialize_all
+from stayscope.storage import materialize_all
 
 CAVEAT = "These tables show how the model reaches its scores, not what causes customers to leave."
 
@@ -41,9 +41,6 @@ def export_explanations(
     The example is the riskiest active customer. If ``model`` has seen the test customers of
     ``members``, pass one that has not as ``holdout_model`` for an unbiased permutation importance.
     """
-    holdout_model = holdout_model or model
-    if not (isinstance(model, LogisticModel) and isinstance(holdout_model, LogisticModel)):
-        raise TypeError("only a logistic model can be split into exact contributions")
     explainer = Explainer.fit(model, features)
     # Reading a probability also verifies it against the row's contributions.
     expect(
@@ -54,7 +51,7 @@ def export_explanations(
     example, importance, profiles = materialize_all(
         features,
         lambda f: explainer.explain_riskiest(f.where("active_flag = 1")),
-        lambda f: permutation_importance(holdout_model, holdout_customers(f, members)),
+        lambda f: permutation_importance(holdout_model or model, holdout_customers(f, members)),
         lambda f: marginal_profiles(model, holdout_customers(f, members)),
     )
     metadata = with_summary(

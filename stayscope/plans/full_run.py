@@ -18,6 +18,7 @@ from stayscope.checks import DataCheckError
 from stayscope.modeling.candidates import ChurnModel, load_model
 from stayscope.operators.decisions import DEFAULT_POLICY, Policy
 from stayscope.operators.reshape import constant_table
+from stayscope.operators.scores import current_scores
 from stayscope.plans.analysis import export_associations, export_findings, export_segmentation
 from stayscope.plans.evaluation import evaluate_model
 from stayscope.plans.explanation import export_explanations
@@ -26,7 +27,7 @@ from stayscope.plans.retention import export_action_plan, export_campaign
 from stayscope.plans.training import train_and_select
 from stayscope.session import map_concurrently
 from stayscope.sources.outputs import store
-from stayscope.sources.storage import Location
+from stayscope.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +73,7 @@ class _Run:
         export_explanations(self.feature_table(), production, members, folder, trained)
 
     def campaign(self, folder: str) -> None:
-        scores = self.table("evaluation/scores").withColumnRenamed(
-            "predicted_churn_probability", "probability"
-        )
+        scores = current_scores(self.table("evaluation/scores"))
         export_campaign(self.feature_table(), scores, folder, self.threshold())
 
     def decision(self, folder: str) -> None:

@@ -59,11 +59,19 @@ class CustomerStore:
 
     def customers(self) -> DataFrame:
         """Every customer's current record, what happened to it, and the update it came from."""
-        action = first_match([("update_id IS NULL", "kept"), ("in_snapshot", "updated")], "inserted")
+        actions = [("update_id IS NULL", "kept"), ("in_snapshot", "updated")]
         return self._customers.read().selectExpr(
-            *SNAPSHOT_COLUMNS, f"{action} AS merge_action", "update_id"
+            *SNAPSHOT_COLUMNS, f"{first_match(actions, 'inserted')} AS merge_action", "update_id"
         )
 
     def quarantined(self) -> DataFrame:
         """The updates without a customer id, once each."""
         return self._quarantine.read()
+
+
+def merge_updates(snapshot: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
+    """Merge ``updates`` into the store in ``output_dir``, which starts from ``snapshot``."""
+    customers = CustomerStore(snapshot.sparkSession, output_dir)
+    customers.start_from(snapshot)
+    customers.merge(updates)
+    return customers.customers()

@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.checks import (
-    expect,
-    expect_one_row_per_customer,
-    require_anonymous,
-    require_columns,
-)
+from stayscope.checks import expect, expect_one_row_per_customer, require_anonymous, require_columns
 from stayscope.functions.sql import literal, named
 from stayscope.operators import decisions, economics
 from stayscope.operators.admission import UNITS_PER_DOLLAR
@@ -17,7 +12,7 @@ from stayscope.operators.decisions import DEFAULT_POLICY, Policy
 from stayscope.operators.reshape import repeat_for, with_summary
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.sources.outputs import publish, store
-from stayscope.sources.storage import materialize, materialize_all
+from stayscope.storage import materialize, materialize_all
 
 # Carried into the stored campaign for the reports and audits that are made from it.
 CAMPAIGN_CONTEXT = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import economics
 from stayscope.plans.retention import export_campaign
 from stayscope.queries import inputs
-from stayscope.sources.storage import new_folder
+from stayscope.storage import new_folder
 
 
 def campaign_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ FROM (
 def _matrix_row(save: int) -> str:
     cells = ", ".join(
         f"""coalesce(sum(0.75 * {accept} / 100
-            * (p * charge * {save} / 100 * 12 * 0.7 - base_offer_cost) - 4), 0) AS accept_{accept}"""
+            * (p * charge * {save} / 100 * 12 * 0.7 - base_offer_cost) - 4), 0)
+            AS accept_{accept}"""
         for accept in range(30, 71, 10)
     )
     return f"SELECT {save} AS save_percent, {cells} FROM campaign"

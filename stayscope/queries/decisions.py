@@ -11,8 +11,8 @@ from stayscope.operators.economics import CUSTOMER_VALUES, VALUE_INPUTS, value_c
 from stayscope.plans.retention import export_action_plan
 from stayscope.queries import inputs
 from stayscope.sources.outputs import publish, store
-from stayscope.sources.storage import materialize, new_folder
 from stayscope.sources.tables import read_table
+from stayscope.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
 

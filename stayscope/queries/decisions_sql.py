@@ -26,7 +26,8 @@ valued AS (
         expected_net_benefit / nullif(expected_cost, 0) AS expected_roi,
         expected_saves / nullif(expected_cost, 0) AS save_efficiency,
         expected_net_benefit > 0 AS economically_eligible
-    FROM (SELECT *, unnest((SELECT list(policies) FROM policies), recursive := true) FROM campaign)),
+    FROM (
+        SELECT *, unnest((SELECT list(policies) FROM policies), recursive := true) FROM campaign)),
 ranked AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY
         CASE objective WHEN 'net_benefit' THEN expected_net_benefit
@@ -48,7 +49,8 @@ walk(policy_id, rank_position, outcome, seats, spent) AS (
     FROM walk JOIN queue next
         ON next.policy_id = walk.policy_id AND next.rank_position = walk.rank_position + 1),
 decided AS (
-    SELECT *, outcome = 'selected' AS chosen FROM ranked JOIN walk USING (policy_id, rank_position)),
+    SELECT *, outcome = 'selected' AS chosen
+    FROM ranked JOIN walk USING (policy_id, rank_position)),
 contacts AS (
     SELECT *, seats AS decision_rank, spent / 1e6 AS cumulative_cost,
         CASE WHEN expected_net_benefit >= quantile_cont(expected_net_benefit, 0.75) OVER ()

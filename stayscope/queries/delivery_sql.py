@@ -49,7 +49,7 @@ _PARSED = f"""(
         SELECT file_name, line_no, well_quoted, fields, {_TEXTS}
         FROM {_LINES} JOIN {_FILES} USING (file_name)
         WHERE status = 'ok' AND line_no > 1 AND line <> ''))"""
-_TYPED = ", ".join(f"TRY_CAST({column} AS {kind}) AS {column}" for _, column, kind in SNAPSHOT_FIELDS)
+_TYPED = ", ".join(f"TRY_CAST({name} AS {kind}) AS {name}" for _, name, kind in SNAPSHOT_FIELDS)
 
 FILE_SCHEMA_CHECK = f"SELECT * EXCLUDE (header) FROM {_FILES}"
 
@@ -65,7 +65,8 @@ SELECT count(*) AS total_rows,
     count(*) - count(DISTINCT ({_COLUMNS})) AS duplicate_rows,
     count(*) - count(DISTINCT [customer_id]) AS duplicate_ids,
     count(*) - count(customer_id) AS missing_ids,
-    {" + ".join(f"(count({c}) < count(*))::BIGINT" for c in SNAPSHOT_COLUMNS)} AS columns_with_nulls,
+    {" + ".join(f"(count({c}) < count(*))::BIGINT" for c in SNAPSHOT_COLUMNS)}
+        AS columns_with_nulls,
     {" + ".join(f"(count(DISTINCT [{c}]) = 1)::BIGINT" for c in SNAPSHOT_COLUMNS)}
         AS constant_columns
 FROM ({LOADED_RECORDS})

@@ -76,7 +76,8 @@ WITH clipped AS (SELECT churn_flag, least(greatest(p, 1e-6), 1 - 1e-6) AS p FROM
 sorted AS (SELECT list(p ORDER BY p) AS s, count(*) - 1 AS last FROM clipped),
 deciles AS (
     SELECT list_distinct([
-        s[k * last // 10 + 1] + k * last % 10 / 10 * (s[(k * last + 9) // 10 + 1] - s[k * last // 10 + 1])
+        s[k * last // 10 + 1]
+            + k * last % 10 / 10 * (s[(k * last + 9) // 10 + 1] - s[k * last // 10 + 1])
         FOR k IN range(11)]) AS edges
     FROM sorted)
 SELECT row_number() OVER (ORDER BY bin)::INT AS bin_no, count(*) AS customers,

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.functions.sql import literal, named
 from stayscope.modeling import marginals, permutation
 from stayscope.modeling.contributions import Explainer
 from stayscope.modeling.splits import holdout_customers
-from stayscope.operators.scores import HIGH_RISK_THRESHOLD
+from stayscope.plans.evaluation import score_records
 from stayscope.plans.explanation import active_factors, export_explanations
 from stayscope.queries import inputs
 from stayscope.schema import PREDICTORS
-from stayscope.sources.outputs import store
-from stayscope.sources.storage import new_folder
 from stayscope.sources.tables import read_table
+from stayscope.storage import new_folder
 
 
 def _explainer(spark: SparkSession, data_dir: str) -> Explainer:
@@ -28,16 +26,9 @@ def saved_model_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish and return everybody's log-odds, probability and high-risk flag."""
-    model = inputs.saved_model(spark, data_dir)
-    scores = model.score(inputs.subscribers(spark, data_dir)).select(
-        "customer_id",
-        *named(
-            log_odds=model.log_odds(),
-            predicted_probability="probability",
-            high_risk=f"probability >= {literal(HIGH_RISK_THRESHOLD)}",
-        ),
-    )
-    return store(output_dir or new_folder(spark, "scoring"), scores=scores)
+    model, folder = inputs.saved_model(spark, data_dir), output_dir or new_folder(spark, "scoring")
+    scores = score_records(model, inputs.subscribers(spark, data_dir), folder)
+    return scores.withColumnRenamed("predicted_churn_probability", "predicted_probability")
 
 
 def explanation_background(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +44,7 @@ def local_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_customer_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three factors that most raise and most lower each active customer's risk."""
-    features = inputs.recorded_features(spark, data_dir, heavy=True)
+    features = inputs.recorded_features(spark, data_dir)
     return active_factors(_explainer(spark, data_dir), features)
 
 
@@ -68,7 +59,7 @@ def explain_submitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_contact_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which risk factor leads among the customers of each intervention."""
-    features = inputs.recorded_features(spark, data_dir, heavy=True)
+    features = inputs.recorded_features(spark, data_dir)
     return _explainer(spark, data_dir).contact_reasons(features)
 
 
@@ -89,7 +80,7 @@ def explanation_export(
 ) -> DataFrame:
     """Publish all explanations and return that of the riskiest active customer."""
     return export_explanations(
-        inputs.recorded_features(spark, data_dir, heavy=True),
+        inputs.recorded_features(spark, data_dir),
         inputs.saved_model(spark, data_dir),
         inputs.members(spark, data_dir),
         output_dir or new_folder(spark, "explanations"),

@@ -6,10 +6,10 @@ Run again with the same ``output_dir``, they process only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.plans.refresh import CustomerStore
+from stayscope.plans.refresh import merge_updates
 from stayscope.queries import inputs
-from stayscope.sources.storage import new_folder
 from stayscope.sources.tables import feed_path, read_table
+from stayscope.storage import new_folder
 from stayscope.streaming.feeds import read_requests, read_updates
 from stayscope.streaming.requests import DailyRiskMonitor, RequestScoring
 from stayscope.streaming.updates import Rescoring, UpdateValidation
@@ -19,10 +19,9 @@ def merge_subscriber_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored snapshot after upserting every customer's newest update."""
-    customers = CustomerStore(spark, output_dir or new_folder(spark, "customers"))
-    customers.start_from(inputs.subscribers(spark, data_dir, heavy=True))
-    customers.merge(read_table(spark, data_dir, "subscriber_updates"))
-    return customers.customers()
+    updates = read_table(spark, data_dir, "subscriber_updates")
+    folder = output_dir or new_folder(spark, "customers")
+    return merge_updates(inputs.subscribers(spark, data_dir), updates, folder)
 
 
 def stream_score_requests(

@@ -8,23 +8,22 @@ from stayscope.modeling.logistic import LogisticModel
 from stayscope.operators.campaign import assign_interventions
 from stayscope.operators.features import feature_table
 from stayscope.operators.scores import latest_scores
-from stayscope.sources.tables import read_table, spread
+from stayscope.sources.tables import read_table
 
 
-def subscribers(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
-    """The snapshot as stored. Set ``heavy`` when a lot of work per customer is to follow."""
-    table = read_table(spark, data_dir, "subscribers")
-    return spread(table, "customer_id") if heavy else table
+def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot as stored."""
+    return read_table(spark, data_dir, "subscribers")
 
 
-def features(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of all subscribers."""
-    return feature_table(subscribers(spark, data_dir, heavy))
+    return feature_table(subscribers(spark, data_dir))
 
 
-def recorded_features(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+def recorded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with blanks left null, for steps that have their own rule for nulls."""
-    return feature_table(subscribers(spark, data_dir, heavy), label_blanks=False)
+    return feature_table(subscribers(spark, data_dir), label_blanks=False)
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ FEATURES = f"""(
         len([sign FOR sign IN [contract = 'Month-to-Month', tenure_in_months <= 12,
             internet_type = 'Fiber Optic', premium_tech_support = 'No', monthly_charge >= 90]
             IF sign])::INT AS descriptive_risk_points,
-        ['Lower', 'Lower', 'Elevated', 'High', 'Very High', 'Very High'][descriptive_risk_points + 1]
-            AS descriptive_risk_segment,
+        ['Lower', 'Lower', 'Elevated', 'High', 'Very High', 'Very High']
+            [descriptive_risk_points + 1] AS descriptive_risk_segment,
         round_even(total_revenue / nullif(tenure_in_months, 0) * 100, 0) / 100
             AS avg_revenue_per_tenure_month,
         CASE WHEN number_of_referrals > 0 THEN 'Advocate'

@@ -8,8 +8,8 @@ from stayscope.operators import filters, profiles
 from stayscope.operators.features import TENURE_BANDS
 from stayscope.plans.dashboard import refresh_dashboard
 from stayscope.queries import inputs
-from stayscope.sources.storage import materialize, new_folder
 from stayscope.sources.tables import read_table, require_inputs, table_path
+from stayscope.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and churn for every value of 22 dimensions."""
-    return profiles.churn_by_dimensions(inputs.features(spark, data_dir, heavy=True))
+    return profiles.churn_by_dimensions(inputs.features(spark, data_dir))
 
 
 def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +87,12 @@ def charge_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quantiles of every measure for each outcome and for everybody."""
-    return profiles.approximate_quantiles(inputs.features(spark, data_dir, heavy=True))
+    return profiles.approximate_quantiles(inputs.features(spark, data_dir))
 
 
 def predictor_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical value of each model input, for prefilling records that are to be scored."""
-    return profiles.typical_predictors(inputs.features(spark, data_dir, heavy=True))
+    return profiles.typical_predictors(inputs.features(spark, data_dir))
 
 
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each column's number of distinct values."""
-    return quality.approximate_cardinalities(inputs.subscribers(spark, data_dir, heavy=True))
+    return quality.approximate_cardinalities(inputs.subscribers(spark, data_dir))
 
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_governance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model may use each field, beside its nulls, distinct values and drift."""
-    return field_register(inputs.features(spark, data_dir, heavy=True)).drop("reason")
+    return field_register(inputs.features(spark, data_dir)).drop("reason")
 
 
 def score_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ _CONSISTENCY = {
     "internet_download": "internet_service = 'No' AND coalesce(avg_monthly_gb_download, 1) <> 0",
     "internet_type_present": "internet_service = 'No' AND internet_type NOT NULL",
     "internet_type_missing": "internet_service = 'Yes' AND internet_type IS NULL",
-    "churn_details_present": "churn_label = 'No' AND coalesce(churn_category, churn_reason) NOTNULL",
+    "churn_details_present": "churn_label = 'No' AND ifnull(churn_category, churn_reason) NOT NULL",
     "churn_details_missing": "churn_label = 'Yes' AND (churn_category || churn_reason) IS NULL",
 }
 _RANGES = {column: f"{column} < 0" for column in (*MEASURES, "population")} | {

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import geography, segments
 from stayscope.plans.analysis import export_segmentation
 from stayscope.queries import inputs
-from stayscope.sources.storage import new_folder
+from stayscope.storage import new_folder
 
 
 def segment_priority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,27 @@ from stayscope.operators import associations, comparisons
 from stayscope.operators.bootstrap import bootstrap_intervals
 from stayscope.plans.analysis import export_associations, export_findings
 from stayscope.queries import inputs
-from stayscope.sources.storage import new_folder
+from stayscope.storage import new_folder
 
 
 def contingency_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against expected churn per level, which shows the levels behind an association."""
-    return associations.contingency_table(inputs.recorded_features(spark, data_dir, heavy=True))
+    return associations.contingency_table(inputs.recorded_features(spark, data_dir))
 
 
 def categorical_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square tests of 25 categorical fields against churn."""
-    return associations.chi_square_tests(inputs.recorded_features(spark, data_dir, heavy=True))
+    return associations.chi_square_tests(inputs.recorded_features(spark, data_dir))
 
 
 def numeric_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank tests of 15 measures between churned and other customers."""
-    return associations.rank_sum_tests(inputs.features(spark, data_dir, heavy=True))
+    return associations.rank_sum_tests(inputs.features(spark, data_dir))
 
 
 def spearman_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of measures that rank customers so alike that one of them is redundant."""
-    return associations.redundant_pairs(inputs.subscribers(spark, data_dir, heavy=True))
+    return associations.redundant_pairs(inputs.subscribers(spark, data_dir))
 
 
 def churn_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def association_export(
 ) -> DataFrame:
     """Publish all tests with the governance register and return one verdict per field."""
     folder = output_dir or new_folder(spark, "associations")
-    return export_associations(inputs.recorded_features(spark, data_dir, heavy=True), folder)
+    return export_associations(inputs.recorded_features(spark, data_dir), folder)
 
 
 def findings_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

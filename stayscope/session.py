@@ -19,11 +19,23 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The JVM never compiles a method of more than 8,000 bytes, and stages over the snapshot's many
+# columns generate such methods. With this limit Spark splits them, and runs several times faster.
+METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+METHOD_SIZE_LIMIT = "8000"
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the one setting that the library's speed depends on, unless the session has its own."""
+    if spark.conf.get(METHOD_SIZE_SETTING, None) is None:
+        spark.conf.set(METHOD_SIZE_SETTING, METHOD_SIZE_LIMIT)
+    return spark
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; leave ``master`` unset under spark-submit."""
     builder = SparkSession.builder.appName("stayscope").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
 def map_concurrently(

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from stayscope.functions.sql import any_holds, first_match, literal, literals, named
 from stayscope.operators.joins import lookup
 from stayscope.schema import HEADER_NAMES, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
-from stayscope.sources.storage import Location, materialize
+from stayscope.session import tuned
+from stayscope.storage import Location, materialize
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_NUMBER_PATTERNS = {
-    "bigint": r"\A[+-]?[0-9]++\z",
-    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+_NUMBERS = {
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
 }
+# Numbers too short to overflow. One match of these clears nearly every line.
+_SHORT_NUMBERS = {"bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?[0-9]*+"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +33,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     the splits before it, so the lines themselves need no sorting.
     """
     text = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        tuned(spark).read.text(folder, recursiveFileLookup=True).select(
             *named(
                 path="_metadata.file_path",
                 split="_metadata.file_block_start",
@@ -48,25 +51,30 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("file_name", F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))"))
         .withColumn("shift", F.sum("lines").over(reading_order) - F.col("last_serial"))
     )
-    return lookup(text, splits, ["path", "split"], weight="lines").selectExpr(
+    return lookup(text, materialize(splits), ["path", "split"], weight="lines").selectExpr(
         "file_name", "serial + shift AS line_no", "line"
     )
 
 
+def _matches(text: str, pattern: str) -> str:
+    whole = literal(rf"\A(?:{pattern})\z")
+    return f"rlike({text}, {whole})"
+
+
 def _split_fields(line: str) -> str:
     """SQL for a line's unquoted fields; null if its quoting is broken."""
     terminated = f"concat({line}, ',')"
-    well_quoted = literal(rf"\A(?:(?:{_FIELD}),)*+\z")
+    well_quoted = _matches(terminated, f"(?:(?:{_FIELD}),)*+")
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN rlike({terminated}, {well_quoted})
+        WHEN {well_quoted}
         THEN transform(regexp_extract_all({terminated}, {literal(f"({_FIELD}),")}), f -> {unquoted})
     END"""
 
 
 def _inspect_files(lines: DataFrame) -> DataFrame:
-    """The verdict on each file, and where each snapshot column stands in its lines."""
+    """The verdict on each file, and the ``positions`` of its columns if they are out of order."""
     sizes = lines.groupBy("file_name").agg(
         *named(data_lines="count_if(line_no > 1 AND line <> '')")
     )
@@ -75,6 +83,7 @@ def _inspect_files(lines: DataFrame) -> DataFrame:
     )
     expected = f"array({literals(HEADER_NAMES)})"
     mismatch = f"missing_names <> '' OR size(names) <> {len(HEADER_NAMES)}"
+    positions = f"transform({expected}, name -> int(array_position(header, name)) - 1)"
     return sizes.join(headers, "file_name", "left").select(
         "file_name",
         "data_lines",
@@ -83,7 +92,7 @@ def _inspect_files(lines: DataFrame) -> DataFrame:
             missing_names=f"array_join(sort_array(array_except({expected}, names)), ',')",
             unexpected_names=f"array_join(sort_array(array_except(names, {expected})), ',')",
             status=first_match([(mismatch, "schema_mismatch"), ("data_lines = 0", "empty")], "ok"),
-            positions=f"transform({expected}, name -> int(array_position(header, name)) - 1)",
+            positions=f"if(header = {expected}, array(), {positions})",
         ),
     )
 
@@ -95,50 +104,55 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _not_a_number(column: str, data_type: str) -> str:
+def _has_bad_number() -> str:
+    """SQL over ``fields`` in schema order: some non-empty number is misspelled or out of range."""
     largest = literal(sys.float_info.max)
-    fits = f"try_cast({column} AS {data_type}) BETWEEN -{largest} AND {largest}"
-    spelled_right = f"rlike({column}, {literal(_NUMBER_PATTERNS[data_type])})"
-    return f"{column} IS NOT NULL AND ({spelled_right} AND {fits}) IS NOT TRUE"
+    fields, short, checks = [], [], []
+    for data_type, pattern in _NUMBERS.items():
+        places = (i for i, kind in enumerate(SNAPSHOT_TYPES.values()) if kind == data_type)
+        own = [f"get(fields, {place})" for place in places]
+        fields += own
+        short += [f"(?:{_SHORT_NUMBERS[data_type]})?"] * len(own)
+        fits = f"try_cast(text AS {data_type}) BETWEEN -{largest} AND {largest}"
+        bad = f"text <> '' AND ({_matches('text', pattern)} AND {fits}) IS NOT TRUE"
+        checks.append(f"exists(array({', '.join(own)}), text -> {bad})")
+    all_short = _matches(f"concat_ws(',', {', '.join(fields)})", ",".join(short))
+    return f"NOT {all_short} AND {any_holds(checks)}"
 
 
 class Delivery:
     """The lines of a delivery, divided into typed records and rejections."""
 
     def __init__(self, lines: DataFrame) -> None:
-        self._files = _inspect_files(lines)
+        self._files = materialize(_inspect_files(lines))
         layouts = self._files.where("status = 'ok'").select("file_name", "data_lines", "positions")
-        data = lookup(lines.where("line_no > 1 AND line <> ''"), layouts, ["file_name"], "data_lines")
-        # The one-element explode stops Catalyst from repeating the split in every later filter.
-        split = data.where("positions IS NOT NULL").withColumn(
-            "fields", F.expr(f"explode(array({_split_fields('line')}))")
-        )
-        texts = {
-            column: f"nullif(get(fields, positions[{index}]), '')"
-            for index, column in enumerate(SNAPSHOT_COLUMNS)
-        }
-        bad_number = any_holds(
-            _not_a_number(column, data_type)
-            for column, data_type in SNAPSHOT_TYPES.items()
-            if data_type != "string"
-        )
+        data = lines.where("line_no > 1 AND line <> ''")
+        in_order = "if(size(positions) = size(given), transform(positions, i -> given[i]), given)"
         faults = [
             ("fields IS NULL", "bad_quoting"),
             (f"size(fields) <> {len(SNAPSHOT_COLUMNS)}", "wrong_field_count"),
-            (bad_number, "bad_number"),
+            (_has_bad_number(), "bad_number"),
         ]
-        self._lines = split.select("*", *named(**texts)).withColumn(
-            "reason", F.expr(first_match(faults))
+        # The one-element explode stops Catalyst from repeating the split in every later filter.
+        self._lines = (
+            lookup(data, layouts, ["file_name"], weight="data_lines")
+            .where("positions IS NOT NULL")
+            .withColumn("given", F.expr(_split_fields("line")))
+            .selectExpr("file_name", "line_no", "line", f"explode(array({in_order})) AS fields")
+            .withColumn("reason", F.expr(first_match(faults)))
         )
 
     def records(self) -> DataFrame:
-        """One typed row per readable line. Repeats and implausible values are kept for review."""
-        typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in SNAPSHOT_TYPES.items())
+        """One typed row per readable line. Repeats and implausible values are kept for auditing."""
+        typed = (
+            f"try_cast(nullif(get(fields, {index}), '') AS {data_type}) AS {column}"
+            for index, (column, data_type) in enumerate(SNAPSHOT_TYPES.items())
+        )
         return self._lines.where("reason IS NULL").selectExpr("file_name", "line_no", *typed)
 
     def rejections(self) -> DataFrame:
         """Every file and line that was set aside: ``file_name, line_no, reason, detail``."""
-        differences = "concat('missing: [', missing_names, '] unexpected: [', unexpected_names, ']')"
+        differences = "printf('missing: [%s] unexpected: [%s]', missing_names, unexpected_names)"
         files = self._files.where("status = 'schema_mismatch'").select(
             "file_name", *named(line_no="1L", reason="status", detail=differences)
         )

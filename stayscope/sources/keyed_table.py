@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayscope.operators.upserts import merge_newest, newest_per_key
-from stayscope.sources.storage import Location
+from stayscope.storage import Location
 
 _COMMITTED = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"

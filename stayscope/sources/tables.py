@@ -4,7 +4,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.sources.storage import Location
+from stayscope.session import tuned
+from stayscope.storage import Location
 
 # Below this size one task is as quick as many; above it per core, a scan splits well on its own.
 WORTH_SPREADING_BYTES = 1 << 20
@@ -28,7 +29,7 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return tuned(spark).read.parquet(table_path(data_dir, name))
 
 
 def spread(table: DataFrame, *key: str) -> DataFrame:

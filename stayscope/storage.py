@@ -72,9 +72,6 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def touch(self) -> None:
         """Create an empty marker file, failing if it is already there."""
         self._files.create(self._path, False).close()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stayscope.modeling.candidates import ChurnModel
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.schema import REQUEST_SCHEMA, UPDATE_SCHEMA
+from stayscope.session import tuned
 
 # State lives in RocksDB on the executors' disks, and a batch checkpoints only what it changed.
 STATE_SETTINGS = {
@@ -22,7 +23,7 @@ STATE_SETTINGS = {
 
 
 def _read(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = tuned(spark).readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -8,7 +8,7 @@ from stayscope.operators.rules import RULE_FAMILIES, failure_reasons
 from stayscope.schema import UPDATE_ORDER, UPDATE_SCHEMA
 from stayscope.sources.keyed_table import KeyedTable
 from stayscope.sources.outputs import publish
-from stayscope.sources.storage import Location
+from stayscope.storage import Location
 from stayscope.streaming.feeds import ScoringJob, StreamJob, first_deliveries
 
 CURRENT_SCORE_SCHEMA = (
