@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.modeling.candidates import LEARNERS, load_model
@@ -217,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         _open_inputs(spark, arguments)
         result = arguments.job(spark, arguments)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, SparkRuntimeException) as refusal:
         parser.exit(1, f"stayscope: {refusal}\n")
     if result is not None:
         result.show(truncate=40)

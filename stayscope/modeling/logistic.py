@@ -4,21 +4,24 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
-from statistics import fmean
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError, require_columns
-from stayscope.functions.sql import literal, sigmoid
-from stayscope.modeling.encoding import TERM_SCHEMA, Encoding, Term, collect_terms, feature_vector
+from stayscope.functions.sql import literal, literals, sigmoid
+from stayscope.modeling.encoding import TERM_SCHEMA, Encoding, Term, collect_terms
 from stayscope.operators.reshape import constant_table
 from stayscope.sources.outputs import store
 
 TOLERANCE = 1e-5
 MAX_ITERATIONS = 500
+# With fewer customers than this, a task takes longer to start than to run one iteration.
+TASK_ROWS = 30_000
 
 COEFFICIENT_READINGS = (
     "coefficient",
@@ -100,36 +103,50 @@ class LogisticModel:
         return table.selectExpr("feature", "level", *COEFFICIENT_READINGS, "importance_rank")
 
 
-def _centre_levels(model: LogisticModel) -> LogisticModel:
-    """Move the mean of each full set of indicator coefficients into the intercept.
+def _contrasts(levels: int) -> np.ndarray:
+    """Orthonormal Helmert contrasts: each column sets one level against those before it."""
+    matrix = np.triu(np.ones((levels, levels - 1)))
+    matrix[range(1, levels), range(levels - 1)] = -np.arange(1, levels)
+    return matrix / np.linalg.norm(matrix, axis=0)
 
-    Exactly one indicator of such a set is on for every training customer, so no prediction changes
-    while the penalty drops to its minimum. The loss is flat in these directions, and the optimiser
-    would need many more passes over the data to get there by itself.
-    """
-    levels = defaultdict(list)
-    for term, weight in model.coefficients.items():
-        if term.kind == "level":
-            levels[term.feature].append(weight)
-    shifts = {feature: fmean(weights) for feature, weights in levels.items() if len(weights) > 2}
-    return LogisticModel(
-        model.intercept + math.fsum(shifts.values()),
-        {term: weight - shifts.get(term.feature, 0) for term, weight in model.coefficients.items()},
-    )
+
+def _contrast_values(levels: list[Term]) -> str:
+    """SQL for the array of contrasts that belongs to a training customer's level."""
+    rows = [f"array({literals(row)})" for row in _contrasts(len(levels))]
+    known = " ".join(f"WHEN {literal(t.level)} THEN {row}" for t, row in zip(levels, rows))
+    missing = next((row for term, row in zip(levels, rows) if term.if_null), rows[0])
+    return f"CASE {levels[0].feature} {known} ELSE {missing} END"
 
 
 def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
     """Minimise the summed log loss plus half the squared coefficients, the intercept exempt.
 
-    Spark ML averages the loss, so the penalty is divided by the number of customers to match.
+    ``encoding`` must have been fitted on ``training``. A predictor's full set of indicators then
+    adds up to 1, so the loss is flat along their sum, where the optimiser would stall. Such sets
+    are fitted as orthonormal contrasts, commonest level first: the penalty and the optimum stay
+    the same, and it is reached in far fewer passes over the data.
     """
+    size, *sums = training.selectExpr("count(*)", *(f"sum({t.raw()})" for t in encoding)).first()
+    by_feature = defaultdict(list)
+    for term, _ in sorted(zip(encoding, sums), key=lambda pair: -pair[1]):
+        by_feature[term.feature].append(term)
+    single = [terms[0] for terms in by_feature.values() if len(terms) == 1]
+    full_sets = [terms for terms in by_feature.values() if len(terms) > 1]
+
+    parts = [f"array({', '.join(t.value() for t in single)})", *map(_contrast_values, full_sets)]
+    features = array_to_vector(F.expr(f"concat({', '.join(parts)})")).alias("features")
     fitted = LogisticRegression(
         labelCol="churn_flag",
         family="binomial",
-        regParam=1 / training.count(),
+        regParam=1 / size,  # Spark ML averages the loss instead of summing it.
         standardization=False,
         tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
-    ).fit(training.select("churn_flag", feature_vector(encoding)))
-    weights = fitted.coefficients.toArray().tolist()
-    return _centre_levels(LogisticModel(fitted.intercept, dict(zip(encoding, weights))))
+    ).fit(training.coalesce(math.ceil(size / TASK_ROWS)).select("churn_flag", features))
+
+    widths = np.cumsum([len(single), *(len(levels) - 1 for levels in full_sets)])
+    direct, *contrasted = np.split(fitted.coefficients.toArray(), widths[:-1])
+    coefficients = dict(zip(single, direct.tolist()))
+    for levels, weights in zip(full_sets, contrasted):
+        coefficients.update(zip(levels, (_contrasts(len(levels)) @ weights).tolist()))
+    return LogisticModel(fitted.intercept, {term: coefficients[term] for term in encoding})

@@ -23,6 +23,7 @@ from stayscope.modeling.splits import SEED
 from stayscope.operators.reshape import constant_table
 from stayscope.session import map_concurrently
 from stayscope.sources.outputs import store
+from stayscope.storage import materialize
 
 # The candidates' settings, under their Spark ML names.
 TREE_SETTINGS = {"maxDepth": 6, "minInstancesPerNode": 25}
@@ -110,12 +111,15 @@ def fit_forest(training: DataFrame, encoding: Encoding) -> TreeModel:
     """
     spark = training.sparkSession
     tasks = math.ceil(training.count() / FOREST_TASK_ROWS)
-    examples = _examples(training.coalesce(tasks), encoding)
+    # Similar customers take the same paths, so in this order the trees stay in the CPU's cache.
+    alike = ("contract", "internet_type", "tenure_in_months", "customer_id")
+    ordered = materialize(training.coalesce(tasks).sortWithinPartitions(*alike))
+    examples = _examples(ordered, encoding)
     settings = FOREST_SETTINGS | {"numTrees": FOREST_SETTINGS["numTrees"] // GROVES}
     seeds = np.random.default_rng(SEED).integers(1 << 31, size=GROVES).tolist()
     groves = map_concurrently(
         spark,
-        lambda seed: RandomForestClassifier(seed=seed, **settings).fit(examples),
+        lambda seed: RandomForestClassifier(seed=seed, cacheNodeIds=True, **settings).fit(examples),
         seeds,
         workers=math.ceil(spark.sparkContext.defaultParallelism / tasks),
     )

@@ -18,7 +18,7 @@ from stayscope.functions.tails import chi_square_p_value
 from stayscope.operators.joins import BYTES_PER_FIELD, lookup
 from stayscope.operators.ordering import running_totals
 from stayscope.operators.quantiles import quantile, value_counts
-from stayscope.operators.reshape import group_by_each, repeat_for, with_summary
+from stayscope.operators.reshape import constant_table, group_by_each, repeat_for, with_summary
 from stayscope.schema import MEASURES, YES_NO_COLUMNS
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -47,17 +47,12 @@ def _strength(effect: str) -> str:
 
 def control_false_discoveries(tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add Benjamini–Hochberg adjusted p-values to one family of tests, one row per test."""
-    largest_first = Window.orderBy(F.desc("p_value"))
-    tested = F.count("p_value").over(
-        largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    rank = tested - F.row_number().over(largest_first) + 1
-    adjusted = F.when(F.col("p_value").isNotNull(), F.min("_scaled").over(largest_first))
+    rank = "row_number() OVER (ORDER BY p_value)"
     return (
-        tests.withColumn("_scaled", F.col("p_value") * F.try_divide(tested, rank))
-        .withColumn("adjusted_p_value", adjusted)
+        tests.withColumn("scaled", F.expr(f"p_value * (count(*) OVER () / {rank})"))
+        .withColumn("adjusted_p_value", F.min("scaled").over(Window.orderBy(F.desc("p_value"))))
         .withColumn("significant_after_fdr", F.col("adjusted_p_value") < rate)
-        .drop("_scaled")
+        .drop("scaled")
     )
 
 
@@ -128,7 +123,7 @@ def rank_sum_tests(features: DataFrame, measures: Sequence[str] = MEASURES) -> D
         measures,
         "double",
         named(churned="count_if(churn_flag = 1)", others="count_if(churn_flag = 0)"),
-    ).withColumns({side: F.expr(f"if(value IS NULL, 0, {side})") for side in ("churned", "others")})
+    ).where("value IS NOT NULL")
     sums = {
         "churned_median": quantile(0.5, "churned"),
         "not_churned_median": quantile(0.5, "others"),
@@ -141,11 +136,11 @@ def rank_sum_tests(features: DataFrame, measures: Sequence[str] = MEASURES) -> D
             " * (total_churned + total_others + churned + others))"
         ),
     }
-    testable = "sum(churned) > 0 AND sum(others) > 0"
     statistics = (
         running_totals(counts, ["value"], ["churned", "others"], ["feature"])
         .groupBy("feature")
-        .agg(*named(**{name: f"if({testable}, {value}, NULL)" for name, value in sums.items()}))
+        .agg(*named(**sums))
+        .where("pairs > 0")
     )
     distance = "greatest(abs(mann_whitney_u - pairs / 2) - 0.5D, 0)"
     z_squared = f"if(untied = 0, 0, pow({distance}, 2) * 12 * n * (n - 1) / (pairs * untied))"
@@ -159,10 +154,11 @@ def rank_sum_tests(features: DataFrame, measures: Sequence[str] = MEASURES) -> D
         chi_square_p_value(F.expr(z_squared), F.lit(1)).alias("p_value"),
         *named(
             effect_strength=_strength("rank_biserial"),
-            direction="CASE rank_biserial > 0 WHEN true THEN 'higher' WHEN false THEN 'lower' END",
+            direction="if(rank_biserial > 0, 'higher', 'lower')",
         ),
     )
-    return control_false_discoveries(tests)
+    asked = constant_table(features.sparkSession, zip(measures), "feature string")
+    return asked.join(F.broadcast(control_false_discoveries(tests)), "feature", "left")
 
 
 def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -116,11 +116,13 @@ def _replicate_differences(
         signed = shares if flag else -shares
         return pd.DataFrame({"feature": feature, "replicate": range(replicates), "share": signed})
 
-    # Adding the shares in sorted order makes reruns agree to the last bit.
+    # Adding the shares in sorted order makes reruns agree to the last bit. The number of tasks is
+    # given because Spark would size them by their few bytes and not by their work.
     in_fixed_order = "aggregate(sort_array(collect_list(share)), 0D, (sum, one) -> sum + one)"
     return (
         slices.where(" OR ".join(slices_in_play(*group) for group in sizes) or "false")
         .select(*keys, "value", "n")
+        .repartition(slices.sparkSession.sparkContext.defaultParallelism, *keys)
         .groupBy(*keys)
         .applyInPandas(redraw, "feature string, replicate long, share double")
         .groupBy("feature", "replicate")

@@ -21,6 +21,17 @@ def latest_scores(history: DataFrame) -> DataFrame:
     )
 
 
+def one_score_each(scores: DataFrame) -> DataFrame:
+    """Pass ``customer_id, probability`` on, failing the job if a customer has several rows.
+
+    The check shares its shuffle with the join that follows it.
+    """
+    refusal = "raise_error(concat('customer ', customer_id, ' has more than one score'))"
+    only = f"if(count(*) > 1, {refusal}, max(probability))"
+    identified = scores.where("customer_id IS NOT NULL")
+    return identified.groupBy("customer_id").agg(*named(probability=only))
+
+
 def current_scores(table: DataFrame) -> DataFrame:
     """``customer_id, probability`` from a score history or from the scores of a single run."""
     if "scored_at" in table.columns:
@@ -32,7 +43,7 @@ def risk_overview(
     features: DataFrame, scores: DataFrame, threshold: float = HIGH_RISK_THRESHOLD
 ) -> DataFrame:
     """One row on the portfolio's health and on what its active high-risk customers are worth."""
-    high = scores.where(f"probability >= {literal(threshold)}").select("customer_id", "probability")
+    high = one_score_each(scores).where(f"probability >= {literal(threshold)}")
     at_risk = "active_flag = 1 AND probability IS NOT NULL"
     return features.join(high, "customer_id", "left").select(
         *named(

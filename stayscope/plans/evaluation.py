@@ -83,7 +83,7 @@ def evaluate_model(
     fair test of both model and threshold. The same kind of model is then refitted on everybody.
 
     Writes ``split_mismatches`` (which stop the job if ``strict``), ``thresholds``, the holdout's
-    calibration and fairness tables, the production ``model``, ``scores`` and the one-row
+    scores, calibration and fairness tables, the production ``model``, ``scores`` and the one-row
     ``report``, which is returned.
     """
     spark = features.sparkSession
@@ -96,7 +96,9 @@ def evaluate_model(
         return materialize(threshold_table(unseen, minimum_recall))
 
     tested = model.score(holdout_customers(features, members))
-    holdout = materialize(tested.select("churn_flag", "probability", *AUDITED_ATTRIBUTES))
+    holdout = materialize(
+        tested.select("customer_id", "churn_flag", "probability", *AUDITED_ATTRIBUTES)
+    )
     calibration = Calibration(holdout)
     thresholds, production, calibrated = run_concurrently(
         spark,
@@ -129,7 +131,7 @@ def evaluate_model(
     )
     publish(
         output_dir,
-        parquet={"split_mismatches": mismatches},
+        parquet={"split_mismatches": mismatches, "holdout_scores": holdout},
         csv={
             "thresholds": thresholds,
             "calibration": calibration.table,

@@ -75,24 +75,26 @@ def _split_fields(line: str) -> str:
 
 def _inspect_files(lines: DataFrame) -> DataFrame:
     """The verdict on each file, and the ``positions`` of its columns if they are out of order."""
-    sizes = lines.groupBy("file_name").agg(
-        *named(data_lines="count_if(line_no > 1 AND line <> '')")
-    )
-    headers = lines.where("line_no = 1").select(
-        "file_name", *named(header=f"coalesce({_split_fields('line')}, split(line, ','))")
+    names = f"coalesce({_split_fields('line')}, split(line, ','), array())"
+    # The first line travels as a grouping key: as an aggregate it would have all lines sorted.
+    files = (
+        lines.groupBy("file_name", *named(first_line="if(line_no = 1, line, NULL)"))
+        .agg(*named(n="count_if(line_no > 1 AND line <> '')"))
+        .groupBy("file_name")
+        .agg(*named(data_lines="sum(n)", line="max(first_line)"))
+        .withColumn("names", F.expr(names))
     )
     expected = f"array({literals(HEADER_NAMES)})"
     mismatch = f"missing_names <> '' OR size(names) <> {len(HEADER_NAMES)}"
-    positions = f"transform({expected}, name -> int(array_position(header, name)) - 1)"
-    return sizes.join(headers, "file_name", "left").select(
+    positions = f"transform({expected}, name -> int(array_position(names, name)) - 1)"
+    return files.select(
         "file_name",
         "data_lines",
         *named(
-            names="coalesce(header, array())",
             missing_names=f"array_join(sort_array(array_except({expected}, names)), ',')",
             unexpected_names=f"array_join(sort_array(array_except(names, {expected})), ',')",
             status=first_match([(mismatch, "schema_mismatch"), ("data_lines = 0", "empty")], "ok"),
-            positions=f"if(header = {expected}, array(), {positions})",
+            positions=f"if(names = {expected}, array(), {positions})",
         ),
     )
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -44,8 +46,17 @@ def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
 
     The feeds put no limit on lateness, so there is no watermark: one would lose late records and
     let late redeliveries through. The state holds only the ids, spread evenly by their hash.
+
+    A stream's ``dropDuplicates`` shuffles every row, so each task first drops the copies within
+    its own Arrow batches. A record that is resent endlessly then cannot flood one partition.
     """
-    return feed.dropDuplicates([id_column])
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(without_copies, feed.schema).dropDuplicates([id_column])
 
 
 @contextmanager

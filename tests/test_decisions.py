@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pytest import approx
 
 from stayscope.checks import DataCheckError
@@ -168,7 +169,7 @@ def test_the_campaign_job_writes_tables_that_agree(spark, awkward_dir, tmp_path)
 def test_the_campaign_job_stops_at_repeated_scores_and_at_a_surprising_size(spark, tmp_path):
     features = made_up.features(spark, [customer("a")])
     scores = constant_table(spark, [("a", 0.9)], "customer_id string, probability double")
-    with pytest.raises(DataCheckError, match="ids are unique"):
+    with pytest.raises(SparkRuntimeException, match="customer a has more than one score"):
         export_campaign(features, scores.union(scores), str(tmp_path))
     with pytest.raises(DataCheckError, match="there are 2 customers"):
         export_campaign(features, scores, str(tmp_path), expected_size=2)

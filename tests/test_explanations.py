@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pytest import approx
 
 from stayscope.checks import DataCheckError
@@ -93,7 +94,7 @@ def test_nothing_is_published_unless_contributions_add_up(spark, model, customer
     term = replace(next(iter(model.terms_of("monthly_charge"))), feature="age")
     with_hidden_input = LogisticModel(model.intercept, {**model.coefficients, term: 1.0})
     members = made_up.table(spark, "split_members", [])
-    with pytest.raises(Exception, match="do not add up"):
+    with pytest.raises(SparkRuntimeException, match="do not add up"):
         export_explanations(customers, with_hidden_input, members, str(tmp_path))
     assert not list(tmp_path.iterdir())
 

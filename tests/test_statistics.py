@@ -6,6 +6,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pytest import approx
 
 from stayscope.functions.tails import chi_square_tail
@@ -143,7 +144,7 @@ def test_comparisons_can_be_added_but_must_not_overlap(spark, tmp_path):
     added = COMPARISONS | {"age": Comparison("age > 60", "age <= 60")}
     compared = by(comparisons.compare_groups(features, added), "comparison_id")
     assert compared["age"].risk_difference == 1
-    with pytest.raises(Exception, match="comparison age overlap"):
+    with pytest.raises(SparkRuntimeException, match="comparison age overlap"):
         export_findings(features, str(tmp_path), {"age": Comparison("age > 60", "age > 20")})
     assert not list(tmp_path.iterdir())
 
