@@ -21,7 +21,7 @@ from stayscope.plans.explanation import export_explanations
 from stayscope.plans.full_run import run_all
 from stayscope.plans.refresh import merge_updates
 from stayscope.plans.training import train_and_select
-from stayscope.queries.catalogue import QUERIES
+from stayscope.queries.catalogue import GROUPS, QUERIES
 from stayscope.session import get_session
 from stayscope.sources.outputs import store
 from stayscope.sources.tables import require_inputs
@@ -68,9 +68,17 @@ def _stream(job_class: type, read: Callable[..., DataFrame]) -> Job:
     return follow
 
 
+def _list_queries() -> None:
+    for group in GROUPS:
+        print(f"\n{group.__doc__.splitlines()[0]}")
+        for name, query in QUERIES.items():
+            if query.__module__ == group.__name__:
+                print(f"  {name:28}{query.__doc__}")
+
+
 def _query(spark: SparkSession, a: Namespace) -> DataFrame:
     if a.name not in QUERIES:
-        raise ValueError(f"choose a query from {', '.join(QUERIES)}")
+        raise ValueError(f"there is no query {a.name}; the command 'queries' lists them")
     result = QUERIES[a.name](spark, a.data_dir)
     return store(a.save_to, **{a.name: result}) if a.save_to else result
 
@@ -196,6 +204,7 @@ def build_parser() -> ArgumentParser:
                 command.add_argument(f"--{argument.replace('_', '-')}", **OPTIONS[argument])
             else:
                 command.add_argument(argument)
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(job=None)
     return parser
 
 
@@ -212,6 +221,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the head of its result."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    if arguments.job is None:
+        _list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stayscope").setLevel(logging.INFO)
     spark = get_session()

@@ -3,6 +3,7 @@
 import pytest
 
 from stayscope.cli import COMMANDS, main
+from stayscope.queries.catalogue import QUERIES
 from stayscope.sources.tables import feed_path
 from tests.compare import published
 
@@ -15,6 +16,12 @@ def test_help_lists_every_command(capsys):
     assert set(COMMANDS) <= set(capsys.readouterr().out.split())
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listing = capsys.readouterr().out
+    assert all(name in listing and query.__doc__ in listing for name, query in QUERIES.items())
+
+
 def test_a_query_is_shown_and_saved(small_dir, tmp_path, capsys):
     main(["query", "segment_priority", small_dir, "--save-to", str(tmp_path)])
     assert "focus_city" in capsys.readouterr().out
@@ -33,7 +40,7 @@ def test_a_stream_catches_up_and_stops(awkward_dir, tmp_path):
     [
         ("dashboard /no/features /no/scores out", "missing inputs: /no/features, /no/scores"),
         ("run in out --reach-rate 75", "reach_rate is a share"),
-        ("query everything tables", "choose a query from"),
+        ("query everything tables", "there is no query everything"),
     ],
 )
 def test_refusals_end_with_a_message_and_a_failure_code(capsys, command, complaint):
