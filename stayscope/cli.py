@@ -230,7 +230,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         _open_inputs(spark, arguments)
         result = arguments.job(spark, arguments)
-    except (ValueError, FileNotFoundError, SparkRuntimeException) as refusal:
+    except (ValueError, OSError, SparkRuntimeException) as refusal:
         parser.exit(1, f"stayscope: {refusal}\n")
     if result is not None:
         result.show(truncate=40)

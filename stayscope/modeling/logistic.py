@@ -16,7 +16,7 @@ from stayscope.checks import DataCheckError, require_columns
 from stayscope.functions.sql import literal, literals, sigmoid
 from stayscope.modeling.encoding import TERM_SCHEMA, Encoding, Term, collect_terms
 from stayscope.operators.reshape import constant_table
-from stayscope.sources.outputs import store
+from stayscope.storage import staged
 
 TOLERANCE = 1e-5
 MAX_ITERATIONS = 500
@@ -63,7 +63,9 @@ class LogisticModel:
         return constant_table(spark, rows, f"{TERM_SCHEMA}, coefficient double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        store(folder, terms=self.to_table(spark).withColumn("model", F.lit(self.name)))
+        terms = self.to_table(spark).withColumn("model", F.lit(self.name))
+        with staged(spark, folder) as new:
+            terms.write.parquet(f"{new}/terms")
 
     @property
     def features(self) -> list[str]:

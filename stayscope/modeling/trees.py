@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
@@ -21,9 +22,8 @@ from stayscope.checks import require_columns
 from stayscope.modeling.encoding import Encoding, Term, collect_terms, feature_vector, terms_table
 from stayscope.modeling.splits import SEED
 from stayscope.operators.reshape import constant_table
-from stayscope.session import map_concurrently
-from stayscope.sources.outputs import store
-from stayscope.storage import materialize
+from stayscope.session import map_concurrently, run_concurrently
+from stayscope.storage import materialize, staged
 
 # The candidates' settings, under their Spark ML names.
 TREE_SETTINGS = {"maxDepth": 6, "minInstancesPerNode": 25}
@@ -59,16 +59,15 @@ class TreeModel:
     @classmethod
     def load(cls, name: str, terms: DataFrame, folder: str) -> "TreeModel":
         model_class, count = _STORED_AS[name]
-        paths = [f"{folder}/{name}_{number}" for number in range(count)]
+        paths = [f"{folder}/member_{number}" for number in range(count)]
         members = map_concurrently(terms.sparkSession, model_class.load, paths)
         return cls(name, tuple(map(Term.from_row, collect_terms(terms))), tuple(members))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        def save_member(number: int) -> None:
-            self.members[number].write().overwrite().save(f"{folder}/{self.name}_{number}")
-
-        map_concurrently(spark, save_member, range(len(self.members)))
-        store(folder, terms=terms_table(spark, self.encoding).withColumn("model", F.lit(self.name)))
+        terms = terms_table(spark, self.encoding).withColumn("model", F.lit(self.name))
+        with staged(spark, folder) as new:
+            saves = (partial(m.save, f"{new}/member_{n}") for n, m in enumerate(self.members))
+            run_concurrently(spark, *saves, partial(terms.write.parquet, f"{new}/terms"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``."""

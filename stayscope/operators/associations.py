@@ -170,10 +170,10 @@ def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     distinct_values = dict(ranks.groupBy("feature").count().collect())
     for measure in measures:
         table = ranks.where(f"feature = {literal(measure)}").selectExpr(
-            f"value AS {measure}", f"rank AS {measure}_rank", f"n AS {measure}_ties"
+            f"value AS {measure}", f"rank AS {measure}_rank", "n"
         )
         size = distinct_values.get(measure, 0) * 3 * BYTES_PER_FIELD
-        rows = lookup(rows, table, [measure], f"{measure}_ties", size)
+        rows = lookup(rows, table, [measure], weight="n", size=size).drop("n")
     return rows
 
 

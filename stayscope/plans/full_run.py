@@ -1,13 +1,11 @@
 """Every job from delivered files to the contact list, resumable after a stop.
 
-A stage works in a folder of its own under ``_attempts``, which is renamed to the stage's name once
-all its checks and writes have succeeded. A folder with a stage's name is therefore complete, and a
-restart skips it. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+A stage works in a hidden folder, which gets the stage's name once all its checks and writes have
+succeeded. A folder with a stage's name is therefore complete, and a restart skips it.
 """
 
 import json
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,7 +25,7 @@ from stayscope.plans.retention import export_action_plan, export_campaign
 from stayscope.plans.training import train_and_select
 from stayscope.session import map_concurrently
 from stayscope.sources.outputs import store
-from stayscope.storage import Location
+from stayscope.storage import is_published, staged
 
 log = logging.getLogger(__name__)
 
@@ -99,14 +97,13 @@ class _Run:
     def finish(self, stages: list[Callable[[str], None]]) -> None:
         """Run those of the stages that have not finished yet, in order."""
         for stage in stages:
-            finished = Location(self.spark, f"{self.root}/{stage.__name__}")
-            if finished.exists():
+            folder = f"{self.root}/{stage.__name__}"
+            if is_published(self.spark, folder):
                 log.info("skipping the finished stage %s", stage.__name__)
                 continue
             log.info("running the stage %s", stage.__name__)
-            attempt = f"{self.root}/_attempts/{stage.__name__}-{uuid.uuid4().hex}"
-            stage(attempt)
-            Location(self.spark, attempt).rename_to(finished)
+            with staged(self.spark, folder) as attempt:
+                stage(attempt)
 
 
 def run_all(

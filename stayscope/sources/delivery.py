@@ -25,15 +25,25 @@ _NUMBERS = {
 _SHORT_NUMBERS = {"bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?[0-9]*+"}
 
 
+def _file_name(folder_depth: int) -> str:
+    """SQL for the name of the file at the URI in ``path``, relative to the delivery's folder."""
+    steps = "split(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '/')"
+    below = f"slice({steps}, least({folder_depth + 1}, size({steps})), size({steps}))"
+    without_part = f"regexp_replace(array_join({below}, '/'), '[.]csv/.*', '.csv')"
+    return f"url_decode(replace({without_part}, '+', '%2B'))"
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file in ``folder`` as lines numbered from 1. The files are never changed.
+    """Read every file under ``folder``, or a single file, as lines numbered from 1.
 
-    A subfolder counts as one file uploaded in parts, which follow each other in name order. Large
-    files are read in parallel splits; a line's number is its place in its split plus the length of
-    the splits before it, so the lines themselves need no sorting.
+    A subfolder named ``*.csv`` is one file uploaded in parts, which are read in name order.
+    Large files are read in parallel splits; a line's number is its place in its split plus the
+    length of the splits before it, so the lines themselves need no sorting.
     """
     text = materialize(
-        tuned(spark).read.text(folder, recursiveFileLookup=True).select(
+        tuned(spark)
+        .read.text(folder, recursiveFileLookup=True)
+        .select(
             *named(
                 path="_metadata.file_path",
                 split="_metadata.file_block_start",
@@ -42,13 +52,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     )
-    components = "split(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '/')"
-    encoded_name = f"{components}[{Location(spark, folder).depth()}]"
     reading_order = Window.partitionBy("file_name").orderBy("path", "split")
     splits = (
         text.groupBy("path", "split")
         .agg(*named(lines="count(*)", last_serial="max(serial)"))
-        .withColumn("file_name", F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))"))
+        .withColumn("file_name", F.expr(_file_name(Location(spark, folder).depth())))
         .withColumn("shift", F.sum("lines").over(reading_order) - F.col("last_serial"))
     )
     return lookup(text, materialize(splits), ["path", "split"], weight="lines").selectExpr(

@@ -1,7 +1,7 @@
 """Publishing result tables under a job's output folder.
 
-Every table has a subfolder of its own name. A rerun replaces those tables and leaves anything
-else in the output folder alone.
+Every table has a subfolder of its own name, which appears only when it is complete. A rerun
+replaces those tables and leaves anything else in the output folder alone.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayscope.session import map_concurrently
+from stayscope.storage import staged
 
 # RFC 4180 quoting, with white space kept: ' Yes' and 'Yes' are different values.
 CSV_OPTIONS = {
@@ -22,7 +23,8 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields"
 
 
 def _write(table: DataFrame, path: str, file_format: str) -> None:
-    table.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
+    with staged(table.sparkSession, path) as folder:
+        table.write.save(folder, file_format, **_WRITE_OPTIONS[file_format])
 
 
 def publish(

@@ -1,14 +1,17 @@
 """Shared storage: checkpoints that outlive an executor, and folders on any Hadoop file system."""
 
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.session import map_concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PUBLISHED = "_PUBLISHED"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,3 +83,28 @@ class Location:
         """Give this file or folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path} to {target._path}")
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the complete result of a ``staged`` write."""
+    return Location(spark, f"{path}/{_PUBLISHED}").exists()
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden folder to write in, which becomes ``path`` only if the block succeeds.
+
+    Readers never see half a result, and a failed rerun leaves the earlier one in place. A result
+    that is replaced is kept beside the new one as ``.<name>-<id>.old``. Anything at ``path`` that
+    was not published this way is somebody else's and stops the job.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    target = Location(spark, path)
+    if target.children() and not is_published(spark, path):
+        raise FileExistsError(f"{path} is not an earlier result and will not be replaced")
+    hidden = posixpath.join(parent, f".{name}-{uuid.uuid4().hex}")
+    yield f"{hidden}.new"
+    Location(spark, f"{hidden}.new/{_PUBLISHED}").touch()
+    if target.exists():
+        target.rename_to(Location(spark, f"{hidden}.old"))
+    Location(spark, f"{hidden}.new").rename_to(target)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError, expect, expect_one_row_per_customer
@@ -17,9 +18,9 @@ from stayscope.operators.joins import lookup
 from stayscope.operators.quantiles import exact_quantiles
 from stayscope.operators.reshape import constant_table
 from stayscope.session import map_concurrently
-from stayscope.sources.outputs import publish, read_csv
+from stayscope.sources.outputs import publish, read_csv, store
 from stayscope.storage import shared_folder
-from tests.compare import assert_rows, by
+from tests.compare import assert_rows, by, published
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -120,6 +121,13 @@ def test_published_csv_keeps_text_as_it_is_and_a_rerun_replaces_only_its_table(s
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rerun_leaves_the_earlier_table_readable(spark, tmp_path):
+    stored = store(str(tmp_path), numbers=spark.range(3))
+    with pytest.raises(SparkRuntimeException, match="made-up fault"):
+        store(str(tmp_path), numbers=stored.where("assert_true(id < 2, 'made-up fault') IS NULL"))
+    assert sorted(published(tmp_path, "numbers").id) == [0, 1, 2]
+
+
 def _cluster_session(settings: dict[str, str], registered: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=registered.append

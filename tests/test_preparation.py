@@ -29,14 +29,14 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, tmp_path)
         folder,
         {
             "split.csv": numbered,
-            "100% a+b é.csv": numbered[:3],
+            "north/100% a+b é.csv": numbered[:3],
             "parts.csv/part-0": numbered[:700],
             "parts.csv/part-1": numbered[700:],
         },
     )
     (folder / "windows.csv").write_bytes(b"\xef\xbb\xbfline 1\r\nline 2")
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"line 1\nline 2\n"))
-    sizes = {"split.csv": 1500, "parts.csv": 1500, "100% a+b é.csv": 3}
+    sizes = {"split.csv": 1500, "parts.csv": 1500, "north/100% a+b é.csv": 3}
     sizes |= {"windows.csv": 2, "packed.csv.gz": 2}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
@@ -46,6 +46,15 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, tmp_path)
     assert_rows(
         lines, [(name, n + 1, numbered[n]) for name, size in sizes.items() for n in range(size)]
     )
+    alone = read_lines(spark, f"{folder}/windows.csv")
+    assert_rows(alone, [("windows.csv", 1, "line 1"), ("windows.csv", 2, "line 2")])
+
+
+def test_delivered_files_are_not_mistaken_for_an_earlier_result(spark, tmp_path):
+    folder = write_files(tmp_path / "raw", {"a.csv": [HEADER, LINE]})
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        load_delivery(spark, folder, str(tmp_path))
+    assert (tmp_path / "raw/a.csv").exists()
 
 
 def test_headers_are_checked_in_both_directions(spark):
