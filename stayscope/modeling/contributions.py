@@ -25,18 +25,44 @@ RECONSTRUCTION_TOLERANCE = 1e-10
 # Contributions this close to zero are rounding noise and are not reported as factors.
 NEGLIGIBLE = 1e-12
 
-# Factors are sorted as (key, place) pairs; places follow the names, which settles ties by name.
+FACTOR_COLUMNS = (
+    "factor_rank",
+    "feature",
+    "contribution",
+    "effect",
+    "odds_multiplier",
+    "predicted_probability",
+    "background_probability",
+)
+
 _BY_NAME = sorted(PREDICTORS)
-_FEATURE = f"array({literals(_BY_NAME)})[factor.place]"
 
 
-def _smallest(key: str, count: int) -> str:
-    """SQL for the ``count`` factors with the smallest ``key``, a template over a contribution."""
-    factors = (
-        f"struct({key.format(f'c_{feature}')} AS key, {place} AS place, c_{feature} AS amount)"
-        for place, feature in enumerate(_BY_NAME)
+def _top_factors(explained: DataFrame, strength: str, count: int) -> DataFrame:
+    """One row for each of the ``count`` contributions with the highest ``strength``, a template.
+
+    Factors are picked inside the row, so explaining a whole portfolio needs no shuffle. Sorting
+    bare numbers is quick; only where two are equal are they sorted again along with their names.
+    """
+    keys = ", ".join(f"-({strength.format(f'c_{feature}')})" for feature in _BY_NAME)
+    amounts = ", ".join(f"c_{feature}" for feature in _BY_NAME)
+    with_ties = f"sort_array(arrays_zip(keys, sequence(0, {len(_BY_NAME) - 1})))[slot].`1`"
+    untied = "if(key = get(ordered, slot - 1), NULL, int(array_position(keys, key)) - 1)"
+    return (
+        explained.selectExpr("*", f"array({keys}) AS keys", "sort_array(keys) AS ordered")
+        .selectExpr("*", f"array({amounts}) AS amounts")
+        .selectExpr("*", f"posexplode(slice(ordered, 1, {count})) AS (slot, key)")
+        .selectExpr("*", f"coalesce({untied}, {with_ties}) AS place")
+        .selectExpr(
+            *explained.columns,
+            "slot + 1 AS factor_rank",
+            f"array({literals(_BY_NAME)})[place] AS feature",
+            "-key AS strength",
+            "amounts[place] AS contribution",
+            "if(contribution > 0, 'raises', 'lowers') AS effect",
+            "exp(contribution) AS odds_multiplier",
+        )
     )
-    return f"slice(sort_array(array({', '.join(factors)})), 1, {count})"
 
 
 @dataclass(frozen=True)
@@ -105,36 +131,16 @@ class Explainer:
             )
         )
 
-    def _factors(self, rows: DataFrame, factors: str, rank: str) -> DataFrame:
-        return (
-            self.contributions(rows)
-            .selectExpr("*", f"posexplode({factors}) AS (slot, factor)")
-            .selectExpr(
-                *rows.columns,
-                f"{rank} AS factor_rank",
-                f"{_FEATURE} AS feature",
-                "factor.amount AS contribution",
-                "if(factor.amount > 0, 'raises', 'lowers') AS effect",
-                "exp(factor.amount) AS odds_multiplier",
-                "-factor.key AS strength",
-                "predicted_probability",
-                "background_probability",
-            )
-        )
-
     def strongest_factors(self, rows: DataFrame, count: int = 8) -> DataFrame:
         """Each row's ``count`` largest contributions in either direction, one per output row."""
-        return self._factors(rows, _smallest("-abs({})", count), "slot + 1").drop("strength")
+        factors = _top_factors(self.contributions(rows), "abs({})", count)
+        return factors.selectExpr(*rows.columns, *FACTOR_COLUMNS)
 
     def factors_each_way(self, rows: DataFrame, count: int = 3) -> DataFrame:
-        """Up to ``count`` factors that raise and ``count`` that lower each row's risk.
-
-        They are picked inside the row, so explaining a whole portfolio is one pass.
-        """
-        count = min(count, len(PREDICTORS))
-        both_ends = f"concat({_smallest('-{}', count)}, {_smallest('{}', count)})"
-        factors = self._factors(rows, both_ends, f"slot % {count} + 1")
-        return factors.where(F.col("strength") > NEGLIGIBLE).drop("strength")
+        """Up to ``count`` factors that raise and ``count`` that lower each row's risk."""
+        both_ways = self.contributions(rows).selectExpr("*", "explode(array(1D, -1D)) AS way")
+        factors = _top_factors(both_ways, "way * {}", count).where(F.col("strength") > NEGLIGIBLE)
+        return factors.selectExpr(*rows.columns, *FACTOR_COLUMNS)
 
     def explain_customer(self, customers: DataFrame, customer_id: str, count: int = 5) -> DataFrame:
         """One customer's factors each way, ranked together by size."""
@@ -173,17 +179,17 @@ class Explainer:
             self.model.score(features).select("*", inputs), threshold, keep=["inputs"]
         )
         explained = self.contributions(campaign.select("primary_intervention", "inputs.*"))
-        raises = f"factor.amount > {literal(NEGLIGIBLE)}"
-        leading = named(leading_factor=f"if({raises}, {_FEATURE}, 'none')")
+        raises = f"contribution > {literal(NEGLIGIBLE)}"
+        leading = named(leading_factor=f"if({raises}, feature, 'none')")
         of_intervention = F.sum("customers").over(Window.partitionBy("primary_intervention"))
         return (
-            explained.selectExpr("*", f"explode({_smallest('-{}', 1)}) AS factor")
+            _top_factors(explained, "{}", 1)
             .groupBy("primary_intervention", *leading)
             .agg(
                 *named(
                     customers="count(*)",
                     expected_churners="sum(predicted_probability)",
-                    mean_contribution=f"avg(factor.amount) FILTER (WHERE {raises})",
+                    mean_contribution=f"avg(contribution) FILTER (WHERE {raises})",
                 )
             )
             .select(

@@ -22,6 +22,8 @@ TOLERANCE = 1e-5
 MAX_ITERATIONS = 500
 # With fewer customers than this, a task takes longer to start than to run one iteration.
 TASK_ROWS = 30_000
+# A table of contrasts grows with the square of the levels; larger sets stay plain indicators.
+MAX_CONTRASTED_LEVELS = 64
 
 COEFFICIENT_READINGS = (
     "coefficient",
@@ -132,8 +134,8 @@ def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
     by_feature = defaultdict(list)
     for term, _ in sorted(zip(encoding, sums), key=lambda pair: -pair[1]):
         by_feature[term.feature].append(term)
-    single = [terms[0] for terms in by_feature.values() if len(terms) == 1]
-    full_sets = [terms for terms in by_feature.values() if len(terms) > 1]
+    full_sets = [terms for terms in by_feature.values() if 1 < len(terms) <= MAX_CONTRASTED_LEVELS]
+    single = [term for terms in by_feature.values() if terms not in full_sets for term in terms]
 
     parts = [f"array({', '.join(t.value() for t in single)})", *map(_contrast_values, full_sets)]
     features = array_to_vector(F.expr(f"concat({', '.join(parts)})")).alias("features")

@@ -11,6 +11,7 @@ cost, and costs come from a short catalogue, so there are few passes. With the t
 everybody's outcome is a plain expression that needs no ranking.
 """
 
+import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -101,7 +102,10 @@ def _turning_points(
     """In each plan's block, the first candidate who breaks the budget or takes the last seat."""
     ranking = Window.partitionBy("plan").orderBy(*order_by)
     so_far = ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turns = {p: f"spent > {walk.budget} OR seated = {walk.seats}" for p, walk in walks.items()}
+    turns = {
+        plan: f"spent > {min(walk.budget, sys.maxsize)} OR seated = {min(walk.seats, sys.maxsize)}"
+        for plan, walk in walks.items()
+    }
     first = f"min(struct(seated, spent, _cost AS cost, struct({', '.join(order_by)}) AS position))"
     return (
         undecided.where(_per_plan({p: f"{BLOCK} = {walk.block}" for p, walk in walks.items()}))

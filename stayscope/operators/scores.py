@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stayscope.checks import require_columns
 from stayscope.functions.sql import literal, named, total
 
 # The operating threshold in service: customers at or above it count as high risk.
@@ -21,17 +22,6 @@ def latest_scores(history: DataFrame) -> DataFrame:
     )
 
 
-def one_score_each(scores: DataFrame) -> DataFrame:
-    """Pass ``customer_id, probability`` on, failing the job if a customer has several rows.
-
-    The check shares its shuffle with the join that follows it.
-    """
-    refusal = "raise_error(concat('customer ', customer_id, ' has more than one score'))"
-    only = f"if(count(*) > 1, {refusal}, max(probability))"
-    identified = scores.where("customer_id IS NOT NULL")
-    return identified.groupBy("customer_id").agg(*named(probability=only))
-
-
 def current_scores(table: DataFrame) -> DataFrame:
     """``customer_id, probability`` from a score history or from the scores of a single run."""
     if "scored_at" in table.columns:
@@ -39,13 +29,28 @@ def current_scores(table: DataFrame) -> DataFrame:
     return table.selectExpr("customer_id", "predicted_churn_probability AS probability")
 
 
+def attach_scores(features: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each customer's ``probability``, failing the job if a customer has several.
+
+    The check shares the join's shuffle. Both sides grow with the portfolio, and Spark underrates
+    the size of a few columns of a wide table, so the hint keeps it from broadcasting either.
+    """
+    require_columns(scores, ["customer_id", "probability"], "attaching scores")
+    refusal = "raise_error(concat('customer ', customer_id, ' has more than one score'))"
+    checked = (
+        scores.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(*named(probability=f"if(count(*) > 1, {refusal}, max(probability))"))
+    )
+    return features.join(checked.hint("merge"), "customer_id", how)
+
+
 def risk_overview(
     features: DataFrame, scores: DataFrame, threshold: float = HIGH_RISK_THRESHOLD
 ) -> DataFrame:
     """One row on the portfolio's health and on what its active high-risk customers are worth."""
-    high = one_score_each(scores).where(f"probability >= {literal(threshold)}")
-    at_risk = "active_flag = 1 AND probability IS NOT NULL"
-    return features.join(high, "customer_id", "left").select(
+    at_risk = f"active_flag = 1 AND probability >= {literal(threshold)}"
+    return attach_scores(features, scores, how="left").select(
         *named(
             total_customers="count(*)",
             churned_customers=total("churn_flag"),

@@ -129,6 +129,9 @@ def evaluate_model(
             _exposure(features, scores),
         )
     )
+    shares = ", ".join(f"holdout_{metric}" for metric in _HOLDOUT_METRICS)
+    in_range = f"every(least({shares}) >= 0 AND greatest({shares}) <= 1)"
+    expect(report, "the evaluation", {"metrics lie within 0..1": in_range})
     publish(
         output_dir,
         parquet={"split_mismatches": mismatches, "holdout_scores": holdout},

@@ -8,6 +8,7 @@ from stayscope.operators.upserts import newest_per_key
 from stayscope.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA
 from stayscope.session import run_concurrently
 from stayscope.sources.keyed_table import KeyedTable
+from stayscope.storage import materialize
 
 
 class CustomerStore:
@@ -45,11 +46,12 @@ class CustomerStore:
         """Upsert a batch of updates, and quarantine those that name no customer."""
         require_columns(updates, [*UPDATE_ORDER, "received_at", *SNAPSHOT_COLUMNS], "a merge")
         identified = updates.where("customer_id IS NOT NULL")
-        known = self._customers.read().select("customer_id", "in_snapshot")
-        changes = (
-            newest_per_key(identified, "customer_id", UPDATE_ORDER)
-            .join(known, "customer_id", "left")
-            .selectExpr(*SNAPSHOT_COLUMNS, *UPDATE_ORDER, "in_snapshot IS TRUE AS in_snapshot")
+        newest = materialize(newest_per_key(identified, "customer_id", UPDATE_ORDER))
+        # Narrowed to the batch first, so that a modest batch shuffles nothing of the stored table.
+        known = self._customers.read().join(newest, "customer_id", "left_semi")
+        changes = newest.join(known.select("customer_id", "in_snapshot"), "customer_id", "left")
+        changes = changes.selectExpr(
+            *SNAPSHOT_COLUMNS, *UPDATE_ORDER, "in_snapshot IS TRUE AS in_snapshot"
         )
         run_concurrently(
             updates.sparkSession,

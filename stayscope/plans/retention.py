@@ -10,7 +10,7 @@ from stayscope.operators.admission import UNITS_PER_DOLLAR
 from stayscope.operators.campaign import assign_interventions, intervention_catalogue
 from stayscope.operators.decisions import DEFAULT_POLICY, Policy
 from stayscope.operators.reshape import repeat_for, with_summary
-from stayscope.operators.scores import HIGH_RISK_THRESHOLD, one_score_each
+from stayscope.operators.scores import HIGH_RISK_THRESHOLD, attach_scores
 from stayscope.sources.outputs import publish, store
 from stayscope.storage import materialize, materialize_all
 
@@ -38,8 +38,7 @@ def export_campaign(
     with ``latest_scores`` first. The job also stops if the campaign is not of ``expected_size``.
     Returns the campaign's figures per intervention and for 'all'.
     """
-    require_columns(scores, ["customer_id", "probability"], "the campaign")
-    scored = features.join(one_score_each(scores), "customer_id")
+    scored = attach_scores(features, scores)
     campaign = materialize(assign_interventions(scored, threshold, keep=CAMPAIGN_CONTEXT))
     expect_one_row_per_customer(campaign, "the campaign", expected_size)
 

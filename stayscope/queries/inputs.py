@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.modeling.logistic import LogisticModel
 from stayscope.operators.campaign import assign_interventions
 from stayscope.operators.features import feature_table
-from stayscope.operators.scores import latest_scores
+from stayscope.operators.scores import attach_scores, latest_scores
 from stayscope.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the subscribers who have a stored score, with its ``probability``."""
-    return features(spark, data_dir).join(scores(spark, data_dir), "customer_id")
+    return attach_scores(features(spark, data_dir), scores(spark, data_dir))
 
 
 def campaign(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -16,11 +16,13 @@ from stayscope.schema import REQUEST_SCHEMA, UPDATE_SCHEMA
 from stayscope.session import tuned
 
 # State lives in RocksDB on the executors' disks, and a batch checkpoints only what it changed.
+# Counting the rows in state would add a read to every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

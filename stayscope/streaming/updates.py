@@ -60,6 +60,7 @@ class UpdateValidation(StreamJob):
     """
 
     def route_batch(self, judged: DataFrame, batch_id: int) -> None:
+        """Write one batch of updates with their ``reasons`` to the two tables."""
         tables = {
             "accepted": judged.where("size(reasons) = 0").drop("reasons"),
             "quarantine": judged.where("size(reasons) > 0"),

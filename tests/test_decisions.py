@@ -62,6 +62,7 @@ def test_admission_equals_deciding_on_one_candidate_at_a_time(spark, monkeypatch
         (Policy(42, 9), ["selected", "budget", "selected", "budget"]),
         (Policy(42, 2), ["selected", "budget", "selected", "capacity"]),
         (Policy(42, 1), ["selected", "capacity", "capacity", "capacity"]),
+        (Policy(1e99, 3), ["selected", "selected", "selected", "capacity"]),
         (Policy(0, 9), ["budget"] * 4),
         (Policy(0, 0), ["capacity"] * 4),
         (Policy(99, 1, "saves_per_dollar"), ["capacity", "capacity", "selected", "capacity"]),

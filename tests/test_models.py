@@ -93,6 +93,16 @@ def test_logistic_coefficients_reach_the_optimum_and_reload(spark, request, tabl
     assert [scores[key] for key in test.customer_id] == approx(expected)
 
 
+def test_a_predictor_with_hundreds_of_stray_labels_still_fits(spark):
+    records = made_up.portfolio(600)
+    for number, record in enumerate(records[::2]):
+        record["payment_method"] = f"Voucher {number}"
+    features, customers = made_up.features(spark, records), pd.DataFrame(records)
+    scores = by(fit_model("logistic", features).score(features), "customer_id")
+    fitted = np.array([scores[key].probability for key in customers.customer_id])
+    assert abs(fitted - optimal_scores(customers, customers)).mean() < 0.001
+
+
 @pytest.mark.parametrize(
     ("query", "allowance"),
     [
