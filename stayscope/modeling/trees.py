@@ -1,4 +1,10 @@
-"""The tree-based candidates, grown with Spark ML on the same terms as the logistic model."""
+"""The tree-based candidates, grown with Spark ML on the same terms as the logistic model.
+
+The single tree and the forest use Spark's regressors on the 0/1 label. Its variance is half the
+Gini impurity, so the splits are those of a classification tree and a leaf predicts its churn share.
+Spark's classifiers would merge neighbouring leaves that have the same majority class, and with
+them most of the differences in risk between customers.
+"""
 
 import math
 from dataclasses import dataclass
@@ -6,15 +12,14 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +42,23 @@ BOOSTING_SETTINGS = {"maxIter": 180, "stepSize": 0.05, "maxDepth": 2, "minInstan
 
 # The forest is grown as this many equal groves, whose mean is the mean of all its trees.
 GROVES = 8
-# Every task builds a histogram for every open node, which only pays off over enough customers.
+# Every task has a fixed cost per tree level, which only pays off over enough customers.
 FOREST_TASK_ROWS = 100_000
+BOOSTING_TASK_ROWS = 20_000
 
 _STORED_AS = {
-    "tree": (DecisionTreeClassificationModel, 1),
-    "forest": (RandomForestClassificationModel, GROVES),
+    "tree": (DecisionTreeRegressionModel, 1),
+    "forest": (RandomForestRegressionModel, GROVES),
     "boosted": (GBTClassificationModel, 1),
 }
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+def _with_vote(rows: DataFrame, member: Model, vote: str) -> DataFrame:
+    """Add the probability that one Spark ML model gives, as the column ``vote``."""
+    if not isinstance(member, GBTClassificationModel):
+        return member.transform(rows, {member.predictionCol: vote})
+    outputs = {member.probabilityCol: vote, member.rawPredictionCol: "", member.predictionCol: ""}
+    return member.transform(rows, outputs).withColumn(vote, vector_to_array(F.col(vote))[1])
 
 
 @dataclass(frozen=True)
@@ -72,14 +85,12 @@ class TreeModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``."""
         require_columns(rows, (term.feature for term in self.encoding), "scoring")
-        rows = rows.drop("probability")
         scored = rows.select("*", feature_vector(self.encoding))
         votes = [f"_vote_{number}" for number in range(len(self.members))]
         for member, vote in zip(self.members, votes):
-            member.setProbabilityCol(vote).setRawPredictionCol("").setPredictionCol("")
-            scored = member.transform(scored)
-        probability = sum(vector_to_array(F.col(vote))[1] for vote in votes) / len(votes)
-        return scored.select(*rows.columns, probability.alias("probability"))
+            scored = _with_vote(scored, member, vote)
+        mean = F.expr(f"({' + '.join(votes)}) / {len(votes)}")
+        return scored.withColumn("probability", mean).drop("features", *votes)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each term's share of the impurity that the trees' splits remove, largest first."""
@@ -93,12 +104,12 @@ class TreeModel:
 
 
 def _examples(training: DataFrame, encoding: Encoding) -> DataFrame:
-    label = F.col("churn_flag").cast("double").alias("label", metadata=_TWO_CLASSES)
-    return training.select(label, feature_vector(encoding))
+    """Labels and vectors, built once: each of Spark's tree learners reads its input three times."""
+    return materialize(training.select(F.expr("churn_flag AS label"), feature_vector(encoding)))
 
 
 def fit_tree(training: DataFrame, encoding: Encoding) -> TreeModel:
-    tree = DecisionTreeClassifier(seed=SEED, **TREE_SETTINGS).fit(_examples(training, encoding))
+    tree = DecisionTreeRegressor(seed=SEED, **TREE_SETTINGS).fit(_examples(training, encoding))
     return TreeModel("tree", encoding, (tree,))
 
 
@@ -112,19 +123,19 @@ def fit_forest(training: DataFrame, encoding: Encoding) -> TreeModel:
     tasks = math.ceil(training.count() / FOREST_TASK_ROWS)
     # Similar customers take the same paths, so in this order the trees stay in the CPU's cache.
     alike = ("contract", "internet_type", "tenure_in_months", "customer_id")
-    ordered = materialize(training.coalesce(tasks).sortWithinPartitions(*alike))
-    examples = _examples(ordered, encoding)
+    examples = _examples(training.coalesce(tasks).sortWithinPartitions(*alike), encoding)
     settings = FOREST_SETTINGS | {"numTrees": FOREST_SETTINGS["numTrees"] // GROVES}
-    seeds = np.random.default_rng(SEED).integers(1 << 31, size=GROVES).tolist()
     groves = map_concurrently(
         spark,
-        lambda seed: RandomForestClassifier(seed=seed, cacheNodeIds=True, **settings).fit(examples),
-        seeds,
+        lambda seed: RandomForestRegressor(seed=seed, cacheNodeIds=True, **settings).fit(examples),
+        np.random.default_rng(SEED).integers(1 << 31, size=GROVES).tolist(),
         workers=math.ceil(spark.sparkContext.defaultParallelism / tasks),
     )
     return TreeModel("forest", encoding, tuple(groves))
 
 
 def fit_boosted(training: DataFrame, encoding: Encoding) -> TreeModel:
-    boosted = GBTClassifier(seed=SEED, **BOOSTING_SETTINGS).fit(_examples(training, encoding))
+    tasks = math.ceil(training.count() / BOOSTING_TASK_ROWS)
+    examples = _examples(training.coalesce(tasks), encoding)
+    boosted = GBTClassifier(seed=SEED, **BOOSTING_SETTINGS).fit(examples)
     return TreeModel("boosted", encoding, (boosted,))

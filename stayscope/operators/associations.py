@@ -9,14 +9,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.bands import Bands
 from stayscope.functions.sql import literal, named
 from stayscope.functions.tails import chi_square_p_value
 from stayscope.operators.joins import BYTES_PER_FIELD, lookup
-from stayscope.operators.ordering import running_totals
+from stayscope.operators.ordering import running_totals, small_table_window
 from stayscope.operators.quantiles import quantile, value_counts
 from stayscope.operators.reshape import constant_table, group_by_each, repeat_for, with_summary
 from stayscope.schema import MEASURES, YES_NO_COLUMNS
@@ -47,10 +47,11 @@ def _strength(effect: str) -> str:
 
 def control_false_discoveries(tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add Benjamini–Hochberg adjusted p-values to one family of tests, one row per test."""
-    rank = "row_number() OVER (ORDER BY p_value)"
+    largest_first = small_table_window(F.desc("p_value"))
+    share_at_or_below = F.cume_dist().over(small_table_window("p_value"))
     return (
-        tests.withColumn("scaled", F.expr(f"p_value * (count(*) OVER () / {rank})"))
-        .withColumn("adjusted_p_value", F.min("scaled").over(Window.orderBy(F.desc("p_value"))))
+        tests.withColumn("scaled", F.col("p_value") / share_at_or_below)
+        .withColumn("adjusted_p_value", F.min("scaled").over(largest_first))
         .withColumn("significant_after_fdr", F.col("adjusted_p_value") < rate)
         .drop("scaled")
     )

@@ -3,13 +3,13 @@
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError
 from stayscope.functions.sql import literal, named, sigmoid, total
 from stayscope.operators.metrics import BRIER_SCORE, CLASS_COUNTS
-from stayscope.operators.ordering import running_totals
+from stayscope.operators.ordering import running_totals, small_table_window
 from stayscope.operators.reshape import with_summary
 from stayscope.storage import materialize
 
@@ -53,7 +53,7 @@ class Calibration:
             running_totals(self._counts, ["probability"], ["n"])
             .groupBy(*named(upper_edge=upper_edge))
             .agg(*named(**figures))
-            .select(F.row_number().over(Window.orderBy("upper_edge")).alias("bin_no"), *figures)
+            .select(F.row_number().over(small_table_window("upper_edge")).alias("bin_no"), *figures)
         )
 
     @cached_property

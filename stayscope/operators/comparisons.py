@@ -120,6 +120,8 @@ def compare_groups(
         refusal = f"raise_error({literal(f'the groups of comparison {name} overlap')})"
         return {
             "comparison_id": literal(name),
+            "exposed_group": literal(groups.exposed),
+            "reference_group": literal(groups.reference),
             "exposed_customers": f"if({shared} > 0, {refusal}, count_if({groups.exposed}))",
             "exposed_churned": total("churn_flag", groups.exposed),
             "reference_customers": f"count_if({groups.reference})",

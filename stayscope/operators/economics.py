@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.checks import require_columns
 from stayscope.functions.sql import literal, named, total
-from stayscope.operators.ordering import first_rows
+from stayscope.operators.ordering import first_rows, small_table_window
 from stayscope.operators.reshape import repeat_for
 
 RATE_ASSUMPTIONS = ("reach_rate", "acceptance_rate", "incremental_save_rate", "gross_margin_rate")
@@ -169,7 +169,7 @@ def net_benefit_matrix(grid: DataFrame) -> DataFrame:
 def intervention_results(campaign: DataFrame, assumptions: Assumptions = BASE) -> DataFrame:
     """Each intervention's results, ranked by net benefit."""
     sums = campaign.groupBy("primary_intervention").agg(*_sums())
-    place = F.row_number().over(Window.orderBy(F.desc("net_benefit"), "primary_intervention"))
+    place = F.row_number().over(small_table_window(F.desc("net_benefit"), "primary_intervention"))
     return _assuming(sums, assumptions, _RESULTS).withColumn("benefit_rank", place)
 
 

@@ -1,5 +1,7 @@
 """The register of findings: each headline claim with its evidence and its limits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stayscope.functions.sql import literal, named
@@ -11,18 +13,29 @@ LIMITS = {
     "measure": "A gap between groups neither explains churn nor describes any one customer.",
 }
 
+# Per kind: the sentence, the columns that it names before the three numbers, and their unit.
+_WORDINGS = {
+    "overall": ("%.1f%% of customers churned (interval %.1f%% to %.1f%%).", (), 100),
+    "comparison": (
+        "Churn where %s, minus churn where %s, is %+.1f points (interval %+.1f to %+.1f).",
+        ("exposed_group", "reference_group"),
+        100,
+    ),
+    "measure": (
+        "The %s %s of the churned, minus that of the others, is %+.2f (interval %+.2f to %+.2f).",
+        ("statistic", "feature"),
+        1,
+    ),
+}
+
 
 def _findings(
-    results: DataFrame,
-    kind: str,
-    finding_id: str,
-    numbers: tuple[str, str, str],
-    status: str,
-    wording: str,
-    unit: int = 1,
+    results: DataFrame, kind: str, finding_id: str, numbers: Sequence[str], status: str
 ) -> DataFrame:
     estimate, lower, upper = numbers
-    shown = ", ".join(f"{unit} * {number}" for number in numbers)
+    wording, subjects, unit = _WORDINGS[kind]
+    shown = ", ".join([*subjects, *(f"{unit} * {number}" for number in numbers)])
+    evidence = f"format_string({literal(wording)}, {shown})"
     return results.select(
         *named(
             kind=literal(kind),
@@ -31,10 +44,7 @@ def _findings(
             ci_lower=lower,
             ci_upper=upper,
             status=status,
-            evidence=(
-                f"if({estimate} IS NULL, 'There are too few customers for an estimate.', "
-                f"format_string({wording}, {shown}))"
-            ),
+            evidence=f"if({estimate} IS NULL, 'There are too few customers to tell.', {evidence})",
             interpretation_limit=literal(LIMITS[kind]),
         )
     )
@@ -44,28 +54,23 @@ def findings_register(rates: DataFrame, comparisons: DataFrame, measures: DataFr
     """Word the results of ``rate_intervals``, ``compare_groups`` and ``bootstrap_intervals``."""
     overall = _findings(
         rates.where("side = 'all'"),
-        "overall",
-        "comparison_id",
-        ("churn_rate", "ci_lower", "ci_upper"),
-        "'descriptive'",
-        "'%.1f%% of customers churned (interval %.1f%% to %.1f%%).'",
-        unit=100,
+        kind="overall",
+        finding_id="comparison_id",
+        numbers=("churn_rate", "ci_lower", "ci_upper"),
+        status="'descriptive'",
     )
     compared = _findings(
         comparisons,
-        "comparison",
-        "comparison_id",
-        ("risk_difference", "difference_lower", "difference_upper"),
-        "if(validated_difference, 'validated', 'inconclusive')",
-        "'Churn in the exposed group differs by %+.1f points (interval %+.1f to %+.1f).'",
-        unit=100,
+        kind="comparison",
+        finding_id="comparison_id",
+        numbers=("risk_difference", "difference_lower", "difference_upper"),
+        status="if(validated_difference, 'validated', 'inconclusive')",
     )
     measured = _findings(
         measures,
-        "measure",
-        "feature",
-        ("difference", "ci_lower", "ci_upper"),
-        "if(excludes_zero, 'validated', 'inconclusive')",
-        "'The ' || statistic || ' of the churned differs by %+.2f (interval %+.2f to %+.2f).'",
+        kind="measure",
+        finding_id="feature",
+        numbers=("difference", "ci_lower", "ci_upper"),
+        status="if(excludes_zero, 'validated', 'inconclusive')",
     )
     return stack([overall, compared, measured])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import literal, named, ratio_or_zero, record, total
-from stayscope.operators.ordering import running_totals
+from stayscope.operators.ordering import running_totals, small_table_window
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_PERCENTS = range(5, 81)
@@ -128,7 +128,7 @@ def choose_threshold(table: DataFrame, minimum_recall: float = MINIMUM_RECALL) -
     If none catches enough, the one that catches most is chosen.
     """
     enough = F.col("recall") >= minimum_recall
-    preference = Window.orderBy(
+    preference = small_table_window(
         enough.desc(),
         F.when(enough, F.col("precision")).otherwise(F.col("recall")).desc(),
         F.when(enough, F.col("f1")).otherwise(F.col("precision")).desc(),
@@ -147,7 +147,7 @@ def threshold_table(scored: DataFrame, minimum_recall: float = MINIMUM_RECALL) -
     reached = f"int({nearest}) - if(probability < {nearest} / 100, 1, 0)"
     first, last = THRESHOLD_PERCENTS[0], THRESHOLD_PERCENTS[-1]
     grid = scored.sparkSession.range(first, last + 1, numPartitions=1)
-    upward = Window.orderBy("threshold_percent")
+    upward = small_table_window("threshold_percent")
     flagged = upward.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     passed = upward.rowsBetween(Window.unboundedPreceding, -1)
     sums = {

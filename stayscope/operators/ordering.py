@@ -25,6 +25,14 @@ _EARLIER = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def small_table_window(*order_by: str | Column) -> WindowSpec:
+    """A window over a whole table whose size the code fixes: a row per field, segment or bin.
+
+    It runs in one task. For anything that grows with the data, use ``running_totals``.
+    """
+    return Window.orderBy(*order_by)
+
+
 def ordered_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     """Add a ``BLOCK`` number that cuts the rows into evenly sized ranges of ``order_by``.
 

@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import any_holds, first_match, literal, named, total
 from stayscope.operators import rules
+from stayscope.operators.ordering import small_table_window
 from stayscope.operators.reshape import group_by_each, stack, summarize_each, with_summary
 from stayscope.schema import SNAPSHOT_COLUMNS, YES_NO_COLUMNS
 
@@ -89,7 +90,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
             for column in rows.columns
         ),
     )
-    worst_column_first = Window.orderBy(F.desc("missing_count"), "column_name")
+    worst_column_first = small_table_window(F.desc("missing_count"), "column_name")
     return counts.where("missing_count > 0").withColumn(
         "missing_rank", F.row_number().over(worst_column_first)
     )

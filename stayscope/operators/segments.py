@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import literal, named, total
 from stayscope.operators.features import TENURE_BANDS
+from stayscope.operators.ordering import small_table_window
 from stayscope.operators.reshape import constant_table, group_by_each, summarize_each
 
 # The city whose churn is under investigation.
@@ -106,7 +107,7 @@ def rank_segments(features: DataFrame, segments: Mapping[str, Segment] = SEGMENT
         features, (summary(place, *entry) for place, entry in enumerate(segments.items()))
     )
     at_stake = F.expr("observed_churn_rate * active_monthly_charge_exposure")
-    by_priority = Window.orderBy(at_stake.desc(), F.desc("observed_churn_rate"), "place")
+    by_priority = small_table_window(at_stake.desc(), F.desc("observed_churn_rate"), "place")
     return sized.select(
         "segment_id",
         F.row_number().over(by_priority).alias("priority_rank"),

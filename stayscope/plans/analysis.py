@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.checks import expect
 from stayscope.functions.sql import literal, named, total
 from stayscope.operators.associations import chi_square_tests, rank_sum_tests, redundant_pairs
 from stayscope.operators.bootstrap import bootstrap_intervals
 from stayscope.operators.comparisons import COMPARISONS, Comparison, compare_groups, rate_intervals
+from stayscope.operators.features import TENURE_BANDS
 from stayscope.operators.findings import findings_register
 from stayscope.operators.geography import hotspots
 from stayscope.operators.governance import field_register
@@ -43,6 +45,8 @@ def export_segmentation(
     ranked, cohorts, places = materialize_all(
         features, lambda f: rank_segments(f, segments), lifecycle_cohorts, hotspots
     )
+    cohorts = cohorts.orderBy(F.expr(TENURE_BANDS.order("tenure_group")), "segment")
+    places = places.orderBy("hotspot_rank")
     by_cohort, by_place = ("tenure_group", "segment"), ("location", "''")
     tables = {
         "segments": (ranked, ("segment_id", "''")),
@@ -98,10 +102,10 @@ def export_associations(features: DataFrame, output_dir: str) -> DataFrame:
     publish(
         output_dir,
         csv={
-            "categorical_associations": categorical,
-            "numeric_associations": numeric,
-            "redundant_pairs": pairs,
-            "field_register": register,
+            "categorical_associations": categorical.orderBy(F.desc("cramers_v")),
+            "numeric_associations": numeric.orderBy(F.abs("rank_biserial").desc()),
+            "redundant_pairs": pairs.orderBy(F.abs("spearman_correlation").desc()),
+            "field_register": register.orderBy("governance_status", "feature"),
         },
     )
     paired = pairs.selectExpr("explode(array(feature_1, feature_2)) AS feature")
@@ -137,6 +141,10 @@ def export_findings(
     expect(findings, "the findings", {"intervals run upward": "every(ci_lower <= ci_upper)"})
     publish(
         output_dir,
-        csv={"comparisons": compared, "measure_intervals": measured, "findings": findings},
+        csv={
+            "comparisons": compared.orderBy(F.desc("risk_difference")),
+            "measure_intervals": measured.orderBy("feature"),
+            "findings": findings.orderBy(F.desc("kind"), F.desc("estimate")),
+        },
     )
     return findings

@@ -136,9 +136,9 @@ def evaluate_model(
         output_dir,
         parquet={"split_mismatches": mismatches, "holdout_scores": holdout},
         csv={
-            "thresholds": thresholds,
+            "thresholds": thresholds.orderBy("threshold_percent"),
             "calibration": calibration.table,
-            "fairness_groups": groups,
+            "fairness_groups": groups.orderBy("attribute", "group_value"),
             "fairness_gaps": widest_gaps(groups),
         },
         json={"holdout_metrics": quality, "calibration_metrics": calibrated, "report": report},

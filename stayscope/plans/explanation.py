@@ -1,6 +1,7 @@
 """Explaining a logistic model, as a whole and customer by customer."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.checks import expect
 from stayscope.functions.sql import literal, named, total
@@ -71,15 +72,15 @@ def export_explanations(
             )
         ),
     )
-    spark = features.sparkSession
+    spark, along_grid = features.sparkSession, F.expr("try_cast(grid_value AS double)")
     publish(
         output_dir,
         parquet={"active_customer_factors": active_factors(explainer, features)},
         csv={
-            "coefficients": model.importances(spark),
-            "background": explainer.background_table(spark),
-            "permutation_importance": importance,
-            "marginal_profiles": profiles,
+            "coefficients": model.importances(spark).orderBy("importance_rank"),
+            "background": explainer.background_table(spark).orderBy("strength_rank"),
+            "permutation_importance": importance.orderBy(F.desc("importance_mean")),
+            "marginal_profiles": profiles.orderBy("feature", along_grid, "grid_value"),
             "example": example,
         },
         json={"metadata": metadata},

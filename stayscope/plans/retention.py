@@ -46,6 +46,7 @@ def export_campaign(
         campaign, economics.campaign_report, economics.scenario_results
     )
     catalogue = intervention_catalogue(features.sparkSession)
+    interventions = economics.intervention_results(campaign).join(catalogue, "primary_intervention")
     mix = "map_from_entries(sort_array(collect_list(struct(primary_intervention, customers))))"
     report = with_summary(
         figures.where("primary_intervention = 'all'").drop("primary_intervention"),
@@ -58,11 +59,9 @@ def export_campaign(
         csv={
             "scenarios": scenarios,
             "scenario_measures": economics.scenario_measures(scenarios),
-            "interventions": economics.intervention_results(campaign).join(
-                F.broadcast(catalogue), "primary_intervention"
-            ),
+            "interventions": interventions.orderBy("benefit_rank"),
             "sensitivity": economics.sensitivity_grid(campaign),
-            "catalogue": catalogue,
+            "catalogue": catalogue.orderBy("intervention_priority"),
         },
         json={"report": report},
     )
@@ -95,7 +94,8 @@ def export_action_plan(
         },
     )
     require_anonymous({"action_plan": plan, "summary": summary})
-    publish(output_dir, csv={"action_plan": plan}, json={"summary": summary})
+    best_first = plan.orderBy(F.desc("expected_net_benefit"))
+    publish(output_dir, csv={"action_plan": best_first}, json={"summary": summary})
     if contacts_dir:
         store(contacts_dir, contact_list=decisions.contact_list(decided))
     return plan
