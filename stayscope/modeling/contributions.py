@@ -151,7 +151,7 @@ class Explainer:
 
     def explain_riskiest(self, customers: DataFrame, count: int = 6) -> DataFrame:
         """The same for the customer with the highest score, if there is any customer."""
-        by_risk = customers.orderBy(F.expr(self.model.log_odds()).desc(), "customer_id")
+        by_risk = self.model.score(customers).orderBy(F.desc("log_odds"), "customer_id")
         return self._worked_example(by_risk.limit(1), count)
 
     def _worked_example(self, customer: DataFrame, count: int) -> DataFrame:

@@ -130,14 +130,14 @@ def _level_terms(counts: DataFrame) -> DataFrame:
     """Fill nulls with the commonest label, then give each label an indicator; two need only one."""
     keys = ["held_out", "feature"]
     counts = materialize(counts)
-    predictors = counts.groupBy(*keys).agg(
+    one_row_per_predictor = counts.groupBy(*keys).agg(
         *named(
             fill=f"coalesce({translate('feature', BLANK_LABELS)}, {most_frequent('value', 'n')})",
             dropped="if(count(value) = 2, min(value), NULL)",
         )
     )
     return (
-        counts.join(F.broadcast(predictors), keys)
+        counts.join(F.broadcast(one_row_per_predictor), keys)
         .where("value IS NOT NULL AND NOT value <=> dropped")
         .select(
             "held_out",

@@ -86,9 +86,10 @@ class LogisticModel:
         return _add([literal(self.intercept), *map(self.effect, self.features)])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``. It is a projection: no join, no shuffle, and fit for streams."""
+        """Add ``log_odds`` and ``probability``, without a join or a shuffle; streams can use it."""
         require_columns(rows, self.features, "scoring")
-        return rows.withColumn("probability", F.expr(sigmoid(self.log_odds())))
+        with_log_odds = rows.withColumn("log_odds", F.expr(self.log_odds()))
+        return with_log_odds.withColumn("probability", F.expr(sigmoid("log_odds")))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The terms ranked by the size of their coefficients, and the unranked intercept.

@@ -58,14 +58,10 @@ def marginal_profiles(
     therefore limited by the model and not by the labels in the data.
     """
     features = [*numbers, *labels]
-    require_columns(background, [*model.features, *features], "profiling")
+    require_columns(background, features, "profiling")
+    own = f"array({', '.join(map(model.effect, features))}) AS own"
     background = materialize(
-        background.selectExpr(
-            *features,
-            f"{model.log_odds()} AS log_odds",
-            f"{sigmoid('log_odds')} AS unchanged",
-            f"array({', '.join(map(model.effect, features))}) AS own",
-        )
+        model.score(background).selectExpr(*features, "log_odds", "probability", own)
     )
 
     def effect_when_set(feature: str) -> str:
@@ -89,7 +85,7 @@ def marginal_profiles(
         .agg(
             *named(
                 mean_probability=f"avg({sigmoid('log_odds - own[slot] + effect')})",
-                change_from_background="mean_probability - avg(unchanged)",
+                change_from_background="mean_probability - avg(probability)",
             )
         )
     )

@@ -10,7 +10,6 @@ predictor and repeat. That is hundreds of scores per customer, so they travel as
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +31,25 @@ ship_with_tasks(__name__)
 REPEATS = 20
 BLOCK_ROWS = 8192
 BAND_ROWS = 4_000_000
+# These two bound the pilot sample that places the bands, and the broadcast of their edges.
 MAX_BANDS = 32_768
 PILOT_ROWS_PER_BAND = 16
 
 # The repeat in which everybody keeps their own values.
 _UNSHUFFLED = -1
 _TRIAL = ["slot", "repeat"]
-_PIECES = "slot long, repeat long, band long, churn_flag long, n long, scores binary, ties binary"
+_PIECES = "slot long, repeat long, churn_flag long, band long, n long, scores binary, ties binary"
+
+
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between neighbouring bounds as bytes, which Spark moves without parsing."""
+    offsets = (bounds * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy()), dtype)
 
 
 def _matrix(table: pa.Table, *order_by: str) -> np.ndarray:
@@ -52,18 +63,20 @@ def _other_shares(shares: np.ndarray) -> np.ndarray:
     return np.stack([sum(np.delete(shares, slot, axis=0)) for slot in range(len(shares))])
 
 
-def _cut(scores: np.ndarray, edges: np.ndarray) -> Iterator[dict]:
-    """Distinct scores and their counts, band by band."""
+def _cut(scores: np.ndarray, edges: np.ndarray, **labels: int) -> pa.RecordBatch:
+    """A labelled row for each band that has scores: its distinct ``scores`` and their ``ties``."""
     values, ties = np.unique(scores, return_counts=True)
-    bounds = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
-    for band in np.flatnonzero(np.diff(bounds)):
-        inside = slice(bounds[band], bounds[band + 1])
-        yield {
-            "band": band,
-            "n": ties[inside].sum(),
-            "scores": values[inside].tobytes(),
-            "ties": ties[inside].astype(np.uint32).tobytes(),
+    bounds = np.union1d(np.searchsorted(values, edges), [0, len(values)])
+    starts = bounds[:-1]
+    return pa.record_batch(
+        {
+            **{name: np.full(len(starts), label) for name, label in labels.items()},
+            "band": np.searchsorted(edges, values[starts], side="right"),
+            "n": np.add.reduceat(ties, starts),
+            "scores": _pack(values, bounds),
+            "ties": _pack(ties.astype(np.int32), bounds),
         }
+    )
 
 
 def _rescore(block: pa.Table, edges: np.ndarray) -> pa.Table:
@@ -76,28 +89,23 @@ def _rescore(block: pa.Table, edges: np.ndarray) -> pa.Table:
         trials = np.add(others, shares, order="C")
         for flag in (0, 1):
             for slot, scores in enumerate(np.compress(flags == flag, trials, axis=1)):
-                labels = {"slot": slot, "repeat": repeat, "churn_flag": flag}
-                pieces += [labels | piece for piece in _cut(scores, edges[slot])]
-    return pa.Table.from_pylist(pieces)
+                pieces.append(_cut(scores, edges[slot], slot=slot, repeat=repeat, churn_flag=flag))
+    return pa.Table.from_batches(pieces).combine_chunks()
 
 
 def _sum_precision(band: pa.Table) -> pa.Table:
     """The sum, over a band's churners, of the precision when flagging down to their score."""
-    pieces = band.to_pylist()
-
-    def unpack(flag: int, column: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(p[column] for p in pieces if p["churn_flag"] == flag), dtype)
-
-    thresholds = np.unique(unpack(1, "scores", np.float64))
+    sides = [band.filter(pc.equal(band["churn_flag"], flag)) for flag in (0, 1)]
+    thresholds = np.unique(_unpack(sides[1]["scores"], np.float64))
 
-    def newly_flagged(flag: int) -> np.ndarray:
-        reached = np.searchsorted(thresholds, unpack(flag, "scores", np.float64), side="right")
-        counts = np.bincount(reached, unpack(flag, "ties", np.uint32), len(thresholds) + 1)
-        return counts[:0:-1]
+    def newly_flagged(side: pa.Table) -> np.ndarray:
+        """How many more customers each threshold flags, from the highest one down."""
+        reached = np.searchsorted(thresholds, _unpack(side["scores"], np.float64), side="right")
+        return np.bincount(reached, _unpack(side["ties"], np.int32), len(thresholds) + 1)[:0:-1]
 
-    churners, others, first = newly_flagged(1), newly_flagged(0), pieces[0]
-    caught = first["churners_above"] + churners.cumsum()
-    flagged = first["customers_above"] + (churners + others).cumsum()
+    others, churners = map(newly_flagged, sides)
+    caught = band["churners_above"][0].as_py() + churners.cumsum()
+    flagged = band["customers_above"][0].as_py() + (churners + others).cumsum()
     precision = float((churners * (caught / flagged)).sum())
     return band.select(_TRIAL).slice(0, 1).append_column("precision", [[precision]])
 

@@ -159,7 +159,8 @@ def rank_sum_tests(features: DataFrame, measures: Sequence[str] = MEASURES) -> D
         ),
     )
     asked = constant_table(features.sparkSession, zip(measures), "feature string")
-    return asked.join(F.broadcast(control_false_discoveries(tests)), "feature", "left")
+    one_row_per_test = F.broadcast(control_false_discoveries(tests))
+    return asked.join(one_row_per_test, "feature", "left")
 
 
 def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

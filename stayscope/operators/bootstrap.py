@@ -5,9 +5,10 @@ how often each distinct value comes up, so the work runs on value counts, cut in
 tasks handle independently. Each slice returns its additive share of every replicate's statistic.
 """
 
-import zlib
 from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -33,85 +34,97 @@ STATISTICS = {
 }
 REPLICATES = 3000
 VALUES_PER_SLICE = 512
+# Every task gets the sizes of all slices, so beyond this many per group they grow instead.
 MAX_SLICES = 4096
 
+_SLICE = ("feature", "churn_flag", "slice")
 
-def _draws_in_slice(sizes: np.ndarray, own: int, replicates: int, seed: list[int]) -> np.ndarray:
-    """How many of each replicate's draws land in slice ``own``.
 
-    The draws are halved binomially down a tree over the slices. Each node has its own seed, so
-    separate tasks agree on every split and their counts add up to the size of the group.
-    """
-    first, end, draws = 0, len(sizes), np.full(replicates, sizes.sum())
-    while end - first > 1:
-        middle = (first + end) // 2
-        share = sizes[first:middle].sum() / sizes[first:end].sum()
-        left = np.random.default_rng([*seed, first, end]).binomial(draws, share)
-        first, end, draws = (first, middle, left) if own < middle else (middle, end, draws - left)
-    return draws
+@dataclass(frozen=True)
+class _Group:
+    """One measure of one outcome: the customers in each slice, and the seed that tasks share."""
 
+    sizes: np.ndarray
+    replicates: int
+    seed: tuple[int, ...]
 
-def _mean_shares(values, counts, sizes, own: int, replicates: int, seed: list[int]) -> np.ndarray:
-    generator = np.random.default_rng([*seed, own, own + 1])
-    chances = counts / counts.sum()
-    draws = _draws_in_slice(sizes, own, replicates, seed)
-    return np.array([generator.multinomial(n, chances) @ values for n in draws]) / sizes.sum()
+    def draws_in(self, own: int) -> np.ndarray:
+        """How many of each replicate's draws land in slice ``own``.
 
+        The draws are halved binomially down a tree over the slices. Each node has its own seed, so
+        separate tasks agree on every split and their counts add up to the size of the group.
+        """
+        first, end, draws = 0, len(self.sizes), np.full(self.replicates, self.sizes.sum())
+        while end - first > 1:
+            middle = (first + end) // 2
+            share = self.sizes[first:middle].sum() / self.sizes[first:end].sum()
+            left = np.random.default_rng([*self.seed, first, end]).binomial(draws, share)
+            if own < middle:
+                end, draws = middle, left
+            else:
+                first, draws = middle, draws - left
+        return draws
 
-def _middle_positions(size: int, replicates: int, seed: list[int]) -> np.ndarray:
-    """Where each replicate's two middle draws fall among the group's sorted values.
+    def mean_shares(self, own: int, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        generator = np.random.default_rng([*self.seed, own, own + 1])
+        chances = counts / counts.sum()
+        sums = [generator.multinomial(draws, chances) @ values for draws in self.draws_in(own)]
+        return np.array(sums) / self.sizes.sum()
 
-    The k-th smallest of n uniform draws follows Beta(k, n - k + 1), so it is drawn directly.
-    """
-    generator = np.random.default_rng(seed)
-    k = (size + 1) // 2
-    lower = generator.beta(k, size - k + 1, replicates)
-    upper = lower if size % 2 else lower + (1 - lower) * generator.beta(1, size - k, replicates)
-    return np.minimum(np.floor(np.stack([lower, upper]) * size), size - 1).astype(np.int64)
+    def middle_positions(self) -> np.ndarray:
+        """Where each replicate's two middle draws fall among the group's sorted values.
 
+        The k-th smallest of n uniform draws follows Beta(k, n - k + 1), so it is drawn directly.
+        """
+        generator = np.random.default_rng(self.seed)
+        n = int(self.sizes.sum())
+        k = (n + 1) // 2
+        lower = generator.beta(k, n - k + 1, self.replicates)
+        upper = lower if n % 2 else lower + (1 - lower) * generator.beta(1, n - k, self.replicates)
+        return np.minimum(np.floor(np.stack([lower, upper]) * n), n - 1).astype(np.int64)
 
-def _median_shares(values, counts, sizes, own: int, replicates: int, seed: list[int]) -> np.ndarray:
-    positions = _middle_positions(int(sizes.sum()), replicates, seed) - sizes[:own].sum()
-    here = (positions >= 0) & (positions < sizes[own])
-    drawn = values[np.searchsorted(counts.cumsum(), positions * here, side="right")]
-    return (drawn * here).mean(axis=0)
+    def middle_slices(self) -> np.ndarray:
+        return np.searchsorted(self.sizes.cumsum(), self.middle_positions(), side="right")
 
+    def median_shares(self, own: int, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        positions = self.middle_positions() - self.sizes[:own].sum()
+        here = (positions >= 0) & (positions < self.sizes[own])
+        drawn = values[np.searchsorted(counts.cumsum(), positions * here, side="right")]
+        return (drawn * here).mean(axis=0)
 
-_SHARES = {"mean": _mean_shares, "median": _median_shares}
+
+_SHARES = {"mean": _Group.mean_shares, "median": _Group.median_shares}
+
+
+def _groups(slices: DataFrame, replicates: int, seed: int) -> dict[tuple[str, int], _Group]:
+    sizes = defaultdict(list)
+    for feature, flag, _, size in sorted(slices.groupBy(*_SLICE).sum("n").collect()):
+        sizes[feature, flag].append(size)
+    return {
+        (feature, flag): _Group(np.array(own), replicates, (seed, crc32(feature.encode()), flag))
+        for (feature, flag), own in sizes.items()
+    }
 
 
 def _replicate_differences(
     slices: DataFrame, statistics: Mapping[str, str], replicates: int, seed: int
 ) -> DataFrame:
     """One row per feature and replicate: the churned group's statistic minus the other group's."""
-    keys = ["feature", "churn_flag", "slice"]
-    sizes = defaultdict(list)
-    for feature, flag, _, size in sorted(slices.groupBy(*keys).sum("n").collect()):
-        sizes[feature, flag].append(size)
-
-    def seed_of(feature: str, flag: int) -> list[int]:
-        return [seed, zlib.crc32(feature.encode()), int(flag)]
+    groups = _groups(slices, replicates, seed)
 
     def slices_in_play(feature: str, flag: int) -> str:
         """SQL for a group's slices that matter: for a median, only those around the middle."""
-        group = f"feature = {literal(feature)} AND churn_flag = {flag}"
+        members = f"feature = {literal(feature)} AND churn_flag = {flag}"
         if statistics[feature] == "mean":
-            return group
-        ends = np.cumsum(sizes[feature, flag])
-        positions = _middle_positions(int(ends[-1]), replicates, seed_of(feature, flag))
-        reached = np.searchsorted(ends, positions, side="right")
-        return f"{group} AND slice BETWEEN {reached.min()} AND {reached.max()}"
+            return members
+        reached = groups[feature, flag].middle_slices()
+        return f"{members} AND slice BETWEEN {reached.min()} AND {reached.max()}"
 
     def redraw(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         feature, flag, own = key
         part = part.sort_values("value")
         shares = _SHARES[statistics[feature]](
-            part["value"].to_numpy(),
-            part["n"].to_numpy(),
-            np.array(sizes[feature, flag]),
-            int(own),
-            replicates,
-            seed_of(feature, flag),
+            groups[feature, flag], int(own), part["value"].to_numpy(), part["n"].to_numpy()
         )
         signed = shares if flag else -shares
         return pd.DataFrame({"feature": feature, "replicate": range(replicates), "share": signed})
@@ -120,10 +133,10 @@ def _replicate_differences(
     # given because Spark would size them by their few bytes and not by their work.
     in_fixed_order = "aggregate(sort_array(collect_list(share)), 0D, (sum, one) -> sum + one)"
     return (
-        slices.where(" OR ".join(slices_in_play(*group) for group in sizes) or "false")
-        .select(*keys, "value", "n")
-        .repartition(slices.sparkSession.sparkContext.defaultParallelism, *keys)
-        .groupBy(*keys)
+        slices.where(" OR ".join(slices_in_play(*group) for group in groups) or "false")
+        .select(*_SLICE, "value", "n")
+        .repartition(slices.sparkSession.sparkContext.defaultParallelism, *_SLICE)
+        .groupBy(*_SLICE)
         .applyInPandas(redraw, "feature string, replicate long, share double")
         .groupBy("feature", "replicate")
         .agg(*named(redrawn=in_fixed_order))

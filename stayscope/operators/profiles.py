@@ -194,5 +194,5 @@ def typical_predictors(features: DataFrame) -> DataFrame:
         .agg(*named(default_label=most_frequent("value", "n")))
     )
     predictors = constant_table(features.sparkSession, zip(PREDICTORS), "feature string")
-    typical = medians.unionByName(modes, allowMissingColumns=True)
-    return predictors.join(F.broadcast(typical), "feature", "left")
+    one_row_per_predictor = medians.unionByName(modes, allowMissingColumns=True)
+    return predictors.join(F.broadcast(one_row_per_predictor), "feature", "left")

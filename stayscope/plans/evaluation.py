@@ -33,8 +33,8 @@ def score_records(
 
     Records that lack a predictor column are refused. A logistic model also gives its log-odds.
     """
-    log_odds = {"log_odds": model.log_odds()} if isinstance(model, LogisticModel) else {}
-    scores = model.score(records).select("customer_id", *named(**log_odds, **_verdict(threshold)))
+    log_odds = ["log_odds"] if isinstance(model, LogisticModel) else []
+    scores = model.score(records).select("customer_id", *log_odds, *named(**_verdict(threshold)))
     return store(output_dir, scores=scores)
 
 

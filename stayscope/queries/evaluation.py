@@ -57,5 +57,5 @@ def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the scores rank the customers of every sizeable city."""
+    """How well the scores rank the customers of every sizeable city. The areas are exact."""
     return metrics.ranking_quality_by(inputs.scored(spark, data_dir), "city")

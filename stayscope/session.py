@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark drop a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has hundreds of generated classes, and the default cache would compile most twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Errors already quote the SQL text; recording Python call sites only slows planning down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

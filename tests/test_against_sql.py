@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows in Spark as in DuckDB."""
 
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ SPECIFIED = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def test_a_query_without_sql_is_named_in_another_test():
+    other_tests = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
+    assert not [name for name in QUERIES.keys() - SPECIFIED.keys() if name not in other_tests]
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_the_standard_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), SPECIFIED[name], data_dir)
