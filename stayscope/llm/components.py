@@ -17,6 +17,8 @@ from stayscope.storage import materialize
 
 ship_with_tasks(__name__)
 
+TASK_LINKS = 500_000
+
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace some links by one from each node to the smallest node that they connect it with."""
@@ -34,12 +36,21 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    """Store the links as stars, batch by batch, leaving a node at most one parent per batch."""
+    """Store the links as stars, which each task forms from about ``TASK_LINKS`` at a time."""
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        return pa.record_batch(list(spanning_stars(*ends)), ["node", "parent"])
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            stars = spanning_stars(batch[0].to_numpy(), batch[1].to_numpy())
-            yield pa.record_batch(list(stars), ["node", "parent"])
+            held.append(batch)
+            if sum(map(len, held)) > TASK_LINKS:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
 
     return materialize(links.mapInArrow(to_stars, "node long, parent long"))
 
@@ -56,12 +67,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two non-null long columns, and ``component_id`` is the smallest node reachable.
     Each step is checkpointed, and their number grows with the logarithm of a component's size.
+    Once no more than ``TASK_LINKS`` links are left, a single contraction finishes them.
     """
     links = _contract(links)
-    while not _are_stars(links):
+    while not (few := links.count() <= TASK_LINKS) and not _are_stars(links):
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         lifted = attach(links, above, "parent", spread_by="node").select(
             "node", F.coalesce("grandparent", "parent")
         )
         links = _contract(lifted.repartition("node").sortWithinPartitions("node"))
-    return links.withColumnRenamed("parent", "component_id")
+    return (_contract(links.coalesce(1)) if few else links).toDF("node", "component_id")

@@ -55,7 +55,9 @@ def test_pieces_are_bounded_and_keep_texts_whole():
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("task_links", [20, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, monkeypatch, task_links):
+    monkeypatch.setattr("stayscope.llm.components.TASK_LINKS", task_links)
     rng = random.Random(1)
     chain = rng.sample(range(-50, 100), 150)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(700, 900)), (5000, 5000)]
