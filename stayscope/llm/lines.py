@@ -4,9 +4,13 @@ Lines travel as digests and segment keys. Only those that share a key with anoth
 as text and compared, in a semi-join that stops at a line's first match and emits no pairs.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.functions.sql import named
 from stayscope.llm.edit_distance import alphabet_keys, bounded_edit_distance, segment_keys
 from stayscope.llm.frames import id_order, stored_for_join, with_fields
 from stayscope.operators.joins import lookup
@@ -28,16 +32,18 @@ def _split(text: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming walks the whole line, so it is done only where there is something to trim."""
+    edges = [test(space) for test in (line.startswith, line.endswith) for space in _PADDING]
+    return F.when(reduce(or_, edges), F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its place, its length and a 128-bit digest."""
+    """Every line that is not blank, with its place and a 128-bit digest."""
     numbered = texts.select(*_DOCUMENT, F.posexplode(_split(F.col("text"))).alias("line_no", "raw"))
     # Through a generator, or the filter would trim every line a second time.
     lines = numbered.select(*_PLACE, F.explode(F.array(_trimmed(F.col("raw")))).alias("line"))
     return lines.where("line != ''").selectExpr(
-        "*", "length(line) AS length", "xxhash64(line) AS high", "xxhash64(1, line) AS low"
+        "*", "xxhash64(line) AS high", "xxhash64(1, line) AS low"
     )
 
 
@@ -47,9 +53,10 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFr
     keys = F.when(length >= min_length, segment_keys(F.col("line"), length, max_edits))
     return materialize(
         _lines(texts)
-        .select("high", "low", F.struct(*_PLACE).alias("place"), F.explode(F.array(keys)))
+        .withColumn("length", F.length("line"))
+        .select("high", "low", F.struct(*_PLACE).alias("place"), keys.alias("keys"))
         .groupBy("high", "low")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("col").alias("keys"))
+        .agg(*named(first="min(place)", copies="count(*)", keys="first(keys)"))
     )
 
 
@@ -77,11 +84,14 @@ def _candidates(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFr
         .groupBy(*_DOCUMENT)
         .agg(F.collect_list(F.struct("line_no", "key", "own", "lines")).alias("wanted"))
     )
+
+    def with_line(entry: Column) -> Column:
+        return entry.withField("line", _trimmed(F.get("raw", entry["line_no"])))
+
     fetched = (
         texts.join(stored_for_join(wanted, 64 + 48 * F.size("wanted")), _DOCUMENT)
         .select(*_DOCUMENT, _split(F.col("text")).alias("raw"), "wanted")
-        .select(*_DOCUMENT, "raw", F.inline("wanted"))
-        .withColumn("line", _trimmed(F.get("raw", "line_no")))
+        .select(*_DOCUMENT, F.inline(F.transform("wanted", with_line)))
     )
     parts = F.when(F.col("lines") > CROWDED_LINES, alphabet_keys(F.col("line"), max_edits))
     return materialize(
