@@ -4,8 +4,10 @@ Business rules are kept as SQL text: analysts can read and extend them, and they
 constants before any Spark session exists.
 """
 
+import json
 import math
 import re
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 
 Scalar = str | int | float | bool | None
 
+# Up to this many labels are quicker to compare one by one than to hash.
+FEW_LABELS = 8
+
 
 def literal(value: Scalar) -> str:
     """Spell a Python value as a SQL literal. Doubles keep every bit; any text is safe."""
@@ -54,6 +59,26 @@ def translate(column: str, mapping: Mapping[Scalar, Scalar], otherwise: Scalar =
     return first_match(cases, otherwise)
 
 
+def look_up(column: str, numbers: Mapping[str, float], otherwise: float, if_null: float) -> str:
+    """The number for a column's label, at a cost per row that does not grow with the labels.
+
+    Many labels become a hash table of two constant arrays, which Spark parses once per query.
+    """
+    if len(numbers) <= FEW_LABELS:
+        cases = [(f"{column} = {literal(label)}", number) for label, number in numbers.items()]
+        return first_match([(f"{column} IS NULL", if_null), *cases], otherwise)
+    buckets = [[] for _ in range(len(numbers) // 2)]
+    for label in numbers:
+        buckets[zlib.crc32(label.encode()) % len(buckets)].append(label)
+    results = [[otherwise, *(numbers[label] for label in bucket)] for bucket in buckets]
+    labels, values = (
+        f"from_json({literal(json.dumps(table))}, 'array<array<{kind}>>')"
+        f"[int(crc32({column}) % {len(buckets)})]"
+        for table, kind in ((buckets, "string"), (results, "double"))
+    )
+    return f"coalesce({values}[int(array_position({labels}, {column}))], {literal(if_null)})"
+
+
 def holds(condition: str) -> str:
     """The condition with null read as false."""
     return f"(({condition}) IS TRUE)"

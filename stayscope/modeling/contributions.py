@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError, require_columns
 from stayscope.functions.sql import literal, literals, named, sigmoid
-from stayscope.modeling.encoding import Term
+from stayscope.modeling.encoding import Term, level_position, split_by_width
 from stayscope.modeling.logistic import COEFFICIENT_READINGS, LogisticModel
 from stayscope.operators.campaign import assign_interventions
 from stayscope.operators.reshape import constant_table
@@ -65,6 +65,17 @@ def _top_factors(explained: DataFrame, strength: str, count: int) -> DataFrame:
     )
 
 
+def _level_means(background: DataFrame, levels: list[Term]) -> dict[Term, float | None]:
+    """The mean of each of a predictor's many indicators, from one count of its labels."""
+    counts = dict(background.groupBy(F.expr(level_position(levels, if_null=-1))).count().collect())
+    size, nulls = sum(counts.values()), counts.get(-1, 0)
+    labelled = {term.level: counts.get(place, 0) for place, term in enumerate(levels)}
+    return {
+        term: term.value_at((labelled[term.level] + nulls * term.if_null) / size) if size else None
+        for term in levels
+    }
+
+
 @dataclass(frozen=True)
 class Explainer:
     """A model and the mean value of each of its terms over a background population."""
@@ -74,7 +85,7 @@ class Explainer:
 
     @classmethod
     def fit(cls, model: LogisticModel, background: DataFrame) -> "Explainer":
-        """Measure the background in one scan. After that, explaining needs no shuffle."""
+        """Measure the background once. After that, explaining needs no shuffle."""
         if not isinstance(model, LogisticModel):
             raise DataCheckError("only a logistic model can be split into exact contributions")
         require_columns(background, model.features, "explaining")
@@ -85,8 +96,11 @@ class Explainer:
             clamped = f"least(greatest(avg({x}), min({x})), max({x}))"
             return term.scaled(clamped if term.kind == "numeric" else f"avg({x})")
 
-        means = background.selectExpr(*map(mean, model.coefficients)).first()
-        return cls(model, dict(zip(model.coefficients, means)))
+        narrow, wide = split_by_width(model.coefficients)
+        means = dict(zip(narrow, background.selectExpr(*map(mean, narrow), "count(*)").first()))
+        for levels in wide:
+            means |= _level_means(background, levels)
+        return cls(model, means)
 
     def _mean_effect(self, terms: Mapping[Term, float], start: float = 0.0) -> str:
         if any(self.means[term] is None for term in terms):
@@ -103,10 +117,10 @@ class Explainer:
             "background_mean double",
         ).selectExpr("term", "feature", *COEFFICIENT_READINGS, "strength_rank", "background_mean")
 
-    def contributions(self, rows: DataFrame) -> DataFrame:
+    def contributions(self, rows: DataFrame, verify: bool = False) -> DataFrame:
         """Add ``predicted_probability``, ``background_probability`` and ``c_<predictor>`` columns.
 
-        The job fails if the contributions of any row do not add up to its probability.
+        With ``verify``, the job fails if a row's contributions do not add up to its probability.
         """
         base = self._mean_effect(self.model.coefficients, self.model.intercept)
         parts = {
@@ -125,7 +139,7 @@ class Explainer:
             .select("*", *named(**parts))
             .selectExpr(
                 *rows.columns,
-                f"{verified} AS predicted_probability",
+                f"{verified if verify else 'probability'} AS predicted_probability",
                 f"{sigmoid(base)} AS background_probability",
                 *parts,
             )

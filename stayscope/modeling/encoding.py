@@ -1,19 +1,20 @@
 """Turning predictors into model terms: imputation, scaling and one-hot indicators.
 
 An encoding is a short table of terms, so it is stored as plain Parquet and applied as SQL to a
-batch or a stream alike.
+batch or a stream alike. Every label gets a term, yet a row costs only one lookup per predictor.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError
-from stayscope.functions.sql import literal, named, translate
+from stayscope.functions.sql import FEW_LABELS, literal, look_up, named, translate
 from stayscope.operators.ordering import running_totals
 from stayscope.operators.profiles import most_frequent
 from stayscope.operators.quantiles import quantile
@@ -27,9 +28,6 @@ TERM_SCHEMA = (
     "if_null double, center double, scale double"
 )
 
-# A model is sent to every task. One with more terms than this points to free text in a predictor.
-MAX_TERMS = 10_000
-
 # The "fold" that is held out by the fit on all folds.
 NO_FOLD = -1
 
@@ -70,26 +68,62 @@ class Term:
     def value(self, source: str | None = None) -> str:
         return self.scaled(self.raw(source))
 
+    def value_at(self, x: float) -> float:
+        """What ``scaled`` computes, for a known ``x``."""
+        return (x - self.center) * (1 / self.scale)
+
+
+# The terms in order, each with the number of training customers that it was seen in.
+Encoding = Mapping[Term, int]
+
+
+def by_feature(terms: Iterable[Term]) -> dict[str, list[Term]]:
+    grouped = defaultdict(list)
+    for term in terms:
+        grouped[term.feature].append(term)
+    return dict(grouped)
+
+
+def split_by_width(terms: Iterable[Term]) -> tuple[list[Term], list[list[Term]]]:
+    """The terms of the predictors that have few, and a list for each predictor that has many."""
+    groups = by_feature(terms).values()
+    narrow = [term for group in groups if len(group) <= FEW_LABELS for term in group]
+    return narrow, [group for group in groups if len(group) > FEW_LABELS]
 
-Encoding = tuple[Term, ...]
 
+def level_position(levels: Sequence[Term], if_null: int) -> str:
+    """SQL for the place of a row's label among one predictor's ``levels``, or past their end."""
+    places = {term.level: place for place, term in enumerate(levels)}
+    return f"int({look_up(levels[0].feature, places, len(levels), if_null)})"
 
-def feature_vector(encoding: Encoding) -> Column:
-    """The terms' values as the ``features`` vector that Spark ML expects."""
-    values = ", ".join(term.value() for term in encoding)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
 
+def with_features(
+    rows: DataFrame, dense: str, width: int, one_hot: Sequence[Sequence[Term]]
+) -> DataFrame:
+    """Add Spark ML's ``features``: an SQL array of ``width`` values, then sparse indicator sets."""
+    if not one_hot:
+        return rows.withColumn("features", array_to_vector(F.expr(dense)))
+    places, indicators = ([f"_{use}_{n}" for n in range(len(one_hot))] for use in ("place", "hot"))
+    sized = {"ml_attr": {"num_attrs": width}}
+    columns = [array_to_vector(F.expr(dense)).alias("_dense", metadata=sized)]
+    for name, levels in zip(places, one_hot):
+        fill = next((place for place, term in enumerate(levels) if term.if_null), len(levels))
+        # With the number of places declared, the encoder is fitted without reading a row.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+        columns.append(F.expr(level_position(levels, fill)).alias(name, metadata=declared))
+    placed = rows.select("*", *columns)
+    encoded = OneHotEncoder(inputCols=places, outputCols=indicators).fit(placed).transform(placed)
+    assembler = VectorAssembler(inputCols=["_dense", *indicators], outputCol="features")
+    return assembler.transform(encoded).drop("_dense", *places, *indicators)
 
-def terms_table(spark: SparkSession, encoding: Encoding) -> DataFrame:
-    return constant_table(spark, map(astuple, encoding), TERM_SCHEMA)
 
+def terms_table(spark: SparkSession, terms: Iterable[Term]) -> DataFrame:
+    return constant_table(spark, map(astuple, terms), TERM_SCHEMA)
 
-def collect_terms(table: DataFrame, models: int = 1) -> list[Row]:
-    """Fetch the terms of some models, refusing a table too large to be that."""
-    rows = table.orderBy("feature", "level", "term").take(models * MAX_TERMS + 1)
-    if len(rows) > models * MAX_TERMS:
-        raise DataCheckError(f"a model cannot have more than {MAX_TERMS} terms")
-    return rows
+
+def collect_terms(table: DataFrame) -> list[Row]:
+    """Fetch a model's terms in order. Like any Spark ML model, it is held in memory as a whole."""
+    return sorted(table.collect(), key=lambda row: (row.feature, row.level, row.term))
 
 
 def _numeric_terms(counts: DataFrame) -> DataFrame:
@@ -122,6 +156,7 @@ def _numeric_terms(counts: DataFrame) -> DataFrame:
             if_null="median",
             center="if(constant, median, mean + filled * (median - mean))",
             scale=f"if(constant, 1D, sqrt({variance}))",
+            customers="size",
         ),
     )
 
@@ -149,16 +184,14 @@ def _level_terms(counts: DataFrame) -> DataFrame:
                 if_null="double(value = fill)",
                 center="0D",
                 scale="1D",
+                customers="n",
             ),
         )
     )
 
 
-def fit_terms(training: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> DataFrame:
-    """The terms of one encoding per ``held_out`` fold, each fitted on the other folds only.
-
-    All encodings are derived from one count of the customers by value and fold.
-    """
+def _counted_terms(training: DataFrame, held_out: Sequence[int]) -> DataFrame:
+    """Terms with their training ``customers``, all from one count by value and fold."""
     labels = {c: label for c, label in BLANK_LABELS.items() if c in CATEGORICAL_PREDICTORS}
     training = training.fillna(labels)
     per_fit = ", ".join(
@@ -182,11 +215,16 @@ def fit_terms(training: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> Data
     )
 
 
+def fit_terms(training: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> DataFrame:
+    """The terms of one encoding per ``held_out`` fold, each fitted on the other folds only."""
+    return _counted_terms(training, held_out).drop("customers")
+
+
 def fit_encodings(training: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> dict[int, Encoding]:
     """``fit_terms`` as encodings, by held-out fold."""
-    terms = defaultdict(list)
-    for row in collect_terms(fit_terms(training, held_out), models=len(held_out)):
-        terms[row.held_out].append(Term.from_row(row))
-    if len(terms) < len(held_out):
+    encodings = defaultdict(dict)
+    for row in collect_terms(_counted_terms(training, held_out)):
+        encodings[row.held_out][Term.from_row(row)] = row.customers
+    if len(encodings) < len(held_out):
         raise DataCheckError("there are too few customers to train on")
-    return {fold: tuple(terms[fold]) for fold in held_out}
+    return dict(encodings)

@@ -2,19 +2,27 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
+from fractions import Fraction
+from itertools import chain
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError, require_columns
-from stayscope.functions.sql import literal, literals, sigmoid
-from stayscope.modeling.encoding import TERM_SCHEMA, Encoding, Term, collect_terms
+from stayscope.functions.sql import FEW_LABELS, literal, literals, look_up, sigmoid, translate
+from stayscope.modeling.encoding import (
+    TERM_SCHEMA,
+    Encoding,
+    Term,
+    by_feature,
+    collect_terms,
+    with_features,
+)
 from stayscope.operators.reshape import constant_table
 from stayscope.storage import staged
 
@@ -22,8 +30,6 @@ TOLERANCE = 1e-5
 MAX_ITERATIONS = 500
 # With fewer customers than this, a task takes longer to start than to run one iteration.
 TASK_ROWS = 30_000
-# A table of contrasts grows with the square of the levels; larger sets stay plain indicators.
-MAX_CONTRASTED_LEVELS = 64
 
 COEFFICIENT_READINGS = (
     "coefficient",
@@ -32,6 +38,7 @@ COEFFICIENT_READINGS = (
 )
 
 _INTERCEPT = Term("intercept", "intercept", "", "", 1.0, 0.0, 1.0)
+_UNITS = {"intercept": None, "numeric": "standard deviation", "level": "label present"}
 
 
 def _add(parts: list[str]) -> str:
@@ -41,6 +48,18 @@ def _add(parts: list[str]) -> str:
     return f"({_add(parts[: len(parts) // 2])} + {_add(parts[len(parts) // 2 :])})"
 
 
+def _label_effect(levels: Mapping[Term, float], source: str) -> str:
+    """SQL that looks up the exact sum of a predictor's weighted indicators for a row's label."""
+    unseen = sum(Fraction(weight * term.value_at(0)) for term, weight in levels.items())
+    effects = defaultdict(lambda: unseen)
+    for term, weight in levels.items():
+        present, absent = (Fraction(weight * term.value_at(x)) for x in (1, 0))
+        effects[term.level] += present - absent
+    missing = math.fsum(weight * term.value_at(term.if_null) for term, weight in levels.items())
+    rounded = {label: float(effect) for label, effect in effects.items()}
+    return look_up(source, rounded, float(unseen), missing)
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """The log-odds of churn are ``intercept`` plus each term's value times its coefficient."""
@@ -79,8 +98,10 @@ class LogisticModel:
 
     def effect(self, feature: str, source: str | None = None) -> str:
         """SQL for one predictor's share of the log-odds, optionally were it ``source`` instead."""
-        terms = self.terms_of(feature).items()
-        return _add([f"({literal(weight)} * {term.value(source)})" for term, weight in terms])
+        terms = self.terms_of(feature)
+        if any(term.kind == "level" for term in terms):
+            return _label_effect(terms, source or feature)
+        return _add([f"({literal(weight)} * {t.value(source)})" for t, weight in terms.items()])
 
     def log_odds(self) -> str:
         return _add([literal(self.intercept), *map(self.effect, self.features)])
@@ -105,41 +126,60 @@ class LogisticModel:
             [*rows, ("intercept", "", self.intercept, None)],
             "feature string, level string, coefficient double, importance_rank int",
         )
-        return table.selectExpr("feature", "level", *COEFFICIENT_READINGS, "importance_rank")
+        units = {t.feature: _UNITS[t.kind] for t in [_INTERCEPT, *self.coefficients]}
+        return table.selectExpr(
+            "feature",
+            "level",
+            *COEFFICIENT_READINGS,
+            "importance_rank",
+            "abs(coefficient) AS absolute_coefficient",
+            f"{translate('feature', units)} AS unit",
+        )
 
 
-def _contrasts(levels: int) -> np.ndarray:
-    """Orthonormal Helmert contrasts: each column sets one level against those before it."""
-    matrix = np.triu(np.ones((levels, levels - 1)))
-    matrix[range(1, levels), range(levels - 1)] = -np.arange(1, levels)
+def _rotation(levels: Sequence[Term]) -> np.ndarray:
+    """Orthonormal Helmert contrasts of the first levels, each against those before it.
+
+    If there are further levels, the sum of the first ones varies too and becomes a last column.
+    """
+    count = min(len(levels), FEW_LABELS)
+    matrix = np.triu(np.ones((count, count if len(levels) > count else count - 1)))
+    matrix[range(1, count), range(count - 1)] = -np.arange(1, count)
     return matrix / np.linalg.norm(matrix, axis=0)
 
 
-def _contrast_values(levels: list[Term]) -> str:
-    """SQL for the array of contrasts that belongs to a training customer's level."""
-    rows = [f"array({literals(row)})" for row in _contrasts(len(levels))]
-    known = " ".join(f"WHEN {literal(t.level)} THEN {row}" for t, row in zip(levels, rows))
-    missing = next((row for term, row in zip(levels, rows) if term.if_null), rows[0])
-    return f"CASE {levels[0].feature} {known} ELSE {missing} END"
+def _rotated_values(levels: Sequence[Term]) -> str:
+    """SQL for the row of the rotation that belongs to a training customer's level."""
+    rotation = _rotation(levels)
+    *rows, zeros = (f"array({literals(row)})" for row in [*rotation, np.zeros(rotation.shape[1])])
+    missing = next((row for term, row in zip(levels, rows) if term.if_null), zeros)
+    feature = levels[0].feature
+    known = (f"WHEN {feature} = {literal(t.level)} THEN {row}" for t, row in zip(levels, rows))
+    return f"CASE {' '.join(known)} WHEN {feature} IS NULL THEN {missing} ELSE {zeros} END"
 
 
-def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
+def fit_logistic(
+    training: DataFrame, encoding: Encoding, task_rows: int = TASK_ROWS
+) -> LogisticModel:
     """Minimise the summed log loss plus half the squared coefficients, the intercept exempt.
 
     ``encoding`` must have been fitted on ``training``. A predictor's full set of indicators then
-    adds up to 1, so the loss is flat along their sum, where the optimiser would stall. Such sets
-    are fitted as orthonormal contrasts, commonest level first: the penalty and the optimum stay
-    the same, and it is reached in far fewer passes over the data.
+    adds up to 1, so the loss is flat along their sum, where the optimiser would stall. Its
+    commonest levels are therefore rotated into contrasts, which changes neither the penalty nor the
+    optimum, and any others stay sparse. A fit that does not converge is refused.
+
+    Partitions are merged to about ``task_rows`` customers, which affects only the speed.
     """
-    size, *sums = training.selectExpr("count(*)", *(f"sum({t.raw()})" for t in encoding)).first()
-    by_feature = defaultdict(list)
-    for term, _ in sorted(zip(encoding, sums), key=lambda pair: -pair[1]):
-        by_feature[term.feature].append(term)
-    full_sets = [terms for terms in by_feature.values() if 1 < len(terms) <= MAX_CONTRASTED_LEVELS]
-    single = [term for terms in by_feature.values() if terms not in full_sets for term in terms]
-
-    parts = [f"array({', '.join(t.value() for t in single)})", *map(_contrast_values, full_sets)]
-    features = array_to_vector(F.expr(f"concat({', '.join(parts)})")).alias("features")
+    size = max(encoding.values())
+    groups = by_feature(sorted(encoding, key=lambda term: -encoding[term])).values()
+    single = [terms[0] for terms in groups if len(terms) == 1]
+    full_sets = [terms for terms in groups if len(terms) > 1]
+    rare_sets = [levels[FEW_LABELS:] for levels in full_sets if len(levels) > FEW_LABELS]
+
+    parts = [f"array({', '.join(t.value() for t in single)})", *map(_rotated_values, full_sets)]
+    edges = np.cumsum([len(single), *(_rotation(levels).shape[1] for levels in full_sets)])
+    merged = training.coalesce(math.ceil(size / task_rows))
+    examples = with_features(merged, f"concat({', '.join(parts)})", int(edges[-1]), rare_sets)
     fitted = LogisticRegression(
         labelCol="churn_flag",
         family="binomial",
@@ -147,11 +187,12 @@ def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
         standardization=False,
         tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
-    ).fit(training.coalesce(math.ceil(size / TASK_ROWS)).select("churn_flag", features))
-
-    widths = np.cumsum([len(single), *(len(levels) - 1 for levels in full_sets)])
-    direct, *contrasted = np.split(fitted.coefficients.toArray(), widths[:-1])
-    coefficients = dict(zip(single, direct.tolist()))
-    for levels, weights in zip(full_sets, contrasted):
-        coefficients.update(zip(levels, (_contrasts(len(levels)) @ weights).tolist()))
+    ).fit(examples.select("churn_flag", "features"))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise DataCheckError(f"the logistic fit did not converge in {MAX_ITERATIONS} iterations")
+
+    direct, *rotated, rare = np.split(fitted.coefficients.toArray(), edges)
+    coefficients = dict(zip(chain(single, *rare_sets), [*direct.tolist(), *rare.tolist()]))
+    for levels, weights in zip(full_sets, rotated):
+        coefficients.update(zip(levels, (_rotation(levels) @ weights).tolist()))
     return LogisticModel(fitted.intercept, {term: coefficients[term] for term in encoding})

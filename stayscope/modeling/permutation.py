@@ -10,6 +10,8 @@ predictor and repeat. That is hundreds of scores per customer, so they travel as
 """
 
 import math
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from stayscope.functions.sql import literals, named
 from stayscope.modeling.logistic import LogisticModel
 from stayscope.modeling.splits import SEED
 from stayscope.operators.ordering import shuffled_positions
+from stayscope.operators.reshape import stack
 from stayscope.schema import PREDICTORS
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -31,6 +34,7 @@ ship_with_tasks(__name__)
 REPEATS = 20
 BLOCK_ROWS = 8192
 BAND_ROWS = 4_000_000
+PASS_ROWS = 8_000_000
 # These two bound the pilot sample that places the bands, and the broadcast of their edges.
 MAX_BANDS = 32_768
 PILOT_ROWS_PER_BAND = 16
@@ -63,6 +67,12 @@ def _other_shares(shares: np.ndarray) -> np.ndarray:
     return np.stack([sum(np.delete(shares, slot, axis=0)) for slot in range(len(shares))])
 
 
+def _probabilities(log_odds: np.ndarray) -> np.ndarray:
+    """Customers are ranked by these, so those whose scores saturate are tied."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
+
+
 def _cut(scores: np.ndarray, edges: np.ndarray, **labels: int) -> pa.RecordBatch:
     """A labelled row for each band that has scores: its distinct ``scores`` and their ``ties``."""
     values, ties = np.unique(scores, return_counts=True)
@@ -79,14 +89,14 @@ def _cut(scores: np.ndarray, edges: np.ndarray, **labels: int) -> pa.RecordBatch
     )
 
 
-def _rescore(block: pa.Table, edges: np.ndarray) -> pa.Table:
+def _rescore(block: pa.Table, intercept: float, edges: np.ndarray) -> pa.Table:
     """Score a block's customers for every trial. Its unshuffled rows carry the outcomes."""
     flags = block.select(["position", "churn_flag"]).drop_null().sort_by("position")[1].to_numpy()
     deals = np.hsplit(_matrix(block, "repeat", "position"), len(block) // len(flags))
-    others = _other_shares(deals[0])
+    others = intercept + _other_shares(deals[0])
     pieces = []
     for repeat, shares in enumerate(deals, start=_UNSHUFFLED):
-        trials = np.add(others, shares, order="C")
+        trials = _probabilities(np.add(others, shares, order="C"))
         for flag in (0, 1):
             for slot, scores in enumerate(np.compress(flags == flag, trials, axis=1)):
                 pieces.append(_cut(scores, edges[slot], slot=slot, repeat=repeat, churn_flag=flag))
@@ -110,13 +120,13 @@ def _sum_precision(band: pa.Table) -> pa.Table:
     return band.select(_TRIAL).slice(0, 1).append_column("precision", [[precision]])
 
 
-def _band_edges(customers: DataFrame, bands: int) -> np.ndarray:
+def _band_edges(customers: DataFrame, intercept: float, bands: int) -> np.ndarray:
     """Per predictor, scores that cut a shuffled ranking evenly. They affect only the balance."""
     if bands == 1:
         return np.empty((len(PREDICTORS), 0))
     sample = customers.where(F.col("position") < bands * PILOT_ROWS_PER_BAND)
     pilot = _matrix(sample.toArrow(), "position")
-    scores = _other_shares(pilot) + np.roll(pilot, 1, axis=1)
+    scores = _probabilities(intercept + _other_shares(pilot) + np.roll(pilot, 1, axis=1))
     return np.quantile(scores, np.arange(1, bands) / bands, axis=1, method="lower").T
 
 
@@ -140,10 +150,12 @@ def permutation_importance(
     seed: int = SEED,
     block_rows: int = BLOCK_ROWS,
     band_rows: int = BAND_ROWS,
+    pass_rows: int = PASS_ROWS,
 ) -> DataFrame:
     """Per predictor, the mean and spread of the loss over ``repeats`` independent shuffles.
 
-    ``block_rows`` and ``band_rows`` bound the memory of a task and do not affect the result. A
+    ``block_rows`` and ``band_rows`` bound the memory of a task. Repeats share a pass only while their
+    shuffled copies stay within ``pass_rows``. None of the three affects the result. A
     holdout without churners has no average precision and gives no rows.
     """
     if repeats < 1:
@@ -157,30 +169,34 @@ def permutation_importance(
     )
     size, churners = customers.selectExpr("count(*)", "count_if(churn_flag = 1)").first()
     bands = min(max(math.ceil(size / band_rows), 1), MAX_BANDS)
-    edges = holdout.sparkSession.sparkContext.broadcast(_band_edges(customers, bands))
-
-    donors = customers.selectExpr(
-        "position AS donor", "shares", f"explode(sequence(0, {repeats - 1})) AS repeat"
-    )
-    dealt = shuffled_positions(donors, "donor", seed, ["repeat"]).drop("donor", "group_size")
+    intercept = model.intercept
+    edges = holdout.sparkSession.sparkContext.broadcast(_band_edges(customers, intercept, bands))
     undealt = customers.withColumn("repeat", F.lit(_UNSHUFFLED))
-    pieces = (
-        undealt.unionByName(dealt, allowMissingColumns=True)
-        .groupBy(F.expr(f"position DIV {block_rows}"))
-        .applyInArrow(lambda block: _rescore(block, edges.value), _PIECES)
-    )
     unshuffled = F.max(F.expr(f"if(repeat = {_UNSHUFFLED}, pr_auc, NULL)"))
-    losses = (
-        _with_counts_above(pieces, bands)
-        .groupBy(*_TRIAL, "band")
-        .applyInArrow(_sum_precision, "slot long, repeat long, precision double")
-        .groupBy(*_TRIAL)
-        .agg(*named(pr_auc=f"try_divide(sum(precision), {churners})"))
-        .withColumn("baseline", unshuffled.over(Window.partitionBy("slot")))
-        .where(f"repeat <> {_UNSHUFFLED} AND pr_auc IS NOT NULL")
-        # Bands are added in no fixed order; rounding keeps that noise from counting as a loss.
-        .withColumn("loss", F.expr("round(baseline - pr_auc, 13)"))
-    )
+
+    def losses_of(some: Sequence[int]) -> DataFrame:
+        donors = customers.selectExpr(
+            "position AS donor", "shares", f"explode(array({literals(some)})) AS repeat"
+        )
+        dealt = shuffled_positions(donors, "donor", seed, ["repeat"]).drop("donor", "group_size")
+        pieces = (
+            undealt.unionByName(dealt, allowMissingColumns=True)
+            .groupBy(F.expr(f"position DIV {block_rows}"))
+            .applyInArrow(lambda block: _rescore(block, intercept, edges.value), _PIECES)
+        )
+        return materialize(
+            _with_counts_above(pieces, bands)
+            .groupBy(*_TRIAL, "band")
+            .applyInArrow(_sum_precision, "slot long, repeat long, precision double")
+            .groupBy(*_TRIAL)
+            .agg(*named(pr_auc=f"try_divide(sum(precision), {churners})"))
+            .withColumn("baseline", unshuffled.over(Window.partitionBy("slot")))
+            .where(f"repeat <> {_UNSHUFFLED} AND pr_auc IS NOT NULL")
+            # Bands are added in no fixed order; rounding keeps that noise from counting as a loss.
+            .withColumn("loss", F.expr("round(baseline - pr_auc, 13)"))
+        )
+
+    losses = stack(map(losses_of, batched(range(repeats), max(pass_rows // max(size, 1), 1))))
     return losses.groupBy(*named(feature=f"array({literals(PREDICTORS)})[slot]")).agg(
         *named(
             baseline_pr_auc="max(baseline)",

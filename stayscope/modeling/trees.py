@@ -7,8 +7,10 @@ them most of the differences in risk between customers.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.ml import Model
@@ -24,7 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.checks import require_columns
-from stayscope.modeling.encoding import Encoding, Term, collect_terms, feature_vector, terms_table
+from stayscope.modeling.encoding import (
+    Encoding,
+    Term,
+    collect_terms,
+    split_by_width,
+    terms_table,
+    with_features,
+)
 from stayscope.modeling.splits import SEED
 from stayscope.operators.reshape import constant_table
 from stayscope.session import map_concurrently, run_concurrently
@@ -53,6 +62,11 @@ _STORED_AS = {
 }
 
 
+def _with_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    narrow, wide = split_by_width(terms)
+    return with_features(rows, f"array({', '.join(t.value() for t in narrow)})", len(narrow), wide)
+
+
 def _with_vote(rows: DataFrame, member: Model, vote: str) -> DataFrame:
     """Add the probability that one Spark ML model gives, as the column ``vote``."""
     if not isinstance(member, GBTClassificationModel):
@@ -63,10 +77,10 @@ def _with_vote(rows: DataFrame, member: Model, vote: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An encoding and the Spark ML models whose probabilities are averaged."""
+    """The terms that a tree could split on, and the Spark ML models whose votes are averaged."""
 
     name: str
-    encoding: Encoding
+    encoding: tuple[Term, ...]
     members: tuple[Model, ...]
 
     @classmethod
@@ -85,7 +99,7 @@ class TreeModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``."""
         require_columns(rows, (term.feature for term in self.encoding), "scoring")
-        scored = rows.select("*", feature_vector(self.encoding))
+        scored = _with_features(rows, self.encoding)
         votes = [f"_vote_{number}" for number in range(len(self.members))]
         for member, vote in zip(self.members, votes):
             scored = _with_vote(scored, member, vote)
@@ -95,7 +109,8 @@ class TreeModel:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each term's share of the impurity that the trees' splits remove, largest first."""
         shares = np.mean([member.featureImportances.toArray() for member in self.members], axis=0)
-        ranked = sorted(zip(self.encoding, shares.tolist()), key=lambda pair: -pair[1])
+        narrow, wide = split_by_width(self.encoding)
+        ranked = sorted(zip(chain(narrow, *wide), shares.tolist()), key=lambda pair: -pair[1])
         return constant_table(
             spark,
             ((t.feature, t.level, share, rank) for rank, (t, share) in enumerate(ranked, start=1)),
@@ -103,27 +118,42 @@ class TreeModel:
         )
 
 
-def _examples(training: DataFrame, encoding: Encoding) -> DataFrame:
+def _splittable(encoding: Encoding, settings: dict) -> tuple[Term, ...]:
+    """The terms but for labels too rare to fill a leaf, on which no tree can split.
+
+    Spark's tree learners hold every term of every customer, so such labels would only cost memory.
+    """
+    leaf = settings["minInstancesPerNode"]
+    return tuple(t for t, n in encoding.items() if t.kind == "numeric" or t.if_null or n >= leaf)
+
+
+def _examples(training: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """Labels and vectors, built once: each of Spark's tree learners reads its input three times."""
-    return materialize(training.select(F.expr("churn_flag AS label"), feature_vector(encoding)))
+    examples = _with_features(training, terms)
+    return materialize(examples.selectExpr("churn_flag AS label", "features"))
 
 
 def fit_tree(training: DataFrame, encoding: Encoding) -> TreeModel:
-    tree = DecisionTreeRegressor(seed=SEED, **TREE_SETTINGS).fit(_examples(training, encoding))
-    return TreeModel("tree", encoding, (tree,))
+    terms = _splittable(encoding, TREE_SETTINGS)
+    tree = DecisionTreeRegressor(seed=SEED, **TREE_SETTINGS).fit(_examples(training, terms))
+    return TreeModel("tree", terms, (tree,))
 
 
-def fit_forest(training: DataFrame, encoding: Encoding) -> TreeModel:
+def fit_forest(
+    training: DataFrame, encoding: Encoding, task_rows: int = FOREST_TASK_ROWS
+) -> TreeModel:
     """Grow the forest in groves, each of them on bootstrap samples of all training customers.
 
     Spark ML sends all unfinished trees to every task at every level, so groves keep those tasks
     small. They also run side by side when the customers alone would not occupy every core.
+
+    Partitions are merged to about ``task_rows`` customers. Like the seed, that selects the draws.
     """
-    spark = training.sparkSession
-    tasks = math.ceil(training.count() / FOREST_TASK_ROWS)
+    spark, terms = training.sparkSession, _splittable(encoding, FOREST_SETTINGS)
+    tasks = math.ceil(training.count() / task_rows)
     # Similar customers take the same paths, so in this order the trees stay in the CPU's cache.
     alike = ("contract", "internet_type", "tenure_in_months", "customer_id")
-    examples = _examples(training.coalesce(tasks).sortWithinPartitions(*alike), encoding)
+    examples = _examples(training.coalesce(tasks).sortWithinPartitions(*alike), terms)
     settings = FOREST_SETTINGS | {"numTrees": FOREST_SETTINGS["numTrees"] // GROVES}
     groves = map_concurrently(
         spark,
@@ -131,11 +161,14 @@ def fit_forest(training: DataFrame, encoding: Encoding) -> TreeModel:
         np.random.default_rng(SEED).integers(1 << 31, size=GROVES).tolist(),
         workers=math.ceil(spark.sparkContext.defaultParallelism / tasks),
     )
-    return TreeModel("forest", encoding, tuple(groves))
+    return TreeModel("forest", terms, tuple(groves))
 
 
-def fit_boosted(training: DataFrame, encoding: Encoding) -> TreeModel:
-    tasks = math.ceil(training.count() / BOOSTING_TASK_ROWS)
-    examples = _examples(training.coalesce(tasks), encoding)
+def fit_boosted(
+    training: DataFrame, encoding: Encoding, task_rows: int = BOOSTING_TASK_ROWS
+) -> TreeModel:
+    """Boost on partitions that are merged to about ``task_rows`` customers."""
+    terms = _splittable(encoding, BOOSTING_SETTINGS)
+    examples = _examples(training.coalesce(math.ceil(training.count() / task_rows)), terms)
     boosted = GBTClassifier(seed=SEED, **BOOSTING_SETTINGS).fit(examples)
-    return TreeModel("boosted", encoding, (boosted,))
+    return TreeModel("boosted", terms, (boosted,))

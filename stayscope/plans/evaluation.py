@@ -38,10 +38,7 @@ def score_records(
     return store(output_dir, scores=scores)
 
 
-def publish_scores(
-    model: ChurnModel, features: DataFrame, output_dir: str, threshold: float = HIGH_RISK_THRESHOLD
-) -> DataFrame:
-    """Write the production ``model`` and its ``scores`` for everybody; return the stored scores."""
+def _checked_scores(model: ChurnModel, features: DataFrame, threshold: float) -> DataFrame:
     scores = model.score(features).select(
         "customer_id",
         "customer_status",
@@ -50,6 +47,14 @@ def publish_scores(
         "cltv",
     )
     expect_one_row_per_customer(scores, "the score table")
+    return scores
+
+
+def publish_scores(
+    model: ChurnModel, features: DataFrame, output_dir: str, threshold: float = HIGH_RISK_THRESHOLD
+) -> DataFrame:
+    """Write the production ``model`` and its ``scores`` for everybody; return the stored scores."""
+    scores = _checked_scores(model, features, threshold)
     model.save(features.sparkSession, f"{output_dir}/model")
     return store(output_dir, scores=scores)
 
@@ -84,7 +89,7 @@ def evaluate_model(
 
     Writes ``split_mismatches`` (which stop the job if ``strict``), ``thresholds``, the holdout's
     scores, calibration and fairness tables, the production ``model``, ``scores`` and the one-row
-    ``report``, which is returned.
+    ``report``, which is returned. Nothing is written until every check has passed.
     """
     spark = features.sparkSession
     mismatches = materialize(reconcile_split(features, members))
@@ -111,7 +116,7 @@ def evaluate_model(
         spark,
         lambda: materialize(score_quality(holdout, [threshold])),
         lambda: materialize(audit_groups(holdout, threshold)),
-        lambda: publish_scores(production, features, output_dir, threshold),
+        lambda: materialize(_checked_scores(production, features, threshold)),
     )
 
     choice = named(
@@ -132,9 +137,10 @@ def evaluate_model(
     shares = ", ".join(f"holdout_{metric}" for metric in _HOLDOUT_METRICS)
     in_range = f"every(least({shares}) >= 0 AND greatest({shares}) <= 1)"
     expect(report, "the evaluation", {"metrics lie within 0..1": in_range})
+    production.save(spark, f"{output_dir}/model")
     publish(
         output_dir,
-        parquet={"split_mismatches": mismatches, "holdout_scores": holdout},
+        parquet={"scores": scores, "split_mismatches": mismatches, "holdout_scores": holdout},
         csv={
             "thresholds": thresholds.orderBy("threshold_percent"),
             "calibration": calibration.table,

@@ -45,7 +45,7 @@ def export_explanations(
     explainer = Explainer.fit(model, features)
     # Reading a probability also verifies it against the row's contributions.
     expect(
-        explainer.contributions(features),
+        explainer.contributions(features, verify=True),
         "the explanations",
         {"probabilities lie within 0..1": "every(predicted_probability BETWEEN 0 AND 1)"},
     )

@@ -39,7 +39,7 @@ def explanation_background(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's score split exactly into one log-odds contribution per predictor."""
     customers = inputs.subscribers(spark, data_dir).select("customer_id", *PREDICTORS)
-    return _explainer(spark, data_dir).contributions(customers).drop(*PREDICTORS)
+    return _explainer(spark, data_dir).contributions(customers, verify=True).drop(*PREDICTORS)
 
 
 def active_customer_factors(spark: SparkSession, data_dir: str) -> DataFrame:

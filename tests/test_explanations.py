@@ -48,13 +48,28 @@ def test_extreme_numbers_saturate_the_score_and_still_explain(spark, model, cust
     )
 
 
-def test_a_table_that_is_no_model_is_refused(spark, monkeypatch):
+def test_a_table_that_is_no_model_is_refused(spark):
     terms = made_up.table(spark, "model_terms", made_up.model_terms())
     with pytest.raises(DataCheckError, match="intercept"):
         LogisticModel.from_table(terms.where("kind <> 'intercept'"))
-    monkeypatch.setattr(encoding, "MAX_TERMS", 10)
-    with pytest.raises(DataCheckError, match="more than 10 terms"):
-        LogisticModel.from_table(terms)
+
+
+def test_an_outlier_in_the_background_does_not_stop_the_factors(spark, model, customers):
+    everybody = customers.union(made_up.features(spark, [customer(monthly_charge=1e12)]))
+    explainer = Explainer.fit(model, everybody)
+    assert len(explainer.strongest_factors(everybody).collect()) == 8 * 241
+    assert len({row.customer_id for row in explainer.factors_each_way(everybody).collect()}) == 241
+    assert explainer.contact_reasons(everybody).collect()
+
+
+def test_customers_whose_scores_saturate_are_ranked_as_ties(spark, model):
+    charges = {"a": 9000.0, "b": 8000.0, "c": 7000.0, "d": 60.0, "e": 50.0}
+    records = [
+        customer(name, monthly_charge=charge, **made_up.CHURNED if name in "ad" else {})
+        for name, charge in charges.items()
+    ]
+    result = permutation_importance(model, made_up.features(spark, records), repeats=1)
+    assert result.first().baseline_pr_auc == approx((1 / 3 + 2 / 4) / 2)
 
 
 def test_customers_just_like_the_background_have_no_factors(spark, model):
@@ -117,7 +132,9 @@ def test_permutation_importance_agrees_with_shuffling_in_memory(model, customers
         assert row.ci_upper - row.ci_lower == approx(2 * 1.96 * row.importance_std)
     assert results["total_refunds"][2:5] == (0, 0, 0)
 
-    in_pieces = permutation_importance(model, customers.repartition(3), block_rows=50, band_rows=60)
+    in_pieces = permutation_importance(
+        model, customers.repartition(3), block_rows=50, band_rows=60, pass_rows=3000
+    )
     assert_rows(in_pieces, results.values())
 
 

@@ -6,14 +6,18 @@ import pytest
 from pytest import approx
 
 from stayscope.checks import DataCheckError
-from stayscope.modeling.candidates import LEARNERS, fit_model, load_model
-from stayscope.modeling.encoding import fit_terms
+from stayscope.modeling import logistic, trees
+from stayscope.modeling.candidates import LEARNERS, fit_model, load_model, model_inputs
+from stayscope.modeling.contributions import Explainer
+from stayscope.modeling.encoding import NO_FOLD, fit_encodings, fit_terms
 from stayscope.modeling.splits import assign_split, holdout_customers
 from stayscope.modeling.validation import METRICS, choose_simplest
+from stayscope.plans import evaluation
 from stayscope.plans.evaluation import evaluate_model
 from stayscope.plans.training import train_and_select
 from stayscope.queries import inputs, models
 from stayscope.schema import PREDICTORS
+from stayscope.storage import materialize
 from tests import brute_force, made_up
 from tests.brute_force import optimal_scores, outcomes, roc_auc
 from tests.compare import assert_rows, by, published, read
@@ -103,6 +107,53 @@ def test_a_predictor_with_hundreds_of_stray_labels_still_fits(spark):
     assert abs(fitted - optimal_scores(customers, customers)).mean() < 0.001
 
 
+@pytest.mark.parametrize("name", ["logistic", "tree"])
+def test_thirteen_thousand_labels_fit_reload_score_and_explain(spark, tmp_path, name):
+    base = made_up.features(spark, made_up.portfolio(500))
+    voucher = "concat('It\\'s \\\\ \"$é\" ', customer_id, copy)"
+    features = base.selectExpr("*", "explode(sequence(1, 30)) AS copy").selectExpr(
+        "* EXCEPT (customer_id, payment_method)",
+        f"if(copy <= 26, {voucher}, payment_method) AS payment_method",
+        "concat(customer_id, copy) AS customer_id",
+    )
+    fit_model(name, features).save(spark, f"{tmp_path}/model")
+    model = load_model(spark, f"{tmp_path}/model")
+    scored = model.score(features).select("payment_method", "churn_flag", "probability").toPandas()
+    errors = scored.churn_flag - scored.probability
+    assert abs(errors.mean()) < 1e-3
+    if name == "logistic":
+        # At the optimum, a label's coefficient equals the summed errors of its customers.
+        weights = {term.level: weight for term, weight in model.terms_of("payment_method").items()}
+        assert len(weights) == 13_003
+        assert abs(errors.groupby(scored.payment_method).sum() - pd.Series(weights)).max() < 0.2
+        explained = Explainer.fit(model, features).contributions(features, verify=True)
+        means = explained.selectExpr("avg(c_payment_method)", "avg(predicted_probability)").first()
+        assert means == approx((0, scored.probability.mean()), abs=1e-9)
+
+
+@pytest.mark.parametrize("name", ["logistic", "tree", "forest", "boosted"])
+def test_every_learner_fits_on_several_partitions_with_many_labels(spark, monkeypatch, name):
+    monkeypatch.setitem(trees.FOREST_SETTINGS, "numTrees", 16)
+    monkeypatch.setitem(trees.BOOSTING_SETTINGS, "maxIter", 8)
+    records = [
+        record | {"offer": f"Deal {n % 12}", "churn_label": "Yes" if n % 12 in (7, 9) else "No"}
+        for n, record in enumerate(made_up.portfolio(600))
+    ]
+    training = materialize(model_inputs(made_up.features(spark, records)).repartition(4))
+    spread = {} if name == "tree" else {"task_rows": 150}
+    model = LEARNERS[name](training, fit_encodings(training)[NO_FOLD], **spread)
+    scored = model.score(training).toPandas()
+    assert roc_auc(scored.churn_flag, scored.probability) > 0.99
+    leading = model.importances(spark).where("importance_rank <= 2").select("level")
+    assert_rows(leading, [("Deal 7",), ("Deal 9",)])
+
+
+def test_a_fit_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(DataCheckError, match="did not converge"):
+        fit_model("logistic", made_up.features(spark, made_up.portfolio(200)))
+
+
 @pytest.mark.parametrize(
     ("query", "allowance"),
     [
@@ -243,3 +294,18 @@ def test_strict_evaluation_stops_at_a_split_that_does_not_fit(spark, small_dir,
     members = inputs.members(spark, small_dir)
     with pytest.raises(DataCheckError, match="the stored split"):
         evaluate_model(features, model, members, str(tmp_path), strict=True)
+
+
+def test_an_evaluation_that_fails_its_last_check_writes_nothing(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    def refuse(*_):
+        raise DataCheckError("made-up failure")
+
+    features, model = inputs.features(spark, small_dir), inputs.saved_model(spark, small_dir)
+    monkeypatch.setattr(evaluation, "score_out_of_fold", lambda rows, _: model.score(rows))
+    monkeypatch.setattr(evaluation, "fit_model", lambda *_: model)
+    monkeypatch.setattr(evaluation, "expect", refuse)
+    with pytest.raises(DataCheckError, match="made-up"):
+        evaluate_model(features, model, inputs.members(spark, small_dir), str(tmp_path))
+    assert not list(tmp_path.iterdir())
