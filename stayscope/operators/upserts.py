@@ -22,7 +22,7 @@ def merge_newest(
     """Combine two tables of distinct keys, keeping the newer row of a key that is in both.
 
     A stored row without a version is older than any change. Each side is compared with only the
-    keys and versions of the other, so a modest batch never makes the stored table shuffle.
+    versions of the changed keys, so a modest batch never makes the stored table shuffle.
     """
     own, other = F.struct(*version), F.col("_version")
     same_key = F.col(key) == F.col("_key")
@@ -32,5 +32,6 @@ def merge_newest(
         return versioned.select(F.col(key).alias("_key"), own.alias("_version"))
 
     kept = stored.join(versions(changes), same_key & (other > own), "left_anti")
-    applied = changes.join(versions(stored), same_key & (other >= own), "left_anti")
+    touched = stored.join(changes.select(key), key, "left_semi")
+    applied = changes.join(versions(touched), same_key & (other >= own), "left_anti")
     return kept.unionByName(applied)

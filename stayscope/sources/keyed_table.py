@@ -1,5 +1,6 @@
 """A stored Parquet table that holds the newest row of every key and accepts upserts."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,24 @@ from stayscope.storage import Location
 
 _COMMITTED = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
+# A part is rewritten only together with newer ones that have at least this share of its size.
+REWRITE_SHARE = 0.5
+
+
+def _covers(part: str) -> range:
+    """The numbers of the writes whose rows a part holds, its own being the last."""
+    number, kind, *since = part.split("-")
+    return range(0 if kind == _FULL else int(since[0] if since else number), int(number) + 1)
 
 
 class KeyedTable:
     """A full copy of the table plus the changes since, each in a numbered subfolder.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table; after
-    ``compact_after`` of them a new full copy is written. A subfolder counts once its marker
-    exists, so an interrupted write leaves the previous state readable. The row with the highest
-    ``version`` columns wins whenever it arrives, which makes replays and late batches harmless.
+    An upsert writes only its own rows. Beyond ``compact_after`` parts the newest are merged, but a
+    large part only once the changes are of comparable size, so cost follows the batches and not
+    the table. A subfolder counts once its marker exists, so an interrupted write leaves the
+    previous state readable. The row with the highest ``version`` columns wins whenever it arrives,
+    which makes replays and late batches harmless.
 
     There must be one writer at a time. Nothing is deleted here; see ``superseded``.
     """
@@ -40,53 +50,66 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        parts = self._current_parts()
-        full = [part for part in parts if part.endswith(_FULL)]
-        changes = [part for part in parts if part.endswith(_CHANGES)]
-        if len(parts) <= 1:
-            return self._load(parts)
-        newest = self._load(changes)
-        if len(changes) > 1:
-            newest = newest_per_key(newest, self._key, self._version)
-        return merge_newest(self._load(full), newest, self._key, self._version) if full else newest
+        return self._combine(self._current_parts())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must have distinct keys, the whole table."""
-        self._commit(rows, _FULL)
+        self._marker(self._write(rows, _FULL)).touch()
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new keys and replace older rows. Keys may repeat in ``rows`` but not be null."""
-        self._commit(newest_per_key(rows, self._key, self._version), _CHANGES)
-        if len(self._current_parts()) > self._compact_after:
-            self.replace(self.read())
+        part = self._write(newest_per_key(rows, self._key, self._version), _CHANGES)
+        if not self._load([part]).isEmpty():
+            self._marker(part).touch()
+            self._compact()
 
     def superseded(self) -> list[str]:
-        """Folders from before the latest full copy, which a retention policy may remove."""
-        oldest_needed = min(self._current_parts(), default="")
-        return [f"{self._folder}/{part}" for part in self._parts() if part < oldest_needed]
+        """Folders that are no longer read, which a retention policy may remove."""
+        current = self._current_parts()
+        older = (part for part in self._parts() if part < max(current, default=""))
+        return [f"{self._folder}/{part}" for part in older if part not in current]
+
+    def _compact(self) -> None:
+        parts = self._current_parts()
+        if len(parts) <= max(self._compact_after, 1):
+            return
+        sizes = [Location(self._spark, f"{self._folder}/{part}").size() for part in parts]
+        worthwhile = (n for n, size in enumerate(sizes) if sum(sizes[:n]) >= REWRITE_SHARE * size)
+        merged = parts[: max(worthwhile, default=1) + 1]
+        kind = _FULL if merged == parts else f"{_CHANGES}-{_covers(merged[-1]).start}"
+        self._marker(self._write(self._combine(merged), kind)).touch()
+
+    def _combine(self, parts: list[str]) -> DataFrame:
+        """The newest rows of some parts. The last is the oldest, and usually by far the largest."""
+        if len(parts) <= 1:
+            return self._load(parts)
+        changes = self._load(parts[:-1])
+        if len(parts) > 2:
+            changes = newest_per_key(changes, self._key, self._version)
+        return merge_newest(self._load(parts[-1:]), changes, self._key, self._version)
 
     def _parts(self) -> list[str]:
         names = Location(self._spark, self._folder).children()
-        return [name for name in names if name.endswith((_FULL, _CHANGES))]
+        return [name for name in names if re.fullmatch(rf"\d+-({_FULL}|{_CHANGES}(-\d+)?)", name)]
 
     def _marker(self, part: str) -> Location:
         return Location(self._spark, f"{self._folder}/{part}/{_COMMITTED}")
 
     def _current_parts(self) -> list[str]:
+        """The committed parts that no later one covers, newest first."""
         current = []
         for part in reversed(self._parts()):
-            if self._marker(part).exists():
+            covered = current and _covers(part)[-1] in _covers(current[-1])
+            if not covered and self._marker(part).exists():
                 current.append(part)
-                if part.endswith(_FULL):
-                    break
         return current
 
     def _load(self, parts: list[str]) -> DataFrame:
         paths = [f"{self._folder}/{part}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        last = max((int(part.partition("-")[0]) for part in self._parts()), default=0)
-        part = f"{last + 1:010d}-{kind}"
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        number = max((_covers(part).stop for part in self._parts()), default=1)
+        part = f"{number:010d}-{kind}"
         rows.write.parquet(f"{self._folder}/{part}")
-        self._marker(part).touch()
+        return part

@@ -63,8 +63,19 @@ class Location:
         return self._files.exists(self._path)
 
     def size(self) -> int:
-        """A file's length in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def files(self) -> list[str]:
+        """The URI of this file, or of every file at any depth in this folder, hidden ones too."""
+        found, folders = [], [self._path]
+        while folders:
+            for entry in self._files.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    found.append(entry.getPath().toUri().toString())
+        return found
 
     def depth(self) -> int:
         """The number of components in the absolute path."""

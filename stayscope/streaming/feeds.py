@@ -24,13 +24,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A backlog is worked off in as many micro-batches of this size as it takes.
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def _read(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
     reader = tuned(spark).readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def read_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

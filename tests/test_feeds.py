@@ -133,3 +133,17 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
     assert_rows(table.read(), [("a", 5), ("b", 2), ("c", 9)])
     assert len(table.superseded()) == 3
     assert not [f for f in table.read().inputFiles() for old in table.superseded() if old in f]
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    schema = "key bigint, version bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, "key", ["version"])
+    table.replace(spark.range(100_000).selectExpr("id AS key", "0L AS version"))
+    stored = set(table.read().inputFiles())
+    table.upsert(constant_table(spark, [], schema))
+    assert set(table.read().inputFiles()) == stored
+    for batch in range(1, 51):
+        table.upsert(constant_table(spark, [(batch % 40, batch)], schema))
+    assert stored < set(table.read().inputFiles()) and len(table.superseded()) > 32
+    assert table.read().count() == 100_000
+    assert_rows(table.read().where("version > 0"), [(batch % 40, batch) for batch in range(11, 51)])
