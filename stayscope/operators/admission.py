@@ -11,20 +11,30 @@ cost, and costs come from a short catalogue, so there are few passes. With the t
 everybody's outcome is a plain expression that needs no ranking.
 """
 
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import first_match, literals, named
-from stayscope.operators.ordering import BLOCK, SHORT_LIST, ordered_blocks
+from stayscope.operators.ordering import BLOCK, ordered_blocks
 
 # Costs are added as whole millionths of a dollar, so the order of a sum cannot change a decision.
 UNITS_PER_DOLLAR = 1_000_000
 _COST = f"bigint(rint(expected_cost * {UNITS_PER_DOLLAR}))"
+BUDGET_SLACK = Fraction(1, 10**9)
+
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def _spendable(budget: float) -> int:
+    """The most units that exceed a budget of any size by no more than the slack."""
+    return math.floor((Fraction(budget) + BUDGET_SLACK) * UNITS_PER_DOLLAR)
 
 
 @dataclass
@@ -127,15 +137,16 @@ def admit(
     each plan's budget in dollars and its capacity. Plans do not affect each other.
     """
     walks = {
-        plan: _Walk(f"struct({', '.join(order_by)})", round(budget * UNITS_PER_DOLLAR), capacity)
+        plan: _Walk(f"struct({', '.join(order_by)})", _spendable(budget), capacity)
         for plan, (budget, capacity) in limits.items()
     }
     queue = candidates.where("economically_eligible").select("plan", *order_by, *named(_cost=_COST))
 
     # Of candidates with equal cost only the best `capacity` can be admitted, and they alone decide
-    # the turning points. For a short list that spares sorting the rest of the campaign.
+    # the turning points. That spares sorting the rest, but the window has few keys, so it is used
+    # only for limits that Spark applies inside each task before the shuffle.
     most_seats = max(walk.seats for walk in walks.values())
-    if most_seats <= SHORT_LIST:
+    if most_seats <= int(candidates.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         place = F.row_number().over(Window.partitionBy("plan", "_cost").orderBy(*order_by))
         queue = queue.withColumn("_place", place).where(f"_place <= {most_seats}").drop("_place")
     queue = ordered_blocks(queue, ["plan", *order_by])

@@ -13,24 +13,17 @@ from stayscope.schema import SNAPSHOT_COLUMNS, YES_NO_COLUMNS
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 SKETCH_PRECISION = 15
-GLANCE_ROWS = 200
-FEW_VALUES = 80
 
 
-def _glance(rows: DataFrame) -> dict[str, set]:
-    """Each column's values in a few rows. They choose a cheap method and never decide a result."""
-    few = rows.take(GLANCE_ROWS)
-    return {column: {row[column] for row in few} for column in rows.columns}
+def _is_constant(column: str) -> str:
+    """An SQL aggregate: the column has exactly one value, which may be null."""
+    name = f"`{column}`"
+    return f"count(*) > 0 AND count({name}) IN (0, count(*)) AND min({name}) <=> max({name})"
 
 
 def audit(records: DataFrame) -> DataFrame:
     """One row on a delivery as a whole: size, repeats, missing ids, gaps and constant columns."""
-    # Only a column with one value at a glance can be constant; all its rows are compared with that.
-    constant = [
-        f"bigint(every({column} <=> {literal(*values)}))"
-        for column, values in _glance(records.selectExpr(*SNAPSHOT_COLUMNS)).items()
-        if len(values) == 1
-    ]
+    constant = [f"bigint({_is_constant(column)})" for column in SNAPSHOT_COLUMNS]
     incomplete = [f"bigint(count({column}) < count(*))" for column in SNAPSHOT_COLUMNS]
     versions = records.groupBy(*SNAPSHOT_COLUMNS).agg(*named(copies="count(*)"))
     ids = (
@@ -48,7 +41,7 @@ def audit(records: DataFrame) -> DataFrame:
             total_rows=total("copies"),
             duplicate_rows=total("copies - 1"),
             columns_with_nulls=" + ".join(incomplete),
-            constant_columns=" + ".join(constant) or "0L",
+            constant_columns=" + ".join(constant),
         )
     )
     return with_summary(columns, ids).select(
@@ -171,13 +164,7 @@ def column_cardinalities(rows: DataFrame) -> DataFrame:
 
 
 def approximate_cardinalities(rows: DataFrame) -> DataFrame:
-    """Each column's number of distinct non-null values, without shuffling ids, amounts or text.
-
-    Varied columns go into sketches of fixed size. Columns that repeat a few values are counted
-    exactly, which is cheaper still and tells for certain whether they are constant.
-    """
-    repetitive = [column for column, seen in _glance(rows).items() if 0 < len(seen) <= FEW_VALUES]
-    varied = [column for column in rows.columns if column not in repetitive]
+    """Each column's number of distinct non-null values, from one scan into fixed-size sketches."""
 
     def sketched(column: str) -> dict[str, str]:
         hashed = f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))"
@@ -186,20 +173,10 @@ def approximate_cardinalities(rows: DataFrame) -> DataFrame:
             "column_name": literal(column),
             "filled_rows": f"count(`{column}`)",
             "approx_distinct": f"least({estimate}, count(`{column}`))",
-            "is_constant": "false",
+            "is_constant": _is_constant(column),
         }
 
-    profiles = [summarize_each(rows, map(sketched, varied))] if varied else []
-    if repetitive:
-        profiles.append(
-            column_cardinalities(rows.select(*repetitive)).selectExpr(
-                "feature AS column_name",
-                "filled_rows",
-                "distinct_values - if(null_rows > 0, 1, 0) AS approx_distinct",
-                "distinct_values = 1 AS is_constant",
-            )
-        )
-    return stack(profiles)
+    return summarize_each(rows, map(sketched, rows.columns))
 
 
 def _per_id(customers: DataFrame, other: DataFrame, **aggregates: str) -> DataFrame:

@@ -30,10 +30,32 @@ def _campaign(spark, rows):
     )
 
 
-@pytest.mark.parametrize("short_list", [0, 1000], ids=["full ranking", "short list"])
+@pytest.fixture(params=[0, 1000], ids=["full ranking", "short list"])
+def short_list(spark, request):
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+
+
+def test_budget_edges_and_no_window_by_cost_without_its_limit(spark, monkeypatch, short_list):
+    plans, ordered_blocks = [], admission.ordered_blocks
+
+    def recorded(queue, order_by):
+        plans.append(queue._jdf.queryExecution().executedPlan().toString())
+        return ordered_blocks(queue, order_by)
+
+    monkeypatch.setattr(admission, "ordered_blocks", recorded)
+    candidates = spark.range(4).selectExpr(
+        "int(id) AS plan", "0 AS place", "9.625D AS expected_cost", "true AS economically_eligible"
+    )
+    budgets = [9.6249996, 9.6249999995, 9.625, 1e305]
+    admitted = admission.admit(candidates, ["place"], {n: (b, 2) for n, b in enumerate(budgets)})
+    assert_rows(admitted.select("plan", "outcome"), enumerate(["budget", *["selected"] * 3]))
+    assert ("Window" in plans[0]) == ("WindowGroupLimit" in plans[0]) == bool(short_list)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
-def test_admission_equals_deciding_on_one_candidate_at_a_time(spark, monkeypatch, short_list):
-    monkeypatch.setattr(admission, "SHORT_LIST", short_list)
+def test_admission_equals_deciding_on_one_candidate_at_a_time(spark, short_list):
     draw = random.Random(short_list)
     catalogues = [[9.625], [0, 5, 40], [0.1, 0.2, 0.7], [9.625, 11.5, 19, 32.125], range(1, 200)]
     rows, limits, expected = [], {}, []

@@ -187,3 +187,9 @@ def test_the_dashboard_publishes_no_customer_ids(spark, awkward_dir, tmp_path):
 def test_the_dashboard_names_all_its_missing_inputs(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="subscribers.*risk_scores"):
         portfolio.dashboard_refresh(spark, str(tmp_path))
+
+
+def test_the_distinct_profile_is_one_aggregate_planned_without_reading_a_row(spark):
+    unreadable = spark.range(9).selectExpr("if(id >= 0, raise_error('read'), 'x') AS label", "id")
+    plan = quality.approximate_cardinalities(unreadable)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("Aggregate") == 1
