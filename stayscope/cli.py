@@ -1,5 +1,6 @@
 """The command line: one subcommand per job, taking the paths of its inputs and its output."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ from stayscope.modeling.contributions import Explainer
 from stayscope.modeling.splits import SEED
 from stayscope.operators.decisions import DEFAULT_POLICY, Policy
 from stayscope.operators.economics import BASE, Assumptions
+from stayscope.operators.filters import selection_with_kpis
+from stayscope.operators.geography import MAP_MINIMUM
 from stayscope.operators.metrics import MINIMUM_RECALL
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD, current_scores
 from stayscope.plans import analysis, preparation, retention
@@ -19,10 +22,14 @@ from stayscope.plans.dashboard import refresh_dashboard
 from stayscope.plans.evaluation import evaluate_model, score_records
 from stayscope.plans.explanation import export_explanations
 from stayscope.plans.full_run import run_all
+from stayscope.plans.monitoring import monitor_model
+from stayscope.plans.pilot import CONTROL_SHARE, export_pilot
+from stayscope.plans.reconciliation import reconcile_delivery
 from stayscope.plans.refresh import merge_updates
 from stayscope.plans.training import train_and_select
 from stayscope.queries.catalogue import GROUPS, QUERIES
 from stayscope.session import get_session
+from stayscope.sources.delivery import Delivery
 from stayscope.sources.outputs import store
 from stayscope.sources.tables import require_inputs
 from stayscope.streaming.feeds import read_requests, read_updates
@@ -44,6 +51,11 @@ OPTIONS = {
     "contacts": {"help": "folder for the contact list, which names customers"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int},
+    "map_minimum": {"type": int, "default": MAP_MINIMUM, "help": "smallest place on the map"},
+    "size": {"type": int, "required": True, "help": "number of customers to contact"},
+    "control_share": {"type": float, "default": CONTROL_SHARE},
+    "interventions": {"nargs": "+", "help": "pilot only these; all by default"},
+    "where": {"type": json.loads, "default": {}, "help": 'such as {"contract": ["One Year"]}'},
     "save_to": {"help": "folder to store the result in"},
     **{
         name: {"type": type(value), "default": value, "help": "default: %(default)s"}
@@ -54,9 +66,12 @@ _POLICY = " ".join(DEFAULT_POLICY.settings())
 _STREAM = "interval files_per_batch"
 
 
+def _assumptions(a: Namespace) -> Assumptions:
+    return Assumptions(**{name: getattr(a, name) for name in BASE.settings()})
+
+
 def _policy(a: Namespace) -> Policy:
-    assumptions = Assumptions(**{name: getattr(a, name) for name in BASE.settings()})
-    return Policy(a.budget, a.capacity, a.objective, assumptions)
+    return Policy(a.budget, a.capacity, a.objective, _assumptions(a))
 
 
 def _stream(job_class: type, read: Callable[..., DataFrame]) -> Job:
@@ -87,8 +102,8 @@ def _query(spark: SparkSession, a: Namespace) -> DataFrame:
 COMMANDS: dict[str, tuple[str, str, Job]] = {
     "run": (
         "run or resume every stage from delivered files to the contact list",
-        f"input output {_POLICY}",
-        lambda spark, a: run_all(spark, a.input, a.output, _policy(a)),
+        f"input output strict {_POLICY}",
+        lambda spark, a: run_all(spark, a.input, a.output, _policy(a), a.strict),
     ),
     "load": (
         "type delivered CSV files and set unreadable ones aside",
@@ -100,6 +115,11 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
         "input output strict",
         lambda spark, a: preparation.prepare_customers(spark, a.input, a.output, a.strict),
     ),
+    "reconcile": (
+        "account for every delivered record between its file and the clean table",
+        "input clean output",
+        lambda spark, a: reconcile_delivery(Delivery.of(spark, a.input), a.clean, a.output),
+    ),
     "features": (
         "add the engineered features to the clean table",
         "clean output strict",
@@ -122,8 +142,15 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
     ),
     "dashboard": (
         "publish the tables behind the dashboard",
-        "features scores output threshold",
-        lambda _, a: refresh_dashboard(a.features, current_scores(a.scores), a.output, a.threshold),
+        "features scores output threshold map_minimum",
+        lambda _, a: refresh_dashboard(
+            a.features, current_scores(a.scores), a.output, a.threshold, a.map_minimum
+        ),
+    ),
+    "select": (
+        "write the customers that meet a filter, with their KPI cards",
+        "features output where",
+        lambda _, a: store(a.output, selection=selection_with_kpis(a.features, a.where)),
     ),
     "train": (
         "cross-validate candidate models and keep the simplest good one",
@@ -159,6 +186,21 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
             a.features, current_scores(a.scores), a.output, a.threshold, a.expected_size
         ),
     ),
+    "simulate": (
+        "show the impact of contacting the riskiest campaign customers",
+        f"campaign size {' '.join(BASE.settings())}",
+        lambda _, a: retention.simulate_one(a.campaign, a.size, _assumptions(a)),
+    ),
+    "pilot": (
+        "randomise campaign customers into treatment and control",
+        "campaign output control_share seed interventions",
+        lambda _, a: export_pilot(a.campaign, a.output, a.control_share, a.seed, a.interventions),
+    ),
+    "monitor": (
+        "judge a saved model by the churn reported after the snapshot",
+        "records updates model output threshold",
+        lambda _, a: monitor_model(a.records, a.updates, a.model, a.output, a.threshold),
+    ),
     "decide": (
         "select campaign customers under a budget and a capacity",
         f"campaign output contacts {_POLICY}",

@@ -1,5 +1,7 @@
 """From raw records to the clean customer table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stayscope.checks import require_columns
@@ -12,29 +14,32 @@ from stayscope.storage import materialize
 ZIP_CODE_WIDTH = 5
 
 
-def judge_records(records: DataFrame) -> DataFrame:
-    """Merge identical records and give each the ``reasons`` to quarantine it, if any.
+def mark_conflicts(versions: DataFrame, counted: str = "true") -> DataFrame:
+    """Add to the ``reasons`` of every id that has several ``counted`` rows in a stored table.
 
-    ``copies`` counts the records merged. When one id has differing records there is no telling
-    which is right, so all of them are marked.
+    When one id has differing records there is no telling which is right, so all are marked.
     """
-    distinct = materialize(
-        records.groupBy(*SNAPSHOT_COLUMNS)
-        .agg(*named(copies="count(*)"))
-        .withColumn("reasons", failure_reasons())
-    )
     conflicts = materialize(
-        distinct.where("customer_id IS NOT NULL")
+        versions.where(f"customer_id IS NOT NULL AND {counted}")
         .groupBy("customer_id")
         .agg(*named(versions="count(*)"))
         .where("versions > 1")
     )
     reasons = "if(versions > 1, array_append(reasons, 'conflicting_versions'), reasons)"
-    return lookup(distinct, conflicts, ["customer_id"], weight="versions").selectExpr(
-        *SNAPSHOT_COLUMNS, "copies", f"{reasons} AS reasons"
+    return lookup(versions, conflicts, ["customer_id"], weight="versions").selectExpr(
+        *versions.drop("reasons").columns, f"{reasons} AS reasons"
     )
 
 
+def judge_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Merge identical records and give each the ``reasons`` to quarantine it, if any.
+
+    ``copies`` counts the records merged. They must also agree in the further columns to ``keep``.
+    """
+    distinct = records.groupBy(*SNAPSHOT_COLUMNS, *keep).agg(*named(copies="count(*)"))
+    return mark_conflicts(materialize(distinct.withColumn("reasons", failure_reasons())))
+
+
 def standardize(records: DataFrame, label_blanks: bool = True) -> DataFrame:
     """The 52 clean columns: blanks that mean "none" labelled, postal codes as text, outcome flags.
 

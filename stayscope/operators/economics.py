@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.checks import require_columns
-from stayscope.functions.sql import literal, named, total
+from stayscope.functions.sql import first_match, literal, named, total
 from stayscope.operators.ordering import first_rows, small_table_window
 from stayscope.operators.reshape import repeat_for
 
@@ -167,8 +167,9 @@ def net_benefit_matrix(grid: DataFrame) -> DataFrame:
 
 
 def intervention_results(campaign: DataFrame, assumptions: Assumptions = BASE) -> DataFrame:
-    """Each intervention's results, ranked by net benefit."""
-    sums = campaign.groupBy("primary_intervention").agg(*_sums())
+    """Each intervention's results, ranked by net benefit, and its lifetime value if known."""
+    value = {"total_cltv": "cltv"} if "cltv" in campaign.columns else {}
+    sums = campaign.groupBy("primary_intervention").agg(*_sums(**value))
     place = F.row_number().over(small_table_window(F.desc("net_benefit"), "primary_intervention"))
     return _assuming(sums, assumptions, _RESULTS).withColumn("benefit_rank", place)
 
@@ -215,3 +216,29 @@ def riskiest_results(
             "primary_intervention", *OUTCOME_COLUMNS, "monthly_charge_exposure AS monthly_revenue"
         )
     )
+
+
+def riskiest_results_by_policy(
+    ranked: DataFrame, policies: Mapping[int, tuple[int, Assumptions]]
+) -> DataFrame:
+    """``riskiest_results`` for the size and assumptions of each of a few policies, in one scan.
+
+    ``ranked`` is a campaign with a ``risk_rank``. It is summed in bands between the sizes, and each
+    policy adds up the bands that it reaches.
+    """
+    sizes = sorted({size for size, _ in policies.values()})
+    band = named(band=first_match((f"risk_rank <= {size}", size) for size in sizes))
+    bands = ranked.groupBy("primary_intervention", *band).agg(*_sums())
+    settings = (
+        {"policy_id": policy, "size": size, **assumptions.settings()}
+        for policy, (size, assumptions) in policies.items()
+    )
+    return (
+        repeat_for(bands, settings)
+        .where("band <= size")
+        .withColumn("primary_intervention", F.expr("explode(array(primary_intervention, 'all'))"))
+        .groupBy("policy_id", "primary_intervention", *BASE.settings())
+        .agg(*named(**{name: total(name) for name in _SUMS}))
+        .select("*", *named(**_RESULTS, monthly_revenue="monthly_charge_exposure"))
+        .select("policy_id", "primary_intervention", *OUTCOME_COLUMNS, "monthly_revenue")
+    )

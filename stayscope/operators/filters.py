@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayscope.checks import require_columns
 from stayscope.functions.sql import Scalar, first_match, literal, literals, named, total
 from stayscope.operators.ordering import row_numbers
-from stayscope.operators.reshape import group_by_each
+from stayscope.operators.reshape import group_by_each, with_summary
 
 FILTER_FIELDS = (
     "gender",
@@ -36,6 +36,20 @@ def select_customers(features: DataFrame, choices: Mapping[str, Sequence[Scalar]
     return features.where(" AND ".join(conditions) or "true")
 
 
+def selection_with_kpis(features: DataFrame, choices: Mapping[str, Sequence[Scalar]]) -> DataFrame:
+    """The customers that one ad-hoc filter selects, with the selection's KPI cards on every row."""
+    selected = select_customers(features, choices).select(
+        "customer_id", "churn_flag", "tenure_in_months", "monthly_charge"
+    )
+    cards = named(
+        customers="count(*)",
+        churn_rate="avg(churn_flag)",
+        avg_tenure="avg(tenure_in_months)",
+        avg_monthly_charge="avg(monthly_charge)",
+    )
+    return with_summary(selected, selected.select(*cards))
+
+
 def _definitions(conditions: DataFrame) -> DataFrame:
     """One row per saved filter with the values it accepts in each field; null leaves it open."""
 

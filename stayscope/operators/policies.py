@@ -1,14 +1,23 @@
 """Validating and comparing the campaign policies that planners have entered in a table."""
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayscope.checks import require_columns
-from stayscope.functions.sql import first_match, literals
+from stayscope.functions.sql import first_match, literals, named
 from stayscope.operators.decisions import OBJECTIVES, SUMMARY, Policy, summarize_policies
-from stayscope.operators.economics import BASE, RATE_ASSUMPTIONS, Assumptions
+from stayscope.operators.economics import (
+    BASE,
+    OUTCOME_COLUMNS,
+    RATE_ASSUMPTIONS,
+    VALUE_INPUTS,
+    Assumptions,
+    riskiest_results_by_policy,
+)
+from stayscope.operators.ordering import row_numbers
 from stayscope.operators.reshape import constant_table, stack
 from stayscope.storage import materialize
 
@@ -18,12 +27,11 @@ NUMERIC_SETTINGS = ("budget_per_candidate", "capacity_percent", *BASE.settings()
 POLICIES_PER_BATCH = 16
 
 
-def check_policies(policies: DataFrame) -> DataFrame:
-    """Add ``problems``, the reasons to refuse a policy, and ``is_valid`` when there are none."""
-    require_columns(policies, ["policy_id", "objective", *NUMERIC_SETTINGS], "a policy table")
-    unknown = f"(objective IN ({literals(OBJECTIVES)})) IS NOT TRUE"
-    problems = [first_match([(unknown, "objective is unknown")])]
-    for name in NUMERIC_SETTINGS:
+def _with_problems(policies: DataFrame, numbers: Sequence[str], *rules: tuple[str, str]) -> DataFrame:
+    """Add the ``problems`` of the named numbers and of further ``rules``, and ``is_valid``."""
+    require_columns(policies, ["policy_id", *numbers], "a policy table")
+    problems = [first_match([rule]) for rule in rules]
+    for name in numbers:
         faults = [("IS NULL", "is missing"), ("< 0", "is negative")]
         if name in RATE_ASSUMPTIONS:
             faults.append(("> 1", "exceeds 1"))
@@ -37,6 +45,13 @@ def check_policies(policies: DataFrame) -> DataFrame:
     )
 
 
+def check_policies(policies: DataFrame) -> DataFrame:
+    """Add ``problems``, the reasons to refuse a policy, and ``is_valid`` when there are none."""
+    require_columns(policies, ["objective"], "a policy table")
+    unknown = f"(objective IN ({literals(OBJECTIVES)})) IS NOT TRUE"
+    return _with_problems(policies, NUMERIC_SETTINGS, (unknown, "objective is unknown"))
+
+
 def refusals(policies: DataFrame) -> DataFrame:
     """One row per refused policy and reason."""
     return check_policies(policies).select("policy_id", F.explode("problems").alias("reason"))
@@ -50,13 +65,17 @@ def _batches(policies: DataFrame) -> Iterator[list[Row]]:
         remaining = policies.where(F.col("policy_id") > batch[-1].policy_id)
 
 
+def _capacity(entered: Row, candidates: int) -> int:
+    return int(candidates * entered.capacity_percent // 100)
+
+
+def _assumptions(entered: Row) -> Assumptions:
+    return Assumptions(**{name: entered[name] for name in BASE.settings()})
+
+
 def _sized(entered: Row, candidates: int) -> Policy:
-    return Policy(
-        budget=candidates * entered.budget_per_candidate,
-        capacity=int(candidates * entered.capacity_percent // 100),
-        objective=entered.objective,
-        assumptions=Assumptions(**{name: entered[name] for name in BASE.settings()}),
-    )
+    budget = min(candidates * entered.budget_per_candidate, sys.float_info.max)
+    return Policy(budget, _capacity(entered, candidates), entered.objective, _assumptions(entered))
 
 
 def sweep(campaign: DataFrame, policies: DataFrame) -> DataFrame:
@@ -79,3 +98,33 @@ def sweep(campaign: DataFrame, policies: DataFrame) -> DataFrame:
         sized = [_sized(entered, candidates) for entered in batch]
         results.append(materialize(summarize_policies(campaign, sized, labels)))
     return stack(results)
+
+
+def simulate(campaign: DataFrame, policies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of contacting each policy's share of the riskiest customers, and the refusals.
+
+    Results have a row per policy and intervention and one for 'all', whose figures are null if the
+    policy is refused. Objectives and budgets play no part. The campaign is ranked only once.
+    """
+    by_risk = [F.desc("predicted_churn_probability"), "customer_id"]
+    customers = campaign.select(*VALUE_INPUTS, "primary_intervention")
+    ranked = materialize(row_numbers(customers, by_risk, "risk_rank"))
+    candidates = ranked.count()
+    checked = _with_problems(
+        policies,
+        ["capacity_percent", *BASE.settings()],
+        (f"double(capacity_percent) * {candidates} < 100", "nobody is targeted"),
+        (f"(double(capacity_percent) - 100) * {candidates} >= 100", "there are too few customers"),
+    )
+    figures = {name: "double(NULL)" for name in (*OUTCOME_COLUMNS, "monthly_revenue")}
+    refused = checked.where("NOT is_valid").select(
+        "policy_id",
+        *named(primary_intervention="'all'", is_valid="false"),
+        *named(**figures | {"customers": "bigint(NULL)"}),
+    )
+    results = [refused]
+    for batch in _batches(checked.where("is_valid")):
+        sized = {row.policy_id: (_capacity(row, candidates), _assumptions(row)) for row in batch}
+        simulated = riskiest_results_by_policy(ranked, sized).withColumn("is_valid", F.lit(True))
+        results.append(materialize(simulated))
+    return stack(results), checked.select("policy_id", F.explode("problems").alias("reason"))

@@ -99,6 +99,7 @@ def export_associations(features: DataFrame, output_dir: str) -> DataFrame:
             "effects lie within -1..1": "every(abs(effect) <= 1 + 1e-9)",
         },
     )
+    categorical = categorical.withColumn("has_sparse_cells", F.col("cells_expected_below_5") > 0)
     publish(
         output_dir,
         csv={

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stayscope.checks import require_anonymous
 from stayscope.operators.features import TENURE_BANDS
-from stayscope.operators.geography import map_locations
+from stayscope.operators.geography import MAP_MINIMUM, map_locations
 from stayscope.operators.profiles import churn_summary, departure_reasons
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD, risk_overview
 from stayscope.sources.outputs import publish
@@ -12,7 +12,11 @@ from stayscope.storage import materialize_all
 
 
 def refresh_dashboard(
-    features: DataFrame, scores: DataFrame, output_dir: str, threshold: float = HIGH_RISK_THRESHOLD
+    features: DataFrame,
+    scores: DataFrame,
+    output_dir: str,
+    threshold: float = HIGH_RISK_THRESHOLD,
+    map_minimum: int = MAP_MINIMUM,
 ) -> DataFrame:
     """Publish one small table per page and return the overview.
 
@@ -24,7 +28,7 @@ def refresh_dashboard(
         "status": lambda f: churn_summary(f, "customer_status"),
         "tenure": lambda f: churn_summary(f, "tenure_group", TENURE_BANDS.labels),
         "reasons": departure_reasons,
-        "map": map_locations,
+        "map": lambda f: map_locations(f, map_minimum),
     }
     tables = dict(zip(pages, materialize_all(features, *pages.values())))
     require_anonymous(tables)

@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +36,20 @@ class _Run:
     """The stages. Each writes to the folder it is given and reads only what earlier ones stored."""
 
     spark: SparkSession
-    input_dir: str
+    source: str | DataFrame
     root: str
     policy: Policy
+    strict: bool
 
     def settings(self, folder: str) -> None:
         given = constant_table(self.spark, [self.describe()], "input_dir string, policy string")
         store(folder, given=given)
 
     def preparation(self, folder: str) -> None:
-        prepare_customers(self.spark, self.input_dir, folder)
+        prepare_customers(self.spark, self.source, folder, self.strict)
 
     def features(self, folder: str) -> None:
-        build_features(self.table("preparation/clean"), folder)
+        build_features(self.table("preparation/clean"), folder, self.strict)
 
     def segmentation(self, folder: str) -> None:
         export_segmentation(self.feature_table(), folder)
@@ -79,7 +81,11 @@ class _Run:
         export_action_plan(campaign, folder, self.policy, contacts_dir=folder)
 
     def describe(self) -> tuple[str, str]:
-        return self.input_dir.rstrip("/"), json.dumps(self.policy.settings())
+        """The input, as a folder or as a digest of a table's files, and the settings."""
+        settings = json.dumps(self.policy.settings() | {"strict": self.strict})
+        if isinstance(self.source, str):
+            return self.source.rstrip("/"), settings
+        return sha256(json.dumps(sorted(self.source.inputFiles())).encode()).hexdigest(), settings
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
@@ -107,13 +113,18 @@ class _Run:
 
 
 def run_all(
-    spark: SparkSession, input_dir: str, output_root: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str | DataFrame,
+    output_root: str,
+    policy: Policy = DEFAULT_POLICY,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run or resume all stages on the CSV files in ``input_dir`` and return the contact list.
+    """Run or resume all stages on a folder of CSV files or a table of lines; return the contacts.
 
-    An output root belongs to one input folder and policy; resuming it with others is refused.
+    With ``strict``, anything that would be set aside, and any feature problem, stops the run. An
+    output root belongs to one input, policy and mode; resuming it with others is refused.
     """
-    run = _Run(spark, input_dir, output_root, policy)
+    run = _Run(spark, source, output_root, policy, strict)
     run.finish([run.settings])
     if tuple(run.table("settings/given").first()) != run.describe():
         raise DataCheckError(f"{output_root} holds a run with another input folder or policy")

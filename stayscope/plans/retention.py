@@ -9,6 +9,7 @@ from stayscope.operators import decisions, economics
 from stayscope.operators.admission import UNITS_PER_DOLLAR
 from stayscope.operators.campaign import assign_interventions, intervention_catalogue
 from stayscope.operators.decisions import DEFAULT_POLICY, Policy
+from stayscope.operators.policies import simulate
 from stayscope.operators.reshape import repeat_for, with_summary
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD, attach_scores
 from stayscope.sources.outputs import publish, store
@@ -68,6 +69,19 @@ def export_campaign(
     return figures
 
 
+def simulate_one(campaign: DataFrame, size: int, assumptions: economics.Assumptions) -> DataFrame:
+    """The results of contacting the ``size`` riskiest customers, if the campaign has that many."""
+    if size > (candidates := campaign.count()):
+        raise ValueError(f"the campaign has only {candidates} customers")
+    return economics.riskiest_results(campaign, size, assumptions)
+
+
+def export_simulations(campaign: DataFrame, policies: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return every policy's ``simulations``, and the reasons of the ``refusals``."""
+    results, refusals = simulate(campaign, policies)
+    return store(output_dir, simulations=results, refusals=refusals)
+
+
 def export_action_plan(
     campaign: DataFrame,
     output_dir: str,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import economics
-from stayscope.plans.retention import export_campaign
+from stayscope.plans.pilot import export_pilot
+from stayscope.plans.retention import export_campaign, export_simulations
 from stayscope.queries import inputs
+from stayscope.sources.tables import read_table
 from stayscope.storage import new_folder
 
 
@@ -55,3 +57,19 @@ def retention_strategy_export(
         inputs.scores(spark, data_dir),
         output_dir or new_folder(spark, "campaign"),
     )
+
+
+def campaign_simulator(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The impact of contacting the riskiest customers under each planner's size and assumptions."""
+    policies = read_table(spark, data_dir, "decision_policies")
+    folder = output_dir or new_folder(spark, "simulations")
+    return export_simulations(inputs.campaign(spark, data_dir), policies, folder)
+
+
+def pilot_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each intervention's customers, split evenly and at random into treatment and control."""
+    return export_pilot(inputs.campaign(spark, data_dir), output_dir or new_folder(spark, "pilot"))

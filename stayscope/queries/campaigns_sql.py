@@ -115,3 +115,28 @@ FROM (
         coalesce(sum(cltv), 0)::BIGINT AS total_cltv
     FROM {CAMPAIGN} GROUP BY ROLLUP (primary_intervention))
 """
+
+CAMPAIGN_SIMULATOR = f"""
+WITH ranked AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY p DESC, customer_id) AS place FROM {CAMPAIGN}
+), checked AS (
+    SELECT *, n * capacity_percent // 100 AS k, reach_rate * acceptance_rate AS taken,
+        coalesce(k BETWEEN 1 AND n AND reach_rate BETWEEN 0 AND 1
+            AND acceptance_rate BETWEEN 0 AND 1 AND incremental_save_rate BETWEEN 0 AND 1
+            AND gross_margin_rate BETWEEN 0 AND 1 AND retention_horizon_months > 0
+            AND contact_cost_per_target >= 0 AND offer_cost_multiplier >= 0, false) AS is_valid
+    FROM decision_policies, (SELECT count(*) AS n FROM ranked)
+), targets AS (
+    SELECT * EXCLUDE (primary_intervention), p * taken * incremental_save_rate AS saves,
+        unnest([primary_intervention, 'all']) AS primary_intervention
+    FROM checked JOIN ranked ON place <= k WHERE is_valid)
+SELECT policy_id, primary_intervention, is_valid, count(*) AS customers,
+    sum(p) AS expected_churners, sum(saves) AS expected_saves,
+    sum(contact_cost_per_target + base_offer_cost * taken * offer_cost_multiplier) AS campaign_cost,
+    sum(saves * charge * retention_horizon_months * gross_margin_rate) AS retained_margin,
+    retained_margin - campaign_cost AS net_benefit, net_benefit / nullif(campaign_cost, 0) AS roi,
+    sum(charge) AS monthly_revenue
+FROM targets GROUP BY policy_id, primary_intervention, is_valid
+UNION ALL BY NAME
+SELECT policy_id, 'all' AS primary_intervention, is_valid FROM checked WHERE NOT is_valid
+"""

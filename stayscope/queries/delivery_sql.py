@@ -53,7 +53,7 @@ _TYPED = ", ".join(f"TRY_CAST({name} AS {kind}) AS {name}" for _, name, kind in
 
 FILE_SCHEMA_CHECK = f"SELECT * EXCLUDE (header) FROM {_FILES}"
 
-LOADED_RECORDS = f"SELECT file_name, line_no, {_TYPED} FROM {_PARSED} WHERE reason IS NULL"
+LOAD_SNAPSHOT_FILES = f"SELECT file_name, line_no, {_TYPED} FROM {_PARSED} WHERE reason IS NULL"
 
 DELIVERY_REJECTIONS = f"""
 SELECT file_name, line_no, reason FROM {_PARSED} WHERE reason NOT NULL
@@ -69,18 +69,18 @@ SELECT count(*) AS total_rows,
         AS columns_with_nulls,
     {" + ".join(f"(count(DISTINCT [{c}]) = 1)::BIGINT" for c in SNAPSHOT_COLUMNS)}
         AS constant_columns
-FROM ({LOADED_RECORDS})
+FROM ({LOAD_SNAPSHOT_FILES})
 """
 
 DUPLICATE_CUSTOMER_IDS = f"""
 SELECT customer_id, count(*) AS records, count(DISTINCT ({_COLUMNS})) AS versions,
     count(DISTINCT file_name) AS files, versions > 1 AS conflicting
-FROM ({LOADED_RECORDS}) WHERE customer_id NOT NULL GROUP BY customer_id HAVING records > 1
+FROM ({LOAD_SNAPSHOT_FILES}) WHERE customer_id NOT NULL GROUP BY customer_id HAVING records > 1
 """
 
 _VERSIONS = f"""
     SELECT *, count(customer_id) OVER (PARTITION BY customer_id) AS versions
-    FROM (SELECT DISTINCT {_COLUMNS} FROM ({LOADED_RECORDS}))"""
+    FROM (SELECT DISTINCT {_COLUMNS} FROM ({LOAD_SNAPSHOT_FILES}))"""
 _REASONS = {"conflicting_versions": "versions > 1"} | {
     f"{family}:{rule}": fault for family, rules in FAULTS.items() for rule, fault in rules.items()
 }
@@ -94,7 +94,29 @@ QUARANTINE_REASON_COUNTS = f"""
 WITH candidates AS MATERIALIZED ({_VERSIONS}) SELECT * FROM ({_REASON_COUNTS}) WHERE records > 0
 """
 
-CLEAN_CUSTOMERS = f"""
+PREPARE_CLEAN_TABLE = f"""
 WITH valid AS (SELECT {_COLUMNS} FROM ({_VERSIONS}) WHERE {_VALID})
 SELECT * FROM {cleaned("valid")}
 """
+
+SOURCE_RECONCILIATION = f"""
+WITH clean AS MATERIALIZED ({PREPARE_CLEAN_TABLE})
+SELECT file_name, fate, count(*) AS records,
+    count(*) FILTER (churn_label = 'Yes') AS churned_records,
+    count(*) FILTER (churn_label = 'No') AS active_records,
+    coalesce(sum(monthly_charge), 0) AS monthly_charge_sum,
+    coalesce(sum(total_revenue), 0) AS total_revenue_sum
+FROM (
+    SELECT *, CASE
+        WHEN row_number() OVER (PARTITION BY {_COLUMNS} ORDER BY file_name, line_no) > 1 THEN 'copy'
+        WHEN customer_id IN (SELECT customer_id FROM clean) THEN 'clean'
+        ELSE 'quarantined' END AS fate
+    FROM ({LOAD_SNAPSHOT_FILES}))
+GROUP BY ALL
+UNION ALL BY NAME
+SELECT file_name, 'unreadable' AS fate, count(*) AS records
+FROM {_PARSED} WHERE reason NOT NULL GROUP BY file_name
+UNION ALL BY NAME
+SELECT file_name, 'file_rejected' AS fate, data_lines AS records
+FROM {_FILES} WHERE status = 'schema_mismatch' AND data_lines > 0
+"""

@@ -6,6 +6,7 @@ Run again with the same ``output_dir``, they process only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.plans.monitoring import monitor_model
 from stayscope.plans.refresh import merge_updates
 from stayscope.queries import inputs
 from stayscope.sources.tables import feed_path, read_table
@@ -24,6 +25,18 @@ def merge_subscriber_updates(
     return merge_updates(inputs.subscribers(spark, data_dir), updates, folder)
 
 
+def model_monitoring_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How well the saved model foresaw the churn reported since, overall and per group."""
+    return monitor_model(
+        inputs.subscribers(spark, data_dir),
+        read_table(spark, data_dir, "subscriber_updates"),
+        inputs.saved_model(spark, data_dir),
+        output_dir or new_folder(spark, "monitoring"),
+    )
+
+
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Features, KPIs and churn profiles of the portfolio, and the dashboard built on them."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,13 @@ from stayscope.queries import inputs
 from stayscope.sources.tables import read_table, require_inputs, table_path
 from stayscope.storage import materialize, new_folder
 
+UNSUPPORTED_FIBER = {
+    "contract": ["Month-to-Month"],
+    "internet_type": ["Fiber Optic"],
+    "premium_tech_support": ["No"],
+    "gender": [],
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -117,3 +125,10 @@ def dashboard_refresh(
         inputs.scores(spark, data_dir),
         output_dir or new_folder(spark, "dashboard"),
     )
+
+
+def adhoc_customer_selection(
+    spark: SparkSession, data_dir: str, choices: Mapping[str, Sequence] = UNSUPPORTED_FIBER
+) -> DataFrame:
+    """The customers that meet a filter on any feature columns, with the selection's KPI cards."""
+    return filters.selection_with_kpis(inputs.features(spark, data_dir), choices)

@@ -131,3 +131,11 @@ FROM (
     SELECT *, active_flag = 1 AND p >= 0.32 AS high
     FROM {FEATURES} LEFT JOIN {LATEST_SCORES} USING (customer_id))
 """
+
+ADHOC_CUSTOMER_SELECTION = f"""
+SELECT customer_id, churn_flag, tenure_in_months, monthly_charge, count(*) OVER () AS customers,
+    avg(churn_flag) OVER () AS churn_rate, avg(tenure_in_months) OVER () AS avg_tenure,
+    avg(monthly_charge) OVER () AS avg_monthly_charge
+FROM {FEATURES}
+WHERE contract = 'Month-to-Month' AND internet_type = 'Fiber Optic' AND premium_tech_support = 'No'
+"""

@@ -55,7 +55,7 @@ def association_export(
 ) -> DataFrame:
     """Publish all tests with the governance register and return one verdict per field."""
     folder = output_dir or new_folder(spark, "associations")
-    return export_associations(inputs.recorded_features(spark, data_dir), folder)
+    return export_associations(inputs.features(spark, data_dir), folder)
 
 
 def findings_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

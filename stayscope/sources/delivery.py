@@ -6,16 +6,19 @@ and checked with SQL expressions. A table of lines landed by another system work
 """
 
 import sys
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import any_holds, first_match, literal, literals, named
 from stayscope.operators.joins import lookup
+from stayscope.operators.reshape import constant_table
 from stayscope.schema import HEADER_NAMES, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
 from stayscope.session import tuned
 from stayscope.storage import Location, materialize
 
+_MARKERS = r"/(_SUCCESS|\.[^/]*\.crc)$"
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _NUMBERS = {
     "bigint": r"[+-]?[0-9]++",
@@ -23,6 +26,10 @@ _NUMBERS = {
 }
 # Numbers too short to overflow. One match of these clears nearly every line.
 _SHORT_NUMBERS = {"bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+\.?[0-9]*+"}
+_TYPED = [
+    f"try_cast(nullif(get(fields, {index}), '') AS {data_type}) AS {column}"
+    for index, (column, data_type) in enumerate(SNAPSHOT_TYPES.items())
+]
 
 
 def _file_name(folder_depth: int) -> str:
@@ -39,16 +46,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A subfolder named ``*.csv`` is one file uploaded in parts, which are read in name order.
     Large files are read in parallel splits; a line's number is its place in its split plus the
     length of the splits before it, so the lines themselves need no sorting.
+
+    A line ends at LF or CRLF. A lone CR is text, and a byte-order mark is part of the encoding.
     """
     text = materialize(
         tuned(spark)
-        .read.text(folder, recursiveFileLookup=True)
+        .read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(
             *named(
                 path="_metadata.file_path",
                 split="_metadata.file_block_start",
                 serial="monotonically_increasing_id()",
-                line="value",
+                line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
             )
         )
     )
@@ -64,6 +73,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _unread_files(spark: SparkSession, folder: str, read: DataFrame) -> DataFrame:
+    """Rejections for the files in ``folder`` that gave no line, given the file names that did.
+
+    Spark skips empty files and hidden names without a word. Only upload markers are exempt.
+    """
+    opened = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    visible, place = {urlsplit(uri).path for uri in opened}, Location(spark, folder)
+    listed = [(uri, urlsplit(uri).path in visible) for uri in place.files()]
+    return (
+        constant_table(spark, listed, "path string, visible boolean")
+        .where(~F.col("path").rlike(_MARKERS))
+        .withColumn("file_name", F.expr(_file_name(place.depth())))
+        .join(read.selectExpr("file_name", "true AS has_lines"), "file_name", "left")
+        .where("NOT visible OR has_lines IS NULL")
+        .select(
+            "file_name",
+            *named(line_no="1L", reason="if(visible, 'empty_file', 'hidden_name')", detail="path"),
+        )
+    )
+
+
 def _matches(text: str, pattern: str) -> str:
     whole = literal(rf"\A(?:{pattern})\z")
     return f"rlike({text}, {whole})"
@@ -133,7 +163,13 @@ def _has_bad_number() -> str:
 class Delivery:
     """The lines of a delivery, divided into typed records and rejections."""
 
-    def __init__(self, lines: DataFrame) -> None:
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | DataFrame) -> "Delivery":
+        """The delivery in a folder of files, or in a table of lines."""
+        return cls(read_lines(spark, source), source) if isinstance(source, str) else cls(source)
+
+    def __init__(self, lines: DataFrame, folder: str | None = None) -> None:
+        self._folder = folder
         self._files = materialize(_inspect_files(lines))
         layouts = self._files.where("status = 'ok'").select("file_name", "data_lines", "positions")
         data = lines.where("line_no > 1 AND line <> ''")
@@ -152,21 +188,33 @@ class Delivery:
             .withColumn("reason", F.expr(first_match(faults)))
         )
 
+    def parsed(self) -> DataFrame:
+        """Every data line of the accepted files: its typed columns, or else its ``rejection``."""
+        rejection = "if(reason IS NULL, NULL, struct(file_name, line_no, reason, line AS detail))"
+        lines = self._lines.withColumn("fields", F.expr("if(reason IS NULL, fields, NULL)"))
+        return lines.selectExpr("file_name", *_TYPED, f"{rejection} AS rejection")
+
     def records(self) -> DataFrame:
         """One typed row per readable line. Repeats and implausible values are kept for auditing."""
-        typed = (
-            f"try_cast(nullif(get(fields, {index}), '') AS {data_type}) AS {column}"
-            for index, (column, data_type) in enumerate(SNAPSHOT_TYPES.items())
-        )
-        return self._lines.where("reason IS NULL").selectExpr("file_name", "line_no", *typed)
+        return self._lines.where("reason IS NULL").selectExpr("file_name", "line_no", *_TYPED)
 
-    def rejections(self) -> DataFrame:
-        """Every file and line that was set aside: ``file_name, line_no, reason, detail``."""
+    def mismatched_files(self) -> DataFrame:
+        """The files whose header does not fit, with their ``data_lines``."""
+        return self._files.where("status = 'schema_mismatch'")
+
+    def rejected_files(self) -> DataFrame:
+        """The ``rejections`` that concern whole files."""
         differences = "printf('missing: [%s] unexpected: [%s]', missing_names, unexpected_names)"
-        files = self._files.where("status = 'schema_mismatch'").select(
+        files = self.mismatched_files().select(
             "file_name", *named(line_no="1L", reason="status", detail=differences)
         )
+        if self._folder is None:
+            return files
+        return files.unionByName(_unread_files(files.sparkSession, self._folder, self._files))
+
+    def rejections(self) -> DataFrame:
+        """Every file and line that was set aside: ``file_name, line_no, reason, detail``."""
         lines = self._lines.where("reason IS NOT NULL").selectExpr(
             "file_name", "line_no", "reason", "line AS detail"
         )
-        return files.unionByName(lines)
+        return self.rejected_files().unionByName(lines)

@@ -26,16 +26,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _standard_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The standard tables with 1,000 subscribers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _standard_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The standard tables with 10,000 subscribers."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _standard_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ from stayscope.operators.campaign import INTERVENTIONS
 from stayscope.operators.decisions import Policy
 from stayscope.plans import full_run
 from stayscope.plans.full_run import run_all
+from stayscope.queries.delivery import full_run_resumable
 from tests import brute_force, made_up
 from tests.compare import assert_rows, published
 
@@ -87,3 +88,32 @@ def test_commands_take_each_others_outputs(run, tmp_path, capsys):
         main(command.split())
     assert set(published(tmp_path, "contact_list").customer_id) == set(contacts.customer_id)
     assert contacts.customer_id[0] in capsys.readouterr().out
+
+
+def test_a_run_on_a_table_of_lines_selects_clean_active_customers(spark, small_dir, tmp_path):
+    contacts = {row.customer_id for row in full_run_resumable(spark, small_dir, str(tmp_path)).collect()}
+    active = published(tmp_path, "preparation/clean").query("active_flag == 1")
+    assert 0 < len(contacts) <= 500 and contacts <= set(active.customer_id)
+
+
+def test_written_tables_carry_units_lifetime_value_and_the_sparse_flag(run):
+    root = run[1]
+    units = published(root, "explanation/coefficients").set_index("feature").unit
+    assert (units["monthly_charge"], units["married"]) == ("standard deviation", "label present")
+    value = published(root, "campaign/interventions").total_cltv.sum()
+    assert value == published(root, "campaign/campaign").cltv.sum()
+    tests = published(root, "associations/categorical_associations")
+    assert (tests.has_sparse_cells == (tests.minimum_expected_count < 5)).all()
+
+
+def test_planners_can_select_simulate_and_pilot_from_the_command_line(run, tmp_path, capsys):
+    root = run[1]
+    campaign = f"{root}/campaign/campaign"
+    main(["select", f"{root}/features/features", str(tmp_path), "--where", '{"age": [40, 41]}'])
+    main(["pilot", campaign, str(tmp_path), "--control-share", "1"])
+    assert set(published(tmp_path, "assignment").arm) == {"control"}
+    matches = published(root, "features/features").age.isin([40, 41]).sum()
+    assert list(published(tmp_path, "selection").customers) == [matches] * matches
+    free_offers = "--offer-cost-multiplier 0 --contact-cost-per-target 1111"
+    main(f"simulate {campaign} --size 7 {free_offers}".split())
+    assert "7777.0" in capsys.readouterr().out

@@ -6,8 +6,10 @@ from itertools import groupby
 import pytest
 
 from stayscope.checks import DataCheckError
+from stayscope.plans.full_run import run_all
 from stayscope.plans.preparation import build_features, load_delivery, prepare_customers
-from stayscope.queries.delivery_sql import CLEAN_CUSTOMERS, LOADED_RECORDS
+from stayscope.plans.reconciliation import reconcile_delivery
+from stayscope.queries.delivery_sql import LOAD_SNAPSHOT_FILES, PREPARE_CLEAN_TABLE
 from stayscope.schema import SNAPSHOT_COLUMNS
 from stayscope.sources.delivery import Delivery, check_headers, read_lines
 from tests import made_up
@@ -118,8 +120,8 @@ def test_jobs_on_the_standard_delivery_match_sql_and_leave_it_unchanged(spark, d
     raw = load_delivery(spark, folder, f"{tmp_path}/load")
     clean = prepare_customers(spark, folder, f"{tmp_path}/prepare")
 
-    assert_matches_sql(raw, LOADED_RECORDS, data_dir)
-    assert_matches_sql(clean, CLEAN_CUSTOMERS, data_dir)
+    assert_matches_sql(raw, LOAD_SNAPSHOT_FILES, data_dir)
+    assert_matches_sql(clean, PREPARE_CLEAN_TABLE, data_dir)
     quarantined = len(published(tmp_path / "prepare", "quarantine"))
     assert clean.count() + quarantined == raw.select(*SNAPSHOT_COLUMNS).distinct().count()
     assert "schema_mismatch" in set(published(tmp_path / "load", "rejected").reason)
@@ -179,3 +181,52 @@ def test_a_delivery_without_records_is_refused(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER]})
     with pytest.raises(DataCheckError, match="no readable customer records"):
         prepare_customers(spark, folder, f"{tmp_path}/out")
+
+
+def test_files_that_spark_would_skip_are_set_aside_and_stop_a_strict_run(spark, tmp_path):
+    hidden = ["_north.csv", ".south 1%.csv", "_late/east.csv"]
+    files = dict.fromkeys(["a é+.csv", *hidden], [HEADER, LINE]) | {"zero.csv": [], "_SUCCESS": []}
+    folder = write_files(tmp_path / "in box", files)
+    assert load_delivery(spark, folder, f"{tmp_path}/load").count() == 1
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/load/rejected").select("file_name", "reason"),
+        [("zero.csv", "empty_file"), *((name, "hidden_name") for name in hidden)],
+    )
+    with pytest.raises(DataCheckError, match="4 unreadable"):
+        run_all(spark, folder, f"{tmp_path}/run", strict=True)
+    assert not (tmp_path / "run/preparation").exists()
+
+
+def test_a_folder_loads_like_the_table_of_its_decoded_lines(spark, tmp_path):
+    lines = [HEADER, LINE.replace("Aston", '"As\rton"'), "", LINE]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    for source in (f"{tmp_path}/in", _lines(spark, {"a.csv": lines})):
+        loaded = load_delivery(spark, source, f"{tmp_path}/out").select("line_no", "city")
+        assert_rows(loaded, [(2, "As\rton"), (4, "Aston")])
+
+
+def test_a_strict_run_also_stops_on_feature_problems(spark, tmp_path):
+    lines = _lines(spark, {"a.csv": csv_lines([customer(tenure_in_months=0)])})
+    with pytest.raises(DataCheckError, match="complete"):
+        run_all(spark, lines, str(tmp_path), strict=True)
+
+
+def test_every_line_has_one_fate_and_the_clean_table_must_add_up(spark, tmp_path):
+    invalid = csv_lines([customer("x", latitude=91, monthly_charge=None)])[1]
+    files = {"a": [HEADER, LINE, LINE, "cut"], "b": [HEADER, invalid, LINE], "c": ["Id", "1", "2"]}
+    clean = prepare_customers(spark, _lines(spark, files), str(tmp_path))
+    delivery = Delivery(_lines(spark, files))
+    with pytest.raises(DataCheckError, match="records is 2 instead of 1"):
+        reconcile_delivery(delivery, clean.union(clean), str(tmp_path))
+    assert_rows(
+        reconcile_delivery(delivery, clean, str(tmp_path)),
+        [
+            ("a", "clean", 1, 0, 1, 50.0, 1000.0),
+            ("a", "copy", 1, 0, 1, 50.0, 1000.0),
+            ("a", "unreadable", 1, None, None, None, None),
+            ("b", "copy", 1, 0, 1, 50.0, 1000.0),
+            ("b", "quarantined", 1, 0, 1, 0.0, 1000.0),
+            ("c", "file_rejected", 2, None, None, None, None),
+        ],
+    )
