@@ -2,9 +2,9 @@
 
 A word is cut into three blocks, each covered by the perfect binary Golay code: every 23-bit block
 lies within 3 bits of exactly one of 4,096 codewords. An anchor is one codeword per block, which
-makes 2 ** 36 anchors, and a word's home is the anchor that covers it. If two words differ in at most
-``d`` bits, the home of either lies within the covering radius of the other, plus ``d`` bits shared
-between the blocks. See Afrati et al., "Fuzzy Joins Using MapReduce" (2012).
+makes 2 ** 36 anchors, and a word's home is the anchor that covers it. If two words differ in at
+most ``d`` bits, the home of either lies within the covering radius of the other, plus ``d`` bits
+shared between the blocks. See Afrati et al., "Fuzzy Joins Using MapReduce" (2012).
 """
 
 from itertools import combinations

@@ -56,7 +56,7 @@ class Matching:
             raise ValueError(f"not a usable definition of a match: {self}")
 
     def flips(self, width: int) -> np.ndarray:
-        """How two fingerprints within the radius can differ in the block where they differ least."""
+        """How two fingerprints within the radius can differ in their most similar block."""
         return np.flatnonzero(np.bitwise_count(np.arange(1 << width)) <= self.radius // len(BLOCKS))
 
 
@@ -65,7 +65,8 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     words = Words.normalised(texts)
     firsts, counts = words.runs(size)
     lengths = running_total(words.lengths)
-    return run_hashes(words.hashes(), size)[firsts], lengths[firsts + size] - lengths[firsts], counts
+    weights = lengths[firsts + size] - lengths[firsts]
+    return run_hashes(words.hashes(), size)[firsts], weights, counts
 
 
 def _fingerprints(
@@ -113,8 +114,9 @@ class BenchmarkIndex:
             first = np.searchsorted(self.keys, keys)
             counts = np.searchsorted(self.keys, keys, "right") - first
             windows, items = owners(counts), self.filed[ranges(first, counts)]
-            distances = np.bitwise_count((fingerprints[windows] ^ self.fingerprints[items]).view("u8"))
-            pairs.append(np.stack([windows, items, distances])[:, distances <= self.matching.radius])
+            differing = (fingerprints[windows] ^ self.fingerprints[items]).view(np.uint64)
+            found = np.stack([windows, items, np.bitwise_count(differing)])
+            pairs.append(found[:, found[2] <= self.matching.radius])
         pairs = np.hstack(pairs)
         _, distinct = np.unique(pairs[0] * len(self.sizes) + pairs[1], return_index=True)
         return tuple(pairs[:, distinct])
@@ -131,8 +133,9 @@ class BenchmarkIndex:
             similarities = self._similarities(hashes, weights, starts[windows], items)
             text = np.searchsorted(bounds, offset, "right") - 1
             for found in np.flatnonzero(similarities >= self.matching.min_similarity):
-                key, first = (text, self.item_ids[items[found]]), starts[windows[found]] - bounds[text]
+                key = (text, self.item_ids[items[found]])
                 if key not in best or similarities[found] > best[key][-1]:
+                    first = starts[windows[found]] - bounds[text]
                     last = first + sizes[windows[found]] + self.matching.shingle_words - 1
                     best[key] = (first, last, distances[found], similarities[found])
         return (key + window for key, window in best.items())
@@ -159,7 +162,8 @@ class BenchmarkIndex:
             sizes = self.window_sizes[self.window_sizes <= len(stretch)]
             if not len(sizes):
                 continue
-            for starts in np.array_split(stretch, len(stretch) * len(sizes) // _WINDOWS_AT_ONCE + 1):
+            batches = len(stretch) * len(sizes) // _WINDOWS_AT_ONCE + 1
+            for starts in np.array_split(stretch, batches):
                 start, size = np.nonzero(starts[:, None] + sizes <= stretch[-1] + 1)
                 start, size = starts[start], sizes[size]
                 viable = surplus[start + size] >= surplus[start]

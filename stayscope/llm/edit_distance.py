@@ -76,9 +76,9 @@ def _common_prefix(left: Column, right: Column) -> Column:
 def _banded(rows: Column, columns: Column, max_edits: int) -> Column:
     """Myers' bit-vector algorithm on two arrays of characters, in Hyyrö's diagonal band (2003).
 
-    Bit ``k`` of a word stands for the cell ``k - max_edits`` rows below the main diagonal. ``rises``
-    and ``falls`` mark the cells that are one more or one less than the cell above, and ``distance``
-    follows the diagonal that ends in the last cell. Along a diagonal it never shrinks.
+    Bit ``k`` of a word stands for the cell ``k - max_edits`` rows below the main diagonal.
+    ``rises`` and ``falls`` mark the cells that are one more or one less than the cell above.
+    ``distance`` follows the diagonal that ends in the last cell, along which it never shrinks.
     """
     width = 2 * max_edits + 1
     band, above = (F.lit((1 << bits) - 1).cast("long") for bits in (width, max_edits))
@@ -102,8 +102,9 @@ def _banded(rows: Column, columns: Column, max_edits: int) -> Column:
             distance = last["distance"] + 1 - F.getbit(same, surplus + max_edits)
             return state(last["column"] + 1, up.bitwiseAND(band), below.bitwiseAND(grows), distance)
 
+        top = last["column"] - max_edits
         equal = (
-            F.when(F.get(rows, last["column"] + (bit - max_edits)) == character, 1 << bit).otherwise(0)
+            F.when(F.get(rows, top + bit) == character, 1 << bit).otherwise(0)
             for bit in range(width)
         )
         stepped = _let(_let(_any_bit(*equal).cast("long"), unchanged), following)
@@ -114,7 +115,7 @@ def _banded(rows: Column, columns: Column, max_edits: int) -> Column:
 
 
 def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
-    """The Levenshtein distance in code points, or ``max_edits + 1`` if it is larger than allowed."""
+    """The Levenshtein distance in code points, or ``max_edits + 1`` if it is larger."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}")
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.functions.sql import named
 from stayscope.llm.components import connected_components, spanning_stars
 from stayscope.llm.frames import attach
 from stayscope.session import ship_with_tasks
@@ -87,7 +88,8 @@ def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
         np.arange(len(left)), len(left) * vectors.shape[1] // _VALUES_AT_ONCE + 1
     ):
         a, b = left[part], right[part]
-        results.append(np.einsum("ij,ij->i", vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b]))
+        products = np.einsum("ij,ij->i", vectors[a], vectors[b])
+        results.append(products / np.sqrt(squares[a] * squares[b]))
     return np.concatenate(results)
 
 
@@ -108,7 +110,8 @@ def _shortlist(pair: pa.Table, min_cosine: float) -> pa.Table:
     for row in pair.to_struct_array():
         slots.append(row["slots"].values.to_numpy())
         codes = np.frombuffer(row["codes"].as_buffer(), np.int8).reshape(len(slots[-1]), -1)
-        tiles.append(Quantised(codes, *(row[name].values.to_numpy() for name in ("scales", "errors"))))
+        scales, errors = (row[name].values.to_numpy() for name in ("scales", "errors"))
+        tiles.append(Quantised(codes, scales, errors))
     listed = [np.zeros(len(each), np.bool_) for each in slots]
     for left, right, _ in tiles[0].possible_links(tiles[-1], min_cosine):
         listed[0][left] = listed[-1][right] = True
@@ -137,7 +140,9 @@ def _link(rows: pa.Table, min_cosine: float) -> pa.Table:
     centres[stars[0]] = stars[1]
     smallest = nodes.copy()
     np.minimum.at(smallest, centres, nodes)
-    return pa.table({"slot": rows["slot"], "links": links, "node": nodes, "parent": smallest[centres]})
+    return pa.table(
+        {"slot": rows["slot"], "links": links, "node": nodes, "parent": smallest[centres]}
+    )
 
 
 def _tile_links(tiled: DataFrame, min_cosine: float) -> DataFrame:
@@ -195,7 +200,7 @@ def near_duplicate_vectors(
     distinct = materialize(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.expr("min(id) AS node"), F.expr("count(*) AS copies"), F.first("vector").alias("vector"))
+        .agg(*named(node="min(id)", copies="count(*)", vector="first(vector)"))
         .selectExpr("*", "size(vector) AS width", "monotonically_increasing_id() AS slot")
     )
     # One row per vector length, so there are no more rows than the longest vector has values.

@@ -38,7 +38,9 @@ class NGrams:
         """The sparse count matrix of a piece of texts, as rows, buckets and counts."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
         chars = np.frombuffer(text_bytes(padded)[0].decode().encode("utf-32-le"), np.uint32)
-        rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << self.bits, pc.utf8_length(padded))
+        rows = np.repeat(
+            np.arange(len(texts), dtype=np.uint32) << self.bits, pc.utf8_length(padded)
+        )
         cells, hashes = [], np.ones(len(chars) + 1, np.uint32)
         for last in range(self.longest):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ chars[last:]) * _MULTIPLIER

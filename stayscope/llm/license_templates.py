@@ -22,7 +22,9 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 FAMILIES = {
     "public_domain": ("CC0-1.0", "Unlicense"),
     "permissive": ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "CC-BY-4.0"),
-    "copyleft": ("MPL-2.0", "LGPL-2.1", "LGPL-3.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0"),
+    "copyleft": (
+        "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0"
+    ),
     "restricted": ("CC-BY-ND-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", RESERVED),
 }
 

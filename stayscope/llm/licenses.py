@@ -104,9 +104,9 @@ def _scan(texts: pa.Array, by_pivot: Mapping[int, list[_Pattern]], min_coverage:
         characters = running_total(np.frombuffer(words.data, np.uint8) & 0xC0 != 0x80)
         starts, ends = characters[words.starts], characters[words.starts + words.lengths]
         for row, matches in found.items():
-            origin = characters[words.text_bounds[row]]
+            origin, first = characters[words.text_bounds[row]], bounds[row]
             for match in _without_overlaps(matches, words.counts[row]):
-                start, end = starts[bounds[row] + match.first_word], ends[bounds[row] + match.last_word]
+                start, end = starts[first + match.first_word], ends[first + match.last_word]
                 results[row].append((match.license, start - origin, end - origin, match.coverage))
     return pa.array(results, pa.list_(_MATCH))
 

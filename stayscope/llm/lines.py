@@ -96,7 +96,10 @@ def _candidates(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFr
     parts = F.when(F.col("lines") > CROWDED_LINES, alphabet_keys(F.col("line"), max_edits))
     return materialize(
         fetched.withColumn("part", F.explode_outer(parts)).select(
-            F.xxhash64("key", "part").alias("bucket"), F.struct(*_PLACE).alias("place"), "own", "line"
+            F.xxhash64("key", "part").alias("bucket"),
+            F.struct(*_PLACE).alias("place"),
+            "own",
+            "line",
         )
     )
 
@@ -130,7 +133,7 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Remove each line that equals an earlier one, or is within ``max_edits`` character edits of it.
+    """Remove each line that is at most ``max_edits`` character edits away from an earlier one.
 
     Earlier means a smaller id, or a smaller line number in the same document; lines are judged on
     the input, without the spaces, tabs and carriage returns around them. Edits are only allowed

@@ -65,7 +65,9 @@ class Tempered:
 BALANCED = {"source": Tempered(0.0), "lang": Tempered(0.5), "topic": Tempered(1.0)}
 
 
-def with_tokens_and_topic(documents: DataFrame, topics: int = 8, text_col: str = "text") -> DataFrame:
+def with_tokens_and_topic(
+    documents: DataFrame, topics: int = 8, text_col: str = "text"
+) -> DataFrame:
     """Add ``n_tokens`` and ``topic``, or replace them, for a corpus that has no better ones.
 
     Tokens are words between white space. The topic is a coarse vocabulary cluster, the min-hash of
@@ -83,7 +85,8 @@ def with_tokens_and_topic(documents: DataFrame, topics: int = 8, text_col: str =
         tokens = Words.verbatim(texts).counts
         return pa.StructArray.from_arrays([tokens, topic], ["n_tokens", "topic"])
 
-    return with_fields(documents, per_text(profile, "n_tokens long, topic int", documents[text_col]))
+    fields = per_text(profile, "n_tokens long, topic int", documents[text_col])
+    return with_fields(documents, fields)
 
 
 def _attainable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:

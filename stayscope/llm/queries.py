@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole standard table, as a function of ``(spark, data_dir)``."""
+"""Each corpus operator on a whole standard table, as a function of ``(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

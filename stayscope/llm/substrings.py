@@ -51,7 +51,7 @@ def count_min_estimates(keys: np.ndarray) -> np.ndarray:
 
 
 def _group(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Group digests in ascending order: each one's group, and per group a member and smallest id."""
+    """Group digests in ascending order: their groups, and per group a member and smallest id."""
     order = np.argsort(high)
     if ((np.diff(high[order]) == 0) & (np.diff(low[order]) != 0)).any():
         order = np.lexsort((low, high))
@@ -156,9 +156,8 @@ class _BlockSteps:
         _, _, ids, high, low = self._suspects(block, answers)
         _, members, first_ids = _group(high, low, ids)
         high, low = high[members], low[members]
-        rows = _to_shards(
-            block, self._shard(high), high=high.view(np.int64), low=low.view(np.int64), ids=first_ids
-        )
+        digests = {"high": high.view(np.int64), "low": low.view(np.int64)}
+        rows = _to_shards(block, self._shard(high), **digests, ids=first_ids)
         # The first answers travel on with the second ones, as the last step needs both.
         answered = pc.index_in(rows["shard"], answers["shard"].combine_chunks())
         return rows.append_column("repeated", answers["repeated"].take(answered))

@@ -38,7 +38,9 @@ def edited(rng: random.Random, text: str, edits: int, alphabet: str = "abé😀
     return text
 
 
-def table(spark: SparkSession, rows: Iterable[Sequence], schema: pa.Schema = DOCUMENTS) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: pa.Schema = DOCUMENTS
+) -> DataFrame:
     """A DataFrame of rows that may leave out their last columns."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))

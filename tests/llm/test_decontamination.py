@@ -30,7 +30,10 @@ def shingles(text, size):
     words = text.split()
     hashes = run_hashes(Words.verbatim(pa.array([text])).hashes(), size)
     runs = zip(*(words[skip:] for skip in range(size)))
-    return [(run, (2.0 * bits - 1) * len("".join(run).encode())) for run, bits in zip(runs, as_bits(hashes))]
+    return [
+        (run, (2.0 * bits - 1) * len("".join(run).encode()))
+        for run, bits in zip(runs, as_bits(hashes))
+    ]
 
 
 def compare(window, item):
@@ -53,14 +56,22 @@ def test_the_search_equals_fingerprinting_and_comparing_every_window(matching):
         for _ in range(rng.randrange(4)):
             at = rng.randrange(len(words))
             words[at : at + rng.randrange(3)] = ["changed"] * rng.randrange(2)
-        texts.append(" ".join([prose(rng, rng.choice([0, 20])), *words, prose(rng, rng.choice([0, 9]))]))
+        texts.append(
+            " ".join([prose(rng, rng.choice([0, 20])), *words, prose(rng, rng.choice([0, 9]))])
+        )
 
     expected = []
     for row, text in enumerate(texts):
         own = shingles(text, matching.shingle_words)
         for number, item in enumerate(shingles(item, matching.shingle_words) for item in items):
             found = [
-                (row, number, at, at + len(items[number].split()), *compare(own[at : at + len(item)], item))
+                (
+                    row,
+                    number,
+                    at,
+                    at + len(items[number].split()),
+                    *compare(own[at : at + len(item)], item),
+                )
                 for at in range(len(own) - len(item) + 1)
             ]
             near = [each for each in found if each[4] <= matching.radius]
@@ -75,7 +86,10 @@ def test_the_search_equals_fingerprinting_and_comparing_every_window(matching):
 def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
     rng = random.Random(12)
     index = BenchmarkIndex(np.arange(1), pa.array([prose(rng, 20)]), Matching(radius=radius))
-    flips = [sum(1 << bit for bit in rng.sample(range(64), radius + rng.randrange(2))) for _ in range(5000)]
+    flips = [
+        sum(1 << bit for bit in rng.sample(range(64), radius + rng.randrange(2)))
+        for _ in range(5000)
+    ]
     prints = np.array(flips, np.uint64).view(np.int64) ^ index.fingerprints[0]
     windows, _, _ = index.within_radius(prints, np.full(len(flips), 16))
     assert windows.tolist() == [at for at, flip in enumerate(flips) if flip.bit_count() <= radius]
@@ -88,7 +102,9 @@ def test_odd_rows_with_the_benchmark_in_one_part_or_many(spark, monkeypatch, ind
     first, second = prose(rng, 20), prose(rng, 40)
     items = [(1, first), (1, first), (2, second), (0, second), (3, None), (4, "ka"), (None, first)]
     halves = first.split()[:10], first.split()[10:]
-    texts = [None, "", *map(" ".join, halves), f"{prose(rng, 100_000)} {first}", f"{second} {second}"]
+    texts = [
+        None, "", *map(" ".join, halves), f"{prose(rng, 100_000)} {first}", f"{second} {second}"
+    ]
     rows = [*enumerate(texts), *[(6, ",\n".join(first.upper().split()))] * 2, (None, first)]
     documents, benchmark = with_clashing_columns(table(spark, rows)), table(spark, items, ITEMS)
 
@@ -116,9 +132,15 @@ def test_empty_tables_and_items_too_short_to_match(spark):
 def test_every_quoted_item_is_reported_and_little_else(spark, data_dir):
     def plain(name):
         rows = read_table(spark, data_dir, name).collect()
-        return {row[0]: " {} ".format(" ".join(re.findall(r"\w+", row.text.lower()))) for row in rows}
+        return {
+            row[0]: " {} ".format(" ".join(re.findall(r"\w+", row.text.lower()))) for row in rows
+        }
 
     items = plain("benchmark").values()
-    quoting = {number for number, text in plain("documents").items() if any(item in text for item in items)}
-    flagged = {row.doc_id for row in benchmark_contamination(spark, data_dir).collect() if row.contaminated}
+    quoting = {
+        number for number, text in plain("documents").items() if any(item in text for item in items)
+    }
+    flagged = {
+        row.doc_id for row in benchmark_contamination(spark, data_dir).collect() if row.contaminated
+    }
     assert quoting and quoting <= flagged and len(flagged) <= 1.1 * len(quoting)

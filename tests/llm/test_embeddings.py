@@ -45,7 +45,9 @@ def test_many_tiles_equal_brute_force(spark):
     groups = components(range(len(vectors)), zip(*np.nonzero(linked)))
     found = near_duplicate_vectors(table(spark, enumerate(vectors), VECTORS), tile_rows=80)
     assert sorted(found.collect()) == [
-        (number, linked[number].sum() - 1, group, number == group) for number, group in groups.items()
+        (
+            number, linked[number].sum() - 1, group, number == group
+        ) for number, group in groups.items()
     ]
 
 

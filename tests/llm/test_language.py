@@ -21,7 +21,9 @@ def ngrams(text):
 def test_held_out_documents_are_recognised(spark, data_dir):
     predictions = language_predictions(spark, data_dir)
     assert predictions.columns == ["doc_id", "held_out", "lang_pred", "score"]
-    rows = predictions.join(read_table(spark, data_dir, "documents").drop("text"), "doc_id").collect()
+    rows = predictions.join(
+        read_table(spark, data_dir, "documents").drop("text"), "doc_id"
+    ).collect()
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert 0.2 < len(right) / len(rows) < 0.3 and sum(right) / len(right) > 0.97
     assert all(0 <= row.score <= 1 for row in rows)

@@ -15,7 +15,9 @@ from tests.llm.made_up import prose, table, with_clashing_columns
 
 
 def scanned(spark, texts, **options):
-    found = scan_licenses(with_clashing_columns(table(spark, [(None, text) for text in texts])), **options)
+    found = scan_licenses(
+        with_clashing_columns(table(spark, [(None, text) for text in texts])), **options
+    )
     return [
         [(match.license, text[match.start : match.end], match.coverage) for match in matches]
         for text, matches in found.select("text", "license_matches").collect()
@@ -46,7 +48,9 @@ def test_repeated_words_become_anchors_inside_the_gaps():
 def test_every_template_is_found_as_itself_and_nothing_else(spark):
     rng = random.Random(19)
     texts = [f"{prose(rng, 30)}\n{template.text}\n{prose(rng, 30)}" for template in TEMPLATES]
-    assert scanned(spark, texts) == [[(each.license, each.text.rstrip("."), 1.0)] for each in TEMPLATES]
+    assert scanned(spark, texts) == [
+        [(each.license, each.text.rstrip("."), 1.0)] for each in TEMPLATES
+    ]
 
 
 def test_reworded_repeated_scattered_and_odd_texts(spark):
@@ -61,7 +65,9 @@ def test_reworded_repeated_scattered_and_odd_texts(spark):
             (RESERVED, "ALL RIGHTS RESERVED", 1.0),
             (RESERVED, "all rights reserved", 1.0),
         ],
-        "Given under the terms of the MIT license.": [("MIT", "under the terms of the MIT license", 1.0)],
+        "Given under the terms of the MIT license.": [
+            ("MIT", "under the terms of the MIT license", 1.0)
+        ],
         "é " * 300_000 + "under the Apache License 2.0": [
             ("Apache-2.0", "under the Apache License 2.0", 6 / 7)
         ],
@@ -84,9 +90,13 @@ def test_the_report_names_exactly_the_notices_in_the_corpus(spark, data_dir):
         RESERVED: "All rights reserved",
         "MIT": "under the MIT License",
     }
-    rows = license_findings(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id")
+    rows = license_findings(spark, data_dir).join(
+        read_table(spark, data_dir, "documents"), "doc_id"
+    )
     families = {}
     for row in rows.collect():
-        assert row.licenses == ",".join(name for name, words in notices.items() if words in row.text)
+        assert row.licenses == ",".join(
+            name for name, words in notices.items() if words in row.text
+        )
         families[row.licenses] = row.family
     assert [families[name] for name in ("", "MIT", "GPL-3.0")] == [None, "permissive", "copyleft"]

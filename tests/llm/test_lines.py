@@ -18,7 +18,7 @@ PAIRS = pa.schema({"left": pa.string(), "right": pa.string()})
 
 
 def within(left, right, edits):
-    """Whether some ``edits`` turn one text into the other, by trying each at the first difference."""
+    """Whether some ``edits`` turn one text into the other, trying each at the first difference."""
     if abs(len(left) - len(right)) > edits:
         return False
     at = next((at for at, pair in enumerate(zip(left, right)) if pair[0] != pair[1]), None)
@@ -33,7 +33,9 @@ def brute_force(rows, edits=2, least=20):
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
             others = (other for other in seen if min(len(other), len(line)) >= least)
-            if not line or not (line in seen or any(within(line, other, edits) for other in others)):
+            if not line or not (
+                line in seen or any(within(line, other, edits) for other in others)
+            ):
                 kept.append(raw)
             seen.add(line)
         count = text.count("\n") + 1
@@ -66,7 +68,9 @@ def crowded_rows():
 
     def line():
         templated = f"posted in the general forum by {rng.randrange(10**5)}"
-        return rng.choice(["", templated, prose(rng, 5), edited(rng, rng.choice(bases), rng.randrange(5))])
+        return rng.choice(
+            ["", templated, prose(rng, 5), edited(rng, rng.choice(bases), rng.randrange(5))]
+        )
 
     return [(number, "\n".join(line() for _ in range(5))) for number in rng.sample(range(500), 120)]
 
@@ -84,7 +88,9 @@ def test_split_buckets_and_shuffle_joins_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(lines, "CROWDED_LINES", 3)
     monkeypatch.setattr(lines, "TILE_LINES", 8)
     rows = crowded_rows()
-    result = remove_repeated_lines(table(spark, rows)).select("doc_id", "n_lines", "n_removed", "text")
+    result = remove_repeated_lines(table(spark, rows)).select(
+        "doc_id", "n_lines", "n_removed", "text"
+    )
     assert sorted(result.collect()) == list(brute_force(rows))
 
 
@@ -103,7 +109,9 @@ def test_odd_rows_by_hand(spark):
     documents = with_clashing_columns(table(spark, [case[:2] for case in cases]))
     result = remove_repeated_lines(documents)
     assert set(result.columns) == {*documents.columns, "n_lines"}
-    found = [(row.doc_id, row.text, *row.removed_lines, row.id, row.version) for row in result.collect()]
+    found = [
+        (row.doc_id, row.text, *row.removed_lines, row.id, row.version) for row in result.collect()
+    ]
     expected = [(number, text, *removed, "mine", "mine") for number, _, text, removed in cases]
     assert Counter(found) == Counter(expected)
 

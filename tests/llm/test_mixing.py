@@ -58,7 +58,9 @@ def test_the_sample_meets_three_targets_despite_a_hot_source(spark):
 
 
 def test_odd_rows_are_all_drawn_when_all_tokens_are_wanted(spark):
-    rows = [(1, None, "en", "a"), (2, " ", "en", "a"), (3, "a b"), (None, "longer words", None, "b")]
+    rows = [
+        (1, None, "en", "a"), (2, " ", "en", "a"), (3, "a b"), (None, "longer words", None, "b")
+    ]
     rows += [(4, "Longer, WORDS " * 100_000, "fr", None)] * 2
     documents = with_tokens_and_topic(with_clashing_columns(table(spark, rows)))
     drawn = fit_mixture(documents, token_share=1).sample(documents).drop("text").collect()

@@ -11,7 +11,9 @@ from stayscope.sources.tables import read_table
 from tests.llm.made_up import prose, table, with_clashing_columns
 
 
-def test_a_run_narrows_the_corpus_stage_by_stage_and_resumes(spark, small_dir, tmp_path, monkeypatch):
+def test_a_run_narrows_the_corpus_stage_by_stage_and_resumes(
+    spark, small_dir, tmp_path, monkeypatch
+):
     mix = run(spark, small_dir, str(tmp_path)).collect()
     before = read_table(spark, small_dir, "documents")
     for name, _ in STAGES:

@@ -29,7 +29,9 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 
 def test_statistics_by_hand(spark):
     texts = table(spark, enumerate(["go go go go\nAB1! #é.", None, " \n "]))
-    measured, *blank = texts.select(text_statistics(F.col("text")).alias("s")).select("s.*").collect()
+    measured, *blank = texts.select(
+        text_statistics(F.col("text")).alias("s")
+    ).select("s.*").collect()
     assert measured.asDict() == pytest.approx(
         {
             "words": 6,
@@ -82,7 +84,9 @@ def test_the_lasso_meets_its_optimality_conditions_with_few_rules():
 
 
 def test_rules_score_odd_rows_and_survive_a_round_trip(spark):
-    model = RuleEnsemble(1.0, {"statistics.words <= 0": -3.0, "statistics.symbol_share > 0.5": -900.0})
+    model = RuleEnsemble(
+        1.0, {"statistics.words <= 0": -3.0, "statistics.symbol_share > 0.5": -900.0}
+    )
     assert RuleEnsemble.from_json(model.to_json()) == model
     texts = [None, "", "fine", "fine", "fine " * 20_000 + "### " * 200_000]
     rows = model.score(with_clashing_columns(table(spark, [(None, text) for text in texts])))
@@ -98,7 +102,9 @@ def test_the_fit_ignores_layout_repeats_and_stray_labels(spark):
     rows = [(number, prose(rng, 40)) for number in range(120)]
     rows = [(number, text if number % 3 else text.upper()) for number, text in rows]
     labels = [(number, int(number % 3 > 0)) for number in range(120)]
-    model = fit_rule_ensemble(table(spark, rows), table(spark, labels, LABELS), 80, trees=4, depth=1)
+    model = fit_rule_ensemble(
+        table(spark, rows), table(spark, labels, LABELS), 80, trees=4, depth=1
+    )
     messy = fit_rule_ensemble(
         with_clashing_columns(table(spark, [(None, "x"), *rows[::-1], *rows]).repartition(3)),
         table(spark, [*labels, *labels, (None, 1), (4, None), (5, 7), (999, 0)], LABELS),

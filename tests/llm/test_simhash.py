@@ -53,10 +53,14 @@ def test_links_are_exactly_the_close_pairs(spark, distance):
     rng = random.Random(6)
     words = [0, *(rng.getrandbits(64) for _ in range(20))]
     for _ in range(600):
-        words.append(rng.choice(words) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4))))
+        words.append(
+            rng.choice(words) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4)))
+        )
     words = list(set(words))
     links = fingerprint_links(table(spark, enumerate(signed(words)), CLASSES), distance).collect()
-    assert {tuple(sorted(link)) for link in links} == set(close_pairs(dict(enumerate(words)), distance))
+    assert {tuple(sorted(link)) for link in links} == set(
+        close_pairs(dict(enumerate(words)), distance)
+    )
 
 
 def test_groups_equal_brute_force(spark, small_dir):

@@ -37,11 +37,15 @@ def awkward_rows():
     rng = random.Random(8)
     passages = [prose(rng, words) for words in (5, 12, 13, 14, 60, 60)]
     texts = [
-        rng.choice(" \n\t").join(rng.choice([*passages, prose(rng, 20)]) for _ in range(rng.randrange(6)))
+        rng.choice(" \n\t").join(
+            rng.choice([*passages, prose(rng, 20)]) for _ in range(rng.randrange(6))
+        )
         for _ in range(150)
     ]
     long = prose(rng, 60_000)
-    texts += [None, "", "echo " * 500, "echo " * 13, long, f"new {long[-400:]}", *[passages[4]] * 80]
+    texts += [
+        None, "", "echo " * 500, "echo " * 13, long, f"new {long[-400:]}", *[passages[4]] * 80
+    ]
     twice = prose(rng, 30)
     rows = list(zip(rng.sample(range(-100, 900), len(texts)), texts))
     return [*rows, *[(1000, f"{twice} {twice}")] * 2, (None, twice), (1001, twice.upper())]
@@ -50,7 +54,9 @@ def awkward_rows():
 @pytest.mark.parametrize(("size", "block_bytes"), [(13, 1 << 23), (13, 1 << 15), (2, 1 << 16)])
 def test_any_blocking_equals_brute_force(spark, size, block_bytes):
     rows = awkward_rows()
-    result = remove_repeated_substrings(with_clashing_columns(table(spark, rows)), size, block_bytes)
+    result = remove_repeated_substrings(
+        with_clashing_columns(table(spark, rows)), size, block_bytes
+    )
     assert Counter(listed(result)) == Counter(brute_force(rows, size))
 
 
@@ -72,9 +78,13 @@ def test_the_sketch_never_underestimates_and_clears_most_single_keys():
 
 def test_tables_without_repeats_or_without_rows(spark):
     rows = [(1, None), (2, " too  short "), (3, prose(random.Random(10), 13))]
-    assert sorted(listed(remove_repeated_substrings(table(spark, rows)))) == list(brute_force(rows, 13))
+    assert sorted(
+        listed(remove_repeated_substrings(table(spark, rows)))
+    ) == list(brute_force(rows, 13))
     assert remove_repeated_substrings(table(spark, [])).collect() == []
 
 
 def test_the_report_matches_its_sql(spark, small_dir):
-    assert_matches_sql(repeated_substrings(spark, small_dir), queries_sql.REPEATED_SUBSTRINGS, small_dir)
+    assert_matches_sql(
+        repeated_substrings(spark, small_dir), queries_sql.REPEATED_SUBSTRINGS, small_dir
+    )
