@@ -154,8 +154,8 @@ def permutation_importance(
 ) -> DataFrame:
     """Per predictor, the mean and spread of the loss over ``repeats`` independent shuffles.
 
-    ``block_rows`` and ``band_rows`` bound the memory of a task. Repeats share a pass only while their
-    shuffled copies stay within ``pass_rows``. None of the three affects the result. A
+    ``block_rows`` and ``band_rows`` bound the memory of a task. Repeats share a pass only while
+    their shuffled copies stay within ``pass_rows``. None of the three affects the result. A
     holdout without churners has no average precision and gives no rows.
     """
     if repeats < 1:

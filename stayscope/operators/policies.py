@@ -27,7 +27,9 @@ NUMERIC_SETTINGS = ("budget_per_candidate", "capacity_percent", *BASE.settings()
 POLICIES_PER_BATCH = 16
 
 
-def _with_problems(policies: DataFrame, numbers: Sequence[str], *rules: tuple[str, str]) -> DataFrame:
+def _with_problems(
+    policies: DataFrame, numbers: Sequence[str], *rules: tuple[str, str]
+) -> DataFrame:
     """Add the ``problems`` of the named numbers and of further ``rules``, and ``is_valid``."""
     require_columns(policies, ["policy_id", *numbers], "a policy table")
     problems = [first_match([rule]) for rule in rules]

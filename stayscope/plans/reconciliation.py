@@ -59,7 +59,7 @@ def record_fates(delivery: Delivery) -> DataFrame:
 
 
 def reconcile_delivery(delivery: Delivery, clean: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return the ``reconciliation``, failing unless its clean rows add up to ``clean``."""
+    """Write and return the ``reconciliation``, if its clean rows add up to ``clean``."""
     fates = materialize(record_fates(delivery))
     names = ["records", *_FIGURES]
     delivered = fates.where("fate = 'clean'").selectExpr(*map(total, names)).first()

@@ -91,7 +91,9 @@ def test_commands_take_each_others_outputs(run, tmp_path, capsys):
 
 
 def test_a_run_on_a_table_of_lines_selects_clean_active_customers(spark, small_dir, tmp_path):
-    contacts = {row.customer_id for row in full_run_resumable(spark, small_dir, str(tmp_path)).collect()}
+    contacts = {
+        row.customer_id for row in full_run_resumable(spark, small_dir, str(tmp_path)).collect()
+    }
     active = published(tmp_path, "preparation/clean").query("active_flag == 1")
     assert 0 < len(contacts) <= 500 and contacts <= set(active.customer_id)
 

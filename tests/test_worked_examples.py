@@ -66,7 +66,9 @@ def test_the_first_intervention_that_applies_is_assigned(spark):
 def test_the_latest_usable_score_wins_and_the_audit_counts_the_rest(spark):
     day = timedelta(days=1)
     rows = [("a", START, 0.9), ("a", START + day, 0.2), ("a", START + day, 0.3)]
-    rows += [("a", START + 2 * day, 55.0), ("b", START, None), (None, START, 0.5), ("x", START, 1.0)]
+    rows += [
+        ("a", START + 2 * day, 55.0), ("b", START, None), (None, START, 0.5), ("x", START, 1.0)
+    ]
     scores = made_up.table(spark, "risk_scores", rows)
     assert_rows(latest_scores(scores), [("a", 0.3), ("x", 1.0)])
     audit = quality.audit_score_join(made_up.features(spark, map(customer, "abc")), scores)
