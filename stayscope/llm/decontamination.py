@@ -23,7 +23,7 @@ from stayscope.llm.arrays import (
     run_hashes,
     running_total,
 )
-from stayscope.llm.frames import without_ids
+from stayscope.llm.frames import WithCode, without_ids
 from stayscope.llm.words import Words, pieces
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -193,7 +193,7 @@ class BenchmarkIndex:
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     """Scan the corpus once for the given items and store the matches."""
     built = BenchmarkIndex(items["item_id"].to_numpy(), items["text"].combine_chunks(), matching)
-    index = texts.sparkSession.sparkContext.broadcast(built)
+    index = texts.sparkSession.sparkContext.broadcast(WithCode(built))
     names = [field.split()[0] for field in _MATCHES.split(",")]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,36 @@
 """DataFrame helpers that keep joins balanced and a caller's other columns out of the way."""
 
+import pickle
 import uuid
+from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
+ship_with_tasks(__name__)
+
 BROADCAST_BYTES = 32 << 20
 SALTS = 1024
 LAST_ID = (1 << 63) - 1
 
 
+@dataclass(frozen=True)
+class WithCode:
+    """Wraps a model for a broadcast, from which executors without this package get the model.
+
+    Spark sends the code of a task's functions along, but only the names of a broadcast's classes.
+    """
+
+    model: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
 def id_order(id_column: Column) -> Column:
     """An integer id as a key that is never null: rows without an id come last."""
     return F.coalesce(id_column.cast("long"), F.lit(LAST_ID))

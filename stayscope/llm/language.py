@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.frames import with_fields
+from stayscope.llm.frames import WithCode, with_fields
 from stayscope.llm.words import per_text, pieces, text_bytes
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -66,7 +66,7 @@ class LanguageModel:
         language was learned. Ties go to the first language. Columns with these two names are
         replaced; repeated rows are scored alike. The corpus is not shuffled.
         """
-        model = documents.sparkSession.sparkContext.broadcast(self)
+        model = documents.sparkSession.sparkContext.broadcast(WithCode(self))
         prediction = per_text(
             lambda texts: model.value._classify(texts),
             "lang_pred string, score double",

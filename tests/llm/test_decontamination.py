@@ -1,7 +1,10 @@
 """Finding benchmark items in documents. The items here are made up for the test."""
 
+import pickle
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -17,6 +20,7 @@ from stayscope.llm.decontamination import (
     decontaminate,
     find_benchmark_items,
 )
+from stayscope.llm.frames import WithCode
 from stayscope.llm.queries import benchmark_contamination
 from stayscope.llm.words import Words
 from stayscope.sources.tables import read_table
@@ -122,6 +126,15 @@ def test_odd_rows_with_the_benchmark_in_one_part_or_many(spark, monkeypatch, ind
     assert [row.doc_id for row in kept.collect()] == [None, 0, 1, 2, 3]
 
 
+def test_a_broadcast_index_works_in_a_process_without_the_package():
+    index = BenchmarkIndex(np.arange(1), pa.array(["a b c d e"]), Matching())
+    search = (
+        "import pickle, sys, pyarrow; sys.modules['stayscope'] = None;"
+        "assert list(pickle.load(sys.stdin.buffer).search(pyarrow.array(['x a b c d e'])))"
+    )
+    subprocess.run([sys.executable, "-c", search], input=pickle.dumps(WithCode(index)), check=True)
+
+
 def test_empty_tables_and_items_too_short_to_match(spark):
     documents = table(spark, [(1, "ka lo mi ka lo mi")])
     assert decontaminate(documents, table(spark, [], ITEMS)).count() == 1

@@ -1,13 +1,18 @@
 """Language identification."""
 
 import math
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stayscope.llm import language
-from stayscope.llm.language import NGrams, fit_language_model
+from stayscope.llm.frames import WithCode
+from stayscope.llm.language import LanguageModel, NGrams, fit_language_model
 from stayscope.llm.queries import language_predictions
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import prose, table, with_clashing_columns
@@ -69,3 +74,9 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MODEL_BYTES", 1 << 19)
     with pytest.raises(ValueError, match="too many values"):
         fit_language_model(table(spark, [(1, "a", "x"), (2, "b", "y")]))
+
+
+def test_a_broadcast_model_loads_in_a_process_without_the_package():
+    model = LanguageModel(NGrams(bits=1), ["x"], np.zeros(1), np.zeros((1, 2)))
+    load = "import pickle, sys; sys.modules['stayscope'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(WithCode(model)), check=True)
