@@ -88,10 +88,12 @@ def _candidates(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFr
     def with_line(entry: Column) -> Column:
         return entry.withField("line", _trimmed(F.get("raw", entry["line_no"])))
 
+    # The copies of a repeated row never match each other, so all their pairs would be compared.
     fetched = (
         texts.join(stored_for_join(wanted, 64 + 48 * F.size("wanted")), _DOCUMENT)
         .select(*_DOCUMENT, _split(F.col("text")).alias("raw"), "wanted")
         .select(*_DOCUMENT, F.inline(F.transform("wanted", with_line)))
+        .distinct()
     )
     parts = F.when(F.col("lines") > CROWDED_LINES, alphabet_keys(F.col("line"), max_edits))
     return materialize(

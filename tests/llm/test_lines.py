@@ -116,6 +116,22 @@ def test_odd_rows_by_hand(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
+    compared, near_repeats = [], lines._near_repeats
+
+    def counting(candidates, max_edits):
+        compared.append(candidates.count())
+        return near_repeats(candidates, max_edits)
+
+    monkeypatch.setattr(lines, "_near_repeats", counting)
+    line = "a line that is long enough to be edited"
+    for copies in (1, 5000):
+        documents = table(spark, [(1, line), *[(None, f"{line}!\nown")] * copies])
+        texts = remove_repeated_lines(documents).groupBy("text").count()
+        assert dict(texts.collect()) == {line: 1, "own": copies}
+    assert compared[0] == compared[1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
