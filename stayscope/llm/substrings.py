@@ -21,10 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.functions.sql import named
 from stayscope.llm.arrays import GOLDEN, as_lists, mix, run_hashes, running_total
 from stayscope.llm.frames import LAST_ID
 from stayscope.llm.words import Words, pieces
+from stayscope.operators.joins import lookup
 from stayscope.session import ship_with_tasks
+from stayscope.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -183,6 +186,28 @@ class _BlockSteps:
         return len(words), list(zip(starts, ends)), b" ".join(b" ".join(gap) for gap in gaps if gap)
 
 
+def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Give every row a ``block`` of about ``block_bytes``, and return the number of blocks too.
+
+    Rows are dealt by their content, so a retried task deals them alike. The copies of a row that
+    would fill a block alone have nothing to tell them apart: they are numbered and stored first.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("id", "text"))
+    sizes = keyed.groupBy("key").agg(
+        *named(copies="count(*)", size=f"sum({_ROW_BYTES} + coalesce(octet_length(text), 0))")
+    )
+    crowds = (F.col("copies") > 1) & (F.col("size") > block_bytes)
+    size, crowded = sizes.agg(F.sum("size"), F.bool_or(crowds)).first()
+    if crowded:
+        marked = lookup(keyed, materialize(sizes.where(crowds)), ["key"], "copies")
+        numbered = marked.where("copies IS NOT NULL").select(
+            "id", "text", F.xxhash64(F.monotonically_increasing_id()).alias("key")
+        )
+        keyed = marked.where("copies IS NULL").select(keyed.columns).union(materialize(numbered))
+    count = max(math.ceil((size or 0) / block_bytes), 1)
+    return keyed.select("id", "text", F.pmod("key", F.lit(count)).alias("block")), count
+
+
 def remove_repeated_substrings(
     documents: DataFrame,
     window_words: int = WINDOW_WORDS,
@@ -205,12 +230,10 @@ def remove_repeated_substrings(
     texts = documents.select(
         documents[id_col].cast("long").alias("id"), documents[text_col].cast("string").alias("text")
     )
-    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    count = max(math.ceil((rows * _ROW_BYTES + (size or 0)) / block_bytes), 1)
+    dealt, count = _deal(texts, block_bytes)
     steps = _BlockSteps(window_words, shards=count)
 
     # All three steps read this one shuffle of the texts.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count)))
     blocks = dealt.repartition("block").groupBy("block")
     route = "block long, shard long"
     estimated = (

@@ -88,3 +88,16 @@ def test_the_report_matches_its_sql(spark, small_dir):
     assert_matches_sql(
         repeated_substrings(spark, small_dir), queries_sql.REPEATED_SUBSTRINGS, small_dir
     )
+
+
+def test_copies_of_one_row_are_spread_over_the_blocks_and_all_returned(spark):
+    rng = random.Random(31)
+    passage, ending = prose(rng, 20), prose(rng, 15)
+    others = [(number, prose(rng, 35)) for number in range(1, 400)]
+    documents = table(spark, [(0, passage), *others, *[(None, f"{passage} {ending}")] * 400])
+
+    dealt, blocks = substrings._deal(documents.selectExpr("doc_id AS id", "text"), 20_000)
+    sizes = [row["count"] for row in dealt.groupBy("block").count().collect()]
+    assert blocks > 8 and sum(sizes) == 800 and max(sizes) < 2 * 800 / blocks
+    cut = remove_repeated_substrings(documents, block_bytes=20_000).where("n_removed > 0")
+    assert cut.select("doc_id", "n_removed", "kept_text").collect() == [(None, 20, ending)] * 400
