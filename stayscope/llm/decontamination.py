@@ -6,7 +6,7 @@ by multi-index hashing (Norouzi et al., 2012), which misses none within the radi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,14 @@ from stayscope.llm.arrays import (
     GOLDEN,
     as_bits,
     from_bits,
+    mix,
     owners,
     ranges,
     run_hashes,
     running_total,
 )
 from stayscope.llm.frames import WithCode, without_ids
-from stayscope.llm.words import Words, pieces
+from stayscope.llm.words import Words, per_text, pieces
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
@@ -34,6 +35,9 @@ INDEX_BYTES = 64 << 20
 # The lowest bit and the width of each Hamming block of a fingerprint.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
+# A screen takes 32 MB, and mistakes one shingle in 10,000 for one of 200,000 short items.
+SCREEN_BITS = 28
+_SCREEN_PROBES = 4
 _FILTER_BITS = 22
 _WINDOWS_AT_ONCE = 1 << 15
 _SHINGLES_AT_ONCE = 1 << 19
@@ -59,6 +63,13 @@ class Matching:
         """How two fingerprints within the radius can differ in their most similar block."""
         return np.flatnonzero(np.bitwise_count(np.arange(1 << width)) <= self.radius // len(BLOCKS))
 
+    def surplus(self, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """A running total that falls over a window only if too little of it is ``known`` to match.
+
+        In whole thousandths, rounded in the windows' favour, these totals are exact.
+        """
+        return running_total(weights * (1000 * known - int(1000 * self.min_similarity)))
+
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the weight of every shingle, text after text, and their number per text."""
@@ -153,8 +164,7 @@ class BenchmarkIndex:
         known[known] = self.known.take(np.searchsorted(self.known, asked), mode="clip") == asked
         if not known.any():
             return
-        # In whole thousandths, rounded in the windows' favour, these totals are exact.
-        surplus = running_total(weights * (1000 * known - int(1000 * self.matching.min_similarity)))
+        surplus = self.matching.surplus(weights, known)
         highest_after = np.maximum.accumulate(surplus[:0:-1])[::-1]
         coverable = np.flatnonzero(highest_after >= np.minimum.accumulate(surplus[:-1]))
         breaks = np.diff(coverable + np.searchsorted(bounds, coverable, "right")) > 1
@@ -190,8 +200,66 @@ class BenchmarkIndex:
         return np.concatenate(results)
 
 
+class BenchmarkScreen:
+    """A Bloom filter of fixed size over the shingles of a benchmark of any size.
+
+    It clears the texts in which no window has enough benchmark shingles to match an item. A fuller
+    filter clears fewer texts, but never one that contains an item.
+    """
+
+    def __init__(self, parts: Iterable[pa.Array], matching: Matching) -> None:
+        self.matching, self.shortest = matching, np.iinfo(np.int32).max
+        self.bits = np.zeros(1 << (SCREEN_BITS - 3), np.uint8)
+        for texts in parts:
+            for piece in pieces(texts):
+                hashes, _, sizes = _shingles(piece, matching.shingle_words)
+                self.shortest = sizes[sizes > 0].min(initial=self.shortest)
+                for _ in range(_SCREEN_PROBES):
+                    hashes = mix(hashes + GOLDEN)
+                    np.bitwise_or.at(self.bits, *self._places(hashes))
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte of the filter that each hash falls in, and its bit there."""
+        return (hashes >> 3) % len(self.bits), (1 << (hashes & 7)).astype(np.uint8)
+
+    def suspects(self, texts: pa.Array) -> pa.Array:
+        """Whether each text may contain an item."""
+        hashes, weights, counts = _shingles(texts, self.matching.shingle_words)
+        known = np.ones(len(hashes), np.bool_)
+        for _ in range(_SCREEN_PROBES):
+            hashes = mix(hashes + GOLDEN)
+            byte, bit = self._places(hashes)
+            present = self.bits[byte] & bit != 0
+            known[known], hashes = present, hashes[present]
+        surplus, bounds = self.matching.surplus(weights, known), running_total(counts)
+        suspect = np.zeros(len(texts), np.bool_)
+        for text in np.unique(owners(counts)[known]):
+            own = surplus[bounds[text] : bounds[text + 1] + 1]
+            lowest_before = np.minimum.accumulate(own)[: -self.shortest]
+            suspect[text] = (own[self.shortest :] >= lowest_before).any()
+        return pa.array(suspect)
+
+
+def _parts(items: DataFrame, count: int) -> Iterator[pa.Table]:
+    """The items dealt into ``count`` parts, fetched one at a time; empty parts are left out."""
+    for part in range(count):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
+        if len(chosen):
+            yield chosen
+
+
+def _suspects(texts: DataFrame, parts: Iterable[pa.Table], matching: Matching) -> DataFrame:
+    """Scan the corpus once and store the texts that may contain an item of any part."""
+    built = BenchmarkScreen((part["text"].combine_chunks() for part in parts), matching)
+    screen = texts.sparkSession.sparkContext.broadcast(WithCode(built))
+    suspect = per_text(lambda piece: screen.value.suspects(piece), "boolean", F.col("text"))
+    suspects = materialize(texts.where(suspect))
+    screen.unpersist()
+    return suspects
+
+
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    """Scan the corpus once for the given items and store the matches."""
+    """Scan the texts once for the given items and store the matches."""
     built = BenchmarkIndex(items["item_id"].to_numpy(), items["text"].combine_chunks(), matching)
     index = texts.sparkSession.sparkContext.broadcast(WithCode(built))
     names = [field.split()[0] for field in _MATCHES.split(",")]
@@ -223,7 +291,8 @@ def find_benchmark_items(
     Hamming ``distance`` and ``similarity``. Null texts, items without an id and anything shorter
     than one shingle match nothing. Repeated items count once, repeated documents each get their
     rows, and other columns are ignored. Texts are not shuffled: the benchmark is measured and
-    broadcast in parts of about ``INDEX_BYTES``, with one scan of the corpus per part.
+    broadcast in parts of about ``INDEX_BYTES``. The corpus is scanned once however many parts there
+    are, because several parts search only the texts that a ``BenchmarkScreen`` cannot clear.
     """
     texts = documents.select(
         documents[id_col].cast("long").alias("id"),
@@ -235,12 +304,13 @@ def find_benchmark_items(
     entries = sum(len(matching.flips(width)) for _, width in BLOCKS)
     size = items.agg(F.sum(12 * (F.octet_length("text").cast("long") + entries))).first()[0] or 0
     parts = math.ceil(size / INDEX_BYTES)
+    if parts > 1:
+        items = materialize(items)
+        texts = _suspects(texts, _parts(items, parts), matching)
 
     matches = documents.sparkSession.createDataFrame([], _MATCHES).limit(0)
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        if len(chosen):
-            matches = matches.union(_search(texts, chosen, matching))
+    for part in _parts(items, parts):
+        matches = matches.union(_search(texts, part, matching))
     return matches.withColumnRenamed("id", id_col)
 
 

@@ -15,6 +15,7 @@ from stayscope.llm import decontamination
 from stayscope.llm.arrays import as_bits, run_hashes
 from stayscope.llm.decontamination import (
     BenchmarkIndex,
+    BenchmarkScreen,
     Matching,
     contamination_report,
     decontaminate,
@@ -84,6 +85,38 @@ def test_the_search_equals_fingerprinting_and_comparing_every_window(matching):
     index = BenchmarkIndex(np.arange(len(items)), pa.array(items), matching)
     assert sorted(index.search(pa.array(texts))) == expected
     assert any(each[5] < 1 for each in expected)
+    screen = BenchmarkScreen([pa.array(items[:3]), pa.array(items[3:])], matching)
+    suspects = screen.suspects(pa.array(texts)).to_pylist()
+    assert all(suspects[row] for row, *_ in expected)
+
+
+@pytest.mark.parametrize("bits, doubted", [(decontamination.SCREEN_BITS, False), (3, True)])
+def test_the_screen_clears_clean_texts_until_it_is_full(monkeypatch, bits, doubted):
+    monkeypatch.setattr(decontamination, "SCREEN_BITS", bits)
+    rng = random.Random(14)
+    item = prose(rng, 40)
+    fragment = " ".join([prose(rng, 50), *item.split()[:12], prose(rng, 50)])
+    texts = pa.array(["", "ka", item, f"{prose(rng, 500)} {item}", prose(rng, 500), fragment])
+    screen = BenchmarkScreen([pa.array([item, "ka lo"])], Matching())
+    assert screen.suspects(texts).to_pylist() == [False, False, True, True, doubted, doubted]
+    assert not any(BenchmarkScreen([pa.array(["ka"])], Matching()).suspects(texts).to_pylist())
+
+
+def test_a_benchmark_in_many_parts_costs_one_scan_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 20_000)
+    rng, reads = random.Random(15), spark.sparkContext.accumulator(0)
+    items = [(number, prose(rng, 20)) for number in range(8)]
+    documents = table(spark, [*items, *((number, prose(rng, 30)) for number in range(8, 50))])
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    counted = documents.mapInArrow(counting, documents.schema)
+    matches = find_benchmark_items(counted, table(spark, items, ITEMS))
+    assert sorted(matches.select("doc_id", "item_id").collect()) == [(n, n) for n in range(8)]
+    assert reads.value == 50
 
 
 @pytest.mark.parametrize("radius", [0, 4, 9, 14])
