@@ -2,25 +2,36 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm.frames import WithCode, with_fields
 from stayscope.llm.words import per_text, pieces, text_bytes
 from stayscope.session import ship_with_tasks
-from stayscope.storage import materialize
+from stayscope.storage import materialize, staged
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 MODEL_BYTES = 128 << 20
+# A task hands its counts on once they take this much, however many labels it meets.
+COUNT_BYTES = 64 << 20
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_STORED = pa.schema(
+    {
+        "lang": pa.string(),
+        "longest": pa.int32(),
+        "bits": pa.int32(),
+        "log_prior": pa.float64(),
+        "log_probabilities": pa.list_(pa.float32()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -93,6 +104,13 @@ def _count_by_language(examples: DataFrame, ngrams: NGrams) -> DataFrame:
     """``lang, bucket, count`` over all examples; the slot after the last bucket counts texts."""
     slots = (1 << ngrams.bits) + 1
 
+    def hand_on(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            language, total = totals.popitem()
+            used = np.flatnonzero(total)
+            columns = [pa.repeat(language, len(used)), used, total[used]]
+            yield pa.record_batch(columns, ["lang", "bucket", "count"])
+
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(slots, np.int64))
         for batch in batches:
@@ -101,10 +119,9 @@ def _count_by_language(examples: DataFrame, ngrams: NGrams) -> DataFrame:
                     _, buckets, counts = ngrams.count(texts)
                     np.add.at(totals[language], buckets, counts)
                     totals[language][-1] += len(texts)
-        for language, total in totals.items():
-            used = np.flatnonzero(total)
-            columns = [pa.repeat(language, len(used)), used, total[used]]
-            yield pa.record_batch(columns, ["lang", "bucket", "count"])
+                if 8 * slots * len(totals) >= COUNT_BYTES:
+                    yield from hand_on(totals)
+        yield from hand_on(totals)
 
     partial = examples.mapInArrow(count_partition, "lang string, bucket long, count long")
     return partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
@@ -145,3 +162,23 @@ def fit_language_model(
         log_priors[row] = np.log(total[-1])
         log_probabilities[row] = np.log(smoothed / smoothed.sum())
     return LanguageModel(ngrams, learned["lang"].to_pylist(), log_priors, log_probabilities)
+
+
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Publish a model as a Parquet table with one row per language."""
+    settings = ([value] * len(model.languages) for value in astuple(model.ngrams))
+    columns = [model.languages, *settings, model.log_priors, list(model.log_probabilities)]
+    with staged(spark, path) as folder:
+        spark.createDataFrame(pa.table(columns, schema=_STORED)).write.parquet(folder)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A saved model, which predicts exactly as it did when it was fitted."""
+    stored = spark.read.parquet(path).toArrow().sort_by("lang")
+    settings = stored.select(["longest", "bits"]).to_pylist()
+    return LanguageModel(
+        NGrams(**settings[0]) if settings else NGrams(),
+        stored["lang"].to_pylist(),
+        stored["log_prior"].to_numpy(),
+        np.array([row.values.to_numpy() for row in stored["log_probabilities"]]),
+    )

@@ -12,7 +12,13 @@ import pytest
 
 from stayscope.llm import language
 from stayscope.llm.frames import WithCode
-from stayscope.llm.language import LanguageModel, NGrams, fit_language_model
+from stayscope.llm.language import (
+    LanguageModel,
+    NGrams,
+    fit_language_model,
+    load_language_model,
+    save_language_model,
+)
 from stayscope.llm.queries import language_predictions
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import prose, table, with_clashing_columns
@@ -80,3 +86,22 @@ def test_a_broadcast_model_loads_in_a_process_without_the_package():
     model = LanguageModel(NGrams(bits=1), ["x"], np.zeros(1), np.zeros((1, 2)))
     load = "import pickle, sys; sys.modules['stayscope'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=pickle.dumps(WithCode(model)), check=True)
+
+
+def test_counts_that_tasks_hand_on_early_give_the_same_model(spark, monkeypatch):
+    rng = random.Random(32)
+    documents = table(spark, [(n, prose(rng, 20), f"l{n % 5}") for n in range(60)]).coalesce(1)
+    whole = fit_language_model(documents, NGrams(bits=10))
+    monkeypatch.setattr(language, "COUNT_BYTES", 20_000)
+    early = fit_language_model(documents, NGrams(bits=10))
+    assert np.array_equal(early.log_priors, whole.log_priors)
+    assert np.array_equal(early.log_probabilities, whole.log_probabilities)
+
+
+@pytest.mark.parametrize("examples", [[], [(1, "ka lo mi", "kl"), (2, "ren tu vas", "rt")]])
+def test_a_saved_model_predicts_as_the_fitted_one(spark, tmp_path, examples):
+    fitted = fit_language_model(table(spark, examples), NGrams(longest=2, bits=12))
+    save_language_model(spark, fitted, str(tmp_path / "model"))
+    loaded = load_language_model(spark, str(tmp_path / "model"))
+    documents = table(spark, enumerate(["lo ka", "tu vas", "mi tu", None]))
+    assert loaded.predict(documents).collect() == fitted.predict(documents).collect()
