@@ -18,6 +18,7 @@ from stayscope.schema import HEADER_NAMES, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
 from stayscope.session import tuned
 from stayscope.storage import Location, materialize
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _MARKERS = r"/(_SUCCESS|\.[^/]*\.crc)$"
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _NUMBERS = {
@@ -40,27 +41,39 @@ def _file_name(folder_depth: int) -> str:
     return f"url_decode(replace({without_part}, '+', '%2B'))"
 
 
+def _scan_in_fixed_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` with its ``path``, its ``split`` and a ``serial`` that every read repeats.
+
+    Spark sizes splits by the cores at hand, which change as executors come and go. The scan
+    therefore gets a copy of the session, in which that number and all other settings stand still.
+    """
+    fixed = spark.newSession()
+    settings = {_LEAST_SPLITS: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for name, value in settings.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    text = fixed.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        *named(
+            path="_metadata.file_path",
+            split="_metadata.file_block_start",
+            serial="monotonically_increasing_id()",
+            line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
+        )
+    )
+    # The union hands the scan back to the caller's session.
+    return spark.createDataFrame([], text.schema).limit(0).union(text)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder``, or a single file, as lines numbered from 1.
 
     A subfolder named ``*.csv`` is one file uploaded in parts, which are read in name order.
     Large files are read in parallel splits; a line's number is its place in its split plus the
-    length of the splits before it, so the lines themselves need no sorting.
+    length of the splits before it. Only those lengths are stored, and the lines are neither copied
+    nor sorted, so the files must stay as they are while the result is in use.
 
     A line ends at LF or CRLF. A lone CR is text, and a byte-order mark is part of the encoding.
     """
-    text = materialize(
-        tuned(spark)
-        .read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            *named(
-                path="_metadata.file_path",
-                split="_metadata.file_block_start",
-                serial="monotonically_increasing_id()",
-                line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
-            )
-        )
-    )
+    text = _scan_in_fixed_splits(tuned(spark), folder)
     reading_order = Window.partitionBy("file_name").orderBy("path", "split")
     splits = (
         text.groupBy("path", "split")
@@ -68,8 +81,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("file_name", F.expr(_file_name(Location(spark, folder).depth())))
         .withColumn("shift", F.sum("lines").over(reading_order) - F.col("last_serial"))
     )
+    counted = "last_serial - serial BETWEEN 0 AND lines - 1"
+    changed = "raise_error(concat(path, ' changed while it was being read'))"
     return lookup(text, materialize(splits), ["path", "split"], weight="lines").selectExpr(
-        "file_name", "serial + shift AS line_no", "line"
+        "file_name", f"if({counted}, serial + shift, {changed}) AS line_no", "line"
     )
 
 

@@ -4,6 +4,7 @@ import gzip
 from itertools import groupby
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from stayscope.checks import DataCheckError
 from stayscope.plans.full_run import run_all
@@ -52,6 +53,16 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, tmp_path)
     assert_rows(alone, [("windows.csv", 1, "line 1"), ("windows.csv", 2, "line 2")])
 
 
+def test_lines_are_read_in_place_and_a_file_that_gains_some_stops_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("one\ntwo three\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert lines.sparkSession is spark and len(lines.inputFiles()) == 1
+    assert_rows(lines, [("a.csv", 1, "one"), ("a.csv", 2, "two three")])
+    (tmp_path / "a.csv").write_text("one\ntwo\nthree\n")
+    with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
+        lines.select("line_no").collect()
+
+
 def test_delivered_files_are_not_mistaken_for_an_earlier_result(spark, tmp_path):
     folder = write_files(tmp_path / "raw", {"a.csv": [HEADER, LINE]})
     with pytest.raises(FileExistsError, match="will not be replaced"):
