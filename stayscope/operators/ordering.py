@@ -103,10 +103,25 @@ def running_totals(
     return _across_blocks(blocks, partial, amounts, group_by)
 
 
+def _overall_numbers(rows: DataFrame, order_by: Order, name: str) -> DataFrame:
+    """Sort once: a row's number is its place in its block plus the length of the earlier blocks."""
+    blocks = materialize(
+        rows.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumns({BLOCK: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    so_far = F.sum(F.count("*")).over(small_table_window(BLOCK))
+    shifts = blocks.groupBy(BLOCK).agg((so_far - F.max("_serial")).alias("_shift"))
+    numbered = blocks.join(F.broadcast(shifts), BLOCK).withColumn(name, F.expr("_serial + _shift"))
+    return numbered.drop(BLOCK, "_serial", "_shift")
+
+
 def row_numbers(
     rows: DataFrame, order_by: Order, name: str, group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 1 in a new bigint column ``name``."""
+    if not group_by:
+        return _overall_numbers(rows, order_by, name)
     counted = running_totals(rows.withColumn("_row", F.lit(1)), order_by, ["_row"], group_by)
     return counted.withColumnRenamed("running__row", name).drop("_row", "total__row")
 

@@ -44,6 +44,17 @@ def test_rows_that_tie_on_the_leading_key_are_spread_over_blocks(spark):
     assert max(row["count"] for row in sizes.collect()) < 1000
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("size", [0, 3, 2000])
+def test_row_numbers_run_on_across_blocks(spark, size):
+    rows = spark.range(size).selectExpr("id", "nullif(id % 3, 0) AS tier")
+    expected = sorted(range(size), key=lambda n: (n % 3, -n))
+    assert_rows(
+        ordering.row_numbers(rows, ["tier", F.desc("id")], "place"),
+        [(n, n % 3 or None, place) for place, n in enumerate(expected, start=1)],
+    )
+
+
 def test_running_totals_of_nothing(spark):
     assert ordering.running_totals(spark.range(0), ["id"], ["id"]).collect() == []
 
