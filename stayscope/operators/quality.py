@@ -52,16 +52,23 @@ def audit(records: DataFrame) -> DataFrame:
 def repeated_ids(records: DataFrame) -> DataFrame:
     """Ids delivered more than once, and whether their records are copies or conflict.
 
-    Records are compared in full. Copies merge before the shuffle, and the versions of one id are
-    spread over all tasks until they have been counted.
+    Records are compared by the SHA-256 of all their fields, so only digests are shuffled. Copies
+    merge before that, and the versions of one id are spread over all tasks until they are counted.
     """
+    # Adding zero makes -0.0 the same as 0.0, as it is in any comparison.
+    fields = ", ".join(
+        f"string({column} + 0D)" if data_type == "double" else f"string({column})"
+        for column, data_type in records.select(*SNAPSHOT_COLUMNS).dtypes
+    )
+    digest = f"unhex(sha2(to_json(array({fields})), 256))"
     return (
         records.where("customer_id IS NOT NULL")
+        .selectExpr("customer_id", "file_name", f"{digest} AS digest")
         .groupBy("customer_id")
         .agg(
             *named(
                 records="count(*)",
-                versions=f"count(DISTINCT struct({', '.join(SNAPSHOT_COLUMNS)}))",
+                versions="count(DISTINCT digest)",
                 files="count(DISTINCT file_name)",
             )
         )

@@ -91,6 +91,21 @@ def test_split_problems_in_order_of_precedence(spark):
     )
 
 
+def test_versions_of_an_id_differ_in_value_and_not_in_spelling(spark):
+    pairs = {
+        "zero": ({"total_refunds": 0.0}, {"total_refunds": -0.0}),
+        "blank": ({"offer": None}, {"offer": ""}),
+        "word": ({"offer": None}, {"offer": "null"}),
+        "moved": ({"offer": "x", "city": None}, {"offer": None, "city": "x"}),
+    }
+    records = [customer(name, **values) for name, pair in pairs.items() for values in pair]
+    records = made_up.table(spark, "subscribers", records).selectExpr("*", "'f' AS file_name")
+    assert_rows(
+        quality.repeated_ids(records).select("customer_id", "versions"),
+        [("zero", 1), ("blank", 2), ("word", 2), ("moved", 2)],
+    )
+
+
 def test_audits_of_a_small_delivery(spark):
     odd = customer("b", age=29, latitude=-91.0, total_revenue=1000.5)
     records = [customer("a"), customer("a"), customer("b"), odd, customer(None, total_refunds=None)]
