@@ -3,7 +3,7 @@
 Each predictor is shuffled among all holdout customers and the result is ranked exactly, for every
 predictor and repeat. That is hundreds of scores per customer, so they travel as packed arrays:
 
-1. For each repeat, Spark deals every customer's log-odds shares to a random position.
+1. For each repeat, every customer draws a random position, where their log-odds shares are dealt.
 2. A block of customers meets the shares dealt to it, rescores itself for every trial, and cuts the
    sorted scores into bands of similar size.
 3. Each band of a trial adds up the precision at its churners, given the counts in higher bands.
@@ -172,13 +172,13 @@ def permutation_importance(
     intercept = model.intercept
     edges = holdout.sparkSession.sparkContext.broadcast(_band_edges(customers, intercept, bands))
     undealt = customers.withColumn("repeat", F.lit(_UNSHUFFLED))
+    donors = customers.selectExpr("position AS donor", "shares")
     unshuffled = F.max(F.expr(f"if(repeat = {_UNSHUFFLED}, pr_auc, NULL)"))
 
     def losses_of(some: Sequence[int]) -> DataFrame:
-        donors = customers.selectExpr(
-            "position AS donor", "shares", f"explode(array({literals(some)})) AS repeat"
-        )
-        dealt = shuffled_positions(donors, "donor", seed, ["repeat"]).drop("donor", "group_size")
+        tickets = donors.selectExpr("donor", f"explode(array({literals(some)})) AS repeat")
+        drawn = shuffled_positions(tickets, "donor", seed, ["repeat"])
+        dealt = drawn.join(donors, "donor").select("repeat", "position", "shares")
         pieces = (
             undealt.unionByName(dealt, allowMissingColumns=True)
             .groupBy(F.expr(f"position DIV {block_rows}"))
