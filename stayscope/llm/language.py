@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayscope.llm.frames import WithCode, with_fields
 from stayscope.llm.words import per_text, pieces, text_bytes
 from stayscope.session import ship_with_tasks
-from stayscope.storage import materialize, staged
+from stayscope.storage import staged
 
 ship_with_tasks(__name__)
 
@@ -45,6 +45,11 @@ class NGrams:
         if self.longest < 1 or not 1 <= self.bits <= 20:
             raise ValueError("n-grams need a length of at least 1 and 1 to 20 hash bits")
 
+    def fitting(self, languages: int) -> "NGrams":
+        """These n-grams with as many of their bits as keep a model within ``MODEL_BYTES``."""
+        buckets = MODEL_BYTES // (4 * max(languages, 1))
+        return NGrams(self.longest, min(self.bits, buckets.bit_length() - 1))
+
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse count matrix of a piece of texts, as rows, buckets and counts."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
@@ -137,21 +142,22 @@ def fit_language_model(
     """Learn from the whole text of every row that has a language and a letter.
 
     Repeated rows count as often as they occur, and an empty table gives a model that knows no
-    language. Tasks shuffle only their totals, so a dominant language costs nothing extra. The
-    model's size, four bytes per language and bucket, is checked before it is gathered.
+    language. Tasks shuffle only their totals, so a dominant language costs nothing extra.
+
+    A model takes four bytes per language and bucket, and never more than ``MODEL_BYTES``. With more
+    labels than that has room for (256 by default), all are still learned, in fewer buckets.
     """
-    examples = documents.select(
+    labelled = documents.select(
         F.make_valid_utf8(documents[lang_col].cast("string")).alias("lang"),
         F.make_valid_utf8(documents[text_col].cast("string")).alias("text"),
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    by_language = materialize(
-        _count_by_language(examples, ngrams)
+    ).where("lang IS NOT NULL")
+    ngrams = ngrams.fitting(labelled.select("lang").distinct().count())
+    by_language = (
+        _count_by_language(labelled.where(F.col("text").rlike(r"\p{L}")), ngrams)
         .groupBy("lang")
         .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
         .select("lang", "cells.bucket", "cells.count")
     )
-    if by_language.count() * 4 << ngrams.bits > MODEL_BYTES:
-        raise ValueError(f"{lang_col} has too many values for {ngrams.bits} hash bits; use fewer")
 
     learned = by_language.toArrow().sort_by("lang")
     log_priors = np.zeros(len(learned))

@@ -76,10 +76,18 @@ def test_an_empty_table_teaches_nothing(spark):
     assert model.predict(table(spark, [])).collect() == []
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MODEL_BYTES", 1 << 19)
-    with pytest.raises(ValueError, match="too many values"):
-        fit_language_model(table(spark, [(1, "a", "x"), (2, "b", "y")]))
+def test_many_labels_are_all_learned_within_the_size_bound(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_BYTES", 4 << 20)
+    rng = random.Random(33)
+    alphabets = {f"l{n}": [chr(0x4E00 + 4 * n + k) for k in range(4)] for n in range(300)}
+
+    def documents(words):
+        return table(spark, [(0, prose(rng, words, own), name) for name, own in alphabets.items()])
+
+    model = fit_language_model(documents(200))
+    assert model.languages == sorted(alphabets)
+    assert 2 << 20 < model.log_probabilities.nbytes <= 4 << 20
+    assert all(row.lang_pred == row.lang for row in model.predict(documents(20)).collect())
 
 
 def test_a_broadcast_model_loads_in_a_process_without_the_package():
