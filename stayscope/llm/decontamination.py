@@ -24,7 +24,7 @@ from stayscope.llm.arrays import (
     run_hashes,
     running_total,
 )
-from stayscope.llm.frames import WithCode, without_ids
+from stayscope.llm.frames import WithCode, document_key, filter_by_keys
 from stayscope.llm.words import Words, per_text, pieces
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -41,7 +41,7 @@ _SCREEN_PROBES = 4
 _FILTER_BITS = 22
 _WINDOWS_AT_ONCE = 1 << 15
 _SHINGLES_AT_ONCE = 1 << 19
-_MATCHES = "id long, item_id long, start_word long, end_word long, distance long, similarity double"
+_MATCH_FIELDS = "item_id long, start_word long, end_word long, distance long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -258,11 +258,15 @@ def _suspects(texts: DataFrame, parts: Iterable[pa.Table], matching: Matching) -
     return suspects
 
 
+def _match_schema(texts: DataFrame) -> str:
+    return f"id {dict(texts.dtypes)['id']}, {_MATCH_FIELDS}"
+
+
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     """Scan the texts once for the given items and store the matches."""
     built = BenchmarkIndex(items["item_id"].to_numpy(), items["text"].combine_chunks(), matching)
     index = texts.sparkSession.sparkContext.broadcast(WithCode(built))
-    names = [field.split()[0] for field in _MATCHES.split(",")]
+    names = ["id", *(field.split()[0] for field in _MATCH_FIELDS.split(","))]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,11 +277,30 @@ def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
                     yield pa.record_batch([ids.take(rows), *columns], names)
                 ids = ids[len(piece) :]
 
-    matches = materialize(texts.mapInArrow(search, _MATCHES))
+    matches = materialize(texts.mapInArrow(search, _match_schema(texts)))
     index.unpersist()
     return matches
 
 
+def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The matches in a table of two columns: an id of any type, and a text."""
+    texts = texts.toDF("id", "text").selectExpr("id", "make_valid_utf8(string(text)) AS text")
+    items = benchmark.selectExpr("bigint(item_id)", "make_valid_utf8(string(text)) AS text")
+    items = items.toDF("item_id", "text").dropna().distinct()
+    # An index entry takes 12 bytes, and a shingle 24 for at least two bytes of text.
+    entries = sum(len(matching.flips(width)) for _, width in BLOCKS)
+    size = items.agg(F.sum(12 * (F.octet_length("text").cast("long") + entries))).first()[0] or 0
+    parts = math.ceil(size / INDEX_BYTES)
+    if parts > 1:
+        items = materialize(items)
+        texts = _suspects(texts, _parts(items, parts), matching)
+
+    matches = texts.sparkSession.createDataFrame([], _match_schema(texts)).limit(0)
+    for part in _parts(items, parts):
+        matches = matches.union(_search(texts, part, matching))
+    return matches
+
+
 def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -294,24 +317,8 @@ def find_benchmark_items(
     broadcast in parts of about ``INDEX_BYTES``. The corpus is scanned once however many parts there
     are, because several parts search only the texts that a ``BenchmarkScreen`` cannot clear.
     """
-    texts = documents.select(
-        documents[id_col].cast("long").alias("id"),
-        F.make_valid_utf8(documents[text_col].cast("string")).alias("text"),
-    )
-    items = benchmark.selectExpr("bigint(item_id)", "make_valid_utf8(string(text)) AS text")
-    items = items.toDF("item_id", "text").dropna().distinct()
-    # An index entry takes 12 bytes, and a shingle 24 for at least two bytes of text.
-    entries = sum(len(matching.flips(width)) for _, width in BLOCKS)
-    size = items.agg(F.sum(12 * (F.octet_length("text").cast("long") + entries))).first()[0] or 0
-    parts = math.ceil(size / INDEX_BYTES)
-    if parts > 1:
-        items = materialize(items)
-        texts = _suspects(texts, _parts(items, parts), matching)
-
-    matches = documents.sparkSession.createDataFrame([], _MATCHES).limit(0)
-    for part in _parts(items, parts):
-        matches = matches.union(_search(texts, part, matching))
-    return matches.withColumnRenamed("id", id_col)
+    texts = documents.select(documents[id_col].cast("long"), documents[text_col])
+    return _matches(texts, benchmark, matching).withColumnRenamed("id", id_col)
 
 
 def contamination_report(
@@ -338,6 +345,10 @@ def decontaminate(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all their columns, the rows whose id has no match, and those without an id."""
-    matches = find_benchmark_items(documents, benchmark, matching, id_col, text_col)
-    return without_ids(documents, matches.select(id_col).distinct(), id_col)
+    """Keep, with all their columns, the rows whose text contains no item of ``benchmark``.
+
+    Each row is judged by its own text, also if its id is null or shared with another text.
+    """
+    key = document_key(documents[id_col], documents[text_col])
+    matches = _matches(documents.select(key, documents[text_col]), benchmark, matching)
+    return filter_by_keys(documents, key, matches.select("id").distinct(), listed=False)

@@ -36,6 +36,12 @@ def id_order(id_column: Column) -> Column:
     return F.coalesce(id_column.cast("long"), F.lit(LAST_ID))
 
 
+def document_key(id_column: Column, text: Column) -> Column:
+    """What tells documents apart and orders them, even if their ids are null or clash."""
+    version = F.xxhash64(text.cast("string"))
+    return F.struct(id_order(id_column).alias("id"), version.alias("version"))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have the same names.
 
@@ -67,7 +73,7 @@ def stored_for_join(table: DataFrame, row_bytes: Column) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
 
 
-def without_ids(documents: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is not in the one-column table ``ids``."""
-    unwanted = stored_for_join(ids.toDF("unwanted"), F.lit(32))
-    return documents.join(unwanted, documents[id_col] == unwanted["unwanted"], "left_anti")
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, listed: bool) -> DataFrame:
+    """The rows whose ``key`` is ``listed``, or else is not, in the one-column table ``keys``."""
+    keys = stored_for_join(keys.toDF("key"), F.lit(64))
+    return rows.join(keys, key == keys["key"], "left_semi" if listed else "left_anti")

@@ -8,10 +8,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.functions.sql import named
 from stayscope.llm.arrays import as_bits, from_bits
 from stayscope.llm.components import connected_components
 from stayscope.llm.covering import Anchors
-from stayscope.llm.frames import attach, without_ids
+from stayscope.llm.frames import attach, document_key, filter_by_keys
 from stayscope.llm.words import per_text
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -63,25 +64,43 @@ def _at_anchors(classes: DataFrame, distance: int) -> DataFrame:
                 needed = anchors >= home.near(fingerprints)[1][rows]
                 yield part.take(rows[needed]).append_column("anchor", pa.array(anchors[needed]))
 
-    return classes.mapInArrow(replicate, "fingerprint long, node long, anchor long")
+    return classes.select("fingerprint").mapInArrow(replicate, "fingerprint long, anchor long")
 
 
 def fingerprint_links(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """All pairs of ``node`` whose distinct ``fingerprint`` differ in ``max_distance`` bits or less.
+    """All pairs of the distinct ``fingerprint`` that differ in ``max_distance`` bits or fewer.
 
     Every anchor compares the fingerprints at home there with those that visit it.
     """
-    classes = classes.select("fingerprint", "node")
-    homes = _at_anchors(classes, 0).toDF("home_fingerprint", "home_node", "anchor")
+    homes = _at_anchors(classes, 0).toDF("home_fingerprint", "anchor")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("home_fingerprint")))
     return (
         _at_anchors(classes, max_distance)
         .join(homes.hint("shuffle_hash"), "anchor")
         .where(distance.between(1, max_distance))
-        .select("node", "home_node")
+        .select("fingerprint", "home_fingerprint")
     )
 
 
+def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add to each row of ``key, fingerprint`` the ``least`` key that links lead to.
+
+    The fingerprints themselves are the nodes, so keys may be null or repeat, and need not travel
+    to the anchors.
+    """
+    prints = materialize(prints.toDF("key", "fingerprint"))
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("own")))
+    stars = connected_components(fingerprint_links(classes, max_distance))
+    roots = stars.select("component_id").distinct().select("component_id", "component_id")
+    members = stars.union(roots).toDF("fingerprint", "root")
+    by_root = members.join(classes, "fingerprint").groupBy("root").agg(F.min("own").alias("least"))
+    linked = attach(members, by_root, "root", spread_by="fingerprint")
+    labelled = classes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least", "own").alias("least")
+    )
+    return attach(prints, labelled, "fingerprint", spread_by="key")
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -92,24 +111,13 @@ def near_duplicate_groups(
     """Each row's id, ``fingerprint`` and ``component_id``: the smallest id that links lead to.
 
     Equal fingerprints are merged before any are compared, so a group of copies costs one. Null and
-    blank texts have fingerprint 0 and are linked like any other. Repeated rows get the same result.
-    A row without an id joins the group of its fingerprint, or has a null ``component_id`` if no
-    row with an id shares it. Other columns are ignored, and texts are not shuffled.
+    blank texts have fingerprint 0 and are linked like any other. Repeated rows get the same result,
+    and sharing an id is no link. Rows without an id link too; a group of only such rows has a null
+    ``component_id``. Other columns are ignored, and texts are not shuffled.
     """
-    prints = materialize(
-        documents.select(
-            documents[id_col].cast("long").alias("id"),
-            simhash(documents[text_col], shingle_words).alias("fingerprint"),
-        )
-    )
-    classes = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("id").alias("node")))
-    components = connected_components(fingerprint_links(classes, max_distance))
-    labelled = classes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id")
-    )
-    return attach(prints, labelled, "fingerprint", spread_by="id").select(
-        F.col("id").alias(id_col), "fingerprint", "component_id"
-    )
+    fingerprint = simhash(documents[text_col], shingle_words)
+    groups = _grouped(documents.select(documents[id_col].cast("long"), fingerprint), max_distance)
+    return groups.select("key", "fingerprint", "least").toDF(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -119,7 +127,22 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all their columns, the rows that have their group's smallest id, or no id."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance, id_col, text_col)
-    later = groups.where(groups[id_col] != groups["component_id"]).select(id_col)
-    return without_ids(documents, later, id_col)
+    """Keep exactly one row of each group, with all its columns: the one with the smallest id.
+
+    Rows without an id come last, and texts with one id are ordered by a hash. Of rows with the same
+    id and text any one stays. The groups are those of ``near_duplicate_groups``.
+    """
+    key = document_key(documents[id_col], documents[text_col])
+    fingerprint = simhash(documents[text_col], shingle_words)
+    duplicates = materialize(
+        _grouped(documents.select(key, fingerprint), max_distance)
+        .groupBy("key")
+        .agg(*named(copies="count(*)", stays="bool_or(key = least)"))
+        .where("copies > 1 OR NOT stays")
+    )
+    kept = filter_by_keys(documents, key, duplicates.select("key"), listed=False)
+    repeated = duplicates.where("stays").select("key")
+    if repeated.count() == 0:
+        return kept
+    copies = filter_by_keys(documents, key, repeated, listed=True)
+    return kept.union(copies.dropDuplicates([id_col, text_col]))

@@ -21,7 +21,7 @@ DOCUMENTS = pa.schema(
 CLASHING = (
     "id score lang_pred predicted statistics label blob_id content spans fingerprint component_id "
     "node block n_words n_removed item_id cell probability tokens topic n_tokens values version "
-    "line numbers removed_lines vector digest unwanted license_matches _salt"
+    "line numbers removed_lines vector digest key least copies license_matches _salt"
 ).split()
 
 

@@ -156,7 +156,14 @@ def test_odd_rows_with_the_benchmark_in_one_part_or_many(spark, monkeypatch, ind
     report = contamination_report(documents, matches).where("doc_id IN (3, 5)")
     assert sorted(report.collect()) == [(3, False, 0, None, None), (5, True, 2, 0, 1.0)]
     kept = decontaminate(documents, benchmark).orderBy("doc_id")
-    assert [row.doc_id for row in kept.collect()] == [None, 0, 1, 2, 3]
+    assert [row.doc_id for row in kept.collect()] == [0, 1, 2, 3]
+
+
+def test_a_row_is_dropped_for_its_own_text_whatever_its_id(spark):
+    leak, clean = "ka lo mi ren tu vas", "ne or shi pa ne or"
+    documents = table(spark, [(number, text) for number in (None, 1) for text in (leak, clean)])
+    kept = decontaminate(documents, table(spark, [(1, leak)], ITEMS))
+    assert kept.select("doc_id", "text").orderBy("doc_id").collect() == [(None, clean), (1, clean)]
 
 
 def test_a_broadcast_index_works_in_a_process_without_the_package():

@@ -1,6 +1,7 @@
 """The stages from raw documents to a training mix."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -45,12 +46,12 @@ def test_each_stage_drops_its_own_kind_of_document_among_odd_rows(spark, small_d
     leak = read_table(spark, small_dir, "benchmark").first().text
     texts = [clean, "### $$$", clean, clean.upper(), f"ka {leak}", None, "", f"{clean}\n{long}"]
     rows = [*enumerate(texts), *[(8, "said twice")] * 2, (None, "no id")]
-    for (_, stage), dropped in zip(STAGES, [{1}, {2}, {3, 6}, {4}]):
+    for (_, stage), dropped in zip(STAGES, [[1], [2], [3, 6, 8], [4]]):
         kept = stage(spark, with_clashing_columns(table(spark, rows)), small_dir)
         assert kept.columns == COLUMNS
-        expected = sorted((row[0] for row in rows if row[0] not in dropped), key=str)
+        expected = Counter(row[0] for row in rows) - Counter(dropped)
         rows = kept.collect()
-        assert sorted((row.doc_id for row in rows), key=str) == expected
+        assert Counter(row.doc_id for row in rows) == expected
     assert (7, long, None, None, len(long)) in rows
     drawn = STAGES[-1][1](spark, with_clashing_columns(table(spark, rows)), small_dir).collect()
     assert {row.doc_id for row in drawn} <= {0, 7, 8, None}

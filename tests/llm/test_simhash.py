@@ -15,7 +15,7 @@ from stayscope.llm.simhash import drop_near_duplicates, fingerprint_links, near_
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import components, prose, table, with_clashing_columns
 
-CLASSES = pa.schema({"node": pa.int64(), "fingerprint": pa.int64()})
+CLASSES = pa.schema({"fingerprint": pa.int64()})
 
 
 def fingerprint(text):
@@ -57,10 +57,9 @@ def test_links_are_exactly_the_close_pairs(spark, distance):
             rng.choice(words) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4)))
         )
     words = list(set(words))
-    links = fingerprint_links(table(spark, enumerate(signed(words)), CLASSES), distance).collect()
-    assert {tuple(sorted(link)) for link in links} == set(
-        close_pairs(dict(enumerate(words)), distance)
-    )
+    stored = dict(zip(signed(words).tolist(), words))
+    links = fingerprint_links(table(spark, zip(stored), CLASSES), distance).collect()
+    assert {tuple(sorted(link)) for link in links} == set(close_pairs(stored, distance))
 
 
 def test_groups_equal_brute_force(spark, small_dir):
@@ -86,7 +85,23 @@ def test_odd_rows_and_a_large_group_of_copies(spark):
     assert found[2:] == sorted((n, signed(prints[n]).item(), groups[n]) for n, _ in rows)
     kept = drop_near_duplicates(documents).orderBy("doc_id")
     assert kept.columns == documents.columns
-    assert [row.doc_id for row in kept.collect()] == [None, None, 0, 3, 5, 6, 7, 8, 10]
+    assert [row.doc_id for row in kept.collect()] == [None, 0, 3, 5, 6, 7, 8, 10]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    text = prose(rng, 300)
+    longer = (f"{text} {prose(rng, 1)}" for _ in range(100))
+    near = next(t for t in longer if 0 < (fingerprint(t) ^ fingerprint(text)).bit_count() <= 2)
+    repeated = [(1, "said many times")] * 3 + [(None, "nobody's own")] * 2
+    rows = [*repeated, (2, "SAID many times"), (2, "only shares an id"), (3, text), (None, near)]
+    kept = drop_near_duplicates(with_clashing_columns(table(spark, rows)))
+    assert kept.select("doc_id", "text").orderBy("doc_id").collect() == [
+        (None, "nobody's own"),
+        (1, "said many times"),
+        (2, "only shares an id"),
+        (3, text),
+    ]
 
 
 def test_an_empty_table_has_no_groups(spark):
