@@ -2,7 +2,7 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of standard tables, and
 works on the ``COLUMNS`` of ``docs``; any others are left behind. No stage needs a column to be free
-of nulls, an empty table passes through as one, and repeated rows share their fate.
+of nulls, an empty table passes through as one, and repeated rows become one at near-dedup.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -41,7 +41,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates; texts without words are one group."""
+    """Keep one row, of the smallest id, per near-duplicate group; blank texts are one group."""
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
