@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayscope.modeling.candidates import ChurnModel
@@ -46,6 +47,18 @@ def read_updates(spark: SparkSession, path: str, files_per_batch: int | None = N
     return _read(spark, path, UPDATE_SCHEMA, files_per_batch)
 
 
+def without_nearby_copies(feed: DataFrame, id_column: str) -> DataFrame:
+    """Keep an id's first row in each Arrow batch. Only the ids leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), np.bool_)
+        first[np.unique(ids.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(first)
+
+    return feed.where(first_in_batch.asNondeterministic()(id_column))
+
+
 def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
     """Drop records that have been delivered before.
 
@@ -55,13 +68,7 @@ def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
     A stream's ``dropDuplicates`` shuffles every row, so each task first drops the copies within
     its own Arrow batches. A record that is resent endlessly then cannot flood one partition.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return feed.mapInArrow(without_copies, feed.schema).dropDuplicates([id_column])
+    return without_nearby_copies(feed, id_column).dropDuplicates([id_column])
 
 
 @contextmanager

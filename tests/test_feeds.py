@@ -11,9 +11,14 @@ from stayscope.operators.reshape import constant_table
 from stayscope.plans.refresh import CustomerStore
 from stayscope.queries import feeds, feeds_sql, inputs
 from stayscope.sources.keyed_table import KeyedTable
-from stayscope.storage import Location
+from stayscope.storage import Location, materialize
 from stayscope.streaming import updates
-from stayscope.streaming.feeds import STATE_SETTINGS, read_requests, read_updates
+from stayscope.streaming.feeds import (
+    STATE_SETTINGS,
+    read_requests,
+    read_updates,
+    without_nearby_copies,
+)
 from stayscope.streaming.requests import DailyRiskMonitor, RequestScoring
 from stayscope.streaming.updates import Rescoring, UpdateValidation
 from tests import made_up
@@ -94,6 +99,16 @@ def test_each_update_lands_in_one_table_once(spark, awkward_dir, tmp_path, monke
     assert_matches_sql(job.verdicts(), feeds_sql.STREAM_VALIDATE_UPDATES, awkward_dir)
 
 
+def test_a_resent_record_is_thinned_out_on_its_id_alone(spark):
+    feed = spark.range(0, 3000, 1, 2).selectExpr("IF(id % 3 = 0, 0, id)", "-id")
+    thinned = without_nearby_copies(materialize(feed.toDF("update_id", "wide")), "update_id")
+    expected = [(0, 0), (0, -1500), *((n, -n) for n in range(3000) if n % 3)]
+    assert_rows(thinned, expected)
+    plan = thinned._jdf.queryExecution().executedPlan().toString().splitlines()
+    (in_python,) = [step for step in plan if "EvalPython" in step]
+    assert "update_id" in in_python and "wide" not in in_python
+
+
 def test_a_feed_can_be_a_folder_that_starts_empty_and_grows(spark, awkward_dir, tmp_path):
     data_dir = made_up.write_tables(tmp_path, {"model_terms": TABLES["model_terms"]})
     feed = tmp_path / "score_requests.parquet"
