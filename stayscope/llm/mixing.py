@@ -7,21 +7,24 @@ as source, language and topic. The documents are then drawn by a hash of their i
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.arrays import owners
-from stayscope.llm.frames import with_fields
+from stayscope.llm.frames import BROADCAST_BYTES, SALTS, attach, with_fields
 from stayscope.llm.words import Words, per_text
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
 ship_with_tasks(__name__)
 
-MAX_CELLS = 1 << 21
+# Cells of up to this measured size are raked in memory, and larger ones in Spark.
+LOCAL_BYTES = 64 << 20
 MAX_SWEEPS = 1000
 TOLERANCE = 1e-9
 CONTENT_WORD_BYTES = 5
@@ -39,28 +42,53 @@ class Weights:
             raise ValueError("target shares must be finite and not negative")
 
     def level(self, column: Column) -> Column:
-        """1, 2, ... for the listed values, and 0 for the rest."""
-        listed = F.lit([str(value) for value in self.shares]).cast("array<string>")
-        return F.coalesce(F.array_position(listed, column.cast("string")), F.lit(0))
+        """A listed value as a string, and null for the rest."""
+        value = column.cast("string")
+        return F.when(value.isin([str(listed) for listed in self.shares]), value)
+
+    def with_shares(self, supply: DataFrame) -> DataFrame:
+        """Add each ``share`` to a table of ``value, tokens``, and the listed values it lacks."""
+        listed = pa.table(
+            {
+                "value": pa.array([None, *map(str, self.shares)], pa.string()),
+                "tokens": np.zeros(len(self.shares) + 1),
+                "share": np.array([self.rest, *self.shares.values()], float),
+            }
+        )
+        both = supply.withColumn("share", F.lit(0.0)).unionByName(
+            supply.sparkSession.createDataFrame(listed)
+        )
+        return both.groupBy("value").sum("tokens", "share").toDF("value", "tokens", "share")
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Shares in proportion to tokens raised to ``exponent``: 1 keeps the mix, 0 evens it out.
 
-    The ``levels`` largest values have a share of their own, and the others and null share one.
+    Every value has a share of its own, and so has null. To pool the small values instead, give the
+    number of largest ``levels`` to keep apart; the others and null then share one.
     """
 
     exponent: float
-    levels: int = 100
+    levels: int | None = None
 
-    def resolve(self, totals: DataFrame, column: Column) -> Weights:
+    def resolve(self, totals: DataFrame, column: Column) -> "Weights | Tempered":
+        if self.levels is None:
+            return self
         by_value = totals.groupBy(column.alias("value")).agg(F.sum("tokens").alias("tokens"))
         largest = dict(by_value.dropna().orderBy(F.desc("tokens"), "value").take(self.levels))
         rest = (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())
         shares = {value: tokens**self.exponent for value, tokens in largest.items()}
         return Weights(shares, rest**self.exponent if rest else 0.0)
 
+    def level(self, column: Column) -> Column:
+        """The value as a string."""
+        return column.cast("string")
+
+    def with_shares(self, supply: DataFrame) -> DataFrame:
+        """Add each ``share`` to a table of ``value, tokens``."""
+        return supply.withColumn("share", F.pow("tokens", F.lit(float(self.exponent))))
+
 
 BALANCED = {"source": Tempered(0.0), "lang": Tempered(0.5), "topic": Tempered(1.0)}
 
@@ -121,7 +149,7 @@ def rake(
         error = 0.0
         for level, wanted in reversed(margins):
             drawn = np.bincount(level, tokens * np.minimum(rates, 1), len(wanted))
-            error = max(error, np.abs(drawn - wanted).max())
+            error = max(error, np.abs(drawn - wanted).max(initial=0))
             factors = np.divide(wanted, drawn, out=np.ones(len(wanted)), where=drawn > 0)
             rates = np.minimum(rates * factors[level], 1 / TOLERANCE)
         if error <= TOLERANCE * budget:
@@ -129,12 +157,100 @@ def rake(
     return np.minimum(rates, 1)
 
 
-def _cell(targets: Mapping[str, Weights], columns: Sequence[Column]) -> Column:
-    """One number for each combination of levels."""
-    cell = F.lit(0)
-    for weights, column in zip(targets.values(), columns):
-        cell = cell * (len(weights.shares) + 1) + weights.level(column)
-    return cell
+def _rake_in_memory(cells: DataFrame, margins: Sequence[DataFrame], budget: float) -> DataFrame:
+    """Add each cell's ``probability``, given per dimension a table of ``value, tokens, share``."""
+    table, levels, shares = cells.toArrow(), [], []
+    for position, margin in enumerate(each.toArrow() for each in margins):
+        values = pc.list_element(table["cell"], position)
+        levels.append(pc.index_in(values, margin["value"].combine_chunks()).to_numpy())
+        shares.append(margin["share"].to_numpy())
+    probabilities = pa.array(rake(table["tokens"].to_numpy(), levels, shares, budget))
+    return cells.sparkSession.createDataFrame(table.append_column("probability", probabilities))
+
+
+def _bytes(values: Column) -> Column:
+    """About what a table takes in memory whose rows are keyed by this array of strings."""
+    row = 32 + 16 * F.size(values) + F.octet_length(F.array_join(values, ""))
+    return F.coalesce(F.sum(row), F.lit(0))
+
+
+def _attainable_in_spark(levels: DataFrame, budget: float) -> DataFrame:
+    """Like ``_attainable``: ``level, wanted`` for a table of ``level, share, supply``."""
+    levels, scale = materialize(levels), 0.0
+    while True:
+        short = F.col("share") * scale > F.col("supply")
+        given, open_shares = levels.agg(
+            F.sum(F.when(short, F.col("supply")).otherwise(0)),
+            F.sum(F.when(~short, F.col("share"))),
+        ).first()
+        if not open_shares or (budget - given) / open_shares <= scale:
+            return levels.select("level", F.least(F.col("share") * scale, "supply").alias("wanted"))
+        scale = (budget - given) / open_shares
+
+
+def _rake_in_spark(cells: DataFrame, margins: Sequence[DataFrame], budget: float) -> DataFrame:
+    """The steps of ``rake`` as grouped sums and joins, which collect neither cells nor levels."""
+    # A value is wrapped in an array so that null joins like any other.
+    shares = [margin.select(F.array("value").alias("level"), "share") for margin in margins]
+    small = [each.agg(_bytes(F.col("level"))).first()[0] <= BROADCAST_BYTES for each in shares]
+
+    def joined(rows: DataFrame, position: int, by_level: DataFrame) -> DataFrame:
+        rows = rows.withColumn("level", F.slice("cell", position + 1, 1))
+        if small[position]:
+            return rows.join(F.broadcast(by_level), "level", "left")
+        return attach(materialize(rows), by_level, "level", spread_by="cell")
+
+    def scaled(rows: DataFrame, factor: Column) -> DataFrame:
+        rate = F.least(F.col("rate") * F.coalesce(factor, F.lit(1.0)), F.lit(1 / TOLERANCE))
+        return rows.select("cell", "tokens", rate.alias("rate"))
+
+    total = cells.agg(F.sum("tokens")).first()[0]
+    cells = cells.withColumn("rate", F.lit(budget / max(total, 1)))
+    for position, share in enumerate(shares):
+        cells = scaled(joined(cells, position, share), F.signum("share"))
+    cells, wanted = materialize(cells), []
+    for position, share in enumerate(shares):
+        by_level = joined(cells.where("rate > 0"), position, share).groupBy("level", "share")
+        wanted.append(_attainable_in_spark(by_level.agg(F.sum("tokens").alias("supply")), budget))
+
+    for _ in range(MAX_SWEEPS):
+        error = 0.0
+        for position in reversed(range(len(margins))):
+            by_level = cells.groupBy(F.slice("cell", position + 1, 1).alias("level"))
+            drawn = by_level.agg(F.expr("sum(tokens * least(rate, 1)) AS drawn"))
+            step = materialize(drawn.join(wanted[position], "level"))
+            error = max(error, step.agg(F.expr("max(abs(drawn - wanted))")).first()[0] or 0.0)
+            cells = scaled(joined(cells, position, step), F.try_divide("wanted", "drawn"))
+        cells = _restarted(cells)
+        if error <= TOLERANCE * budget:
+            break
+    return cells.select("cell", "tokens", F.least("rate", F.lit(1.0)).alias("probability"))
+
+
+def _restarted(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` without their size estimate, whose digits multiply in a loop of self-joins."""
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
+def _cell(targets: Mapping[str, Weights | Tempered], columns: Sequence[Column]) -> Column:
+    """The combination of levels, as an array of strings."""
+    return F.array(*(target.level(column) for target, column in zip(targets.values(), columns)))
+
+
+def _report(margins: Mapping[str, DataFrame], fitted: DataFrame, budget: float) -> DataFrame:
+    """The tokens on offer, aimed at and expected for every value of every dimension."""
+    parts = []
+    for position, (name, margin) in enumerate(margins.items()):
+        target = F.try_divide(budget * F.col("share"), margin.agg(F.sum("share")).scalar())
+        expected = F.col("tokens") * F.col("probability")
+        parts += [
+            margin.select(F.lit(name), "value", "tokens", F.zeroifnull(target), F.lit(0.0)),
+            fitted.select(F.lit(name), F.col("cell")[position], F.lit(0.0), F.lit(0.0), expected),
+        ]
+    keys, sums = ["dimension", "value"], ["tokens", "target_tokens", "expected_tokens"]
+    rows = reduce(DataFrame.union, parts).toDF(*keys, *sums)
+    return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums))
 
 
 @dataclass(frozen=True)
@@ -145,23 +261,31 @@ class Mixture:
     the ``target_tokens`` and the ``expected_tokens``, which shows any target that cannot be met.
     """
 
-    targets: Mapping[str, Weights]
+    targets: Mapping[str, Weights | Tempered]
     tokens_col: str
     probabilities: DataFrame
     margins: DataFrame
+    cell_bytes: int
 
     def sample(self, documents: DataFrame, seed: int = 42, id_col: str = "doc_id") -> DataFrame:
         """The drawn rows, with all their columns and their ``probability`` in place of any such.
 
         A draw depends only on the seed and the id, so reruns agree, and rows with the same id or
-        with none share a draw. Rows without tokens are never drawn. The corpus is not shuffled.
+        with none share a draw. Rows without tokens are never drawn. The corpus is shuffled only if
+        the cells are too large to broadcast, and then a large cell is spread over many tasks.
         """
-        plan = F.broadcast(self.probabilities)
         cell = _cell(self.targets, [documents[name] for name in self.targets])
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), documents[id_col]), 11) / 2.0**53
-        drawn = (cell == plan["cell"]) & (draw < plan["probability"])
-        offered = documents.where(documents[self.tokens_col] > 0).drop("probability")
-        return offered.join(plan, drawn).drop(plan["cell"])
+        hashed = F.xxhash64(F.lit(seed), documents[id_col])
+        offered = documents.where(documents[self.tokens_col] > 0)
+        if self.cell_bytes <= BROADCAST_BYTES:
+            key, plan = cell, F.broadcast(self.probabilities.toDF("key", "probability"))
+        else:
+            key = F.struct(cell.alias("cell"), F.pmod(hashed, F.lit(SALTS)).alias("salt"))
+            keys = offered.select(key.alias("key")).distinct().select("key", "key.cell")
+            plan = materialize(keys.join(self.probabilities, "cell").drop("cell")).hint("merge")
+        draw = F.shiftrightunsigned(hashed, 11) / 2.0**53
+        drawn = (key == plan["key"]) & (draw < plan["probability"])
+        return offered.drop("probability").join(plan, drawn).drop(plan["key"])
 
 
 def fit_mixture(
@@ -174,7 +298,7 @@ def fit_mixture(
 
     Every row with a positive token count is counted, repeated rows too. No document is drawn twice:
     a value with too few tokens gives all it has, and the others make up for it. An empty table
-    gives an empty mix. The number of cells is bounded by the targets, whatever the corpus holds.
+    gives an empty mix. Every combination of levels that occurs is raked, however many there are.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("a mix needs a target and a token share above 0 and at most 1")
@@ -182,35 +306,18 @@ def fit_mixture(
     counted = documents.select(values, documents[tokens_col].alias("tokens")).where("tokens > 0")
     totals = materialize(counted.groupBy("values").agg(F.sum("tokens").alias("tokens")))
     columns = [totals["values"][position] for position in range(len(targets))]
-    weights = {
+    targets = {
         name: target.resolve(totals, column) if isinstance(target, Tempered) else target
         for (name, target), column in zip(targets.items(), columns)
     }
-    shares = [np.array([each.rest, *each.shares.values()], float) for each in weights.values()]
-    shape = [len(share) for share in shares]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"the targets may combine into at most {MAX_CELLS} cells")
-
-    table = totals.groupBy(_cell(weights, columns)).agg(F.sum("tokens").cast("double")).toArrow()
-    cells, tokens = (column.to_numpy() for column in table.columns)
-    levels, budget = np.unravel_index(cells, shape), token_share * tokens.sum()
-    probabilities = rake(tokens, levels, shares, budget)
+    tokens = F.sum("tokens").cast("double").alias("tokens")
+    cells = materialize(totals.groupBy(_cell(targets, columns).alias("cell")).agg(tokens))
     margins = [
-        pa.table(
-            {
-                "dimension": [name] * len(share),
-                "value": pa.array([None, *map(str, weights[name].shares)], pa.string()),
-                "tokens": np.bincount(level, tokens, len(share)).astype(float),
-                "target_tokens": budget * share / (share.sum() or 1),
-                "expected_tokens": np.bincount(level, tokens * probabilities, len(share)) * 1.0,
-            }
-        )
-        for name, level, share in zip(weights, levels, shares)
+        target.with_shares(cells.groupBy(F.col("cell")[position].alias("value")).agg(tokens))
+        for position, target in enumerate(targets.values())
     ]
-    spark = documents.sparkSession
-    return Mixture(
-        weights,
-        tokens_col,
-        spark.createDataFrame(pa.table({"cell": cells, "probability": probabilities})),
-        spark.createDataFrame(pa.concat_tables(margins)),
-    )
+    size, total = cells.agg(_bytes(F.col("cell")), tokens).first()
+    budget = token_share * (total or 0.0)
+    fitted = (_rake_in_memory if size <= LOCAL_BYTES else _rake_in_spark)(cells, margins, budget)
+    report = _report(dict(zip(targets, margins)), fitted, budget)
+    return Mixture(targets, tokens_col, fitted.select("cell", "probability"), report, size)

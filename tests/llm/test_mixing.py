@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stayscope.llm import mixing
 from stayscope.llm.mixing import Tempered, Weights, fit_mixture, rake, with_tokens_and_topic
 from stayscope.llm.queries import balanced_sample
 from tests.llm.made_up import table, with_clashing_columns
@@ -57,6 +58,49 @@ def test_the_sample_meets_three_targets_despite_a_hot_source(spark):
     assert sorted(mixture.sample(documents, seed=1).collect()) != sorted(drawn)
 
 
+def test_each_of_a_thousand_sources_gets_an_even_share(spark):
+    rows = [(number, f"s{number}", "en", 0, 100) for number in range(999)]
+    rows += [(999 + number, "hot", "en", 0, 50) for number in range(999)]
+    documents = table(spark, rows, COUNTED)
+    drawn = fit_mixture(documents).sample(documents).collect()
+    each = 0.5 * 999 * 150 / 1000
+    assert len(drawn) == pytest.approx(750, abs=50)
+    for row in drawn:
+        assert row.probability == pytest.approx(each / (999 * 50 if row.source == "hot" else 100))
+
+
+def test_thousands_of_sources_and_languages_each_meet_their_margin(spark):
+    rows = [(n, f"s{n // 2}", f"l{(n + 1) // 2 % 1500}", n % 2, 10) for n in range(3000)]
+    margins = fit_mixture(table(spark, rows, COUNTED)).margins.collect()
+    assert Counter(row.dimension for row in margins) == {"source": 1500, "lang": 1500, "topic": 2}
+    assert all(row.expected_tokens == pytest.approx(row.target_tokens) for row in margins)
+
+
+@pytest.mark.parametrize("token_share, sweeps", [(0.5, 3), (1, mixing.MAX_SWEEPS)])
+def test_raking_in_spark_equals_raking_in_memory(spark, monkeypatch, token_share, sweeps):
+    rng, sources = random.Random(21), [None, *["hot"] * 150, *(f"s{n}" for n in range(300))]
+    rows = [
+        (number, rng.choice(sources), rng.choice(["en", "fr", "xx", None]), 0, rng.randint(1, 200))
+        for number in range(4000)
+    ]
+    documents = table(spark, rows, COUNTED).selectExpr("*", "1 AS key", "2 AS cell", "3 AS salt")
+    languages = Weights({"en": 2, "xx": int(token_share), "absent": 1}, rest=3)
+    targets = {"source": Tempered(0), "lang": languages}
+    monkeypatch.setattr(mixing, "MAX_SWEEPS", sweeps)
+
+    def outcome():
+        mixture = fit_mixture(documents, targets, token_share)
+        drawn = {row[:-1]: row.probability for row in mixture.sample(documents).collect()}
+        assert drawn
+        return drawn | {row[:3]: row.expected_tokens for row in mixture.margins.collect()}
+
+    in_memory = outcome()
+    monkeypatch.setattr(mixing, "LOCAL_BYTES", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 1000)
+    monkeypatch.delattr(mixing, "rake")
+    assert outcome() == pytest.approx(in_memory, rel=1e-9)
+
+
 def test_odd_rows_are_all_drawn_when_all_tokens_are_wanted(spark):
     rows = [
         (1, None, "en", "a"), (2, " ", "en", "a"), (3, "a b"), (None, "longer words", None, "b")
