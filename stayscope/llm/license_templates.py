@@ -9,11 +9,14 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of a license. All of its ``key_words`` must align; put the rarest first."""
+    """A wording of a license. All of its ``key_words`` must align; put the rarest first.
+
+    They are for what coverage cannot tell apart, such as the names and versions in a notice.
+    """
 
     license: str
     text: str
-    key_words: str
+    key_words: str = ""
 
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -76,13 +79,13 @@ _CREATIVE_COMMONS = {
 }
 
 TEMPLATES = (
-    Template("MIT", _MIT, "sublicense"),
+    Template("MIT", _MIT),
     Template("MIT", "under the MIT License", "MIT license"),
-    Template("ISC", _ISC, "fee granted"),
+    Template("ISC", _ISC),
     Template("ISC", "under the ISC License", "ISC license"),
-    Template("BSD-2-Clause", _BSD, "retain reproduce"),
+    Template("BSD-2-Clause", _BSD),
     Template("BSD-2-Clause", "under the BSD 2-Clause License", "BSD 2"),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse retain"),
+    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("BSD-3-Clause", "under the BSD 3-Clause License", "BSD 3"),
     Template("Apache-2.0", _APACHE, "Apache 2"),
     Template("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
@@ -93,9 +96,12 @@ TEMPLATES = (
     Template("CC0-1.0", "under CC0 1.0", "CC0"),
     Template(RESERVED, "All rights reserved", "reserved"),
     *(
-        Template(name, text.format(kind=kind, version=version), f"GNU {kind} {version}")
+        Template(name, text.format(kind=kind, version=version), f"{issuer} {kind} {version}")
         for name, (kind, version) in _GNU_LICENSES.items()
-        for text in (_GNU, "under the GNU {kind} General Public License, version {version}")
+        for text, issuer in (
+            (_GNU, ""),
+            ("under the GNU {kind} General Public License, version {version}", "GNU"),
+        )
     ),
     *(
         Template(f"CC-{short}-4.0", text, key_words)

@@ -1,6 +1,7 @@
 """Finding license texts and notices by aligning their templates with each whole document."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -43,20 +44,13 @@ def _hashed(text: str) -> list[int]:
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template as word hashes; ``pivot`` is where its first key word stands."""
+    """A template as word hashes; ``pivot`` is the word from which an alignment starts."""
 
     license: str
     words: list[int]
     key_words: frozenset[int]
     pivot: int
 
-    @classmethod
-    def of(cls, template: Template) -> "_Pattern":
-        words, keys = _hashed(template.text), _hashed(template.key_words)
-        if not keys or not set(keys) <= set(words):
-            raise ValueError(f"a template of {template.license} needs key words from its text")
-        return cls(template.license, words, frozenset(keys), words.index(keys[0]))
-
     def match(self, text: np.ndarray, at: int, min_coverage: float) -> _Match | None:
         """Align both halves of the template outwards from its pivot, which is word ``at``."""
         start = max(at - STRETCH * (self.pivot + 1), 0)
@@ -75,6 +69,24 @@ class _Pattern:
         return _Match(aligned[0], aligned[-1], len(aligned), coverage, self.license)
 
 
+def _patterns(template: Template, min_coverage: float) -> list[_Pattern]:
+    """The template once per pivot, with enough pivots that every match contains one.
+
+    A key word is in every match, so it is pivot enough, but a number is too common to start from.
+    Otherwise the pivots are the most distinctive words, one more of them than a match may lack.
+    """
+    words, keys = _hashed(template.text), _hashed(template.key_words)
+    if not words or not set(keys) <= set(words):
+        raise ValueError(f"a template of {template.license} needs a text that has its key words")
+    if keys and not template.key_words.lstrip()[0].isdigit():
+        pivots = [at for at, word in enumerate(words) if word == keys[0]]
+    else:
+        counts, lengths = Counter(words), Words.normalised(pa.array([template.text])).lengths
+        ranked = sorted(range(len(words)), key=lambda at: -lengths[at] / counts[words[at]])
+        pivots = ranked[: len(words) - math.ceil(min_coverage * len(words)) + 1]
+    return [_Pattern(template.license, words, frozenset(keys), pivot) for pivot in pivots]
+
+
 def _without_overlaps(matches: list[_Match], words: int) -> list[_Match]:
     """Of overlapping matches keep the longest and most complete, then the tightest and first."""
     taken, kept = np.zeros(words, np.bool_), []
@@ -126,8 +138,9 @@ def scan_licenses(
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
     by_pivot = defaultdict(list)
-    for pattern in map(_Pattern.of, templates):
-        by_pivot[pattern.words[pattern.pivot]].append(pattern)
+    for template in templates:
+        for pattern in _patterns(template, min_coverage):
+            by_pivot[pattern.words[pattern.pivot]].append(pattern)
     matches = per_text(
         lambda texts: _scan(texts, by_pivot, min_coverage),
         "array<struct<license string, start long, end long, coverage double>>",

@@ -76,6 +76,40 @@ def test_reworded_repeated_scattered_and_odd_texts(spark):
     assert scanned(spark, []) == []
 
 
+def paragraph(name):
+    return next(each.text for each in TEMPLATES if each.license == name)
+
+
+def test_no_single_word_decides_whether_a_license_paragraph_is_found(spark):
+    cases = {
+        paragraph("MIT").replace("sublicense", other): "MIT"
+        for other in ("sub license", "sublicence")
+    }
+    cases[paragraph("GPL-3.0").replace("GNU", "")] = "GPL-3.0"
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        words = paragraph(name).split()
+        for at in range(len(words)):
+            cases[" ".join([*words[:at], "changed", *words[at + 1 :]])] = name
+    found = [[match[0] for match in matches] for matches in scanned(spark, cases)]
+    assert found == [[name] for name in cases.values()]
+
+
+def test_a_template_is_found_whichever_words_its_coverage_lets_go(spark):
+    words = "copying remains strictly limited to use inside our own walls".split()
+    texts = [" ".join(kept) for kept in combinations(words, 8)]
+    found = scanned(spark, texts, templates=[Template("House", " ".join(words))])
+    assert found == [[("House", text, 0.8)] for text in texts]
+
+
+def test_names_and_versions_still_tell_paragraphs_apart(spark):
+    texts = [
+        paragraph("GPL-3.0").replace("3", "1"),
+        paragraph("Apache-2.0").replace("Apache", "Educational Community"),
+        paragraph("ISC").partition(", provided")[0],
+    ]
+    assert scanned(spark, texts) == [[], [], []]
+
+
 def test_own_templates_and_coverage(spark):
     own = [Template("House", "for use inside our own walls only", "walls")]
     found = scanned(spark, ["For use within our walls only"], templates=own, min_coverage=0.7)
