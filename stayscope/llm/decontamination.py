@@ -2,12 +2,14 @@
 
 A window as long as an item matches it if their SimHash fingerprints lie within a radius and the
 weighted Jaccard similarity of their word shingles reaches a threshold. Fingerprints are looked up
-by multi-index hashing (Norouzi et al., 2012), which misses none within the radius.
+by multi-index hashing (Norouzi et al., 2012), which misses none within the radius. A text that is
+shorter than an item is compared with it as a single window.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +109,10 @@ class BenchmarkIndex:
         self.matching, self.item_ids = matching, item_ids
         self.hashes, self.weights, self.sizes, self.fingerprints = map(np.concatenate, zip(*parts))
         self.firsts = running_total(self.sizes)[:-1]
-        self.window_sizes = np.unique(self.sizes[self.sizes > 0])
+        self.window_sizes, of_size = np.unique(self.sizes[self.sizes > 0], return_inverse=True)
+        item_weights = np.diff(running_total(self.weights)[running_total(self.sizes)])
+        self.lightest = np.full(len(self.window_sizes), np.iinfo(np.int64).max)
+        np.minimum.at(self.lightest, of_size, item_weights[self.sizes > 0])
 
         self.known = np.sort(self.hashes)
         self.maybe_known = np.zeros(1 << _FILTER_BITS, np.bool_)
@@ -119,7 +124,7 @@ class BenchmarkIndex:
         self.keys, self.filed = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
     def within_radius(self, fingerprints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every window and item of equal size within the radius, and the distance between them."""
+        """Every window and item of the size it asks for within the radius, and their distance."""
         pairs = []
         for keys in _block_keys(fingerprints, sizes):
             first = np.searchsorted(self.keys, keys)
@@ -135,36 +140,40 @@ class BenchmarkIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int, float]]:
         """The best window per text and item: text, item id, word span, distance and similarity."""
         hashes, weights, counts = _shingles(texts, self.matching.shingle_words)
-        bounds, best = running_total(counts), {}
-        for starts, sizes in self._windows(hashes, weights, bounds):
-            offset, end = starts[0], (starts + sizes).max()
+        bounds, known, best = running_total(counts), self._known(hashes), {}
+        if not known.any():
+            return iter(())
+        surplus = self.matching.surplus(weights, known)
+        batches = chain(self._windows(surplus, bounds), self._whole_texts(surplus, weights, bounds))
+        for starts, lengths, sizes in batches:
+            offset, end = starts[0], (starts + lengths).max()
             local = starts - offset
-            prints = _fingerprints(hashes[offset:end], weights[offset:end], local, local + sizes)
+            prints = _fingerprints(hashes[offset:end], weights[offset:end], local, local + lengths)
             windows, items, distances = self.within_radius(prints, sizes)
-            similarities = self._similarities(hashes, weights, starts[windows], items)
+            starts, lengths = starts[windows], lengths[windows]
+            similarities = self._similarities(hashes, weights, starts, lengths, items)
             text = np.searchsorted(bounds, offset, "right") - 1
             for found in np.flatnonzero(similarities >= self.matching.min_similarity):
                 key = (text, self.item_ids[items[found]])
                 if key not in best or similarities[found] > best[key][-1]:
-                    first = starts[windows[found]] - bounds[text]
-                    last = first + sizes[windows[found]] + self.matching.shingle_words - 1
+                    first = starts[found] - bounds[text]
+                    last = first + lengths[found] + self.matching.shingle_words - 1
                     best[key] = (first, last, distances[found], similarities[found])
         return (key + window for key, window in best.items())
 
-    def _windows(
-        self, hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts and sizes of the item-sized windows worth a fingerprint, in batches from one text.
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each shingle occurs in any item."""
+        known = self.maybe_known[hashes >> (64 - _FILTER_BITS)]
+        asked = hashes[known]
+        known[known] = self.known.take(np.searchsorted(self.known, asked), mode="clip") == asked
+        return known
+
+    def _windows(self, surplus: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Starts, lengths and item sizes of windows worth a fingerprint, in batches from one text.
 
         A window's similarity to any item is at most the share of its weight that occurs anywhere in
         the benchmark, so windows whose share is below the threshold are skipped without loss.
         """
-        known = self.maybe_known[hashes >> (64 - _FILTER_BITS)]
-        asked = hashes[known]
-        known[known] = self.known.take(np.searchsorted(self.known, asked), mode="clip") == asked
-        if not known.any():
-            return
-        surplus = self.matching.surplus(weights, known)
         highest_after = np.maximum.accumulate(surplus[:0:-1])[::-1]
         coverable = np.flatnonzero(highest_after >= np.minimum.accumulate(surplus[:-1]))
         breaks = np.diff(coverable + np.searchsorted(bounds, coverable, "right")) > 1
@@ -178,17 +187,38 @@ class BenchmarkIndex:
                 start, size = starts[start], sizes[size]
                 viable = surplus[start + size] >= surplus[start]
                 if viable.any():
-                    yield start[viable], size[viable]
+                    yield start[viable], size[viable], size[viable]
+
+    def _whole_texts(
+        self, surplus: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Like ``_windows``, but each whole text, once per longer item size that it could match.
+
+        The similarity is at most the text's weight over the item's, which rules heavier items out.
+        """
+        counts = np.diff(bounds)
+        short = (counts > 0) & (counts < self.window_sizes[-1])
+        for text in np.flatnonzero(short & (np.diff(surplus[bounds]) >= 0)):
+            at_most = weights[bounds[text] : bounds[text + 1]].sum() / self.lightest
+            viable = (self.window_sizes > counts[text]) & (at_most >= self.matching.min_similarity)
+            if viable.any():
+                sizes = self.window_sizes[viable]
+                yield np.full_like(sizes, bounds[text]), np.full_like(sizes, counts[text]), sizes
 
     def _similarities(
-        self, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, items: np.ndarray
+        self,
+        hashes: np.ndarray,
+        weights: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        items: np.ndarray,
     ) -> np.ndarray:
-        """The weighted Jaccard similarity of each item and the window of its size at ``starts``."""
+        """The weighted Jaccard similarity of each item and its window of the text's shingles."""
         sizes, results = self.sizes[items], []
         for part in np.array_split(np.arange(len(items)), sizes.sum() // _SHINGLES_AT_ONCE + 1):
-            in_text = ranges(starts[part], sizes[part])
+            in_text = ranges(starts[part], lengths[part])
             in_item = ranges(self.firsts[items[part]], sizes[part])
-            pair = np.tile(owners(sizes[part]), 2)
+            pair = np.concatenate([owners(lengths[part]), owners(sizes[part])])
             shingle = np.concatenate([hashes[in_text], self.hashes[in_item]])
             signed = np.concatenate([weights[in_text], -self.weights[in_item]])
             _, member, group = np.unique(
@@ -235,8 +265,9 @@ class BenchmarkScreen:
         suspect = np.zeros(len(texts), np.bool_)
         for text in np.unique(owners(counts)[known]):
             own = surplus[bounds[text] : bounds[text + 1] + 1]
-            lowest_before = np.minimum.accumulate(own)[: -self.shortest]
-            suspect[text] = (own[self.shortest :] >= lowest_before).any()
+            shortest = min(self.shortest, counts[text])
+            lowest_before = np.minimum.accumulate(own)[:-shortest]
+            suspect[text] = (own[shortest:] >= lowest_before).any()
         return pa.array(suspect)
 
 

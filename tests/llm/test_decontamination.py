@@ -64,6 +64,8 @@ def test_the_search_equals_fingerprinting_and_comparing_every_window(matching):
         texts.append(
             " ".join([prose(rng, rng.choice([0, 20])), *words, prose(rng, rng.choice([0, 9]))])
         )
+    for words in map(str.split, items):
+        texts += [" ".join(kept) for cut in range(1, 9) for kept in (words[cut:], words[:-cut])]
 
     expected = []
     for row, text in enumerate(texts):
@@ -74,10 +76,11 @@ def test_the_search_equals_fingerprinting_and_comparing_every_window(matching):
                     row,
                     number,
                     at,
-                    at + len(items[number].split()),
+                    min(at + len(items[number].split()), len(text.split())),
                     *compare(own[at : at + len(item)], item),
                 )
-                for at in range(len(own) - len(item) + 1)
+                for at in range(max(len(own) - len(item), 0) + 1)
+                if own
             ]
             near = [each for each in found if each[4] <= matching.radius]
             best = max(near, key=lambda each: each[5], default=None)
@@ -159,6 +162,17 @@ def test_odd_rows_with_the_benchmark_in_one_part_or_many(spark, monkeypatch, ind
     assert [row.doc_id for row in kept.collect()] == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 10_000])
+def test_a_text_shorter_than_an_item_is_compared_as_a_whole(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    words = [f"w{number:02}" for number in range(41)]
+    benchmark = table(spark, [(size, " ".join(words[:size])) for size in (40, 41)], ITEMS)
+    documents = table(spark, [(size, " ".join(words[:size])) for size in (4, 32, 39)])
+    matches = find_benchmark_items(documents, benchmark).drop("distance")
+    assert sorted(matches.collect()) == [(39, 40, 0, 39, 35 / 36), (39, 41, 0, 39, 35 / 37)]
+    assert sorted(row.doc_id for row in decontaminate(documents, benchmark).collect()) == [4, 32]
+
+
 def test_a_row_is_dropped_for_its_own_text_whatever_its_id(spark):
     leak, clean = "ka lo mi ren tu vas", "ne or shi pa ne or"
     documents = table(spark, [(number, text) for number in (None, 1) for text in (leak, clean)])
