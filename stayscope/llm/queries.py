@@ -9,10 +9,13 @@ from stayscope.llm.language import fit_language_model
 from stayscope.llm.licenses import scan_licenses, strictest_family
 from stayscope.llm.lines import remove_repeated_lines
 from stayscope.llm.mixing import fit_mixture, with_tokens_and_topic
+from stayscope.llm.periodic import collapse_periodic_runs
 from stayscope.llm.quality import RuleEnsemble, fit_rule_ensemble
 from stayscope.llm.secrets import BASE_RULES, SecretLedger
 from stayscope.llm.simhash import near_duplicate_groups
 from stayscope.llm.substrings import remove_repeated_substrings
+from stayscope.llm.toxicity import audited_prior, fit_toxicity_model
+from stayscope.llm.whitening import fit_whitening
 from stayscope.sources.tables import read_table
 from stayscope.storage import new_folder
 
@@ -120,3 +123,29 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("license_matches.coverage").alias("coverage"),
         F.to_json("license_matches").alias("matches"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict; a quarter's labels are held out.
+
+    Labels of clean texts serve only to estimate how much of the corpus is toxic.
+    """
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity_model(documents, labels.where("toxic = 1"), audited_prior(labels))
+    return model.score(documents.select("doc_id", "text")).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in uncorrelated components of unit variance, the strongest first."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return fit_whitening(embeddings).transform(embeddings).select("vec_id", "whitened")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's looping passages, and its text with each loop cut down to one turn."""
+    return collapse_periodic_runs(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "runs", "n_removed", "collapsed_text"
+    )
