@@ -74,6 +74,7 @@ def with_summary(rows: DataFrame, *summaries: DataFrame) -> DataFrame:
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A catalogue, a model's terms or a report as a DataFrame that needs no tasks to read."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
+    declared = StructType.fromDDL(schema)
+    columns = to_arrow_schema(declared)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), declared)

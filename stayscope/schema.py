@@ -146,3 +146,4 @@ REQUEST_SCHEMA = (
 
 # A record is newer if it changed later; within one instant, the higher update id wins.
 UPDATE_ORDER = ("changed_at", "update_id")
+REQUEST_ORDER = ("submitted_at", "request_id")

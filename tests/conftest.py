@@ -52,6 +52,21 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def eventful_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up feeds over several months, with late rows and rows on every boundary."""
+    return made_up.write_tables(tmp_path_factory.mktemp("eventful"), made_up.eventful_tables())
+
+
+@pytest.fixture(scope="session")
+def abroad(spark: SparkSession) -> SparkSession:
+    """A session far from UTC, whose clocks change in the months of the feeds."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths of large ones: many blocks and no convenient broadcasts."""

@@ -256,6 +256,39 @@ def awkward_tables(size: int = 600) -> dict[str, list]:
     }
 
 
+def eventful_tables() -> dict[str, list]:
+    """Five months of both feeds in the order of arrival, with a quiet December.
+
+    One account sends a third of each. Times fall on a coarse grid, or a microsecond off it, so
+    that there are ties and rows on every kind of boundary; some arrive days late, or twice.
+    """
+    draw, tick = random.Random(5), timedelta(microseconds=1)
+    records = portfolio(60, faults=0.03)
+    charges = [1.005, -2.675, 0.004, 9_999_999_999_999.99, 1e13, -1e300, None]
+    for record, charge in zip(records, charges):
+        record |= {"monthly_charge": charge, "churn_label": "No"}
+    ids = [record["customer_id"] for record in records[:12]]
+    senders = [*ids, *[ids[9]] * 7, "new", "", None]
+
+    def timed(happened: str) -> dict:
+        day = draw.choice([0, 1, 2, 8, 29, 30, 31, 32, 59, 92, 93, 122, 123])
+        at = START + timedelta(day, minutes=30 * draw.randrange(5)) + draw.choice([0, 0, 1]) * tick
+        delay = timedelta(hours=draw.choice([0, 0, 0, 1, 24, 200])) + draw.choice([0, 0, 1]) * tick
+        sent = {happened: at, "received_at": at + delay, "customer_id": draw.choice(senders)}
+        return draw.choice(records) | sent
+
+    def feed(id_column: str, happened: str) -> list[dict]:
+        rows = [{id_column: number, **timed(happened)} for number in range(500)]
+        return sorted(rows + rows[::9], key=lambda row: (row["received_at"], row[id_column]))
+
+    return {
+        "subscribers": records,
+        "subscriber_updates": feed("update_id", "changed_at"),
+        "score_requests": feed("request_id", "submitted_at"),
+        "model_terms": model_terms(),
+    }
+
+
 def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows of the named standard table, given as mappings or as tuples in column order."""
     fields = (field.split() for field in SCHEMAS[name].split(", "))
