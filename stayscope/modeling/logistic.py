@@ -1,4 +1,4 @@
-"""The logistic churn model: fitted with Spark ML, stored as a table of terms, scored as SQL."""
+"""The logistic churn model: fitted on Spark, stored as a table of terms, scored as SQL."""
 
 import math
 from collections import defaultdict
@@ -23,13 +23,12 @@ from stayscope.modeling.encoding import (
     collect_terms,
     with_features,
 )
+from stayscope.modeling.newton import newton_fit
 from stayscope.operators.reshape import constant_table
-from stayscope.storage import staged
+from stayscope.storage import materialize, staged
 
 TOLERANCE = 1e-5
 MAX_ITERATIONS = 500
-# With fewer customers than this, a task takes longer to start than to run one iteration.
-TASK_ROWS = 30_000
 
 COEFFICIENT_READINGS = (
     "coefficient",
@@ -48,16 +47,15 @@ def _add(parts: list[str]) -> str:
     return f"({_add(parts[: len(parts) // 2])} + {_add(parts[len(parts) // 2 :])})"
 
 
-def _label_effect(levels: Mapping[Term, float], source: str) -> str:
-    """SQL that looks up the exact sum of a predictor's weighted indicators for a row's label."""
+def _label_effects(levels: Mapping[Term, float]) -> tuple[dict[str, float], float, float]:
+    """The exact sum of a predictor's weighted indicators: per label, if unseen, and if missing."""
     unseen = sum(Fraction(weight * term.value_at(0)) for term, weight in levels.items())
     effects = defaultdict(lambda: unseen)
     for term, weight in levels.items():
         present, absent = (Fraction(weight * term.value_at(x)) for x in (1, 0))
         effects[term.level] += present - absent
     missing = math.fsum(weight * term.value_at(term.if_null) for term, weight in levels.items())
-    rounded = {label: float(effect) for label, effect in effects.items()}
-    return look_up(source, rounded, float(unseen), missing)
+    return {label: float(effect) for label, effect in effects.items()}, float(unseen), missing
 
 
 @dataclass(frozen=True)
@@ -100,9 +98,17 @@ class LogisticModel:
         """SQL for one predictor's share of the log-odds, optionally were it ``source`` instead."""
         terms = self.terms_of(feature)
         if any(term.kind == "level" for term in terms):
-            return _label_effect(terms, source or feature)
+            return look_up(source or feature, *_label_effects(terms))
         return _add([f"({literal(weight)} * {t.value(source)})" for t, weight in terms.items()])
 
+    def possible_effects(self, feature: str) -> list[float]:
+        """The values that a categorical predictor's ``effect`` can take, sorted; else none."""
+        terms = self.terms_of(feature)
+        if not any(term.kind == "level" for term in terms):
+            return []
+        by_label, *others = _label_effects(terms)
+        return sorted({*by_label.values(), *others})
+
     def log_odds(self) -> str:
         return _add([literal(self.intercept), *map(self.effect, self.features)])
 
@@ -158,19 +164,30 @@ def _rotated_values(levels: Sequence[Term]) -> str:
     return f"CASE {' '.join(known)} WHEN {feature} IS NULL THEN {missing} ELSE {zeros} END"
 
 
-def fit_logistic(
-    training: DataFrame, encoding: Encoding, task_rows: int = TASK_ROWS
-) -> LogisticModel:
+def _sparse_fit(examples: DataFrame, size: int) -> np.ndarray | None:
+    """Like ``newton_fit``, by Spark ML's L-BFGS, which needs no matrix of all pairs of terms."""
+    fitted = LogisticRegression(
+        labelCol="churn_flag",
+        family="binomial",
+        regParam=1 / size,  # Spark ML averages the loss instead of summing it.
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
+    ).fit(examples.select("churn_flag", "features"))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        return None
+    return np.append(fitted.intercept, fitted.coefficients.toArray())
+
+
+def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
     """Minimise the summed log loss plus half the squared coefficients, the intercept exempt.
 
     ``encoding`` must have been fitted on ``training``. A predictor's full set of indicators then
     adds up to 1, so the loss is flat along their sum, where the optimiser would stall. Its
     commonest levels are therefore rotated into contrasts, which changes neither the penalty nor the
-    optimum, and any others stay sparse. A fit that does not converge is refused.
-
-    Partitions are merged to about ``task_rows`` customers, which affects only the speed.
+    optimum, and any others stay sparse. Without such others the vectors are short enough for
+    Newton's method. A fit that does not converge is refused.
     """
-    size = max(encoding.values())
     groups = by_feature(sorted(encoding, key=lambda term: -encoding[term])).values()
     single = [terms[0] for terms in groups if len(terms) == 1]
     full_sets = [terms for terms in groups if len(terms) > 1]
@@ -178,21 +195,18 @@ def fit_logistic(
 
     parts = [f"array({', '.join(t.value() for t in single)})", *map(_rotated_values, full_sets)]
     edges = np.cumsum([len(single), *(_rotation(levels).shape[1] for levels in full_sets)])
-    merged = training.coalesce(math.ceil(size / task_rows))
-    examples = with_features(merged, f"concat({', '.join(parts)})", int(edges[-1]), rare_sets)
-    fitted = LogisticRegression(
-        labelCol="churn_flag",
-        family="binomial",
-        regParam=1 / size,  # Spark ML averages the loss instead of summing it.
-        standardization=False,
-        tol=TOLERANCE,
-        maxIter=MAX_ITERATIONS,
-    ).fit(examples.select("churn_flag", "features"))
-    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+    dense, width = f"concat({', '.join(parts)})", int(edges[-1])
+    if rare_sets:
+        examples = with_features(training, dense, width, rare_sets)
+        fitted = _sparse_fit(examples, max(encoding.values()))
+    else:
+        examples = materialize(training.selectExpr("churn_flag AS label", f"{dense} AS x"))
+        fitted = newton_fit(examples, width, MAX_ITERATIONS)
+    if fitted is None:
         raise DataCheckError(f"the logistic fit did not converge in {MAX_ITERATIONS} iterations")
 
-    direct, *rotated, rare = np.split(fitted.coefficients.toArray(), edges)
+    direct, *rotated, rare = np.split(fitted[1:], edges)
     coefficients = dict(zip(chain(single, *rare_sets), [*direct.tolist(), *rare.tolist()]))
     for levels, weights in zip(full_sets, rotated):
         coefficients.update(zip(levels, (_rotation(levels) @ weights).tolist()))
-    return LogisticModel(fitted.intercept, {term: coefficients[term] for term in encoding})
+    return LogisticModel(float(fitted[0]), {term: coefficients[term] for term in encoding})

@@ -1,16 +1,18 @@
 """Permutation importance: the average precision that is lost when one predictor is shuffled.
 
 Each predictor is shuffled among all holdout customers and the result is ranked exactly, for every
-predictor and repeat. That is hundreds of scores per customer, so they travel as packed arrays:
+predictor and repeat. A deal is one repeat's shuffle, and deal 0 leaves everybody their own values.
 
-1. For each repeat, every customer draws a random position, where their log-odds shares are dealt.
-2. A block of customers meets the shares dealt to it, rescores itself for every trial, and cuts the
-   sorted scores into bands of similar size.
-3. Each band of a trial adds up the precision at its churners, given the counts in higher bands.
+1. For each deal, a customer's log-odds shares go to a random position, labels as one-byte codes.
+2. A block of customers rescores itself with the shares dealt to it. Most scores recur from deal to
+   deal, so a distinct score travels once, with a bit for each deal in which it occurs.
+3. Each band of a predictor's scores is ranked once for all deals, and adds up the precision at its
+   churners, given the counts in higher bands.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -24,7 +26,7 @@ from stayscope.functions.sql import literals, named
 from stayscope.modeling.logistic import LogisticModel
 from stayscope.modeling.splits import SEED
 from stayscope.operators.ordering import shuffled_positions
-from stayscope.operators.reshape import stack
+from stayscope.operators.reshape import constant_table, stack
 from stayscope.schema import PREDICTORS
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
@@ -32,17 +34,43 @@ from stayscope.storage import materialize
 ship_with_tasks(__name__)
 
 REPEATS = 20
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 32_768
 BAND_ROWS = 4_000_000
-PASS_ROWS = 8_000_000
+PASS_ROWS = 1_000_000_000
 # These two bound the pilot sample that places the bands, and the broadcast of their edges.
 MAX_BANDS = 32_768
 PILOT_ROWS_PER_BAND = 16
 
-# The repeat in which everybody keeps their own values.
-_UNSHUFFLED = -1
-_TRIAL = ["slot", "repeat"]
-_PIECES = "slot long, repeat long, churn_flag long, band long, n long, scores binary, ties binary"
+_MASK_BITS = 32
+_FEISTEL_ROUNDS = 8
+_BAND = ["slot", "band"]
+_PIECES = (
+    "slot long, churn_flag long, band long, n array<long>, "
+    "scores binary, masks binary, powers binary"
+)
+_ABOVE = "slot long, band long, deal int, churners long, customers long"
+
+
+class RandomOrder:
+    """A seeded random permutation of ``range(size)`` that any task can apply to its own rows.
+
+    It is a Feistel network on a square grid; a position beyond ``size`` goes through it again.
+    """
+
+    def __init__(self, size: int, seed: int, repeat: int) -> None:
+        self._size, self._side = size, max(math.isqrt(size) + 1, 16)
+        draw = np.random.default_rng([seed % (1 << 64), repeat])
+        self._shifts = draw.integers(self._side, size=(_FEISTEL_ROUNDS, self._side), dtype=np.int32)
+
+    def __call__(self, positions: np.ndarray) -> np.ndarray:
+        moved, pending = positions.copy(), np.arange(len(positions))
+        while len(pending):
+            left, right = np.divmod(moved[pending], self._side)
+            for shifts in self._shifts:
+                left, right = right, (left + shifts[right]) % self._side
+            moved[pending] = left * self._side + right
+            pending = pending[moved[pending] >= self._size]
+        return moved
 
 
 def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -52,14 +80,13 @@ def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _unpack(packed: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_numpy()), dtype)
 
 
-def _matrix(table: pa.Table, *order_by: str) -> np.ndarray:
-    """The ``shares`` of a table's rows in the given order, as predictors by rows."""
-    shares = pc.list_flatten(table["shares"]).to_numpy().reshape(len(table), -1)
-    return shares[np.lexsort([table[column].to_numpy() for column in reversed(order_by)])].T
+def _matrix(customers: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``shares`` as predictors by customers."""
+    return pc.list_flatten(customers["shares"]).to_numpy().reshape(len(customers), -1).T
 
 
 def _other_shares(shares: np.ndarray) -> np.ndarray:
@@ -74,50 +101,109 @@ def _probabilities(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _cut(scores: np.ndarray, edges: np.ndarray, **labels: int) -> pa.RecordBatch:
-    """A labelled row for each band that has scores: its distinct ``scores`` and their ``ties``."""
-    values, ties = np.unique(scores, return_counts=True)
-    bounds = np.union1d(np.searchsorted(values, edges), [0, len(values)])
-    starts = bounds[:-1]
+    """A labelled row for each band that has any of the ``scores``, which are deals by customers.
+
+    An entry says that a score occurs ``2 ** power`` more times in each deal of its mask, so even
+    a block of equal customers takes only a few entries. ``n`` counts the band's scores per deal.
+    """
+    values, ranks = np.unique(scores, return_inverse=True)
+    ties = np.stack([np.bincount(deal, minlength=len(values)).astype(np.uint32) for deal in ranks])
+    bits, most = np.arange(len(ties), dtype=np.uint32)[:, None], ties.max(axis=0)
+    masks = np.zeros((len(values), int(most.max(initial=0)).bit_length()), np.uint32)
+    for power in range(masks.shape[1]):
+        often = np.flatnonzero(most >> power)
+        masks[often, power] = np.bitwise_or.reduce((ties.take(often, axis=1) >> power & 1) << bits)
+    entries, powers = np.nonzero(masks)
+
+    starts = np.setdiff1d(np.append(np.searchsorted(values, edges), 0), len(values))
+    bounds = np.searchsorted(entries, np.append(starts, len(values)))
+    counts = np.add.reduceat(ties, starts, axis=1, dtype=np.int64).T.ravel()
     return pa.record_batch(
         {
             **{name: np.full(len(starts), label) for name, label in labels.items()},
             "band": np.searchsorted(edges, values[starts], side="right"),
-            "n": np.add.reduceat(ties, starts),
-            "scores": _pack(values, bounds),
-            "ties": _pack(ties.astype(np.int32), bounds),
+            "n": pa.FixedSizeListArray.from_arrays(counts, len(ties)).cast(pa.list_(pa.int64())),
+            "scores": _pack(values[entries], bounds),
+            "masks": _pack(masks[entries, powers], bounds),
+            "powers": _pack(powers.astype(np.uint8), bounds),
         }
     )
 
 
-def _rescore(block: pa.Table, intercept: float, edges: np.ndarray) -> pa.Table:
-    """Score a block's customers for every trial. Its unshuffled rows carry the outcomes."""
-    flags = block.select(["position", "churn_flag"]).drop_null().sort_by("position")[1].to_numpy()
-    deals = np.hsplit(_matrix(block, "repeat", "position"), len(block) // len(flags))
-    others = intercept + _other_shares(deals[0])
-    pieces = []
-    for repeat, shares in enumerate(deals, start=_UNSHUFFLED):
-        trials = _probabilities(np.add(others, shares, order="C"))
-        for flag in (0, 1):
-            for slot, scores in enumerate(np.compress(flags == flag, trials, axis=1)):
-                pieces.append(_cut(scores, edges[slot], slot=slot, repeat=repeat, churn_flag=flag))
-    return pa.Table.from_batches(pieces).combine_chunks()
-
-
-def _sum_precision(band: pa.Table) -> pa.Table:
-    """The sum, over a band's churners, of the precision when flagging down to their score."""
+@dataclass(frozen=True)
+class _Deals:
+    """The shuffles of one pass. ``coded`` has the sorted shares of the predictors with few."""
+
+    size: int
+    block_rows: int
+    seed: int
+    repeats: Sequence[int]
+    coded: dict[int, np.ndarray]
+    intercept: float
+
+    @property
+    def _card(self) -> np.dtype:
+        shares = [(f"{s}", "u1" if s in self.coded else "f8") for s in range(len(PREDICTORS))]
+        return np.dtype([("seat", "u4"), ("churn_flag", "u1"), *shares])
+
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block, the cards that a batch of customers sends there over all deals."""
+        orders = [RandomOrder(self.size, self.seed, repeat) for repeat in self.repeats]
+        for customers in batches:
+            own, positions = np.zeros(len(customers), self._card), customers["position"].to_numpy()
+            own["churn_flag"] = customers["churn_flag"].to_numpy()
+            for slot, shares in enumerate(_matrix(customers)):
+                coded = slot in self.coded
+                own[f"{slot}"] = np.searchsorted(self.coded[slot], shares) if coded else shares
+            targets = np.column_stack([positions, *(order(positions) for order in orders)])
+            blocks, places = np.divmod(targets.ravel(), self.block_rows)
+            by_block = np.argsort(blocks, kind="stable")
+            donors, deals = np.divmod(by_block, targets.shape[1])
+            cards = own.take(donors)
+            cards["seat"] = deals * self.block_rows + places[by_block]
+            blocks, starts = np.unique(blocks[by_block], return_index=True)
+            packed = _pack(cards, np.append(starts, len(cards)))
+            yield pa.record_batch({"block": blocks, "cards": packed})
+
+    def rescore(self, block: pa.Table, edges: np.ndarray) -> pa.Table:
+        """Score a block's customers for every predictor and deal."""
+        cards = _unpack(block["cards"], self._card)
+        cards = cards.take(np.argsort(cards["seat"])).reshape(len(self.repeats) + 1, -1)
+
+        def shares(some: np.ndarray, slot: int) -> np.ndarray:
+            return self.coded[slot][some[f"{slot}"]] if slot in self.coded else some[f"{slot}"]
+
+        own = np.stack([shares(cards[0], slot) for slot in range(len(PREDICTORS))])
+        pieces = []
+        for slot, others in enumerate(self.intercept + _other_shares(own)):
+            scores = _probabilities(others + shares(cards, slot))
+            for flag in (0, 1):
+                side = np.compress(cards[0]["churn_flag"] == flag, scores, axis=1)
+                pieces.append(_cut(side, edges[slot], slot=slot, churn_flag=flag))
+        return pa.Table.from_batches(pieces).combine_chunks()
+
+
+def _sum_precision(band: pa.Table, above: pa.Table, deals: int) -> pa.Table:
+    """Per deal, the sum over a band's churners of the precision when flagging down to them."""
     sides = [band.filter(pc.equal(band["churn_flag"], flag)) for flag in (0, 1)]
     thresholds = np.unique(_unpack(sides[1]["scores"], np.float64))
+    higher = {row["deal"]: (row["churners"], row["customers"]) for row in above.to_pylist()}
 
-    def newly_flagged(side: pa.Table) -> np.ndarray:
-        """How many more customers each threshold flags, from the highest one down."""
+    def newly_flagged(side: pa.Table) -> Iterator[np.ndarray]:
+        """Deal by deal, how many more customers each threshold flags, from the highest one down."""
         reached = np.searchsorted(thresholds, _unpack(side["scores"], np.float64), side="right")
-        return np.bincount(reached, _unpack(side["ties"], np.int32), len(thresholds) + 1)[:0:-1]
+        masks, counts = _unpack(side["masks"], np.uint32), 2.0 ** _unpack(side["powers"], np.uint8)
+        for deal in range(deals):
+            yield np.bincount(reached, counts * (masks >> deal & 1), len(thresholds) + 1)[:0:-1]
 
-    others, churners = map(newly_flagged, sides)
-    caught = band["churners_above"][0].as_py() + churners.cumsum()
-    flagged = band["customers_above"][0].as_py() + (churners + others).cumsum()
-    precision = float((churners * (caught / flagged)).sum())
-    return band.select(_TRIAL).slice(0, 1).append_column("precision", [[precision]])
+    sums = []
+    for deal, (others, churners) in enumerate(zip(*map(newly_flagged, sides))):
+        caught, flagged = higher.get(deal, (0, 0))
+        steps = np.flatnonzero(churners > 0)
+        flagged += (churners + others).cumsum()[steps]
+        caught += churners[steps].cumsum()
+        sums.append(float((churners[steps] * (caught / flagged)).sum()))
+    return pa.table({"slot": pa.repeat(band["slot"][0], deals), "deal": range(deals), "sum": sums})
 
 
 def _band_edges(customers: DataFrame, intercept: float, bands: int) -> np.ndarray:
@@ -125,22 +211,42 @@ def _band_edges(customers: DataFrame, intercept: float, bands: int) -> np.ndarra
     if bands == 1:
         return np.empty((len(PREDICTORS), 0))
     sample = customers.where(F.col("position") < bands * PILOT_ROWS_PER_BAND)
-    pilot = _matrix(sample.toArrow(), "position")
+    pilot = _matrix(sample.toArrow().sort_by("position"))
     scores = _probabilities(intercept + _other_shares(pilot) + np.roll(pilot, 1, axis=1))
     return np.quantile(scores, np.arange(1, bands) / bands, axis=1, method="lower").T
 
 
-def _with_counts_above(pieces: DataFrame, bands: int) -> DataFrame:
-    if bands == 1:
-        return pieces.select("*", *named(churners_above="0L", customers_above="0L"))
-    pieces = materialize(pieces)
-    downward = Window.partitionBy(*_TRIAL).orderBy(F.desc("band"))
+def _counts_above(pieces: DataFrame) -> DataFrame:
+    """Per predictor, band and deal, the ``churners`` and ``customers`` in the higher bands."""
+    downward = Window.partitionBy("slot", "deal").orderBy(F.desc("band"))
     higher = downward.rowsBetween(Window.unboundedPreceding, -1)
-    above = pieces.groupBy(*_TRIAL, "band").agg(
-        F.zeroifnull(F.sum(F.expr("sum(n * churn_flag)")).over(higher)).alias("churners_above"),
-        F.zeroifnull(F.sum(F.sum("n")).over(higher)).alias("customers_above"),
+    counts = pieces.selectExpr(*_BAND, "churn_flag", "posexplode(n) AS (deal, n)")
+    return counts.groupBy(*_BAND, "deal").agg(
+        F.zeroifnull(F.sum(F.expr("sum(n * churn_flag)")).over(higher)).alias("churners"),
+        F.zeroifnull(F.sum(F.sum("n")).over(higher)).alias("customers"),
+    )
+
+
+def _losses(pieces: DataFrame, deals: int, bands: int, churners: int) -> DataFrame:
+    """Per predictor and shuffled deal, the ``baseline`` average precision and the ``loss``."""
+    if bands == 1:
+        above = constant_table(pieces.sparkSession, [], _ABOVE)
+    else:
+        pieces = materialize(pieces)
+        above = _counts_above(pieces)
+    unshuffled = F.max(F.expr("if(deal = 0, pr_auc, NULL)")).over(Window.partitionBy("slot"))
+    return materialize(
+        pieces.drop("n")
+        .groupBy(*_BAND)
+        .cogroup(above.groupBy(*_BAND))
+        .applyInArrow(lambda a, b: _sum_precision(a, b, deals), "slot long, deal long, sum double")
+        .groupBy("slot", "deal")
+        .agg(*named(pr_auc=f"try_divide(sum(sum), {churners})"))
+        .withColumn("baseline", unshuffled)
+        .where("deal > 0 AND pr_auc IS NOT NULL")
+        # Bands are added in no fixed order; rounding keeps that noise from counting as a loss.
+        .withColumn("loss", F.expr("round(baseline - pr_auc, 13)"))
     )
-    return pieces.join(above, [*_TRIAL, "band"])
 
 
 def permutation_importance(
@@ -161,42 +267,31 @@ def permutation_importance(
     if repeats < 1:
         raise ValueError("at least one repeat is needed")
     require_columns(holdout, ["customer_id", "churn_flag", *model.features], "shuffling")
-    shares = holdout.selectExpr(
-        "customer_id", "churn_flag", f"array({', '.join(map(model.effect, PREDICTORS))}) AS shares"
-    )
+    context, effects = holdout.sparkSession.sparkContext, ", ".join(map(model.effect, PREDICTORS))
+    shares = holdout.selectExpr("customer_id", "churn_flag", f"array({effects}) AS shares")
     customers = materialize(
         shuffled_positions(shares, "customer_id", seed).select("position", "churn_flag", "shares")
     )
     size, churners = customers.selectExpr("count(*)", "count_if(churn_flag = 1)").first()
-    bands = min(max(math.ceil(size / band_rows), 1), MAX_BANDS)
-    intercept = model.intercept
-    edges = holdout.sparkSession.sparkContext.broadcast(_band_edges(customers, intercept, bands))
-    undealt = customers.withColumn("repeat", F.lit(_UNSHUFFLED))
-    donors = customers.selectExpr("position AS donor", "shares")
-    unshuffled = F.max(F.expr(f"if(repeat = {_UNSHUFFLED}, pr_auc, NULL)"))
+    block_rows = min(block_rows, size // context.defaultParallelism + 1)
+    per_pass = min(max(pass_rows // max(size, 1), 1), repeats, _MASK_BITS - 1)
+    bands = min(max(math.ceil(size * (per_pass + 1) / band_rows), 1), MAX_BANDS)
+    edges = context.broadcast(_band_edges(customers, model.intercept, bands))
+    choices = enumerate(map(model.possible_effects, PREDICTORS))
+    coded = {slot: np.array(few) for slot, few in choices if 0 < len(few) <= 256}
 
     def losses_of(some: Sequence[int]) -> DataFrame:
-        tickets = donors.selectExpr("donor", f"explode(array({literals(some)})) AS repeat")
-        drawn = shuffled_positions(tickets, "donor", seed, ["repeat"])
-        dealt = drawn.join(donors, "donor").select("repeat", "position", "shares")
+        deals = _Deals(size, block_rows, seed, some, coded, model.intercept)
         pieces = (
-            undealt.unionByName(dealt, allowMissingColumns=True)
-            .groupBy(F.expr(f"position DIV {block_rows}"))
-            .applyInArrow(lambda block: _rescore(block, intercept, edges.value), _PIECES)
-        )
-        return materialize(
-            _with_counts_above(pieces, bands)
-            .groupBy(*_TRIAL, "band")
-            .applyInArrow(_sum_precision, "slot long, repeat long, precision double")
-            .groupBy(*_TRIAL)
-            .agg(*named(pr_auc=f"try_divide(sum(precision), {churners})"))
-            .withColumn("baseline", unshuffled.over(Window.partitionBy("slot")))
-            .where(f"repeat <> {_UNSHUFFLED} AND pr_auc IS NOT NULL")
-            # Bands are added in no fixed order; rounding keeps that noise from counting as a loss.
-            .withColumn("loss", F.expr("round(baseline - pr_auc, 13)"))
+            customers.mapInArrow(lambda batches: deals.deal(batches), "block long, cards binary")
+            .withColumn("block", F.col("block").cast("int"))
+            .repartitionById(size // block_rows + 1, "block")
+            .groupBy("block")
+            .applyInArrow(lambda block: deals.rescore(block, edges.value), _PIECES)
         )
+        return _losses(pieces, len(some) + 1, bands, churners)
 
-    losses = stack(map(losses_of, batched(range(repeats), max(pass_rows // max(size, 1), 1))))
+    losses = stack(map(losses_of, batched(range(repeats), per_pass)))
     return losses.groupBy(*named(feature=f"array({literals(PREDICTORS)})[slot]")).agg(
         *named(
             baseline_pr_auc="max(baseline)",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stayscope.checks import DataCheckError, expect, expect_one_row_per_customer
 from stayscope.functions.bands import Bands
 from stayscope.functions.sql import literal
-from stayscope.operators import ordering
+from stayscope.operators import array_sums, ordering
 from stayscope.operators.joins import lookup
 from stayscope.operators.quantiles import exact_quantiles
 from stayscope.operators.reshape import constant_table
@@ -161,3 +161,14 @@ def test_concurrent_work_keeps_its_order_and_its_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [5, 1, 3]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+@pytest.mark.parametrize("collected_bytes", [array_sums.COLLECTED_BYTES, 0])
+def test_array_sums_are_the_same_collected_or_merged_in_a_tree(spark, monkeypatch, collected_bytes):
+    for name, value in {"COLLECTED_BYTES": collected_bytes, "FAN_IN": 3, "SLICE_CELLS": 4}.items():
+        monkeypatch.setattr(array_sums, name, value)
+    pattern = np.arange(6.0).reshape(2, 3)
+    total = array_sums.sum_over_batches(
+        spark.range(5, numPartitions=7), lambda batch: batch[0].sum().as_py() * pattern, (2, 3)
+    )
+    assert total.tolist() == (10 * pattern).tolist()

@@ -1,5 +1,6 @@
 """Scoring with a saved model, contributions and permutation importance."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ from stayscope.checks import DataCheckError
 from stayscope.modeling import encoding
 from stayscope.modeling.contributions import Explainer
 from stayscope.modeling.logistic import LogisticModel
-from stayscope.modeling.permutation import permutation_importance
+from stayscope.modeling.permutation import RandomOrder, permutation_importance
 from stayscope.plans.explanation import export_explanations
 from stayscope.queries import explanations, inputs
 from stayscope.schema import PREDICTORS
@@ -138,6 +139,15 @@ def test_permutation_importance_agrees_with_shuffling_in_memory(model, customers
     assert_rows(in_pieces, results.values())
 
 
+def test_random_orders_are_permutations_and_all_equally_likely():
+    for size in (1, 256, 257, 10_000):
+        assert sorted(RandomOrder(size, 42, 0)(np.arange(size))) == [*range(size)]
+    orders = Counter(tuple(RandomOrder(3, 42, repeat)(np.arange(3))) for repeat in range(300))
+    assert len(orders) == 6 and max(orders.values()) < 75
+    moved = RandomOrder(10_000, 42, 1)(np.arange(10_000))
+    assert abs(np.corrcoef([moved, np.roll(moved, 1), np.arange(10_000)])[0, 1:]).max() < 0.03
+
+
 @pytest.mark.parametrize("who", ["churn_flag = 0", "false"])
 def test_there_is_no_importance_without_churners(model, customers, who):
     assert permutation_importance(model, customers.where(who), repeats=2).collect() == []
