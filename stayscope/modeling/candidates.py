@@ -1,6 +1,8 @@
 """The candidate models behind one interface: fit by name, ``score``, ``save`` and load."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 from stayscope.checks import require_columns
 from stayscope.modeling.encoding import NO_FOLD, Encoding, fit_encodings
 from stayscope.modeling.logistic import LogisticModel, fit_logistic
-from stayscope.modeling.trees import TreeModel, fit_boosted, fit_forest, fit_tree
+from stayscope.modeling.recalibration import RecalibratedModel
+from stayscope.modeling.trees import TREE_LEARNERS, TreeModel, tree_examples
 from stayscope.schema import PREDICTORS
+from stayscope.session import run_concurrently
 from stayscope.storage import Location, materialize
 
-ChurnModel = LogisticModel | TreeModel
+ChurnModel = LogisticModel | TreeModel | RecalibratedModel
 
 TRAINING_COLUMNS = ("customer_id", "churn_flag", *PREDICTORS)
 
@@ -34,13 +38,18 @@ def fit_baseline(training: DataFrame, _encoding: Encoding) -> BaselineModel:
 
 
 # From the simplest model to the most complex.
-LEARNERS = {
-    "baseline": fit_baseline,
-    "logistic": fit_logistic,
-    "tree": fit_tree,
-    "forest": fit_forest,
-    "boosted": fit_boosted,
-}
+LEARNERS = {"baseline": fit_baseline, "logistic": fit_logistic, **TREE_LEARNERS}
+
+
+def prepare_fits(
+    names: Sequence[str], training: DataFrame, encoding: Encoding
+) -> dict[str, Callable[[], ChurnModel]]:
+    """The named learners' fits on one training set, ready to run; the trees share their vectors."""
+    examples = tree_examples(training, encoding) if TREE_LEARNERS.keys() & names else None
+    return {
+        name: partial(LEARNERS[name], examples if name in TREE_LEARNERS else training, encoding)
+        for name in names
+    }
 
 
 def model_inputs(customers: DataFrame) -> DataFrame:
@@ -58,15 +67,23 @@ def pin_for_training(rows: DataFrame) -> DataFrame:
     return materialize(rows.repartition("customer_id").sortWithinPartitions("customer_id"))
 
 
+def fit_models(names: Sequence[str], customers: DataFrame) -> list[ChurnModel]:
+    """Fit one encoding on ``customers``, and then the named learners side by side."""
+    training = pin_for_training(model_inputs(customers))
+    fits = prepare_fits(names, training, fit_encodings(training)[NO_FOLD])
+    return run_concurrently(customers.sparkSession, *fits.values())
+
+
 def fit_model(name: str, customers: DataFrame) -> ChurnModel:
     """Fit the encoding and the named learner on ``customers``."""
-    learner = LEARNERS[name]
-    training = pin_for_training(model_inputs(customers))
-    return learner(training, fit_encodings(training)[NO_FOLD])
+    return fit_models([name], customers)[0]
 
 
 def load_model(spark: SparkSession, path: str) -> ChurnModel:
     """Load the folder that a model's ``save`` wrote, or a bare table of logistic terms."""
+    if Location(spark, f"{path}/line").exists():
+        line = spark.read.parquet(f"{path}/line").first()
+        return RecalibratedModel(load_model(spark, f"{path}/base"), line.intercept, line.slope)
     if not Location(spark, f"{path}/terms").exists():
         return LogisticModel.from_table(spark.read.parquet(path))
     terms = spark.read.parquet(f"{path}/terms")

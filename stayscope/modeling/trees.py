@@ -51,9 +51,6 @@ BOOSTING_SETTINGS = {"maxIter": 180, "stepSize": 0.05, "maxDepth": 2, "minInstan
 
 # The forest is grown as this many equal groves, whose mean is the mean of all its trees.
 GROVES = 8
-# Every task has a fixed cost per tree level, which only pays off over enough customers.
-FOREST_TASK_ROWS = 100_000
-BOOSTING_TASK_ROWS = 20_000
 
 _STORED_AS = {
     "tree": (DecisionTreeRegressionModel, 1),
@@ -77,7 +74,7 @@ def _with_vote(rows: DataFrame, member: Model, vote: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The terms that a tree could split on, and the Spark ML models whose votes are averaged."""
+    """All terms of the encoding, and the Spark ML models whose votes are averaged."""
 
     name: str
     encoding: tuple[Term, ...]
@@ -107,10 +104,11 @@ class TreeModel:
         return scored.withColumn("probability", mean).drop("features", *votes)
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each term's share of the impurity that the trees' splits remove, largest first."""
-        shares = np.mean([member.featureImportances.toArray() for member in self.members], axis=0)
+        """Every term's share of the impurity that the splits remove, ranked; 0 if it has none."""
+        removed = sum(member.featureImportances.toArray() for member in self.members)
         narrow, wide = split_by_width(self.encoding)
-        ranked = sorted(zip(chain(narrow, *wide), shares.tolist()), key=lambda pair: -pair[1])
+        shares = zip(chain(narrow, *wide), (removed / (removed.sum() or 1)).tolist(), strict=True)
+        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0].feature, pair[0].level))
         return constant_table(
             spark,
             ((t.feature, t.level, share, rank) for rank, (t, share) in enumerate(ranked, start=1)),
@@ -118,42 +116,29 @@ class TreeModel:
         )
 
 
-def _splittable(encoding: Encoding, settings: dict) -> tuple[Term, ...]:
-    """The terms but for labels too rare to fill a leaf, on which no tree can split.
+def tree_examples(training: DataFrame, encoding: Encoding) -> DataFrame:
+    """The labels and vectors from which all three learners grow their trees, built once.
 
-    Spark's tree learners hold every term of every customer, so such labels would only cost memory.
+    The partitions of ``training`` are kept. Like the seed, they select the random draws.
     """
-    leaf = settings["minInstancesPerNode"]
-    return tuple(t for t, n in encoding.items() if t.kind == "numeric" or t.if_null or n >= leaf)
-
-
-def _examples(training: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Labels and vectors, built once: each of Spark's tree learners reads its input three times."""
-    examples = _with_features(training, terms)
+    # Similar customers take the same paths, so in this order the trees stay in the CPU's cache.
+    alike = ("contract", "internet_type", "tenure_in_months", "customer_id")
+    examples = _with_features(training.sortWithinPartitions(*alike), tuple(encoding))
     return materialize(examples.selectExpr("churn_flag AS label", "features"))
 
 
-def fit_tree(training: DataFrame, encoding: Encoding) -> TreeModel:
-    terms = _splittable(encoding, TREE_SETTINGS)
-    tree = DecisionTreeRegressor(seed=SEED, **TREE_SETTINGS).fit(_examples(training, terms))
-    return TreeModel("tree", terms, (tree,))
+def fit_tree(examples: DataFrame, encoding: Encoding) -> TreeModel:
+    tree = DecisionTreeRegressor(seed=SEED, **TREE_SETTINGS).fit(examples)
+    return TreeModel("tree", tuple(encoding), (tree,))
 
 
-def fit_forest(
-    training: DataFrame, encoding: Encoding, task_rows: int = FOREST_TASK_ROWS
-) -> TreeModel:
+def fit_forest(examples: DataFrame, encoding: Encoding) -> TreeModel:
     """Grow the forest in groves, each of them on bootstrap samples of all training customers.
 
     Spark ML sends all unfinished trees to every task at every level, so groves keep those tasks
     small. They also run side by side when the customers alone would not occupy every core.
-
-    Partitions are merged to about ``task_rows`` customers. Like the seed, that selects the draws.
     """
-    spark, terms = training.sparkSession, _splittable(encoding, FOREST_SETTINGS)
-    tasks = math.ceil(training.count() / task_rows)
-    # Similar customers take the same paths, so in this order the trees stay in the CPU's cache.
-    alike = ("contract", "internet_type", "tenure_in_months", "customer_id")
-    examples = _examples(training.coalesce(tasks).sortWithinPartitions(*alike), terms)
+    spark, tasks = examples.sparkSession, examples.rdd.getNumPartitions()
     settings = FOREST_SETTINGS | {"numTrees": FOREST_SETTINGS["numTrees"] // GROVES}
     groves = map_concurrently(
         spark,
@@ -161,14 +146,12 @@ def fit_forest(
         np.random.default_rng(SEED).integers(1 << 31, size=GROVES).tolist(),
         workers=math.ceil(spark.sparkContext.defaultParallelism / tasks),
     )
-    return TreeModel("forest", terms, tuple(groves))
+    return TreeModel("forest", tuple(encoding), tuple(groves))
 
 
-def fit_boosted(
-    training: DataFrame, encoding: Encoding, task_rows: int = BOOSTING_TASK_ROWS
-) -> TreeModel:
-    """Boost on partitions that are merged to about ``task_rows`` customers."""
-    terms = _splittable(encoding, BOOSTING_SETTINGS)
-    examples = _examples(training.coalesce(math.ceil(training.count() / task_rows)), terms)
+def fit_boosted(examples: DataFrame, encoding: Encoding) -> TreeModel:
     boosted = GBTClassifier(seed=SEED, **BOOSTING_SETTINGS).fit(examples)
-    return TreeModel("boosted", terms, (boosted,))
+    return TreeModel("boosted", tuple(encoding), (boosted,))
+
+
+TREE_LEARNERS = {"tree": fit_tree, "forest": fit_forest, "boosted": fit_boosted}

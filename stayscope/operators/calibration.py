@@ -21,15 +21,18 @@ SLOPE_PENALTY = 1e-6
 MAX_NEWTON_PASSES = 100
 
 
+def clipped(probability: str) -> str:
+    """SQL for a probability that is kept ``MARGIN`` away from 0 and 1."""
+    return f"least(greatest({probability}, {literal(MARGIN)}), {literal(1 - MARGIN)})"
+
+
 class Calibration:
     """The calibration of ``probability`` against ``churn_flag``, from one pass over the scores."""
 
     def __init__(self, scored: DataFrame, bins: int = BINS) -> None:
-        clipped = f"least(greatest(probability, {literal(MARGIN)}), {literal(1 - MARGIN)})"
+        by_score = scored.groupBy(*named(probability=clipped("probability")))
         self._bins = bins
-        self._counts = materialize(
-            scored.groupBy(*named(probability=clipped)).agg(*named(n="count(*)", **CLASS_COUNTS))
-        )
+        self._counts = materialize(by_score.agg(*named(n="count(*)", **CLASS_COUNTS)))
 
     @cached_property
     def table(self) -> DataFrame:
@@ -59,7 +62,7 @@ class Calibration:
     @cached_property
     def summary(self) -> DataFrame:
         """One row: Brier score, log loss, calibration error, intercept and slope (ideally 0, 1)."""
-        intercept, slope = self._fit_line()
+        intercept, slope = self.line or (None, None)
         losses = self._counts.select(
             *named(
                 customers=total("n"),
@@ -79,14 +82,15 @@ class Calibration:
         )
         return with_summary(losses, binned)
 
-    def _fit_line(self) -> tuple[float, float] | tuple[None, None]:
-        """Regress the outcome on the scores' log-odds by Newton's method, one aggregate per step.
+    @cached_property
+    def line(self) -> tuple[float, float] | None:
+        """The outcome's intercept and slope on the scores' log-odds; None without both outcomes.
 
-        With two unknowns it reaches full precision in a handful of passes. A step that overshoots
-        is halved until the loss falls.
+        Newton's method takes one aggregate per step and reaches full precision in a handful. A step
+        that overshoots is halved until the loss falls.
         """
         if not self._counts.selectExpr("sum(positives) > 0 AND sum(negatives) > 0").first()[0]:
-            return None, None
+            return None
         line, step, best = np.array([0.0, 1.0]), np.zeros(2), np.inf
         for _ in range(MAX_NEWTON_PASSES):
             loss, gradient, curvature = self._loss_at(*(line - step))

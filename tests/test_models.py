@@ -1,13 +1,21 @@
 """Splits, fitted models and the training and evaluation jobs, against a dense solver."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
 from stayscope.checks import DataCheckError
-from stayscope.modeling import logistic, trees
-from stayscope.modeling.candidates import LEARNERS, fit_model, load_model, model_inputs
+from stayscope.modeling import candidates, logistic, trees
+from stayscope.modeling.candidates import (
+    LEARNERS,
+    fit_model,
+    load_model,
+    model_inputs,
+    prepare_fits,
+)
 from stayscope.modeling.contributions import Explainer
 from stayscope.modeling.encoding import NO_FOLD, fit_encodings, fit_terms
 from stayscope.modeling.splits import assign_split, holdout_customers
@@ -140,8 +148,7 @@ def test_every_learner_fits_on_several_partitions_with_many_labels(spark, monkey
         for n, record in enumerate(made_up.portfolio(600))
     ]
     training = materialize(model_inputs(made_up.features(spark, records)).repartition(4))
-    spread = {} if name == "tree" else {"task_rows": 150}
-    model = LEARNERS[name](training, fit_encodings(training)[NO_FOLD], **spread)
+    model = prepare_fits([name], training, fit_encodings(training)[NO_FOLD])[name]()
     scored = model.score(training).toPandas()
     assert roc_auc(scored.churn_flag, scored.probability) > 0.99
     leading = model.importances(spark).where("importance_rank <= 2").select("level")
@@ -171,7 +178,10 @@ def test_trees_rank_nearly_as_well_and_reload(spark, data_dir, tmp_path, query,
     best = roc_auc(outcomes(test), optimal_scores(training, test))
     assert roc_auc(scored.actual_churn, scored.predicted_probability) >= best - allowance
 
-    assert published(tmp_path, "importances").importance.sum() == approx(1)
+    importances = published(tmp_path, "importances")
+    assert importances.importance.sum() == approx(1)
+    terms = models.fit_encoding(spark, data_dir).count()
+    assert len(importances) == len(published(tmp_path, "model/terms")) == terms
     holdout = holdout_customers(inputs.features(spark, data_dir), inputs.members(spark, data_dir))
     assert_rows(
         load_model(spark, f"{tmp_path}/model").score(holdout).select("customer_id", "probability"),
@@ -179,6 +189,25 @@ def test_trees_rank_nearly_as_well_and_reload(spark, data_dir, tmp_path, query,
     )
 
 
+def test_the_tree_models_rank_every_term_and_share_their_vectors(spark, awkward_dir, monkeypatch):
+    monkeypatch.setitem(trees.FOREST_SETTINGS, "numTrees", 16)
+    monkeypatch.setitem(trees.BOOSTING_SETTINGS, "maxIter", 8)
+    monkeypatch.setattr(candidates, "tree_examples", built := Mock(wraps=trees.tree_examples))
+    ranking = models.tree_term_importances(spark, awkward_dir).collect()
+    assert built.call_count == 1
+    encoding = built.call_args.args[1]
+    terms = models.fit_encoding(spark, awkward_dir).select("feature", "level").collect()
+    rare = {(t.feature, t.level) for t, n in encoding.items() if n < 20 and not t.if_null}
+    for name in ("tree", "forest", "boosted"):
+        rows = sorted((-r.importance, *r[1:3], r.importance_rank) for r in ranking if r[0] == name)
+        assert sorted(row[1:3] for row in rows) == sorted(terms)
+        assert [row[3] for row in rows] == [*range(1, len(terms) + 1)]
+        assert sum(row[0] for row in rows) == approx(-1) and rows[-1][0] == 0
+        # The forest's leaves are smaller, and its bootstrap samples repeat customers.
+        assert name == "forest" or {row[0] for row in rows if row[1:3] in rare} == {0}
+        assert rows[0][1] in ("tenure_in_months", "contract", "monthly_charge")
+
+
 def test_a_tree_gives_each_leaf_its_training_churn_share(spark, awkward_dir):
     features = inputs.features(spark, awkward_dir)
     model = fit_model("tree", features)
