@@ -1,14 +1,20 @@
 """The retention campaign that follows from the stored scores, and its economics."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import economics
 from stayscope.plans.pilot import export_pilot
+from stayscope.plans.pilot_results import evaluate_pilot
 from stayscope.plans.retention import export_campaign, export_simulations
 from stayscope.queries import inputs
 from stayscope.sources.tables import read_table
 from stayscope.storage import new_folder
 
+# The first day after the quarter of the snapshot.
+PILOT_START = date(2024, 10, 1)
+
 
 def campaign_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active high-risk customers, each with their segments and one intervention."""
@@ -73,3 +79,10 @@ def pilot_assignment(
 ) -> DataFrame:
     """Each intervention's customers, split evenly and at random into treatment and control."""
     return export_pilot(inputs.campaign(spark, data_dir), output_dir or new_folder(spark, "pilot"))
+
+
+def pilot_lift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much each piloted intervention raised retention over its control, at four horizons."""
+    folder = output_dir or new_folder(spark, "pilot")
+    assignment = pilot_assignment(spark, data_dir, folder)
+    return evaluate_pilot(assignment, inputs.updates(spark, data_dir), PILOT_START, folder)

@@ -140,3 +140,43 @@ FROM targets GROUP BY policy_id, primary_intervention, is_valid
 UNION ALL BY NAME
 SELECT policy_id, 'all' AS primary_intervention, is_valid FROM checked WHERE NOT is_valid
 """
+
+
+def lift_of(assignment: str) -> str:
+    """The pilot's results for a relation of assigned customers, whose draw SQL cannot repeat."""
+    return f"""
+WITH horizons AS (
+    SELECT horizon_days, TIMESTAMP '2024-10-01' + to_days(horizon_days) AS ending,
+        EXISTS (FROM subscriber_updates WHERE changed_at >= ending) AS matured
+    FROM unnest([30, 90, 180, 365]) days(horizon_days)
+), outcomes AS (
+    SELECT horizon_days, primary_intervention, matured, arm = 'control' AS control,
+        predicted_churn_probability AS p, (churn_label IS DISTINCT FROM 'Yes')::INT AS y
+    FROM {assignment} a CROSS JOIN horizons
+    LEFT JOIN subscriber_updates u ON u.customer_id = a.customer_id AND changed_at < ending
+    QUALIFY row_number() OVER (
+        PARTITION BY horizon_days, a.customer_id ORDER BY changed_at DESC, update_id DESC) = 1
+), sloped AS (
+    SELECT *, if(min(p) OVER stratum = max(p) OVER stratum, 0, regr_slope(y, p) OVER stratum) AS b
+    FROM outcomes WINDOW stratum AS (PARTITION BY horizon_days, primary_intervention)
+), strata AS (
+    SELECT horizon_days, primary_intervention, matured, count(*) AS customers, sum(y) AS retained,
+        count_if(control) AS control_customers, sum(y) FILTER (control) AS control_retained,
+        avg(y) FILTER (NOT control) - avg(y) FILTER (control) AS lift,
+        avg(p) FILTER (NOT control) - avg(p) FILTER (control) AS risk_gap,
+        lift - any_value(b) * risk_gap AS adjusted_lift,
+        sqrt(var_samp(y - b * p) * (1 / count_if(NOT control) + 1 / control_customers))
+            AS standard_error
+    FROM sloped GROUP BY 1, 2, 3 HAVING bool_or(control) AND bool_or(NOT control)
+), weighted AS (
+    SELECT *, customers / sum(customers) OVER (PARTITION BY horizon_days) AS share FROM strata
+)
+SELECT *, adjusted_lift - 1.959963984540054 * standard_error AS ci_lower,
+    adjusted_lift + 1.959963984540054 * standard_error AS ci_upper
+FROM (
+    FROM strata UNION ALL
+    SELECT horizon_days, 'all', matured, sum(customers), sum(retained), sum(control_customers),
+        sum(control_retained), sum(share * lift), sum(share * risk_gap), sum(share * adjusted_lift),
+        sqrt(sum((share * standard_error) ** 2))
+    FROM weighted GROUP BY horizon_days, matured)
+"""

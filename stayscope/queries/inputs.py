@@ -16,6 +16,16 @@ def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
+def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of changed customer records, as a table."""
+    return read_table(spark, data_dir, "subscriber_updates")
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of records submitted for scoring, as a table."""
+    return read_table(spark, data_dir, "score_requests")
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of all subscribers."""
     return feature_table(subscribers(spark, data_dir))

@@ -114,3 +114,8 @@ def model_scores(records: str, key: str) -> str:
     SELECT *, 1 / (1 + exp(-log_odds)) AS p FROM (
         SELECT id, {INTERCEPT} + sum(coefficient * value ORDER BY term) AS log_odds
         FROM {term_values(records, key)} GROUP BY id))"""
+
+
+_REQUESTS = "(SELECT DISTINCT * FROM score_requests)"
+SCORED_REQUESTS = f"""(
+    SELECT * FROM {_REQUESTS} JOIN {model_scores(_REQUESTS, "request_id")} ON id = request_id)"""
