@@ -12,6 +12,7 @@ from stayscope.queries import (
     evaluation,
     explanations,
     feeds,
+    history,
     models,
     portfolio,
     quality,
@@ -30,6 +31,7 @@ GROUPS = (
     explanations,
     campaigns,
     decisions,
+    history,
     feeds,
 )
 
