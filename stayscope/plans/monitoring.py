@@ -1,4 +1,4 @@
-"""Judging the model in service by the churn that was reported after it scored."""
+"""Watching the model in service: the churn reported after it scored, and its drifting inputs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from stayscope.checks import require_anonymous
 from stayscope.functions.sql import literal, named
 from stayscope.modeling.candidates import ChurnModel
 from stayscope.operators.calibration import Calibration
+from stayscope.operators.drift import bin_counts, stability_report
 from stayscope.operators.fairness import AUDITED_ATTRIBUTES
 from stayscope.operators.features import feature_table
 from stayscope.operators.metrics import score_quality
@@ -73,3 +74,13 @@ def monitor_model(
     tables = {"monitoring": report, "calibration": Calibration(followed).table}
     require_anonymous(tables)
     return store(output_dir, **tables)
+
+
+def monitor_inputs(snapshot: DataFrame, requests: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return the monthly ``drift`` of each predictor of the requests from the snapshot.
+
+    The counts behind it, ``snapshot_bins`` and ``request_bins``, show where a predictor has moved.
+    """
+    expected, actual = bin_counts(snapshot, requests)
+    drift = stability_report(expected, actual)
+    return store(output_dir, drift=drift, snapshot_bins=expected, request_bins=actual)

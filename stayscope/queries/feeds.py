@@ -6,21 +6,25 @@ Run again with the same ``output_dir``, they process only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.plans.monitoring import monitor_model
+from stayscope.plans.monitoring import monitor_inputs, monitor_model
+from stayscope.plans.recalibration import recalibrate_model
 from stayscope.plans.refresh import merge_updates
 from stayscope.queries import inputs
-from stayscope.sources.tables import feed_path, read_table
+from stayscope.sources.tables import feed_path
 from stayscope.storage import new_folder
-from stayscope.streaming.feeds import read_requests, read_updates
+from stayscope.streaming.alerts import RiskAlerting
+from stayscope.streaming.feeds import WHOLE_BACKLOG, read_requests, read_updates
 from stayscope.streaming.requests import DailyRiskMonitor, RequestScoring
+from stayscope.streaming.sessions import SessionTracking
 from stayscope.streaming.updates import Rescoring, UpdateValidation
+from stayscope.streaming.windows import SlidingRiskMonitor
 
 
 def merge_subscriber_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored snapshot after upserting every customer's newest update."""
-    updates = read_table(spark, data_dir, "subscriber_updates")
+    updates = inputs.updates(spark, data_dir)
     folder = output_dir or new_folder(spark, "customers")
     return merge_updates(inputs.subscribers(spark, data_dir), updates, folder)
 
@@ -31,12 +35,35 @@ def model_monitoring_report(
     """How well the saved model foresaw the churn reported since, overall and per group."""
     return monitor_model(
         inputs.subscribers(spark, data_dir),
-        read_table(spark, data_dir, "subscriber_updates"),
+        inputs.updates(spark, data_dir),
         inputs.saved_model(spark, data_dir),
         output_dir or new_folder(spark, "monitoring"),
     )
 
 
+def recalibrate_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Today's active customers, scored after correcting the saved model by the churn since."""
+    return recalibrate_model(
+        inputs.subscribers(spark, data_dir),
+        inputs.updates(spark, data_dir),
+        inputs.saved_model(spark, data_dir),
+        output_dir or new_folder(spark, "recalibration"),
+    )
+
+
+def predictor_drift_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How far each predictor of the submitted records lies from the snapshot, month by month."""
+    return monitor_inputs(
+        inputs.subscribers(spark, data_dir),
+        inputs.requests(spark, data_dir),
+        output_dir or new_folder(spark, "drift"),
+    )
+
+
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,3 +101,34 @@ def stream_validate_updates(
     job = UpdateValidation(spark, output_dir or new_folder(spark, "validation"))
     job.catch_up(read_updates(spark, feed_path(data_dir, "subscriber_updates")))
     return job.verdicts()
+
+
+def stream_sliding_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predicted risk over sliding seven-day windows, and the requests that came too late."""
+    folder = output_dir or new_folder(spark, "sliding-risk")
+    job = SlidingRiskMonitor(spark, folder, inputs.saved_model(spark, data_dir))
+    job.catch_up(read_requests(spark, feed_path(data_dir, "score_requests"), WHOLE_BACKLOG))
+    return job.windows()
+
+
+def stream_request_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each customer's bursts of what-if requests, and how the predicted risk moved within them."""
+    folder = output_dir or new_folder(spark, "sessions")
+    job = SessionTracking(spark, folder, inputs.saved_model(spark, data_dir))
+    job.catch_up(read_requests(spark, feed_path(data_dir, "score_requests")))
+    return job.sessions()
+
+
+def stream_risk_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One alert whenever a customer enters or leaves high risk, or stays there for 30 days."""
+    folder = output_dir or new_folder(spark, "alerts")
+    job = RiskAlerting(spark, folder, inputs.saved_model(spark, data_dir))
+    job.start_from(inputs.subscribers(spark, data_dir))
+    job.catch_up(read_updates(spark, feed_path(data_dir, "subscriber_updates"), WHOLE_BACKLOG))
+    return job.alerts()

@@ -1,6 +1,6 @@
 """What the merge and the streams must arrive at, as batch queries in DuckDB SQL."""
 
-from stayscope.queries.inputs_sql import model_scores
+from stayscope.queries.inputs_sql import SCORED_REQUESTS, model_scores, predictor_values
 from stayscope.queries.quality_sql import FAULTS
 from stayscope.schema import PREDICTORS, SNAPSHOT_COLUMNS
 
@@ -8,10 +8,9 @@ _WINNERS = """(
     SELECT DISTINCT ON (customer_id) * FROM subscriber_updates WHERE customer_id NOT NULL
     ORDER BY customer_id, changed_at DESC, update_id DESC)"""
 
-_REQUESTS = "(SELECT DISTINCT * FROM score_requests)"
 _SCORED_REQUESTS = f"""(
     SELECT *, {" + ".join(f"({column} IS NULL)::INT" for column in PREDICTORS)} AS missing_inputs
-    FROM {_REQUESTS} JOIN {model_scores(_REQUESTS, "request_id")} ON id = request_id)"""
+    FROM {SCORED_REQUESTS})"""
 
 MERGE_SUBSCRIBER_UPDATES = f"""
 SELECT {", ".join(SNAPSHOT_COLUMNS)},
@@ -48,3 +47,104 @@ _FLAGS = ", ".join(
 STREAM_VALIDATE_UPDATES = f"""
 SELECT DISTINCT update_id, {_FLAGS}, NOT ({" OR ".join(FAULTS)}) AS accepted FROM subscriber_updates
 """
+
+STREAM_SLIDING_RISK = f"""
+SELECT submitted_at::DATE - back::INT AS window_start, window_start + 7 AS window_end,
+    count(*) FILTER (NOT late) AS requests, avg(p) FILTER (NOT late) AS mean_probability,
+    count(*) FILTER (NOT late AND p >= 0.32) AS high_risk_requests,
+    count(*) FILTER (late) AS late_requests
+FROM (SELECT *, received_at > submitted_at + INTERVAL 24 HOUR AS late FROM {SCORED_REQUESTS}),
+    range(7) days(back)
+GROUP BY window_start
+"""
+
+STREAM_REQUEST_SESSIONS = f"""
+WITH marked AS (
+    SELECT *, coalesce(submitted_at - lag(submitted_at) OVER in_order > INTERVAL 30 MINUTE, true)
+        AS opens
+    FROM {SCORED_REQUESTS} WHERE customer_id NOT NULL
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY submitted_at, request_id)
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY submitted_at, request_id) AS n
+    FROM marked
+)
+SELECT customer_id, min(submitted_at) AS session_start, max(submitted_at) AS session_end,
+    count(*) AS requests, first(p ORDER BY submitted_at, request_id) AS first_probability,
+    last(p ORDER BY submitted_at, request_id) AS last_probability, min(p) AS min_probability
+FROM numbered GROUP BY customer_id, n
+"""
+
+_RISKY = "coalesce(churn_label = 'No' AND p >= 0.32, false)"
+
+STREAM_RISK_ALERTS = f"""
+WITH updates AS MATERIALIZED (
+    SELECT DISTINCT * FROM subscriber_updates WHERE customer_id NOT NULL
+), accepted AS MATERIALIZED (
+    SELECT * FROM updates u WHERE NOT EXISTS (
+        SELECT 1 FROM updates earlier WHERE earlier.customer_id = u.customer_id
+            AND (earlier.received_at, earlier.update_id) < (u.received_at, u.update_id)
+            AND (earlier.changed_at, earlier.update_id) > (u.changed_at, u.update_id))
+), at_first AS (
+    SELECT customer_id, {_RISKY} AS risky_at_first
+    FROM subscribers JOIN {model_scores("subscribers", "customer_id")} ON id = customer_id
+), states AS MATERIALIZED (
+    SELECT *, {_RISKY} AS risky, received_at + INTERVAL 720 HOUR AS deadline,
+        coalesce(lag({_RISKY}) OVER in_order, risky_at_first, false) AS was_risky,
+        lead(received_at) OVER in_order AS replaced_at
+    FROM accepted JOIN {model_scores("accepted", "update_id")} ON id = update_id
+    LEFT JOIN at_first USING (customer_id)
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY received_at, update_id)
+)
+SELECT update_id, if(risky, 'raised', 'cleared') AS alert, customer_id, received_at AS alert_at,
+    p AS predicted_probability
+FROM states WHERE risky != was_risky
+UNION ALL
+SELECT update_id, 'overdue', customer_id, deadline, p FROM states
+WHERE risky AND coalesce(replaced_at, (SELECT max(received_at) FROM subscriber_updates)) > deadline
+"""
+
+
+def _labelled(records: str) -> str:
+    return f"""(
+    SELECT DISTINCT * REPLACE (
+        coalesce(offer, 'No Offer') AS offer,
+        coalesce(internet_type, 'No Internet') AS internet_type)
+    FROM {records})"""
+
+
+PREDICTOR_DRIFT_REPORT = f"""
+WITH known AS MATERIALIZED {predictor_values(_labelled("subscribers"), "NULL::DATE")},
+asked AS MATERIALIZED
+    {predictor_values(_labelled("score_requests"), "date_trunc('month', submitted_at)::DATE")},
+seen AS (
+    SELECT feature, list(DISTINCT label) AS labels, count(number) AS n,
+        list(number ORDER BY number) FILTER (number NOT NULL) AS numbers
+    FROM known GROUP BY feature
+), limits AS MATERIALIZED (
+    SELECT feature, labels, numbers[1] AS lowest, numbers[-1] AS highest,
+        [numbers[(k * n + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM seen
+), bins AS MATERIALIZED (
+    SELECT id AS month_start, feature,
+        CASE WHEN number NOT NULL THEN len([edge FOR edge IN edges IF edge < number])::VARCHAR
+             WHEN label IS NULL THEN 'null' WHEN list_contains(labels, label) THEN '=' || label
+             ELSE 'unseen' END AS bin,
+        count(*) AS n,
+        count(number) FILTER (NOT coalesce(number BETWEEN lowest AND highest, false)) AS outside
+    FROM (FROM known UNION ALL FROM asked) JOIN limits USING (feature) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, n / sum(n) OVER (PARTITION BY month_start, feature) AS share FROM bins
+), paired AS (
+    SELECT month_start, feature, bin, n, outside,
+        greatest(share, 0.0001) AS r, greatest(expected, 0.0001) AS s
+    FROM (FROM shares WHERE month_start NOT NULL) FULL JOIN (
+        SELECT id AS month_start, feature, bin, share AS expected
+        FROM shares, (SELECT DISTINCT id FROM asked) WHERE shares.month_start IS NULL
+    ) USING (month_start, feature, bin)
+)
+SELECT month_start, feature, sum(n)::BIGINT AS requests,
+    coalesce(sum(n) FILTER (bin = 'null'), 0)::BIGINT AS null_requests,
+    sum(if(bin = 'unseen', n, outside))::BIGINT AS unseen_requests,
+    sum((r - s) * ln(r / s)) AS stability_index
+FROM paired GROUP BY month_start, feature
+"""

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stayscope.functions.times import as_instant, microseconds
 from stayscope.modeling.candidates import ChurnModel
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.schema import REQUEST_SCHEMA, UPDATE_SCHEMA
@@ -27,6 +29,8 @@ STATE_SETTINGS = {
 }
 # A backlog is worked off in as many micro-batches of this size as it takes.
 BATCH_BYTES_PER_CORE = 128 << 20
+# As ``files_per_batch``, for a stored feed whose files do not follow the order of arrival.
+WHOLE_BACKLOG = (1 << 31) - 1
 
 
 def _read(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
@@ -71,6 +75,35 @@ def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
     return without_nearby_copies(feed, id_column).dropDuplicates([id_column])
 
 
+def with_arrival_clock(feed: DataFrame, name: str, delay: timedelta) -> DataFrame:
+    """Add ``received_at`` as the event time ``name``, with a watermark that is ``delay`` behind."""
+    clocked = feed.withColumn(name, F.expr(as_instant("received_at")))
+    return clocked.withWatermark(name, f"{microseconds(delay)} microseconds")
+
+
+def first_deliveries_in_order(
+    feed: DataFrame, id_column: str, max_disorder: timedelta
+) -> DataFrame:
+    """``first_deliveries`` in bounded state, for files that come in the order of ``received_at``.
+
+    A redelivery keeps its first arrival time, so it is either still remembered or behind the
+    watermark. That stays a millisecond further back, to let in the rest of the latest instant.
+    """
+    delay = max_disorder + timedelta(milliseconds=1)
+    clocked = with_arrival_clock(without_nearby_copies(feed, id_column), "_arrived", delay)
+    return clocked.dropDuplicates([id_column, "_arrived"]).drop("_arrived")
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until one of the streams ends or fails, and stop the others with it."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the ``STATE_SETTINGS`` that the session leaves open, while a stream copies them."""
@@ -98,16 +131,22 @@ class StreamJob(ABC):
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         """What to do with the feed."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the feed every ``interval``, like '1 minute'; without one, stop once caught up."""
+    def _start(self, writer: DataStreamWriter, name: str, interval: str | None) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(feed).trigger(**trigger)
         with _state_on_disk(self.spark):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/{name}")
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow the feed every ``interval``, like '1 minute'; without one, stop once caught up."""
+        return self._start(self._writer(feed), "progress", interval)
+
+    def follow(self, feed: DataFrame, interval: str | None = None) -> None:
+        """Run the whole job until it stops."""
+        self.start(feed, interval).awaitTermination()
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived so far, then return."""
-        self.start(feed).awaitTermination()
+        self.follow(feed)
 
 
 @dataclass(frozen=True)
