@@ -4,26 +4,44 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date, timedelta
 
+import pandas as pd
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.modeling.candidates import LEARNERS, load_model
 from stayscope.modeling.contributions import Explainer
 from stayscope.modeling.splits import SEED
-from stayscope.operators.decisions import DEFAULT_POLICY, Policy
+from stayscope.operators.alerts import OVERDUE_AFTER
+from stayscope.operators.decisions import DEFAULT_POLICY, Policy, save_rate_sensitivity
+from stayscope.operators.drilldown import DRILL_DIMENSIONS, churn_with_subtotals, rollup
 from stayscope.operators.economics import BASE, Assumptions
-from stayscope.operators.filters import selection_with_kpis
+from stayscope.operators.filters import (
+    COMPARISON_DIMENSIONS,
+    compare_selection,
+    selection_with_kpis,
+)
 from stayscope.operators.geography import MAP_MINIMUM
+from stayscope.operators.history import (
+    WARNING_PERIOD,
+    requests_against_records,
+    warnings_before_churn,
+)
 from stayscope.operators.metrics import MINIMUM_RECALL
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD, current_scores
+from stayscope.operators.sessions import SESSION_GAP
 from stayscope.plans import analysis, preparation, retention
 from stayscope.plans.dashboard import refresh_dashboard
 from stayscope.plans.evaluation import evaluate_model, score_records
 from stayscope.plans.explanation import export_explanations
 from stayscope.plans.full_run import run_all
-from stayscope.plans.monitoring import monitor_model
+from stayscope.plans.history import export_history, export_revenue_bridge
+from stayscope.plans.monitoring import monitor_inputs, monitor_model
 from stayscope.plans.pilot import CONTROL_SHARE, export_pilot
+from stayscope.plans.pilot_results import HORIZON_DAYS, evaluate_pilot
+from stayscope.plans.recalibration import recalibrate_model
 from stayscope.plans.reconciliation import reconcile_delivery
 from stayscope.plans.refresh import merge_updates
 from stayscope.plans.training import train_and_select
@@ -32,14 +50,29 @@ from stayscope.session import get_session
 from stayscope.sources.delivery import Delivery
 from stayscope.sources.outputs import store
 from stayscope.sources.tables import require_inputs
+from stayscope.streaming.alerts import RiskAlerting
 from stayscope.streaming.feeds import read_requests, read_updates
 from stayscope.streaming.requests import DailyRiskMonitor, RequestScoring
+from stayscope.streaming.sessions import SessionTracking
 from stayscope.streaming.updates import Rescoring, UpdateValidation
+from stayscope.streaming.windows import ALLOWED_DELAY, WINDOW_DAYS, SlidingRiskMonitor
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
 # Arguments that name a Parquet table. They are opened before the job is called.
-TABLE_ARGUMENTS = ("clean", "features", "records", "scores", "split", "campaign", "updates")
+TABLE_ARGUMENTS = "clean features records scores split campaign assignment updates requests".split()
+
+
+def duration(text: str) -> timedelta:
+    """A length of time with its unit, such as '30 minutes' or '2 days'."""
+    if not text[-1:].isalpha():
+        raise ValueError(f"{text} has no unit")
+    return pd.Timedelta(text).to_pytimedelta()
+
+
+def _duration_option(default: timedelta, meaning: str) -> dict:
+    return {"type": duration, "default": default, "help": f"{meaning}; default: %(default)s"}
+
 
 OPTIONS = {
     "strict": {"action": "store_true", "help": "stop instead of setting bad data aside"},
@@ -56,6 +89,17 @@ OPTIONS = {
     "control_share": {"type": float, "default": CONTROL_SHARE},
     "interventions": {"nargs": "+", "help": "pilot only these; all by default"},
     "where": {"type": json.loads, "default": {}, "help": 'such as {"contract": ["One Year"]}'},
+    "compare_by": {"nargs": "+", "default": COMPARISON_DIMENSIONS},
+    "dimensions": {"nargs": "+", "default": DRILL_DIMENSIONS},
+    "hierarchy": {"action": "store_true", "help": "subtotals from the last dimension up only"},
+    "start": {"type": date.fromisoformat, "required": True, "help": "first day, as YYYY-MM-DD"},
+    "horizons": {"nargs": "+", "type": int, "default": HORIZON_DAYS, "help": "days from the start"},
+    "period": _duration_option(WARNING_PERIOD, "how far to look back, such as '14 days'"),
+    "window_days": {"type": int, "default": WINDOW_DAYS},
+    "allowed_delay": _duration_option(ALLOWED_DELAY, "a request that takes longer is set aside"),
+    "max_disorder": _duration_option(timedelta(0), "how far files may be out of arrival order"),
+    "gap": _duration_option(SESSION_GAP, "a longer pause ends a session"),
+    "overdue_after": _duration_option(OVERDUE_AFTER, "how long high risk may go without an update"),
     "save_to": {"help": "folder to store the result in"},
     **{
         name: {"type": type(value), "default": value, "help": "default: %(default)s"}
@@ -76,13 +120,26 @@ def _policy(a: Namespace) -> Policy:
 
 def _stream(job_class: type, read: Callable[..., DataFrame]) -> Job:
     def follow(spark: SparkSession, a: Namespace) -> None:
-        scoring = (a.model, a.threshold) if "model" in a else ()
-        job = job_class(spark, a.output, *scoring)
-        job.start(read(spark, a.feed, a.files_per_batch), a.interval).awaitTermination()
+        settings = {f.name: getattr(a, f.name) for f in fields(job_class) if f.name in a}
+        job = job_class(spark, a.output, **settings)
+        if "records" in a:
+            job.start_from(a.records)
+        job.follow(read(spark, a.feed, a.files_per_batch), a.interval)
 
     return follow
 
 
+def _select(_: SparkSession, a: Namespace) -> DataFrame:
+    selection = selection_with_kpis(a.features, a.where)
+    comparison = compare_selection(a.features, a.where, a.compare_by)
+    return store(a.output, selection=selection, comparison=comparison)
+
+
+def _drill(_: SparkSession, a: Namespace) -> DataFrame:
+    groupings = rollup(a.dimensions) if a.hierarchy else None
+    return store(a.output, subtotals=churn_with_subtotals(a.features, a.dimensions, groupings))
+
+
 def _list_queries() -> None:
     for group in GROUPS:
         print(f"\n{group.__doc__.splitlines()[0]}")
@@ -148,9 +205,14 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
         ),
     ),
     "select": (
-        "write the customers that meet a filter, with their KPI cards",
-        "features output where",
-        lambda _, a: store(a.output, selection=selection_with_kpis(a.features, a.where)),
+        "write the customers that meet a filter, with their KPI cards and their churn by segment",
+        "features output where compare_by",
+        _select,
+    ),
+    "drill": (
+        "write churn and revenue by several dimensions, with subtotals",
+        "features output dimensions hierarchy",
+        _drill,
     ),
     "train": (
         "cross-validate candidate models and keep the simplest good one",
@@ -196,16 +258,61 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
         "campaign output control_share seed interventions",
         lambda _, a: export_pilot(a.campaign, a.output, a.control_share, a.seed, a.interventions),
     ),
+    "pilot-lift": (
+        "measure each piloted intervention's retention against its control",
+        "assignment updates output start horizons",
+        lambda _, a: evaluate_pilot(a.assignment, a.updates, a.start, a.output, a.horizons),
+    ),
     "monitor": (
         "judge a saved model by the churn reported after the snapshot",
         "records updates model output threshold",
         lambda _, a: monitor_model(a.records, a.updates, a.model, a.output, a.threshold),
     ),
+    "drift": (
+        "measure how far the submitted records have moved from the snapshot",
+        "records requests output",
+        lambda _, a: monitor_inputs(a.records, a.requests, a.output),
+    ),
+    "recalibrate": (
+        "correct a saved model by the churn reported since, and rescore",
+        "records updates model output threshold",
+        lambda _, a: recalibrate_model(a.records, a.updates, a.model, a.output, a.threshold),
+    ),
     "decide": (
         "select campaign customers under a budget and a capacity",
         f"campaign output contacts {_POLICY}",
         lambda _, a: retention.export_action_plan(a.campaign, a.output, _policy(a), a.contacts),
     ),
+    "sensitivity": (
+        "show a policy's selection under lower and higher save rates",
+        f"campaign {_POLICY}",
+        lambda _, a: save_rate_sensitivity(a.campaign, _policy(a)),
+    ),
+    "history": (
+        "write every customer's dated versions",
+        "records updates output",
+        lambda _, a: export_history(a.records, a.updates, a.output),
+    ),
+    "revenue": (
+        "explain each month's change in recurring revenue",
+        "records updates output",
+        lambda _, a: export_revenue_bridge(a.records, a.updates, a.output),
+    ),
+    "point-in-time": (
+        "compare each scoring request with the record in force at the time",
+        "requests records updates model output",
+        lambda _, a: store(
+            a.output, compared=requests_against_records(a.requests, a.records, a.updates, a.model)
+        ),
+    ),
+    "lookback": (
+        "find the warnings that came before each reported churn",
+        "updates requests model output threshold period",
+        lambda _, a: store(
+            a.output,
+            warnings=warnings_before_churn(a.updates, a.requests, a.model, a.threshold, a.period),
+        ),
+    ),
     "merge": (
         "upsert changed records into a stored copy of the snapshot",
         "records updates output",
@@ -221,6 +328,21 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
         f"feed model output threshold {_STREAM}",
         _stream(DailyRiskMonitor, read_requests),
     ),
+    "stream-sliding-risk": (
+        "close sliding windows of risk and set late requests aside",
+        f"feed model output threshold window_days allowed_delay max_disorder {_STREAM}",
+        _stream(SlidingRiskMonitor, read_requests),
+    ),
+    "stream-sessions": (
+        "group each customer's requests into sessions",
+        f"feed model output gap {_STREAM}",
+        _stream(SessionTracking, read_requests),
+    ),
+    "stream-alerts": (
+        "alert when customers enter or leave high risk, or are overdue",
+        f"feed records model output threshold overdue_after {_STREAM}",
+        _stream(RiskAlerting, read_updates),
+    ),
     "stream-rescore": (
         "keep customers' scores in step with their changed records",
         f"feed model output threshold {_STREAM}",

@@ -121,22 +121,38 @@ def filter_kpis(features: DataFrame, conditions: DataFrame) -> DataFrame:
     )
 
 
-def compare_within_filters(
-    features: DataFrame, conditions: DataFrame, dimensions: Sequence[str] = COMPARISON_DIMENSIONS
-) -> DataFrame:
-    """For every saved filter and dimension, its customers' segments ranked by churn rate."""
-    cells = features.groupBy(*dict.fromkeys([*FILTER_FIELDS, *dimensions])).agg(
-        *named(size="count(*)", churned="sum(churn_flag)")
-    )
+def _rank_segments(cells: DataFrame, dimensions: Sequence[str], within: Sequence[str]) -> DataFrame:
     segments = group_by_each(
-        _match(cells, _definitions(conditions)),
+        cells,
         dimensions,
         "string",
         named(customers="sum(size)", churn_rate="sum(churned) / sum(size)"),
         name="dimension",
         value="segment",
-        within=["filter_id"],
+        within=within,
     ).where("segment IS NOT NULL")
     order = [F.desc("churn_rate"), "segment"]
-    ranked = row_numbers(segments, order, "rate_rank", ["filter_id", "dimension"])
+    ranked = row_numbers(segments, order, "rate_rank", [*within, "dimension"])
     return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int"))
+
+
+def compare_selection(
+    features: DataFrame,
+    choices: Mapping[str, Sequence[Scalar]],
+    dimensions: Sequence[str] = COMPARISON_DIMENSIONS,
+) -> DataFrame:
+    """For each dimension, the segments of one ad-hoc filter's customers, ranked by churn rate."""
+    require_columns(features, dimensions, "the comparison")
+    selected = select_customers(features, choices)
+    cells = selected.select(*dimensions, *named(size="1", churned="churn_flag"))
+    return _rank_segments(cells, dimensions, [])
+
+
+def compare_within_filters(
+    features: DataFrame, conditions: DataFrame, dimensions: Sequence[str] = COMPARISON_DIMENSIONS
+) -> DataFrame:
+    """For every saved filter and dimension, its customers' segments ranked by churn rate."""
+    cells = features.groupBy(*dict.fromkeys([*FILTER_FIELDS, *dimensions])).agg(
+        *named(size="count(*)", churned="sum(churn_flag)")
+    )
+    return _rank_segments(_match(cells, _definitions(conditions)), dimensions, ["filter_id"])

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import filters, profiles
+from stayscope.operators.drilldown import churn_with_subtotals
 from stayscope.operators.features import TENURE_BANDS
 from stayscope.plans.dashboard import refresh_dashboard
 from stayscope.queries import inputs
@@ -132,3 +133,8 @@ def adhoc_customer_selection(
 ) -> DataFrame:
     """The customers that meet a filter on any feature columns, with the selection's KPI cards."""
     return filters.selection_with_kpis(inputs.features(spark, data_dir), choices)
+
+
+def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn and active revenue by contract, internet type and tenure, with every subtotal."""
+    return churn_with_subtotals(inputs.features(spark, data_dir))

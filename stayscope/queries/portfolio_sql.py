@@ -139,3 +139,12 @@ SELECT customer_id, churn_flag, tenure_in_months, monthly_charge, count(*) OVER
 FROM {FEATURES}
 WHERE contract = 'Month-to-Month' AND internet_type = 'Fiber Optic' AND premium_tech_support = 'No'
 """
+
+CHURN_CUBE = f"""
+SELECT grouping(contract, internet_type, tenure_group)::INT AS subtotal_level,
+    contract, internet_type, tenure_group, count(*) AS customers,
+    sum(churn_flag)::BIGINT AS churned_customers, sum(active_flag)::BIGINT AS active_customers,
+    avg(churn_flag) AS churn_rate,
+    coalesce(sum(monthly_charge) FILTER (active_flag = 1), 0) AS active_monthly_charge
+FROM {FEATURES} GROUP BY CUBE (contract, internet_type, tenure_group) HAVING count(*) > 0
+"""
