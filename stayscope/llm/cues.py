@@ -23,8 +23,9 @@ ship_with_tasks(__name__)
 
 # The first so many bytes of a longer word stand for a stem with any ending.
 STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
-# A cue occurs in this many different examples, with at least this log-likelihood ratio.
+# A cue occurs in this number and share of the different examples, with this log-likelihood ratio.
 MIN_EXAMPLES = 2
+MIN_SHARE = 0.002
 MIN_EVIDENCE = 4.0
 NOMINATIONS = 8
 # A cue's strength is the root of its rate per ``RATE_WORDS`` words. Texts count as no shorter and
@@ -87,9 +88,9 @@ def _with_corpus_counts(wanted: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add to the ``wanted`` features the exact number of ``texts`` that hold each."""
     bitmap = corpus.sparkSession.sparkContext.broadcast(_bitmap(wanted))
 
-    def added_up(pending: list[pa.Table]) -> list[pa.RecordBatch]:
+    def added_up(pending: list[pa.Table]) -> pa.Table:
         grouped = pa.concat_tables(pending).group_by("feature", use_threads=False)
-        return grouped.aggregate([("n", "sum")]).to_batches()
+        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         screen, pending = as_bits(bitmap.value).ravel().view(np.bool_), []
@@ -99,13 +100,14 @@ def _with_corpus_counts(wanted: DataFrame, corpus: DataFrame) -> DataFrame:
             counts = np.diff(starts, append=len(features))
             pending.append(pa.table({"feature": features[starts], "n": counts}))
             if sum(map(len, pending)) >= _PENDING_COUNTS:
-                yield from added_up(pending)
-                pending.clear()
+                pending = [added_up(pending)]
+            if 2 * len(pending[0]) >= _PENDING_COUNTS:
+                yield from pending.pop(0).to_batches()
         if pending:
-            yield from added_up(pending)
+            yield from added_up(pending).to_batches()
 
-    partial = corpus.select("text").mapInArrow(count_partition, "feature long, n_sum long")
-    return wanted.join(partial.groupBy("feature").agg(*named(texts="sum(n_sum)")), "feature")
+    partial = corpus.select("text").mapInArrow(count_partition, "feature long, n long")
+    return wanted.join(partial.groupBy("feature").agg(*named(texts="sum(n)")), "feature")
 
 
 def find_cues(
@@ -123,7 +125,8 @@ def find_cues(
     distinct = materialize(examples.groupBy("text").agg(*named(copies="count(*)")))
     held = distinct.select(F.xxhash64("text").alias("example"), "copies", features)
     support = held.groupBy("feature").agg(*named(examples="sum(copies)", different="count(*)"))
-    supported = materialize(support.where(F.col("different") >= MIN_EXAMPLES))
+    needed = max(MIN_EXAMPLES, MIN_SHARE * distinct.count())
+    supported = materialize(support.where(F.col("different") >= needed))
 
     surplus_rate = example_rate * (1 / prior - 1)
     evidence = F.col("examples") * -math.log(prior) - F.col("texts") * surplus_rate
