@@ -1,8 +1,9 @@
 """Splitting Arrow batches of text into hashed words without a Python loop over the words."""
 
+import re
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,11 @@ ship_with_tasks(__name__)
 PIECE_BYTES = 1 << 18
 PIECE_ROWS = 1 << 12
 
+# The scripts that are written without spaces between their words.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+
+_UNSPACED = "[" + "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS) + r"]\pM*"
+_SPACE = re.compile(rb"\s")
 _NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 _IN_TERM = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -46,25 +52,59 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
         start += count
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """The column that ``function``, which maps texts to as many values, makes of ``text``."""
+def between_words(content: bytes) -> Iterator[bytes]:
+    """A text in consecutive parts, each ending at the first white space after ``PIECE_BYTES``."""
+    start = 0
+    while space := _SPACE.search(content, start + PIECE_BYTES):
+        yield content[start : space.end()]
+        start = space.end()
+    yield content[start:]
+
+
+def slices(piece: pa.Array) -> Iterator[pa.Array]:
+    """A piece as it is, unless it is one long text: then that text, cut ``between_words``."""
+    if len(piece) > 1:
+        return iter([piece])
+    return (pa.array([part], pa.string()) for part in between_words(text_bytes(piece)[0]))
+
+
+def pieces_with(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """The ``pieces`` of some texts, each followed by the same rows of the other arrays."""
+    start = 0
+    for piece in pieces(texts):
+        yield piece, *(other.slice(start, len(piece)) for other in others)
+        start += len(piece)
+
+
+def per_text(
+    function: Callable[..., pa.Array], returns: str, text: Column, *others: Column
+) -> Column:
+    """The column that ``function``, which maps texts to as many values, makes of ``text``.
+
+    The function is also given the same rows of any other columns.
+    """
 
     @F.arrow_udf(returns)
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(piece) for piece in pieces(texts)])
+    def in_pieces(*arrays: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(*piece) for piece in pieces_with(*arrays)])
 
-    return in_pieces(F.make_valid_utf8(text.cast("string")))
+    return in_pieces(F.make_valid_utf8(text.cast("string")), *others)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, as byte ranges of ``data``; text ``i`` has ``counts[i]`` of them."""
+    """The words of some texts, as byte ranges of ``data``; text ``i`` has ``counts[i]`` of them.
+
+    A later passage of a long text knows how many words and characters come before it.
+    """
 
     data: bytes
     text_bounds: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     counts: np.ndarray
+    words_before: int = 0
+    characters_before: int = 0
 
     @classmethod
     def verbatim(cls, texts: pa.Array) -> "Words":
@@ -77,6 +117,11 @@ class Words:
         plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
         return cls._split(pc.utf8_lower(plain), _IN_TERM)
 
+    @classmethod
+    def segmented(cls, texts: pa.Array) -> "Words":
+        """Like ``normalised``, but each character of the ``UNSPACED_SCRIPTS`` is a word."""
+        return cls.normalised(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
     @classmethod
     def _split(cls, texts: pa.Array, in_word: bytes) -> "Words":
         data, text_bounds = text_bytes(pc.binary_join_element_wise(texts, "", " "))
@@ -110,3 +155,23 @@ class Words:
         """The first word of every run of ``size`` words within a text, and the runs per text."""
         counts = np.maximum(self.counts - size + 1, 0)
         return ranges(self.bounds[:-1], counts), counts
+
+
+def passages(piece: pa.Array, split: Callable[[pa.Array], Words], overlap: int) -> Iterator[Words]:
+    """The words of a piece, and of one long text in passages that share ``overlap`` words.
+
+    Any run of up to that many words thus lies whole in a passage, however long the text is.
+    """
+    parts = slices(piece)
+    words = split(next(parts))
+    for part in parts:
+        done = max(len(words.starts) - overlap, 0)
+        if done:
+            yield words
+        cut = words.starts[done - 1] + words.lengths[done - 1] if done else 0
+        words = replace(
+            split(pa.array([words.data[cut:-1].decode() + part[0].as_py()])),
+            words_before=words.words_before + done,
+            characters_before=words.characters_before + len(words.data[:cut].decode()),
+        )
+    yield words
