@@ -3,13 +3,15 @@
 A window as long as an item matches it if their SimHash fingerprints lie within a radius and the
 weighted Jaccard similarity of their word shingles reaches a threshold. Fingerprints are looked up
 by multi-index hashing (Norouzi et al., 2012), which misses none within the radius. A text that is
-shorter than an item is compared with it as a single window.
+shorter than an item is compared with it as a single window, and an item that is shorter than a
+shingle is its own shingle.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ from stayscope.llm.arrays import (
     run_hashes,
     running_total,
 )
-from stayscope.llm.frames import WithCode, document_key, filter_by_keys
-from stayscope.llm.words import Words, per_text, pieces
+from stayscope.llm.frames import WithCode, document_key, filter_by_keys, stored_for_join
+from stayscope.llm.words import Words, passages, per_text, pieces, pieces_with
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
@@ -35,7 +37,7 @@ ship_with_tasks(__name__)
 
 INDEX_BYTES = 64 << 20
 # The lowest bit and the width of each Hamming block of a fingerprint.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 
 # A screen takes 32 MB, and mistakes one shingle in 10,000 for one of 200,000 short items.
 SCREEN_BITS = 28
@@ -46,16 +48,28 @@ _SHINGLES_AT_ONCE = 1 << 19
 _MATCH_FIELDS = "item_id long, start_word long, end_word long, distance long, similarity double"
 
 
+class Match(NamedTuple):
+    """A window of the numbered ``text`` that matches an item."""
+
+    text: int
+    item_id: int
+    start_word: int
+    end_word: int
+    distance: int
+    similarity: float
+
+
 @dataclass(frozen=True)
 class Matching:
     """What counts as a match. Case and punctuation are ignored, and a shingle weighs its bytes.
 
-    At a similarity of 0.8 fingerprints differ in about 10 bits, and in 14 or fewer 95% of the time.
+    A changed word spoils every shingle that holds it; the defaults let an item of 15 words survive
+    that. The radius holds about 80% of the windows at a similarity of 0.6, and 99% of those at 0.8.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 14
+    shingle_words: int = 3
+    min_similarity: float = 0.6
+    radius: int = 17
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0:
@@ -73,9 +87,20 @@ class Matching:
         return running_total(weights * (1000 * known - int(1000 * self.min_similarity)))
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([Words.segmented(piece).counts for piece in pieces(texts)])
+
+
+def _by_matching(counts: np.ndarray, matching: Matching) -> Iterator[tuple[Matching, np.ndarray]]:
+    """Group items by their word counts: those too short for ``matching`` must occur verbatim."""
+    sizes = np.minimum(counts, matching.shingle_words)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        own = matching if size == matching.shingle_words else Matching(size, 1.0, 0)
+        yield own, np.flatnonzero(sizes == size)
+
+
+def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the weight of every shingle, text after text, and their number per text."""
-    words = Words.normalised(texts)
     firsts, counts = words.runs(size)
     lengths = running_total(words.lengths)
     weights = lengths[firsts + size] - lengths[firsts]
@@ -96,23 +121,23 @@ def _block_keys(fingerprints: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndar
         yield (sizes * len(BLOCKS) + block) << 16 | fingerprints >> lowest & ((1 << width) - 1)
 
 
-class BenchmarkIndex:
-    """The shingles and fingerprints of some items, filed under their Hamming blocks."""
+class FingerprintIndex:
+    """Items of at least one shingle, with their fingerprints filed under the Hamming blocks."""
 
     def __init__(self, item_ids: np.ndarray, texts: pa.Array, matching: Matching) -> None:
         parts = []
         for piece in pieces(texts):
-            hashes, weights, sizes = _shingles(piece, matching.shingle_words)
+            hashes, weights, sizes = _shingles(Words.segmented(piece), matching.shingle_words)
             bounds = running_total(sizes)
             prints = _fingerprints(hashes, weights, bounds[:-1], bounds[1:])
             parts.append((hashes, weights, sizes, prints))
         self.matching, self.item_ids = matching, item_ids
         self.hashes, self.weights, self.sizes, self.fingerprints = map(np.concatenate, zip(*parts))
         self.firsts = running_total(self.sizes)[:-1]
-        self.window_sizes, of_size = np.unique(self.sizes[self.sizes > 0], return_inverse=True)
+        self.window_sizes, of_size = np.unique(self.sizes, return_inverse=True)
         item_weights = np.diff(running_total(self.weights)[running_total(self.sizes)])
         self.lightest = np.full(len(self.window_sizes), np.iinfo(np.int64).max)
-        np.minimum.at(self.lightest, of_size, item_weights[self.sizes > 0])
+        np.minimum.at(self.lightest, of_size, item_weights)
 
         self.known = np.sort(self.hashes)
         self.maybe_known = np.zeros(1 << _FILTER_BITS, np.bool_)
@@ -137,12 +162,12 @@ class BenchmarkIndex:
         _, distinct = np.unique(pairs[0] * len(self.sizes) + pairs[1], return_index=True)
         return tuple(pairs[:, distinct])
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int, float]]:
-        """The best window per text and item: text, item id, word span, distance and similarity."""
-        hashes, weights, counts = _shingles(texts, self.matching.shingle_words)
-        bounds, known, best = running_total(counts), self._known(hashes), {}
+    def search(self, words: Words) -> Iterator[Match]:
+        """Every matching window of these words, those of an item from left to right."""
+        hashes, weights, counts = _shingles(words, self.matching.shingle_words)
+        bounds, known = running_total(counts), self._known(hashes)
         if not known.any():
-            return iter(())
+            return
         surplus = self.matching.surplus(weights, known)
         batches = chain(self._windows(surplus, bounds), self._whole_texts(surplus, weights, bounds))
         for starts, lengths, sizes in batches:
@@ -154,12 +179,10 @@ class BenchmarkIndex:
             similarities = self._similarities(hashes, weights, starts, lengths, items)
             text = np.searchsorted(bounds, offset, "right") - 1
             for found in np.flatnonzero(similarities >= self.matching.min_similarity):
-                key = (text, self.item_ids[items[found]])
-                if key not in best or similarities[found] > best[key][-1]:
-                    first = starts[found] - bounds[text]
-                    last = first + lengths[found] + self.matching.shingle_words - 1
-                    best[key] = (first, last, distances[found], similarities[found])
-        return (key + window for key, window in best.items())
+                first = words.words_before + starts[found] - bounds[text]
+                last = first + lengths[found] + self.matching.shingle_words - 1
+                item_id = self.item_ids[items[found]]
+                yield Match(text, item_id, first, last, distances[found], similarities[found])
 
     def _known(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each shingle occurs in any item."""
@@ -177,10 +200,10 @@ class BenchmarkIndex:
         highest_after = np.maximum.accumulate(surplus[:0:-1])[::-1]
         coverable = np.flatnonzero(highest_after >= np.minimum.accumulate(surplus[:-1]))
         breaks = np.diff(coverable + np.searchsorted(bounds, coverable, "right")) > 1
-        for stretch in np.split(coverable, np.flatnonzero(breaks) + 1):
+        edges = np.concatenate([[0], np.flatnonzero(breaks) + 1, [len(coverable)]])
+        for number in np.flatnonzero(np.diff(edges) >= self.window_sizes[0]):
+            stretch = coverable[edges[number] : edges[number + 1]]
             sizes = self.window_sizes[self.window_sizes <= len(stretch)]
-            if not len(sizes):
-                continue
             batches = len(stretch) * len(sizes) // _WINDOWS_AT_ONCE + 1
             for starts in np.array_split(stretch, batches):
                 start, size = np.nonzero(starts[:, None] + sizes <= stretch[-1] + 1)
@@ -230,6 +253,28 @@ class BenchmarkIndex:
         return np.concatenate(results)
 
 
+class BenchmarkIndex:
+    """Items of any length: one ``FingerprintIndex`` for each length of shingle that they need."""
+
+    def __init__(self, item_ids: np.ndarray, texts: pa.Array, matching: Matching) -> None:
+        counts = _word_counts(texts)
+        self.longest = counts.max()
+        self.indexes = [
+            FingerprintIndex(item_ids[chosen], texts.take(chosen), own)
+            for own, chosen in _by_matching(counts, matching)
+        ]
+
+    def search(self, texts: pa.Array) -> list[Match]:
+        """The most similar window, the first on ties, per text of a piece and item in it."""
+        best = {}
+        for words in passages(texts, Words.segmented, self.longest):
+            for match in chain.from_iterable(index.search(words) for index in self.indexes):
+                key = (match.text, match.item_id)
+                if key not in best or match.similarity > best[key].similarity:
+                    best[key] = match
+        return list(best.values())
+
+
 class BenchmarkScreen:
     """A Bloom filter of fixed size over the shingles of a benchmark of any size.
 
@@ -238,12 +283,15 @@ class BenchmarkScreen:
     """
 
     def __init__(self, parts: Iterable[pa.Array], matching: Matching) -> None:
-        self.matching, self.shortest = matching, np.iinfo(np.int32).max
         self.bits = np.zeros(1 << (SCREEN_BITS - 3), np.uint8)
-        for texts in parts:
-            for piece in pieces(texts):
-                hashes, _, sizes = _shingles(piece, matching.shingle_words)
-                self.shortest = sizes[sizes > 0].min(initial=self.shortest)
+        self.longest, self.fewest_shingles = 0, {}
+        for piece in chain.from_iterable(map(pieces, parts)):
+            counts = _word_counts(piece)
+            self.longest = max(self.longest, counts.max())
+            for own, chosen in _by_matching(counts, matching):
+                hashes, _, sizes = _shingles(Words.segmented(piece.take(chosen)), own.shingle_words)
+                fewest = self.fewest_shingles.get(own, sizes[0])
+                self.fewest_shingles[own] = sizes.min(initial=fewest)
                 for _ in range(_SCREEN_PROBES):
                     hashes = mix(hashes + GOLDEN)
                     np.bitwise_or.at(self.bits, *self._places(hashes))
@@ -252,22 +300,29 @@ class BenchmarkScreen:
         """The byte of the filter that each hash falls in, and its bit there."""
         return (hashes >> 3) % len(self.bits), (1 << (hashes & 7)).astype(np.uint8)
 
-    def suspects(self, texts: pa.Array) -> pa.Array:
-        """Whether each text may contain an item."""
-        hashes, weights, counts = _shingles(texts, self.matching.shingle_words)
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each shingle may occur in an item."""
         known = np.ones(len(hashes), np.bool_)
         for _ in range(_SCREEN_PROBES):
             hashes = mix(hashes + GOLDEN)
             byte, bit = self._places(hashes)
             present = self.bits[byte] & bit != 0
             known[known], hashes = present, hashes[present]
-        surplus, bounds = self.matching.surplus(weights, known), running_total(counts)
+        return known
+
+    def suspects(self, texts: pa.Array) -> pa.Array:
+        """Whether each text of a piece may contain an item."""
         suspect = np.zeros(len(texts), np.bool_)
-        for text in np.unique(owners(counts)[known]):
-            own = surplus[bounds[text] : bounds[text + 1] + 1]
-            shortest = min(self.shortest, counts[text])
-            lowest_before = np.minimum.accumulate(own)[:-shortest]
-            suspect[text] = (own[shortest:] >= lowest_before).any()
+        for words in passages(texts, Words.segmented, self.longest):
+            for matching, fewest in self.fewest_shingles.items():
+                hashes, weights, counts = _shingles(words, matching.shingle_words)
+                known = self._known(hashes)
+                surplus, bounds = matching.surplus(weights, known), running_total(counts)
+                for text in np.unique(owners(counts)[known]):
+                    own = surplus[bounds[text] : bounds[text + 1] + 1]
+                    shortest = min(fewest, counts[text])
+                    lowest_before = np.minimum.accumulate(own)[:-shortest]
+                    suspect[text] |= (own[shortest:] >= lowest_before).any()
         return pa.array(suspect)
 
 
@@ -301,12 +356,10 @@ def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["id"]
-            for piece in pieces(batch["text"]):
-                if found := list(index.value.search(piece)):
+            for piece, ids in pieces_with(batch["text"], batch["id"]):
+                if found := index.value.search(piece):
                     rows, *columns = map(np.array, zip(*found))
                     yield pa.record_batch([ids.take(rows), *columns], names)
-                ids = ids[len(piece) :]
 
     matches = materialize(texts.mapInArrow(search, _match_schema(texts)))
     index.unpersist()
@@ -342,31 +395,48 @@ def find_benchmark_items(
     """One row per document and item of ``benchmark`` (``item_id, text``) that it contains.
 
     The row describes the most similar window, the first on ties: ``start_word``, ``end_word``,
-    Hamming ``distance`` and ``similarity``. Null texts, items without an id and anything shorter
-    than one shingle match nothing. Repeated items count once, repeated documents each get their
-    rows, and other columns are ignored. Texts are not shuffled: the benchmark is measured and
-    broadcast in parts of about ``INDEX_BYTES``. The corpus is scanned once however many parts there
-    are, because several parts search only the texts that a ``BenchmarkScreen`` cannot clear.
+    Hamming ``distance`` and ``similarity``. In scripts without spaces a character counts as a word.
+    A verbatim item is always found, however short, so leave bare answers like "yes" out.
+
+    Texts and items without words, and items without an id, match nothing, and an empty table gives
+    no rows. Repeated items count once, repeated documents each get their rows, and other columns
+    are ignored. A long text is searched in overlapping passages, at twice its size in memory.
+
+    Texts are not shuffled: the benchmark is measured and broadcast in parts of about
+    ``INDEX_BYTES``. The corpus is scanned once however many parts there are, because several parts
+    search only the texts that a ``BenchmarkScreen`` cannot clear.
     """
     texts = documents.select(documents[id_col].cast("long"), documents[text_col])
     return _matches(texts, benchmark, matching).withColumnRenamed("id", id_col)
 
 
 def contamination_report(
-    documents: DataFrame, matches: DataFrame, id_col: str = "doc_id"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Per row: ``contaminated``, ``n_items``, and the closest ``item_id`` with its ``similarity``.
 
-    Ties go to the smallest item id. Clean rows, and rows without an id, have nulls for the item.
+    Ties go to the smallest item id, and clean rows have nulls for the item. Each row is judged by
+    its own text, also if its id is null or shared with another text.
     """
-    by_document = matches.groupBy(id_col).agg(
+    key = document_key(documents[id_col], documents[text_col])
+    matches = _matches(documents.select(key, documents[text_col]), benchmark, matching)
+    by_document = matches.groupBy("id").agg(
         F.count_distinct("item_id").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
         F.max("similarity").alias("similarity"),
     )
-    joined = documents.select(id_col).join(by_document, id_col, "left").fillna({"n_items": 0})
-    contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return joined.select(id_col, contaminated, "n_items", "item_id", "similarity")
+    rows = documents.select(key.alias("id"), documents[id_col].alias("given_id"))
+    return rows.join(stored_for_join(by_document, F.lit(96)), "id", "left").select(
+        F.col("given_id").alias(id_col),
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        "item_id",
+        "similarity",
+    )
 
 
 def decontaminate(

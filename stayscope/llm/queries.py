@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.llm.decontamination import contamination_report, find_benchmark_items
+from stayscope.llm.decontamination import contamination_report
 from stayscope.llm.embeddings import near_duplicate_vectors
 from stayscope.llm.language import fit_language_model
 from stayscope.llm.licenses import scan_licenses, strictest_family
@@ -90,15 +90,25 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document contains a benchmark item, and the closest one if so."""
     documents = read_table(spark, data_dir, "documents")
-    matches = find_benchmark_items(documents, read_table(spark, data_dir, "benchmark"))
-    return contamination_report(documents, matches)
+    return contamination_report(documents, read_table(spark, data_dir, "benchmark"))
 
 
-def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Half of all tokens, with even sources, flattened languages and an unchanged mix of topics."""
-    documents = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
-    drawn = fit_mixture(documents).sample(documents)
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+def balanced_mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents drawn for a balanced mix, with its ``residual``, and the mix's margins."""
+    labelled = fit_topics(documents).label(documents)
+    mixture = fit_mixture(labelled)
+    return mixture.sample(labelled).withColumn("residual", F.lit(mixture.residual)), mixture.margins
+
+
+def balanced_sample(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Half of all tokens, with even sources, flattened languages and an unchanged mix of topics.
+
+    With a ``report_dir``, the targets and what they came to are published as ``mixing_margins``.
+    """
+    drawn, margins = balanced_mix(read_table(spark, data_dir, "documents"))
+    if report_dir:
+        publish(report_dir, parquet={"mixing_margins": margins})
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "residual")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

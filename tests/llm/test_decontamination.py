@@ -12,10 +12,12 @@ import pyarrow as pa
 import pytest
 
 from stayscope.llm import decontamination
+from stayscope.llm import words as splitting
 from stayscope.llm.arrays import as_bits, run_hashes
 from stayscope.llm.decontamination import (
     BenchmarkIndex,
     BenchmarkScreen,
+    FingerprintIndex,
     Matching,
     contamination_report,
     decontaminate,
@@ -51,7 +53,9 @@ def compare(window, item):
     return (left != right).sum(), (bags[0] & bags[1]).total() / (bags[0] | bags[1]).total()
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(2, 0.5, 11), Matching(1, 0.7, 7)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(5, 0.8, 14), Matching(2, 0.5, 11), Matching(1, 0.7, 7)]
+)
 def test_the_search_equals_fingerprinting_and_comparing_every_window(matching):
     rng = random.Random(11)
     items = [prose(rng, size) for size in (5, 9, 30, 30, 70)] + ["la li " * 8]
@@ -99,10 +103,10 @@ def test_the_screen_clears_clean_texts_until_it_is_full(monkeypatch, bits, doubt
     rng = random.Random(14)
     item = prose(rng, 40)
     fragment = " ".join([prose(rng, 50), *item.split()[:12], prose(rng, 50)])
-    texts = pa.array(["", "ka", item, f"{prose(rng, 500)} {item}", prose(rng, 500), fragment])
-    screen = BenchmarkScreen([pa.array([item, "ka lo"])], Matching())
+    texts = pa.array(["", "two", item, f"{prose(rng, 500)} {item}", prose(rng, 500), fragment])
+    screen = BenchmarkScreen([pa.array([item, "two words"])], Matching())
     assert screen.suspects(texts).to_pylist() == [False, False, True, True, doubted, doubted]
-    assert not any(BenchmarkScreen([pa.array(["ka"])], Matching()).suspects(texts).to_pylist())
+    assert not any(BenchmarkScreen([pa.array(["?!"])], Matching()).suspects(texts).to_pylist())
 
 
 def test_a_benchmark_in_many_parts_costs_one_scan_of_the_corpus(spark, monkeypatch):
@@ -125,13 +129,13 @@ def test_a_benchmark_in_many_parts_costs_one_scan_of_the_corpus(spark, monkeypat
 @pytest.mark.parametrize("radius", [0, 4, 9, 14])
 def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
     rng = random.Random(12)
-    index = BenchmarkIndex(np.arange(1), pa.array([prose(rng, 20)]), Matching(radius=radius))
+    index = FingerprintIndex(np.arange(1), pa.array([prose(rng, 20)]), Matching(radius=radius))
     flips = [
         sum(1 << bit for bit in rng.sample(range(64), radius + rng.randrange(2)))
         for _ in range(5000)
     ]
     prints = np.array(flips, np.uint64).view(np.int64) ^ index.fingerprints[0]
-    windows, _, _ = index.within_radius(prints, np.full(len(flips), 16))
+    windows, _, _ = index.within_radius(prints, np.full(len(flips), 18))
     assert windows.tolist() == [at for at, flip in enumerate(flips) if flip.bit_count() <= radius]
 
 
@@ -140,7 +144,7 @@ def test_odd_rows_with_the_benchmark_in_one_part_or_many(spark, monkeypatch, ind
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
     rng = random.Random(13)
     first, second = prose(rng, 20), prose(rng, 40)
-    items = [(1, first), (1, first), (2, second), (0, second), (3, None), (4, "ka"), (None, first)]
+    items = [(1, first), (1, first), (2, second), (0, second), (3, None), (4, "?!"), (None, first)]
     halves = first.split()[:10], first.split()[10:]
     texts = [
         None, "", *map(" ".join, halves), f"{prose(rng, 100_000)} {first}", f"{second} {second}"
@@ -156,8 +160,13 @@ def test_odd_rows_with_the_benchmark_in_one_part_or_many(spark, monkeypatch, ind
         (5, 2, 0, 40, 0, 1.0),
         *[(6, 1, 0, 20, 0, 1.0)] * 2,
     ]
-    report = contamination_report(documents, matches).where("doc_id IN (3, 5)")
-    assert sorted(report.collect()) == [(3, False, 0, None, None), (5, True, 2, 0, 1.0)]
+    assert contamination_report(documents, benchmark).orderBy("doc_id").collect() == [
+        (None, True, 1, 1, 1.0),
+        *[(number, False, 0, None, None) for number in range(4)],
+        (4, True, 1, 1, 1.0),
+        (5, True, 2, 0, 1.0),
+        *[(6, True, 1, 1, 1.0)] * 2,
+    ]
     kept = decontaminate(documents, benchmark).orderBy("doc_id")
     assert [row.doc_id for row in kept.collect()] == [0, 1, 2, 3]
 
@@ -167,10 +176,10 @@ def test_a_text_shorter_than_an_item_is_compared_as_a_whole(spark, monkeypatch,
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
     words = [f"w{number:02}" for number in range(41)]
     benchmark = table(spark, [(size, " ".join(words[:size])) for size in (40, 41)], ITEMS)
-    documents = table(spark, [(size, " ".join(words[:size])) for size in (4, 32, 39)])
+    documents = table(spark, [(size, " ".join(words[:size])) for size in (2, 24, 39)])
     matches = find_benchmark_items(documents, benchmark).drop("distance")
-    assert sorted(matches.collect()) == [(39, 40, 0, 39, 35 / 36), (39, 41, 0, 39, 35 / 37)]
-    assert sorted(row.doc_id for row in decontaminate(documents, benchmark).collect()) == [4, 32]
+    assert sorted(matches.collect()) == [(39, 40, 0, 39, 37 / 38), (39, 41, 0, 39, 37 / 39)]
+    assert sorted(row.doc_id for row in decontaminate(documents, benchmark).collect()) == [2, 24]
 
 
 def test_a_row_is_dropped_for_its_own_text_whatever_its_id(spark):
@@ -189,10 +198,10 @@ def test_a_broadcast_index_works_in_a_process_without_the_package():
     subprocess.run([sys.executable, "-c", search], input=pickle.dumps(WithCode(index)), check=True)
 
 
-def test_empty_tables_and_items_too_short_to_match(spark):
+def test_empty_tables_and_items_without_words(spark):
     documents = table(spark, [(1, "ka lo mi ka lo mi")])
     assert decontaminate(documents, table(spark, [], ITEMS)).count() == 1
-    assert decontaminate(documents, table(spark, [(1, "ka lo"), (2, "")], ITEMS)).count() == 1
+    assert decontaminate(documents, table(spark, [(1, "?!"), (2, "")], ITEMS)).count() == 1
     assert decontaminate(table(spark, []), table(spark, [(1, "a b c d e")], ITEMS)).count() == 0
 
 
@@ -211,3 +220,63 @@ def test_every_quoted_item_is_reported_and_little_else(spark, data_dir):
         row.doc_id for row in benchmark_contamination(spark, data_dir).collect() if row.contaminated
     }
     assert quoting and quoting <= flagged and len(flagged) <= 1.1 * len(quoting)
+
+
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 10_000])
+def test_short_items_and_scripts_without_spaces_are_found(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    exam = "一个长方形的周长是二十四厘米，宽是五厘米，它的面积是多少？"
+    items = ["Who wrote Moby Dick?", "Define osmosis", "Xylophone", exam, "แมวมีกี่ขา"]
+    expected = {
+        "Who wrote Moby Dick?": 0,
+        "First, DEFINE osmosis. Then rest.": 1,
+        "a xylophone": 2,
+        f"今天的作业如下{exam}请大家完成": 3,
+        exam.replace("五", "六"): 3,
+        "คำถามคือแมวมีกี่ขาครับ": 4,
+        "Who wrote this? Define it, or osmosis and xylophones": None,
+        "一个长方形很好看": None,
+    }
+    report = contamination_report(
+        table(spark, enumerate(expected)), table(spark, enumerate(items), ITEMS)
+    )
+    assert [row.item_id for row in sorted(report.collect())] == list(expected.values())
+
+
+def test_items_across_the_cuts_of_a_long_text_are_found(monkeypatch):
+    rng = random.Random(16)
+    items = [prose(rng, size) for size in (2, 12, 40, 90)]
+    index = BenchmarkIndex(np.arange(4), pa.array(items), Matching())
+    texts = pa.array([" ".join(f"{prose(rng, 300)} {item}" for item in items)])
+    whole = sorted(index.search(texts))
+    monkeypatch.setattr(splitting, "PIECE_BYTES", 50)
+    assert sorted(index.search(texts)) == whole and len(whole) == 4
+    assert BenchmarkScreen([pa.array(items[3:])], Matching()).suspects(texts)[0].as_py()
+
+
+def best_similarity(text, item, size):
+    """The highest weighted Jaccard similarity of any window, without fingerprints or radius."""
+
+    def bag(words):
+        runs = Counter(zip(*(words[skip:] for skip in range(size))))
+        return Counter({run: n * len("".join(run).encode()) for run, n in runs.items()})
+
+    wanted = bag(item)
+    windows = (bag(text[at : at + len(item)]) for at in range(len(text) - len(item) + 1))
+    return max((window & wanted).total() / (window | wanted).total() for window in windows)
+
+
+@pytest.mark.parametrize("removed, added", [(1, 1), (0, 1), (1, 0)])
+def test_one_changed_word_hardly_ever_hides_an_item(spark, data_dir, removed, added):
+    rng, matching = random.Random(17), Matching()
+    items = [row.text for row in read_table(spark, data_dir, "benchmark").collect()]
+    texts, similar = [], set()
+    for number, item in enumerate(re.findall(r"\w+", item.lower()) for item in items):
+        at = rng.randrange(len(item))
+        changed = ["x"] * 4 + item[:at] + ["changed"] * added + item[at + removed :] + ["x"] * 4
+        texts.append(" ".join(changed))
+        if best_similarity(changed, item, matching.shingle_words) >= matching.min_similarity:
+            similar.add((number, number))
+    index = BenchmarkIndex(np.arange(len(items)), pa.array(items), matching)
+    found = {(match.text, match.item_id) for match in index.search(pa.array(texts))}
+    assert found <= similar and len(found) >= 0.95 * len(items)
