@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,28 +10,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.functions.sql import literal, named
+from stayscope.llm.arrays import as_lists, ranges, running_total
 from stayscope.llm.frames import WithCode, with_fields
 from stayscope.llm.words import per_text, pieces, text_bytes
 from stayscope.session import ship_with_tasks
-from stayscope.storage import staged
+from stayscope.storage import materialize, staged
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-MODEL_BYTES = 128 << 20
+MODEL_BYTES = 256 << 20
 # A task hands its counts on once they take this much, however many labels it meets.
 COUNT_BYTES = 64 << 20
+CHARACTERS_AT_ONCE = 1 << 19
+CELLS_AT_ONCE = 1 << 20
 
+_CELL_BYTES = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_STORED = pa.schema(
-    {
-        "lang": pa.string(),
-        "longest": pa.int32(),
-        "bits": pa.int32(),
-        "log_prior": pa.float64(),
-        "log_probabilities": pa.list_(pa.float32()),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -45,60 +41,113 @@ class NGrams:
         if self.longest < 1 or not 1 <= self.bits <= 20:
             raise ValueError("n-grams need a length of at least 1 and 1 to 20 hash bits")
 
-    def fitting(self, languages: int) -> "NGrams":
-        """These n-grams with as many of their bits as keep a model within ``MODEL_BYTES``."""
-        buckets = MODEL_BYTES // (4 * max(languages, 1))
-        return NGrams(self.longest, min(self.bits, buckets.bit_length() - 1))
-
-    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse count matrix of a piece of texts, as rows, buckets and counts."""
+    def count(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sparse matrices of rows, buckets and counts that add up to those of a piece of texts."""
         padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
-        chars = np.frombuffer(text_bytes(padded)[0].decode().encode("utf-32-le"), np.uint32)
-        rows = np.repeat(
-            np.arange(len(texts), dtype=np.uint32) << self.bits, pc.utf8_length(padded)
-        )
-        cells, hashes = [], np.ones(len(chars) + 1, np.uint32)
-        for last in range(self.longest):
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ chars[last:]) * _MULTIPLIER
-            in_one_text = rows[: len(hashes)] == rows[last:]
-            cells.append((rows[last:] | (hashes >> (32 - self.bits)))[in_one_text])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return cells >> self.bits, cells & ((1 << self.bits) - 1), counts
+        content = text_bytes(padded)[0].decode()
+        bounds = running_total(pc.utf8_length(padded).to_numpy())
+        numbers = np.arange(len(texts), dtype=np.uint32) << self.bits
+        for start in range(0, len(content), CHARACTERS_AT_ONCE):
+            stretch = content[start : start + CHARACTERS_AT_ONCE + self.longest - 1]
+            chars = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
+            rows = np.repeat(numbers, np.diff(np.clip(bounds - start, 0, len(chars))))
+            cells, hashes = [], np.ones(len(chars) + 1, np.uint32)
+            for last in range(self.longest):
+                hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ chars[last:]) * _MULTIPLIER
+                counted = rows[: len(hashes)] == rows[last:]
+                counted[CHARACTERS_AT_ONCE:] = False
+                cells.append((rows[last:] | (hashes >> (32 - self.bits)))[counted])
+            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+            yield cells >> self.bits, cells & ((1 << self.bits) - 1), counts
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in order, their log priors, and a row of log probabilities for each."""
+    """The languages in order, their log priors, and a sparse matrix of log probabilities.
+
+    A bucket has the log probability ``log_unseen`` in a language that never used it. The entries
+    from ``bounds[b]`` to ``bounds[b + 1]`` give the ``users`` of bucket ``b``, and the ``gains``
+    that it has over that default. A stray label therefore costs only the buckets of its own texts.
+    """
 
     ngrams: NGrams
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    log_unseen: np.ndarray
+    bounds: np.ndarray
+    users: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, ngrams: NGrams, by_language: pa.Table) -> "LanguageModel":
+        """From a table of ``lang, log_prior, log_unseen`` and lists of ``buckets, gains``."""
+        by_language = by_language.sort_by("lang")
+        buckets, gains = (pc.list_flatten(by_language[c]).to_numpy() for c in ("buckets", "gains"))
+        sizes = pc.list_value_length(by_language["buckets"]).to_numpy()
+        order = np.argsort(buckets, kind="stable")
+        return cls(
+            ngrams,
+            by_language["lang"].to_pylist(),
+            by_language["log_prior"].to_numpy(),
+            by_language["log_unseen"].to_numpy(),
+            running_total(np.bincount(buckets, minlength=1 << ngrams.bits)),
+            np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order],
+            gains[order],
+        )
+
+    def by_language(self) -> pa.Table:
+        """The inverse of ``of``."""
+        order = np.argsort(self.users, kind="stable")
+        sizes = np.bincount(self.users, minlength=len(self.languages))
+        buckets = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), np.diff(self.bounds))
+        return pa.table(
+            {
+                "lang": pa.array(self.languages, pa.string()),
+                "log_prior": self.log_priors,
+                "log_unseen": self.log_unseen,
+                "buckets": as_lists(buckets[order], sizes),
+                "gains": as_lists(self.gains[order], sizes),
+            }
+        )
 
     def predict(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its posterior probability ``score`` to every row, from its text.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no
         language was learned. Ties go to the first language. Columns with these two names are
-        replaced; repeated rows are scored alike. The corpus is not shuffled.
+        replaced, repeated rows are scored alike, and an empty table stays empty. A long text is
+        counted in stretches, at a few times its size in memory. The corpus is not shuffled.
         """
         model = documents.sparkSession.sparkContext.broadcast(WithCode(self))
-        prediction = per_text(
-            lambda texts: model.value._classify(texts),
-            "lang_pred string, score double",
-            documents[text_col],
-        )
+        at_once = max(CELLS_AT_ONCE // max(len(self.languages), 1), 1)
+
+        def classify(texts: pa.Array) -> pa.Array:
+            parts = (texts.slice(start, at_once) for start in range(0, len(texts), at_once))
+            return pa.concat_arrays([model.value._classify(part) for part in parts])
+
+        prediction = per_text(classify, "lang_pred string, score double", documents[text_col])
         return with_fields(documents, prediction)
 
+    def _log_joint(self, texts: pa.Array) -> np.ndarray:
+        """Per text and language: the log prior plus the counts times the log probabilities."""
+        joint = np.tile(self.log_priors, (len(texts), 1))
+        for rows, buckets, counts in self.ngrams.count(texts):
+            joint += np.outer(np.bincount(rows, counts, len(texts)), self.log_unseen)
+            firsts = self.bounds[buckets]
+            sizes = self.bounds[buckets + 1] - firsts
+            cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), CELLS_AT_ONCE))
+            for part in map(slice, cuts, [*cuts[1:], None]):
+                entries = ranges(firsts[part], sizes[part])
+                cells = np.repeat(rows[part] * joint.shape[1], sizes[part]) + self.users[entries]
+                gained = np.repeat(counts[part], sizes[part]) * self.gains[entries]
+                joint += np.bincount(cells, gained, joint.size).reshape(joint.shape)
+        return joint
+
     def _classify(self, texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            rows, buckets, counts = self.ngrams.count(texts)
-            joint = self.log_priors + np.column_stack(
-                [np.bincount(rows, counts * row[buckets]) for row in self.log_probabilities]
-            )
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            joint = joint[lettered]
+            joint = self._log_joint(texts)[lettered]
             best[lettered] = joint.argmax(axis=1)
             score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -121,8 +170,8 @@ def _count_by_language(examples: DataFrame, ngrams: NGrams) -> DataFrame:
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
                 for texts in pieces(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    _, buckets, counts = ngrams.count(texts)
-                    np.add.at(totals[language], buckets, counts)
+                    for _, buckets, counts in ngrams.count(texts):
+                        np.add.at(totals[language], buckets, counts)
                     totals[language][-1] += len(texts)
                 if 8 * slots * len(totals) >= COUNT_BYTES:
                     yield from hand_on(totals)
@@ -144,47 +193,41 @@ def fit_language_model(
     Repeated rows count as often as they occur, and an empty table gives a model that knows no
     language. Tasks shuffle only their totals, so a dominant language costs nothing extra.
 
-    A model takes four bytes per language and bucket, and never more than ``MODEL_BYTES``. With more
-    labels than that has room for (256 by default), all are still learned, in fewer buckets.
+    A model takes eight bytes per language and bucket that it uses, so no label changes another's
+    probabilities. Its size is measured before it is fetched, and above ``MODEL_BYTES`` (by default
+    256 languages that use every bucket) the fit fails rather than shrink the model.
     """
     labelled = documents.select(
         F.make_valid_utf8(documents[lang_col].cast("string")).alias("lang"),
         F.make_valid_utf8(documents[text_col].cast("string")).alias("text"),
-    ).where("lang IS NOT NULL")
-    ngrams = ngrams.fitting(labelled.select("lang").distinct().count())
-    by_language = (
-        _count_by_language(labelled.where(F.col("text").rlike(r"\p{L}")), ngrams)
-        .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
-        .select("lang", "cells.bucket", "cells.count")
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = materialize(_count_by_language(labelled, ngrams))
+    if (size := _CELL_BYTES * counts.count()) > MODEL_BYTES:
+        raise ValueError(f"the model would take {size >> 20} MB; use fewer hash bits or labels")
+
+    buckets, alpha = 1 << ngrams.bits, literal(float(smoothing))
+    of_ngrams = f"FILTER (WHERE bucket < {buckets})"
+    cell = f"struct(int(bucket) AS buckets, float(log1p(count / {alpha})) AS gains)"
+    by_language = counts.groupBy("lang").agg(
+        *named(
+            log_prior=f"ln(sum(count) FILTER (WHERE bucket = {buckets}))",
+            log_unseen=f"ln({alpha} / (sum(count) {of_ngrams} + {alpha} * {buckets}))",
+            cells=f"collect_list({cell}) {of_ngrams}",
+        )
     )
-
-    learned = by_language.toArrow().sort_by("lang")
-    log_priors = np.zeros(len(learned))
-    log_probabilities = np.zeros((len(learned), 1 << ngrams.bits), np.float32)
-    for row, (buckets, counts) in enumerate(zip(learned["bucket"], learned["count"])):
-        total = np.bincount(buckets.values, counts.values)
-        smoothed = total[:-1] + smoothing
-        log_priors[row] = np.log(total[-1])
-        log_probabilities[row] = np.log(smoothed / smoothed.sum())
-    return LanguageModel(ngrams, learned["lang"].to_pylist(), log_priors, log_probabilities)
+    lists = by_language.select("lang", "log_prior", "log_unseen", "cells.buckets", "cells.gains")
+    return LanguageModel.of(ngrams, lists.toArrow())
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
     """Publish a model as a Parquet table with one row per language."""
-    settings = ([value] * len(model.languages) for value in astuple(model.ngrams))
-    columns = [model.languages, *settings, model.log_priors, list(model.log_probabilities)]
+    settings = {name: F.lit(value) for name, value in asdict(model.ngrams).items()}
     with staged(spark, path) as folder:
-        spark.createDataFrame(pa.table(columns, schema=_STORED)).write.parquet(folder)
+        spark.createDataFrame(model.by_language()).withColumns(settings).write.parquet(folder)
 
 
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     """A saved model, which predicts exactly as it did when it was fitted."""
-    stored = spark.read.parquet(path).toArrow().sort_by("lang")
-    settings = stored.select(["longest", "bits"]).to_pylist()
-    return LanguageModel(
-        NGrams(**settings[0]) if settings else NGrams(),
-        stored["lang"].to_pylist(),
-        stored["log_prior"].to_numpy(),
-        np.array([row.values.to_numpy() for row in stored["log_probabilities"]]),
-    )
+    stored = spark.read.parquet(path).toArrow()
+    settings = stored.select(["longest", "bits"]).slice(0, 1).to_pylist()
+    return LanguageModel.of(NGrams(**settings[0]) if settings else NGrams(), stored)

@@ -5,15 +5,15 @@ import pickle
 import random
 import subprocess
 import sys
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayscope.llm import language
 from stayscope.llm.frames import WithCode
 from stayscope.llm.language import (
-    LanguageModel,
     NGrams,
     fit_language_model,
     load_language_model,
@@ -40,18 +40,48 @@ def test_held_out_documents_are_recognised(spark, data_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_scores_equal_naive_bayes_on_unhashed_ngrams(spark):
-    examples = [(1, "abab ba", "x"), (2, "Abba", "x"), (3, "bcb 😀c", "y")]
-    model = fit_language_model(table(spark, examples), NGrams(bits=20), smoothing=0.5)
-    text, joint = "ab cb", {}
-    for name in "xy":
-        own = [text for _, text, lang in examples if lang == name]
-        counts = Counter(gram for text in own for gram in ngrams(text))
-        total = counts.total() + 0.5 * 2**20
-        joint[name] = len(own) * math.prod((counts[gram] + 0.5) / total for gram in ngrams(text))
-    row = model.predict(table(spark, [(9, text)])).first()
-    assert row.lang_pred == max(joint, key=joint.get)
-    assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+def naive_bayes(examples, bits):
+    """A function from a text to its language and posterior, counting the n-grams themselves."""
+    counts, texts = defaultdict(Counter), Counter(lang for _, lang in examples)
+    for text, lang in examples:
+        counts[lang].update(ngrams(text))
+
+    def predict(text):
+        joint, own = {}, Counter(ngrams(text))
+        for lang in sorted(texts):
+            total = counts[lang].total() + 0.5 * 2**bits
+            logs = (n * math.log((counts[lang][gram] + 0.5) / total) for gram, n in own.items())
+            joint[lang] = math.log(texts[lang]) + sum(logs)
+        best = max(joint, key=joint.get)
+        return best, 1 / sum(math.exp(value - joint[best]) for value in joint.values())
+
+    return predict
+
+
+def test_scores_equal_naive_bayes_on_unhashed_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language, "CHARACTERS_AT_ONCE", 4)
+    monkeypatch.setattr(language, "CELLS_AT_ONCE", 5)
+    examples = [("abab ba", "x"), ("Abba", "x"), ("bcb 😀c", "y")]
+    model = fit_language_model(table(spark, [(0, *row) for row in examples]), NGrams(bits=20))
+    texts = ["ab cb", "c", "zzz", "😀 bab", "abba cbc baba"]
+    for row in model.predict(table(spark, enumerate(texts))).collect():
+        expected, score = naive_bayes(examples, 20)(row.text)
+        assert (row.lang_pred, row.score) == (expected, pytest.approx(score, rel=1e-4))
+
+
+def test_the_report_equals_naive_bayes_whatever_the_held_out_labels(spark, small_dir, tmp_path):
+    documents = read_table(spark, small_dir, "documents")
+    rows = documents.collect()
+    held_out = [row.doc_id for row in rows if zlib.crc32(b"%d" % row.doc_id) % 4 == 2]
+    relabelled = F.when(F.col("doc_id").isin(held_out), "leaked").otherwise(F.col("lang"))
+    documents.withColumn("lang", relabelled).write.parquet(str(tmp_path / "documents.parquet"))
+
+    predict = naive_bayes([(row.text, row.lang) for row in rows if row.doc_id not in held_out], 17)
+    found = {row.doc_id: row for row in language_predictions(spark, str(tmp_path)).collect()}
+    for row in rows:
+        lang, score = predict(row.text) if any(map(str.isalpha, row.text)) else ("und", 0)
+        expected = (row.doc_id in held_out, lang, pytest.approx(score, abs=0.05))
+        assert found[row.doc_id][1:] == expected
 
 
 def test_odd_rows_ties_and_the_end_of_a_long_text(spark):
@@ -76,22 +106,25 @@ def test_an_empty_table_teaches_nothing(spark):
     assert model.predict(table(spark, [])).collect() == []
 
 
-def test_many_labels_are_all_learned_within_the_size_bound(spark, monkeypatch):
-    monkeypatch.setattr(language, "MODEL_BYTES", 4 << 20)
+def test_thousands_of_stray_labels_leave_the_other_languages_as_they_are(spark):
     rng = random.Random(33)
-    alphabets = {f"l{n}": [chr(0x4E00 + 4 * n + k) for k in range(4)] for n in range(300)}
+    real = [(0, prose(rng, 200), "a"), (0, prose(rng, 200, ["αλ", "φο", "μη"]), "b")]
+    strays = [(0, chr(0x4E00 + n) * 9, f"stray{n}") for n in range(10_000)]
+    alone, among = (fit_language_model(table(spark, rows)) for rows in (real, real + strays))
+    assert among.ngrams == NGrams() and len(among.languages) == 10_002
+    assert among.by_language().slice(0, 2).equals(alone.by_language())
+    predicted = among.predict(table(spark, real + strays[::20])).collect()
+    assert all(row.lang_pred == row.lang for row in predicted)
 
-    def documents(words):
-        return table(spark, [(0, prose(rng, words, own), name) for name, own in alphabets.items()])
 
-    model = fit_language_model(documents(200))
-    assert model.languages == sorted(alphabets)
-    assert 2 << 20 < model.log_probabilities.nbytes <= 4 << 20
-    assert all(row.lang_pred == row.lang for row in model.predict(documents(20)).collect())
+def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="fewer hash bits"):
+        fit_language_model(table(spark, [(1, "ka lo mi ren tu", "kl")]))
 
 
-def test_a_broadcast_model_loads_in_a_process_without_the_package():
-    model = LanguageModel(NGrams(bits=1), ["x"], np.zeros(1), np.zeros((1, 2)))
+def test_a_broadcast_model_loads_in_a_process_without_the_package(spark):
+    model = fit_language_model(table(spark, [(1, "ka", "x")]), NGrams(bits=1))
     load = "import pickle, sys; sys.modules['stayscope'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=pickle.dumps(WithCode(model)), check=True)
 
@@ -102,8 +135,7 @@ def test_counts_that_tasks_hand_on_early_give_the_same_model(spark, monkeypatch)
     whole = fit_language_model(documents, NGrams(bits=10))
     monkeypatch.setattr(language, "COUNT_BYTES", 20_000)
     early = fit_language_model(documents, NGrams(bits=10))
-    assert np.array_equal(early.log_priors, whole.log_priors)
-    assert np.array_equal(early.log_probabilities, whole.log_probabilities)
+    assert early.by_language().equals(whole.by_language())
 
 
 @pytest.mark.parametrize("examples", [[], [(1, "ka lo mi", "kl"), (2, "ren tu vas", "rt")]])
