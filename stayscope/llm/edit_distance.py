@@ -1,12 +1,38 @@
 """Bounded edit distance and its candidate keys, as Spark SQL expressions."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_EDITS = 30
+SIGNATURE_BITS_PER_EDIT = 4
+
+
+@dataclass(frozen=True)
+class Allowance:
+    """One edit per ``chars_per_edit`` characters of the longer text, and ``max_edits`` at most."""
+
+    max_edits: int
+    chars_per_edit: int
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edits <= MAX_EDITS or self.chars_per_edit < 2:
+            raise ValueError(f"allow 0 to {MAX_EDITS} edits, at 2 or more characters for each")
+
+    def as_longer(self, length: Column) -> Column:
+        """The edits allowed between a text of this length and one that is no longer."""
+        return F.least(F.lit(self.max_edits), (length / self.chars_per_edit).cast("int"))
+
+    def as_shorter(self, length: Column) -> Column:
+        """The most edits allowed between a text of this length and any that it can grow into."""
+        return F.least(F.lit(self.max_edits), (length / (self.chars_per_edit - 1)).cast("int"))
+
+    def shortest(self, edits: int) -> int:
+        """The least length at which ``as_shorter`` can reach so many edits."""
+        return edits * (self.chars_per_edit - 1)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,32 +44,69 @@ def _any_bit(*words: Column) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), words)
 
 
-def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
+def segment_keys(text: Column, length: Column, allowance: Allowance) -> Column:
     """Keys of a text's ``max_edits + 1`` own segments, followed by the keys that it probes.
 
     The edits between two texts leave one segment of the shorter intact, and the longer has it
     within a few places of its position. So one's own keys meet the other's keys. A key stands for
-    the indexed length, the segment's number and its characters. The probes are the multi-match-
-    aware selection of Li et al., "Pass-Join" (2011).
+    the indexed length, the segment's number and its characters, and is null where a short text does
+    not need it. The probes are the multi-match-aware selection of Li et al., "Pass-Join" (2011).
     """
-    segments = max_edits + 1
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
         indexed = length.cast("long") - shorter_by
+        segments = allowance.as_shorter(indexed) + 1
         start, end = ((indexed * edge / segments).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(indexed, F.lit(segment), text.substr(start + shift + 1, end - start))
+        edits = max(1, shorter_by, segment + abs(shift - shorter_by))
+        hashed = F.xxhash64(indexed, F.lit(segment), text.substr(start + shift + 1, end - start))
+        return F.when(indexed >= allowance.shortest(edits), hashed)
 
-    own = [(0, segment, 0) for segment in range(segments)]
+    numbers = range(allowance.max_edits + 1)
+    own = [(0, segment, 0) for segment in numbers]
     probes = [
         (shorter_by, segment, shift)
-        for shorter_by in range(segments)
-        for segment in range(segments)
+        for shorter_by in numbers
+        for segment in numbers
         for shift in range(-segment, segment + 1)
-        if abs(shift - shorter_by) <= max_edits - segment and (shorter_by or shift)
+        if segment + abs(shift - shorter_by) <= allowance.max_edits and (shorter_by or shift)
     ]
     return F.array(*(key(*choice) for choice in own + probes))
 
 
+def keys_at_cuts(text: Column, length: Column, cuts: Column, allowance: Allowance) -> Column:
+    """Like ``segment_keys``, for one indexed length whose segments lie between the given ``cuts``.
+
+    The last cut is that length. Each ``key`` says whether its segment was taken ``in_place``.
+    """
+    indexed, keys = F.element_at(cuts, -1), []
+    for segment in range(allowance.max_edits + 1):
+        start, end = cuts[segment], cuts[segment + 1]
+        for shift in range(-segment, segment + 1):
+            reachable = segment + F.abs(length - indexed - shift) <= allowance.as_shorter(indexed)
+            inside = (start + shift >= 0) & (end + shift <= length)
+            hashed = F.xxhash64(F.lit(segment), text.substr(start + shift + 1, end - start))
+            key = F.struct(hashed.alias("key"), F.lit(shift == 0).alias("in_place"))
+            keys.append(F.when(reachable & inside, key))
+    return F.array_compact(F.array(*keys))
+
+
+def signature(text: Column) -> Column:
+    """64 bits, one of which each pair of neighbouring characters flips.
+
+    An edit takes away two pairs and adds two at most, so distant signatures rule a match out.
+    """
+
+    def parities(chars: Column) -> Column:
+        def bit(char: Column, at: Column) -> Column:
+            pair = F.hash(char, F.get(chars, at + 1))
+            return F.call_function("shiftleft", F.lit(1).cast("long"), pair)
+
+        bits = F.transform(chars, bit)
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda flipped, b: flipped.bitwiseXOR(b))
+
+    return _let(F.split(text, ""), parities)
+
+
 def alphabet_keys(text: Column, max_edits: int) -> Column:
     """Keys of which two texts within ``max_edits`` share one, wherever their edits lie.
 

@@ -2,29 +2,46 @@
 
 Lines travel as digests and segment keys. Only those that share a key with another line are fetched
 as text and compared, in a semi-join that stops at a line's first match and emits no pairs.
+
+The lines with one key form a bucket, of which those that have it as a segment of their own are the
+owners. Lines from a template crowd a bucket without matching each other, so such a bucket is cut
+into segments again, this time through the places where its owners differ.
 """
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import named
-from stayscope.llm.edit_distance import alphabet_keys, bounded_edit_distance, segment_keys
+from stayscope.llm.edit_distance import (
+    SIGNATURE_BITS_PER_EDIT,
+    Allowance,
+    alphabet_keys,
+    bounded_edit_distance,
+    keys_at_cuts,
+    segment_keys,
+    signature,
+)
 from stayscope.llm.frames import id_order, stored_for_join, with_fields
 from stayscope.operators.joins import lookup
 from stayscope.storage import materialize
 
 MAX_EDITS = 2
-MIN_LENGTH = 20
-# A segment that more lines share is split by alphabet keys, and what still has more into tiles.
-CROWDED_LINES = 32
+CHARS_PER_EDIT = 10
+# A bucket with more owners is cut again, as long as that divides their number by ``SHRINKAGE``.
+# What is still crowded then is split by alphabet keys, and at last into tiles.
+CROWDED_LINES = 64
+SHRINKAGE = 4
 TILE_LINES = 2_000
+# So many owners show where to cut a bucket. The cuts decide the work, never the result.
+SURVEYED_LINES = 16
 
 _PADDING = " \t\r"
 _DOCUMENT = ["id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_LINE = ["place", "line", "length", "signature"]
 
 
 def _split(text: Column) -> Column:
@@ -47,10 +64,9 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Per digest: its ``first`` place, its ``copies``, and its ``keys`` if it is long enough."""
-    length = F.col("length")
-    keys = F.when(length >= min_length, segment_keys(F.col("line"), length, max_edits))
+def _distinct_lines(texts: DataFrame, allowance: Allowance) -> DataFrame:
+    """Per digest: its ``first`` place, its ``copies``, and its segment ``keys``."""
+    keys = segment_keys(F.col("line"), F.col("length"), allowance)
     return materialize(
         _lines(texts)
         .withColumn("length", F.length("line"))
@@ -68,92 +84,163 @@ def _exact_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return found.where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE)
 
 
-def _candidates(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """``bucket, place, own, line`` for every key of a line that meets another line's segment."""
-    entries = distinct.select("first.*", F.posexplode("keys").alias("position", "key")).select(
-        *_PLACE, "key", (F.col("position") <= max_edits).alias("own")
-    )
-    shared = materialize(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("lines"), F.bool_or("own").alias("indexed"))
-        .where(f"lines > IF(indexed, 1, {CROWDED_LINES})")
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """Keep the entries that meet an owner or a visitor, and add their ``lines`` and ``owners``."""
+    # Large buckets without an owner are listed too, so that the lookup knows to spread them.
+    sizes = materialize(
+        entries.groupBy("bucket")
+        .agg(*named(lines="count(*)", owners="count_if(own)"))
+        .where(f"lines > IF(owners > 0, 1, {CROWDED_LINES})")
     )
-    wanted = (
-        lookup(entries, shared, ["key"], "lines")
-        .where("indexed")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("line_no", "key", "own", "lines")).alias("wanted"))
+    return lookup(entries, sizes, ["bucket"], "lines").where("owners > 0")
+
+
+def _candidates(texts: DataFrame, distinct: DataFrame, allowance: Allowance) -> DataFrame:
+    """An entry with the text of a line for each of its keys that meets another line's segment."""
+    entries = (
+        distinct.select("first.*", F.posexplode("keys").alias("position", "bucket"))
+        .where("bucket IS NOT NULL")
+        .select(*_PLACE, "bucket", (F.col("position") <= allowance.max_edits).alias("own"))
     )
+    entry = F.struct("line_no", "bucket", "own", "lines", "owners")
+    by_document = _in_shared_buckets(entries).groupBy(*_DOCUMENT)
+    wanted = by_document.agg(F.collect_list(entry).alias("wanted"))
 
     def with_line(entry: Column) -> Column:
         return entry.withField("line", _trimmed(F.get("raw", entry["line_no"])))
 
     # The copies of a repeated row never match each other, so all their pairs would be compared.
     fetched = (
-        texts.join(stored_for_join(wanted, 64 + 48 * F.size("wanted")), _DOCUMENT)
+        texts.join(stored_for_join(wanted, 64 + 56 * F.size("wanted")), _DOCUMENT)
         .select(*_DOCUMENT, _split(F.col("text")).alias("raw"), "wanted")
         .select(*_DOCUMENT, F.inline(F.transform("wanted", with_line)))
         .distinct()
     )
-    parts = F.when(F.col("lines") > CROWDED_LINES, alphabet_keys(F.col("line"), max_edits))
+    measures = {"length": F.length("line"), "signature": signature(F.col("line"))}
+    return materialize(fetched.withColumns({"place": F.struct(*_PLACE)} | measures).drop(*_PLACE))
+
+
+def _cuts(crowded: DataFrame, allowance: Allowance) -> DataFrame:
+    """Per bucket, the ``cuts`` that give each segment an equal part of the owners' variety."""
+    surveyed = crowded.where(f"own AND pmod(xxhash64(bucket, place), owners) < {SURVEYED_LINES}")
+    # Squared, so that a stray line counts little against places where most lines differ.
+    positions = (
+        surveyed.select("bucket", "lines", "length", F.posexplode(F.split("line", "")))
+        .groupBy("bucket", "lines", "length", "pos")
+        .agg(*named(variety="pow(count(DISTINCT col) - 1, 2) + 1e-3"))
+    )
+    bucket = Window.partitionBy("bucket")
+    passed = F.sum("variety").over(bucket.orderBy("pos")) - F.col("variety") / 2
+    segment = passed / F.sum("variety").over(bucket) * (allowance.as_shorter(F.col("length")) + 1)
+    cuts = [F.count_if(F.col("segment") < edge) for edge in range(allowance.max_edits + 2)]
     return materialize(
-        fetched.withColumn("part", F.explode_outer(parts)).select(
-            F.xxhash64("key", "part").alias("bucket"),
-            F.struct(*_PLACE).alias("place"),
-            "own",
-            "line",
-        )
+        positions.withColumn("segment", segment)
+        .groupBy("bucket", "lines")
+        .agg(F.array(*cuts).cast("array<int>").alias("cuts"))
     )
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the candidates that have an earlier one within ``max_edits``."""
-    large = materialize(candidates.groupBy("bucket").count().where(F.col("count") > TILE_LINES))
-    tiles = F.coalesce(F.ceil(F.col("count") / TILE_LINES), F.lit(1))
-    tiled = lookup(candidates, large, ["bucket"], "count").select(
-        *candidates.columns,
-        F.pmod(F.xxhash64("place"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
+def _split_buckets(entries: DataFrame, parts: Column) -> DataFrame:
+    """Deal entries into a new bucket per ``key, in_place`` of their ``parts``, or else into one."""
+    dealt = entries.withColumn("part", F.explode_outer(parts)).select(
+        *_LINE,
+        *named(
+            bucket="xxhash64(bucket, part.key)",
+            own="own AND part.in_place IS NOT FALSE",
+            owners_before="owners",
+        ),
+    )
+    return materialize(_in_shared_buckets(dealt))
+
+
+def _uncrowded(entries: DataFrame, allowance: Allowance) -> DataFrame:
+    """The entries in buckets that are as small as they get, and still hold every matching pair."""
+    columns, line = entries.columns, F.col("line")
+    crowded = F.col("owners") > CROWDED_LINES
+    shrunk = F.col("owners") * SHRINKAGE <= F.col("owners_before")
+    by_cuts = keys_at_cuts(line, F.col("length"), F.col("cuts"), allowance)
+    by_alphabet = F.transform(
+        alphabet_keys(line, allowance.max_edits),
+        lambda key: F.struct(key.alias("key"), F.lit(True).alias("in_place")),
     )
+
+    settled, stuck, pending = [entries.where(~crowded)], [], entries.where(crowded)
+    while pending.count():
+        cut = lookup(pending.drop("lines"), _cuts(pending, allowance), ["bucket"], "lines")
+        entries = _split_buckets(cut, by_cuts)
+        settled.append(entries.where(~crowded))
+        stuck.append(entries.where(crowded & ~shrunk))
+        pending = entries.where(crowded & shrunk)
+    if stuck:
+        settled.append(_split_buckets(reduce(DataFrame.union, stuck), by_alphabet))
+    return reduce(DataFrame.union, (part.select(columns) for part in settled))
+
+
+def _near_repeats(entries: DataFrame, allowance: Allowance) -> DataFrame:
+    """The places of the entries that have an earlier one within their allowance of edits.
+
+    A pair needs an owner. So in one heat all lines meet the owners, and in a second the owners meet
+    the other lines. Both sides of a large heat are dealt into tiles, which all meet each other.
+    """
+    sizes = {
+        "later": "if(heat = 1, lines, owners)",
+        "earlier": "if(heat = 1, owners, lines - owners)",
+    }
+
+    def side(name: str, other: str, heats: str) -> DataFrame:
+        tiles, other_tiles = (f"ceil({sizes[each]} / {TILE_LINES})" for each in (name, other))
+        return (
+            entries.withColumn("heat", F.explode(F.expr(heats)))
+            .where(f"{sizes[other]} > 0")
+            .withColumn("tile", F.expr(f"pmod(xxhash64(place), greatest({tiles}, 1))"))
+            .withColumn("other_tile", F.expr(f"explode(sequence(0, {other_tiles} - 1))"))
+            .alias(name)
+        )
+
+    later = side("later", "earlier", "if(own, array(1, 2), array(1))")
+    earlier = side("earlier", "later", "array(if(own, 1, 2))")
     meets = F.expr(
-        "later.bucket = earlier.bucket"
+        "later.bucket = earlier.bucket AND later.heat = earlier.heat"
         " AND later.tile = earlier.other_tile AND later.other_tile = earlier.tile"
-        " AND (later.own OR earlier.own) AND later.place > earlier.place"
     )
-    distance = bounded_edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits)
-    return (
-        tiled.alias("later")
-        .join(tiled.alias("earlier").hint("merge"), meets & (distance <= max_edits), "left_semi")
-        .select("place.*")
+    allowed = allowance.as_longer(F.greatest("later.length", "earlier.length"))
+    flipped = F.expr("bit_count(later.signature ^ earlier.signature)")
+    pair = F.col("later.line"), F.col("earlier.line")
+    matches = (
+        (flipped <= SIGNATURE_BITS_PER_EDIT * allowed)
+        & F.expr("later.place > earlier.place")
+        & (bounded_edit_distance(*pair, allowance.max_edits) <= allowed)
     )
+    return later.join(earlier.hint("merge"), meets & matches, "left_semi").select("place.*")
 
 
 def remove_repeated_lines(
     documents: DataFrame,
     max_edits: int = MAX_EDITS,
-    min_length: int = MIN_LENGTH,
+    chars_per_edit: int = CHARS_PER_EDIT,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Remove each line that is at most ``max_edits`` character edits away from an earlier one.
+    """Remove each line that a few character edits, or none, turn into an earlier one.
 
-    Earlier means a smaller id, or a smaller line number in the same document; lines are judged on
-    the input, without the spaces, tabs and carriage returns around them. Edits are only allowed
-    between lines of at least ``min_length`` characters, and blank lines always stay.
+    Two lines may differ by one edit per ``chars_per_edit`` characters of the longer, and by
+    ``max_edits`` at most. Earlier means a smaller id, or a smaller line number in the same
+    document. Lines are judged on the input, without the spaces, tabs and carriage returns around
+    them, and blank lines always stay.
 
     Every row is returned with all its columns and the remaining text. ``n_lines``, ``n_removed``
     and ``removed_lines`` (numbered from 0) replace any columns of those names. A null text stays
-    null and has no lines. Rows with the same id and text are one document and get the same result;
-    different texts with one id are ordered by a hash, and rows without an id come last.
+    null and has no lines, and an empty table stays empty. Rows with the same id and text are one
+    document and get the same result; different texts with one id are ordered by a hash, and rows
+    without an id come last. A line that is compared takes about 100 bytes of heap per character.
     """
-    if min_length <= max_edits or max_edits < 0:
-        raise ValueError("min_length must exceed max_edits, which may not be negative")
+    allowance = Allowance(max_edits, chars_per_edit)
     text = documents[text_col].cast("string")
     order, version = id_order(documents[id_col]), F.xxhash64(text)
     texts = documents.select(order.alias("id"), version.alias("version"), text.alias("text"))
 
-    distinct = _distinct_lines(texts, max_edits, min_length)
-    near = _near_repeats(_candidates(texts, distinct, max_edits), max_edits)
+    distinct = _distinct_lines(texts, allowance)
+    near = _near_repeats(_uncrowded(_candidates(texts, distinct, allowance), allowance), allowance)
     removals = stored_for_join(
         _exact_repeats(texts, distinct)
         .union(near)

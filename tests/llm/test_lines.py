@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscope.llm import frames, lines
-from stayscope.llm.edit_distance import alphabet_keys, bounded_edit_distance, segment_keys
+from stayscope.llm.edit_distance import (
+    Allowance,
+    alphabet_keys,
+    bounded_edit_distance,
+    keys_at_cuts,
+    segment_keys,
+    signature,
+)
 from stayscope.llm.lines import remove_repeated_lines
 from stayscope.llm.queries import deduplicated_lines
 from stayscope.sources.tables import read_table
@@ -26,16 +33,16 @@ def within(left, right, edits):
     return at is None or any(within(left[at + a :], right[at + b :], edits - 1) for a, b in steps)
 
 
-def brute_force(rows, edits=2, least=20):
+def brute_force(rows, edits=2, chars=10):
+    def matches(line, other):
+        return within(line, other, min(edits, max(len(line), len(other)) // chars))
+
     seen = set()
     for number, text in sorted(rows):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
-            others = (other for other in seen if min(len(other), len(line)) >= least)
-            if not line or not (
-                line in seen or any(within(line, other, edits) for other in others)
-            ):
+            if not line or not (line in seen or any(matches(line, other) for other in seen)):
                 kept.append(raw)
             seen.add(line)
         count = text.count("\n") + 1
@@ -49,17 +56,27 @@ def test_distance_equals_levenshtein_and_close_texts_share_keys(spark, edits):
     pairs = [(text, edited(rng, text, rng.randrange(edits + 4))) for text in texts]
     pairs = table(spark, [sorted(pair, key=len) for pair in pairs], PAIRS).repartition(2)
     left, right = F.col("left"), F.col("right")
-    own = F.slice(segment_keys(left, F.length(left), edits), 1, edits + 1)
-    results = pairs.select(
+    allowance, size = Allowance(edits, 6), F.length(left)
+    own = F.slice(segment_keys(left, size, allowance), 1, edits + 1)
+    anywhere = (F.pmod(F.hash(left, F.lit(cut)), size + 1) for cut in range(edits))
+    needed = allowance.as_shorter(size)
+    inner = [F.when(cut < needed, at).otherwise(size) for cut, at in enumerate(anywhere)]
+    cut_left, cut_right = (
+        keys_at_cuts(text, F.length(text), F.col("cuts"), allowance) for text in (left, right)
+    )
+    results = pairs.withColumn("cuts", F.sort_array(F.array(F.lit(0), *inner, size))).select(
         F.levenshtein(left, right),
+        allowance.as_longer(F.length(right)),
         bounded_edit_distance(left, right, edits),
         bounded_edit_distance(right, left, edits),
-        F.arrays_overlap(own, segment_keys(right, F.length(right), edits)),
+        F.bit_count(signature(left).bitwiseXOR(signature(right))),
+        F.arrays_overlap(own, segment_keys(right, F.length(right), allowance)),
+        F.arrays_overlap(F.filter(cut_left, lambda key: key["in_place"])["key"], cut_right["key"]),
         F.arrays_overlap(alphabet_keys(left, edits), alphabet_keys(right, edits)),
     )
-    for distance, forward, backward, by_segment, by_alphabet in results.collect():
-        assert forward == backward == min(distance, edits + 1)
-        assert distance > edits or by_segment and by_alphabet
+    for distance, allowed, forward, backward, flipped, *shared in results.collect():
+        assert forward == backward == min(distance, edits + 1) and flipped <= 4 * distance
+        assert all(shared) or not 0 < distance <= allowed
 
 
 def crowded_rows():
@@ -77,9 +94,9 @@ def crowded_rows():
 
 def test_removals_equal_brute_force(spark):
     rows = crowded_rows()
-    result = remove_repeated_lines(table(spark, rows), max_edits=3, min_length=10)
+    result = remove_repeated_lines(table(spark, rows), max_edits=3, chars_per_edit=4)
     found = result.select("doc_id", "n_lines", "n_removed", "text").collect()
-    assert sorted(found) == list(brute_force(rows, edits=3, least=10))
+    assert sorted(found) == list(brute_force(rows, edits=3, chars=4))
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -98,7 +115,8 @@ def test_odd_rows_by_hand(spark):
     line, long = "twenty characters ok", prose(random.Random(17), 20_000)
     cases = [
         (1, f"{line}\n\nshort\n\n  {line}\r\nshirt", f"{line}\n\nshort\n\nshirt", [4]),
-        (2, f"{line}ay\n{line}ay!!\n{line[:-1]}", line[:-1], [0, 1]),
+        (2, f"{line}ay\n{line}ay!!\n{line[:-1]}\n{line[:-3]}", line[:-3], [0, 1, 2]),
+        (8, "read more\nread mole\nread more!", "read more\nread mole", [2]),
         *[(3, "once\nshort", "once", [1])] * 2,
         (4, None, None, []),
         (5, "", "", []),
@@ -119,9 +137,9 @@ def test_odd_rows_by_hand(spark):
 def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch):
     compared, near_repeats = [], lines._near_repeats
 
-    def counting(candidates, max_edits):
-        compared.append(candidates.count())
-        return near_repeats(candidates, max_edits)
+    def counting(entries, allowance):
+        compared.append(entries.count())
+        return near_repeats(entries, allowance)
 
     monkeypatch.setattr(lines, "_near_repeats", counting)
     line = "a line that is long enough to be edited"
@@ -132,6 +150,24 @@ def test_a_row_is_compared_once_however_often_it_is_repeated(spark, monkeypatch)
     assert compared[0] == compared[1]
 
 
+def test_lines_from_a_template_meet_only_a_few_others_each(spark, monkeypatch):
+    meetings, near_repeats = [], lines._near_repeats
+
+    def counting(entries, allowance):
+        meetings.append(entries.agg(F.sum("owners")).first()[0])
+        return near_repeats(entries, allowance)
+
+    monkeypatch.setattr(lines, "_near_repeats", counting)
+    rng = random.Random(18)
+    codes = [f"{rng.randrange(10**18):018}" for _ in range(5000)]
+    codes += [edited(rng, code, 2, "0123456789") for code in codes[:300]]
+    sentence = "Your parcel {} is on its way and should reach you within three working days."
+    result = remove_repeated_lines(table(spark, enumerate(map(sentence.format, codes))))
+    removed = result.where("n_removed = 1").select("doc_id")
+    assert sorted(row.doc_id for row in removed.collect()) == list(range(5000, 5300))
+    assert meetings[0] < 100 * len(codes)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
