@@ -13,7 +13,7 @@ from stayscope.llm.arrays import as_bits, from_bits
 from stayscope.llm.components import connected_components
 from stayscope.llm.covering import Anchors
 from stayscope.llm.frames import attach, document_key, filter_by_keys
-from stayscope.llm.words import per_text
+from stayscope.llm.words import between_words, per_text
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
@@ -26,6 +26,18 @@ HASH_SEED = 42
 _FINGERPRINTS_AT_ONCE = 512
 
 
+def _shingle_hashes(content: bytes, size: int) -> Iterator[list[int]]:
+    """The hashes of a text's shingles, from one part of it at a time."""
+    words, seen = [], 0
+    for part in between_words(content):
+        added = part.lower().split()
+        words, seen = words[max(len(words) - size + 1, 0) :] + added, seen + len(added)
+        shingles = zip(*(words[skip:] for skip in range(size)))
+        yield [xxhash.xxh64_intdigest(b" ".join(each), HASH_SEED) for each in shingles]
+    if 0 < seen < size:
+        yield [xxhash.xxh64_intdigest(b" ".join(words), HASH_SEED)]
+
+
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's word shingles.
 
@@ -38,11 +50,11 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         majority = np.zeros((len(texts), 64), np.bool_)
         for row, content in enumerate(texts.cast(pa.binary()).to_pylist()):
-            words = content.lower().split()
-            shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-            hashes = [xxhash.xxh64_intdigest(b" ".join(each), HASH_SEED) for each in shingles]
-            votes = as_bits(np.array(hashes, np.uint64)).sum(axis=0, dtype=np.uint32)
-            majority[row] = votes > len(hashes) // 2
+            votes = voters = 0
+            for hashes in _shingle_hashes(content, shingle_words):
+                votes += as_bits(np.array(hashes, np.uint64)).sum(axis=0, dtype=np.uint32)
+                voters += len(hashes)
+            majority[row] = votes > voters // 2
         return pa.array(from_bits(majority).view(np.int64))
 
     return per_text(fingerprints, "long", text)
@@ -113,7 +125,8 @@ def near_duplicate_groups(
     Equal fingerprints are merged before any are compared, so a group of copies costs one. Null and
     blank texts have fingerprint 0 and are linked like any other. Repeated rows get the same result,
     and sharing an id is no link. Rows without an id link too; a group of only such rows has a null
-    ``component_id``. Other columns are ignored, and texts are not shuffled.
+    ``component_id``. Other columns are ignored, and an empty table stays empty. Texts are not
+    shuffled, and a long one is read in parts, at twice its size in memory.
     """
     fingerprint = simhash(documents[text_col], shingle_words)
     groups = _grouped(documents.select(documents[id_col].cast("long"), fingerprint), max_distance)

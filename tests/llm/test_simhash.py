@@ -9,9 +9,15 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from stayscope.llm import words as splitting
 from stayscope.llm.covering import Anchors
 from stayscope.llm.queries import simhash_groups
-from stayscope.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from stayscope.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+    simhash,
+)
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import components, prose, table, with_clashing_columns
 
@@ -106,3 +112,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
+
+
+def test_reading_a_text_in_parts_does_not_change_its_fingerprint(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "PIECE_BYTES", 3)
+    texts = [prose(random.Random(size), size).replace(" ", " \n  ") for size in range(12)]
+    documents = table(spark, enumerate(texts))
+    found = [row[0] for row in documents.select(simhash(documents.text)).collect()]
+    assert found == signed(list(map(fingerprint, texts))).tolist()
