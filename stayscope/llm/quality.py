@@ -51,7 +51,8 @@ class RuleEnsemble:
         """Add the text's ``statistics``, its ``score``, and ``predicted``: 1 from ``accept_from``.
 
         A null text is scored as an empty one, and repeated rows alike. Columns with these three
-        names are replaced. The corpus is not shuffled.
+        names are replaced, and an empty table stays empty. A text is measured whole, at about 16
+        times its size in memory. The corpus is not shuffled.
         """
         statistics = F.struct(text_statistics(documents[text_col]).alias("statistics"))
         scored = with_fields(documents, statistics).withColumn("score", self.probability())

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscope.llm.quality import RuleEnsemble, fit_rule_ensemble, lasso_logistic, tree_paths
-from stayscope.llm.queries import quality_scores
+from stayscope.llm.queries import quality_model, quality_scores
 from stayscope.llm.text_statistics import text_statistics
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import prose, table, with_clashing_columns
@@ -122,3 +123,24 @@ def test_without_both_kinds_of_example_the_score_is_constant(spark, labels, scor
     model = fit_rule_ensemble(documents, table(spark, labels, LABELS))
     assert [row.score for row in model.score(documents).collect()] == pytest.approx([score] * 2)
     assert model.score(table(spark, [])).collect() == []
+
+
+def test_the_report_equals_its_rules_in_python_whatever_the_held_out_labels(
+    spark, small_dir, tmp_path
+):
+    documents, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
+    labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    model = quality_model(spark, small_dir)
+
+    def holds(rule, statistics):
+        tests = re.findall(r"statistics\.(\w+) (<=|>) (\S+)D", rule)
+        return all((statistics[name] > float(cut)) == (sign == ">") for name, sign, cut in tests)
+
+    expected = {}
+    for number, statistics in documents.select("doc_id", text_statistics(F.col("text"))).collect():
+        margin = sum(weight for rule, weight in model.rules.items() if holds(rule, statistics))
+        expected[number] = 1 / (1 + math.exp(-model.intercept - margin))
+    scores = quality_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert model.rules and dict(scores.collect()) == pytest.approx(expected, abs=1e-4)
