@@ -1,10 +1,10 @@
-"""The public wording of common licenses and of the notices that name them, by SPDX identifier."""
+"""The public wording of common licenses and of the notices that name them, by SPDX identifier.
 
-from dataclasses import dataclass
-
-from stayscope.session import ship_with_tasks
+The long licenses are in the folder ``license_texts``, as their stewards publish them.
+"""
 
-ship_with_tasks(__name__)
+from dataclasses import dataclass
+from importlib.resources import files
 
 
 @dataclass(frozen=True)
@@ -21,14 +21,26 @@ class Template:
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _creative_commons(*kinds: str) -> list[str]:
+    return [f"CC-{kind}-{version}" for kind in kinds for version in _CC_VERSIONS]
+
+
 # What the licenses ask of a user, from the least restrictive family to the most.
 FAMILIES = {
-    "public_domain": ("CC0-1.0", "Unlicense"),
-    "permissive": ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "CC-BY-4.0"),
-    "copyleft": (
-        "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0"
-    ),
-    "restricted": ("CC-BY-ND-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", RESERVED),
+    "public_domain": ["CC0-1.0", "Unlicense"],
+    "permissive": [
+        *("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "Artistic-1.0-Perl"),
+        *_creative_commons("BY"),
+    ],
+    "copyleft": [
+        *("MPL-1.1", "MPL-2.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "GFDL-1.2", "GFDL-1.3"),
+        *("GPL-1.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0"),
+        *_creative_commons("BY-SA"),
+    ],
+    "restricted": [*_creative_commons("BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"), RESERVED],
 }
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -65,6 +77,7 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 _GNU_LICENSES = {
     "GPL-2.0": ("", "2"),
     "GPL-3.0": ("", "3"),
+    "LGPL-2.0": ("Library", "2"),
     "LGPL-2.1": ("Lesser", "2.1"),
     "LGPL-3.0": ("Lesser", "3"),
     "AGPL-3.0": ("Affero", "3"),
@@ -78,7 +91,12 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+
+def _spelled(name: str, version: str) -> str:
+    return name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+
+
+NOTICES = (
     Template("MIT", _MIT),
     Template("MIT", "under the MIT License", "MIT license"),
     Template("ISC", _ISC),
@@ -104,16 +122,25 @@ TEMPLATES = (
         )
     ),
     *(
-        Template(f"CC-{short}-4.0", text, key_words)
-        for short, long in _CREATIVE_COMMONS.items()
-        for text, key_words in (
-            (f"under CC {short} 4.0", f"CC {short} 4"),
-            (f"Creative Commons {long} 4.0 International", f"Commons {long} 4"),
+        Template(
+            f"GFDL-{version}",
+            f"under the terms of the GNU Free Documentation License, Version {version}",
+            f"GNU Documentation {version}",
         )
+        for version in ("1.2", "1.3")
     ),
     *(
-        Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
-        for names in FAMILIES.values()
-        for name in names
+        Template(f"CC-{short}-{version}", f"{opening} {naming} {version}", f"{naming} {version}")
+        for short, long in _CREATIVE_COMMONS.items()
+        for version in _CC_VERSIONS
+        for opening, naming in (
+            ("under", f"CC {short}"),
+            ("Creative", f"Commons {_spelled(long, version)}"),
+        )
     ),
 )
+FULL_TEXTS = tuple(
+    Template(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=str)
+)
+TEMPLATES = NOTICES + FULL_TEXTS

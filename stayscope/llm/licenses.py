@@ -1,9 +1,14 @@
-"""Finding license texts and notices by aligning their templates with each whole document."""
+"""Finding license texts and notices by aligning their templates with each whole document.
+
+A notice is aligned outwards from each place where one of its pivot words occurs. A full license has
+too many words for that, and is aligned where the word triples that it holds only once pile up.
+"""
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.alignment import align
-from stayscope.llm.arrays import running_total
-from stayscope.llm.frames import with_fields
-from stayscope.llm.license_templates import FAMILIES, TEMPLATES, Template
-from stayscope.llm.words import Words, per_text
+from stayscope.llm.arrays import run_hashes, running_total
+from stayscope.llm.frames import WithCode, with_fields
+from stayscope.llm.license_tags import TAG, tagged_licenses
+from stayscope.llm.license_templates import FAMILIES, RESERVED, TEMPLATES, Template
+from stayscope.llm.words import Words, passages, per_text
 from stayscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,15 +30,33 @@ ship_with_tasks(__name__)
 MIN_COVERAGE = 0.8
 # A match may span this many words of text per aligned word, so scattered words are not a license.
 STRETCH = 2
+# Neighbouring matches may share this much of their span, as both can claim a word between them.
+SHARED_EDGE = 0.05
+# A longer template is a full text. It is aligned where this share of its triples occurs in place.
+NOTICE_WORDS = 300
+TRIPLE_SHARE = 0.05
+# "All rights reserved" within so many characters of a grant is only part of its copyright line.
+GRANT_REACH = 1000
+UNKNOWN_FAMILY = "unknown"
 
-_MATCH = pa.struct(
-    {"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "coverage": pa.float64()}
+_FILTER_BITS = 23
+_FINDINGS = "array<struct<license string, start long, end long, coverage double, binding boolean>>"
+_FINDING = pa.struct(
+    {
+        "license": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "coverage": pa.float64(),
+        "binding": pa.bool_(),
+    }
 )
 
 
 class _Match(NamedTuple):
-    first_word: int
-    last_word: int
+    """An alignment. Its span, end exclusive, is first in words and later in characters."""
+
+    start: int
+    end: int
     aligned: int
     coverage: float
     license: str
@@ -62,11 +86,20 @@ class _Pattern:
         backward = align(before, self.words[: self.pivot][::-1])
         forward = align(after, self.words[self.pivot :])
         aligned = [at - 1 - word for word, _ in backward[::-1]] + [at + word for word, _ in forward]
-        compact = aligned[-1] - aligned[0] < STRETCH * len(aligned)
-        if len(aligned) < needed or not compact or not self.key_words <= {*text[aligned].tolist()}:
-            return None
-        coverage = len(aligned) / len(self.words)
-        return _Match(aligned[0], aligned[-1], len(aligned), coverage, self.license)
+        return _accepted(self, text, aligned, min_coverage)
+
+
+def _accepted(
+    template: "_Pattern | _FullText", text: np.ndarray, aligned: list[int], min_coverage: float
+) -> _Match | None:
+    """The match of the ``aligned`` words of a text, if they are enough, close and hold all keys."""
+    if len(aligned) < min_coverage * len(template.words):
+        return None
+    compact = aligned[-1] - aligned[0] < STRETCH * len(aligned)
+    if not compact or not template.key_words <= {*text[aligned].tolist()}:
+        return None
+    coverage = len(aligned) / len(template.words)
+    return _Match(aligned[0], aligned[-1] + 1, len(aligned), coverage, template.license)
 
 
 def _patterns(template: Template, min_coverage: float) -> list[_Pattern]:
@@ -87,40 +120,120 @@ def _patterns(template: Template, min_coverage: float) -> list[_Pattern]:
     return [_Pattern(template.license, words, frozenset(keys), pivot) for pivot in pivots]
 
 
-def _without_overlaps(matches: list[_Match], words: int) -> list[_Match]:
+class _FullText:
+    """A long template as word hashes, with the sorted ``triples`` that it holds once."""
+
+    def __init__(self, template: Template) -> None:
+        self.license, self.words = template.license, _hashed(template.text)
+        self.key_words = frozenset(_hashed(template.key_words))
+        triples, places, counts = np.unique(
+            run_hashes(np.array(self.words, np.uint64), 3), return_index=True, return_counts=True
+        )
+        self.triples, self.places = triples[counts == 1], places[counts == 1]
+        self.needed = max(TRIPLE_SHARE * len(self.triples), 1)
+
+    def regions(self, triples: np.ndarray) -> Iterator[slice]:
+        """The stretches of a text that may hold a copy. Each shared triple votes for a start."""
+        shared, slack = np.flatnonzero(np.isin(triples, self.triples)), len(self.words) // 5
+        votes = shared - self.places[np.searchsorted(self.triples, triples[shared])]
+        bins, counts = np.unique(votes // slack, return_counts=True)
+        bins = bins[counts >= self.needed]
+        for run in np.split(bins, np.flatnonzero(np.diff(bins) > 2) + 1) if len(bins) else ():
+            first, last = (int(np.median(votes[votes // slack == end])) for end in run[[0, -1]])
+            for margin in (0, slack // 2):
+                yield slice(max(first - margin, 0), max(last + len(self.words) + margin, 0))
+
+    def match(self, text: np.ndarray, region: slice, min_coverage: float) -> _Match | None:
+        aligned = [region.start + word for word, _ in align(text[region].tolist(), self.words)]
+        return _accepted(self, text, aligned, min_coverage)
+
+
+def _without_overlaps(matches: Iterable[_Match]) -> list[_Match]:
     """Of overlapping matches keep the longest and most complete, then the tightest and first."""
-    taken, kept = np.zeros(words, np.bool_), []
-    for match in sorted(
-        matches, key=lambda each: (-each.aligned * each.coverage, each.last_word - each.first_word)
-    ):
-        span = slice(match.first_word, match.last_word + 1)
-        if not taken[span].any():
-            taken[span] = True
+    ranked = sorted(matches, key=lambda m: (-m.aligned * m.coverage, m.end - m.start, m.start))
+    taken, kept = np.zeros(max((match.end for match in ranked), default=0), np.bool_), []
+    for match in ranked:
+        if taken[match.start : match.end].mean() <= SHARED_EDGE:
+            taken[match.start : match.end] = True
             kept.append(match)
-    return sorted(kept)
-
-
-def _scan(texts: pa.Array, by_pivot: Mapping[int, list[_Pattern]], min_coverage: float) -> pa.Array:
-    words = Words.normalised(texts)
-    hashes, bounds = words.hashes(), words.bounds
-    pivots = np.flatnonzero(pc.is_in(hashes, pa.array(list(by_pivot), pa.uint64())))
-    found = defaultdict(list)
-    for at, row in zip(pivots.tolist(), (np.searchsorted(bounds, pivots, "right") - 1).tolist()):
-        text = hashes[bounds[row] : bounds[row + 1]]
-        for pattern in by_pivot[int(hashes[at])]:
-            if match := pattern.match(text, at - int(bounds[row]), min_coverage):
-                found[row].append(match)
-
-    results = [[] for _ in range(len(texts))]
-    if found:
-        characters = running_total(np.frombuffer(words.data, np.uint8) & 0xC0 != 0x80)
-        starts, ends = characters[words.starts], characters[words.starts + words.lengths]
-        for row, matches in found.items():
-            origin, first = characters[words.text_bounds[row]], bounds[row]
-            for match in _without_overlaps(matches, words.counts[row]):
-                start, end = starts[first + match.first_word], ends[first + match.last_word]
-                results[row].append((match.license, start - origin, end - origin, match.coverage))
-    return pa.array(results, pa.list_(_MATCH))
+    return kept
+
+
+def _findings(matches: Iterable[_Match], tagged_text: str) -> list[tuple]:
+    """``license, start, end, coverage, binding`` for a text's matches and tags, in text order."""
+    found = [(m.license, m.start, m.end, m.coverage, True) for m in _without_overlaps(matches)]
+    found += [(*where, 1.0, binding) for *where, binding in tagged_licenses(tagged_text)]
+    granted = np.zeros(max((end for _, _, end, _, _ in found), default=0), np.bool_)
+    for name, start, end, _, _ in found:
+        if name != RESERVED:
+            granted[max(start - GRANT_REACH, 0) : end + GRANT_REACH] = True
+    return [
+        (name, start, end, coverage, binding and not (name == RESERVED and granted[start]))
+        for name, start, end, coverage, binding in sorted(found, key=lambda each: each[1])
+    ]
+
+
+class LicenseScanner:
+    """Templates, prepared so that a text is aligned with them only where they can match."""
+
+    def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
+        if not 0 < min_coverage <= 1:
+            raise ValueError("min_coverage must be above 0 and at most 1")
+        self.min_coverage, self.by_pivot, self.full_texts = min_coverage, defaultdict(list), []
+        self.longest, self.maybe_triple = 0, np.zeros(1 << _FILTER_BITS, np.bool_)
+        for template in templates:
+            size = len(_hashed(template.text))
+            self.longest = max(self.longest, size)
+            if size > NOTICE_WORDS:
+                self.full_texts.append(_FullText(template))
+                self.maybe_triple[self.full_texts[-1].triples >> (64 - _FILTER_BITS)] = True
+            else:
+                for pattern in _patterns(template, min_coverage):
+                    self.by_pivot[pattern.words[pattern.pivot]].append(pattern)
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """The list of findings for each text of a piece."""
+        matches = defaultdict(list)
+        for words in passages(texts, Words.normalised, STRETCH * (self.longest + 1)):
+            for row, match in self._matches(words):
+                matches[row].append(match)
+        tagged = np.flatnonzero(pc.match_substring(texts, TAG, ignore_case=True)).tolist()
+        tagged_texts = dict(zip(tagged, texts.take(pa.array(tagged, pa.int64())).to_pylist()))
+        results = [[] for _ in range(len(texts))]
+        for row in {*matches, *tagged}:
+            results[row] = _findings(matches[row], tagged_texts.get(row, ""))
+        return pa.array(results, pa.list_(_FINDING))
+
+    def _matches(self, words: Words) -> Iterator[tuple[int, _Match]]:
+        """Every match with its span in characters, after the number of its text."""
+        hashes, bounds = words.hashes(), words.bounds
+        tried = chain(self._notices(hashes, bounds), self._full_texts(hashes, bounds))
+        if found := [(row, match) for row, match in tried if match]:
+            characters = running_total(np.frombuffer(words.data, np.uint8) & 0xC0 != 0x80)
+            starts, ends = characters[words.starts], characters[words.starts + words.lengths]
+            for row, match in found:
+                origin = characters[words.text_bounds[row]] - words.characters_before
+                start, end = starts[bounds[row] + match.start], ends[bounds[row] + match.end - 1]
+                yield row, match._replace(start=start - origin, end=end - origin)
+
+    def _notices(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        pivots = np.flatnonzero(pc.is_in(hashes, pa.array(list(self.by_pivot), pa.uint64())))
+        rows = np.searchsorted(bounds, pivots, "right") - 1
+        for at, row in zip(pivots.tolist(), rows.tolist()):
+            text = hashes[bounds[row] : bounds[row + 1]]
+            for pattern in self.by_pivot[int(hashes[at])]:
+                yield row, pattern.match(text, at - int(bounds[row]), self.min_coverage)
+
+    def _full_texts(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        triples = run_hashes(hashes, 3)
+        passing = np.flatnonzero(self.maybe_triple[triples >> (64 - _FILTER_BITS)])
+        counts = np.diff(np.searchsorted(passing, bounds))
+        for template in self.full_texts:
+            long_enough = np.diff(bounds) >= self.min_coverage * len(template.words)
+            for row in np.flatnonzero(long_enough & (counts >= template.needed)).tolist():
+                own = slice(bounds[row], bounds[row + 1])
+                for region in template.regions(triples[own]):
+                    yield row, template.match(hashes[own], region, self.min_coverage)
 
 
 def scan_licenses(
@@ -129,31 +242,35 @@ def scan_licenses(
     min_coverage: float = MIN_COVERAGE,
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``license_matches`` to every row: ``license, start, end, coverage`` in text order.
+    """Add ``license_matches`` to every row: ``license, start, end, coverage, binding`` in order.
 
     Coverage is the share of a template's words that align, ignoring case and punctuation. Offsets
-    are in code points, end exclusive. A null or empty text has no matches, repeated rows get the
-    same ones, and a column of that name is replaced. The corpus is not shuffled.
+    are in code points, end exclusive. Of overlapping matches the longest and most complete stays,
+    then the tightest and first, so a full text absorbs the licenses that it merely mentions. SPDX
+    tags are read as well. A match is ``binding`` unless it is the stricter side of an ``OR``, or an
+    "All rights reserved" that comes with a grant.
+
+    A null or empty text has no matches, repeated rows get the same ones, a column of that name is
+    replaced, and an empty table stays empty. A long text is scanned in overlapping passages, at a
+    few times its size in memory. The corpus is not shuffled.
     """
-    if not 0 < min_coverage <= 1:
-        raise ValueError("min_coverage must be above 0 and at most 1")
-    by_pivot = defaultdict(list)
-    for template in templates:
-        for pattern in _patterns(template, min_coverage):
-            by_pivot[pattern.words[pattern.pivot]].append(pattern)
-    matches = per_text(
-        lambda texts: _scan(texts, by_pivot, min_coverage),
-        "array<struct<license string, start long, end long, coverage double>>",
-        documents[text_col],
-    )
+    built = LicenseScanner(templates, min_coverage)
+    scanner = documents.sparkSession.sparkContext.broadcast(WithCode(built))
+    matches = per_text(lambda texts: scanner.value.scan(texts), _FINDINGS, documents[text_col])
     return with_fields(documents, F.struct(matches.alias("license_matches")))
 
 
-def strictest_family(licenses: Column) -> Column:
-    """The most restrictive of the ``FAMILIES`` in an array of licenses, or null if it has none."""
+def strictest_family(matches: Column) -> Column:
+    """The most restrictive family among the binding ``license_matches``; null if there are none.
+
+    A license outside the ``FAMILIES`` makes it ``unknown``, as somebody has to read that one first.
+    """
+    licenses = F.filter(matches, lambda match: match["binding"])["license"]
+    unlisted = F.array_except(licenses, F.lit(list(chain(*FAMILIES.values()))))
     return F.coalesce(
+        F.when(F.size(unlisted) > 0, UNKNOWN_FAMILY),
         *(
-            F.when(F.arrays_overlap(licenses, F.lit(list(members))), family)
+            F.when(F.arrays_overlap(licenses, F.lit(members)), family)
             for family, members in reversed(FAMILIES.items())
-        )
+        ),
     )

@@ -124,12 +124,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's licenses, their strictest family, and where each one was found."""
+    """Every document's licenses, the strictest family that binds, and where each one was found."""
     licenses = F.array_sort(F.array_distinct("license_matches.license"))
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_join(licenses, ",").alias("licenses"),
-        strictest_family(licenses).alias("family"),
+        strictest_family(F.col("license_matches")).alias("family"),
         F.array_max("license_matches.coverage").alias("coverage"),
         F.to_json("license_matches").alias("matches"),
     )

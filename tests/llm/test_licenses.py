@@ -1,14 +1,17 @@
 """Patience alignment and license scans. The altered notices are made up for the test."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stayscope.llm import words as splitting
 from stayscope.llm.alignment import align, longest_increasing
-from stayscope.llm.license_templates import RESERVED, TEMPLATES, Template
-from stayscope.llm.licenses import scan_licenses
+from stayscope.llm.license_templates import FULL_TEXTS, NOTICES, RESERVED, Template
+from stayscope.llm.licenses import LicenseScanner, scan_licenses, strictest_family
 from stayscope.llm.queries import license_findings
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import prose, table, with_clashing_columns
@@ -47,9 +50,9 @@ def test_repeated_words_become_anchors_inside_the_gaps():
 
 def test_every_template_is_found_as_itself_and_nothing_else(spark):
     rng = random.Random(19)
-    texts = [f"{prose(rng, 30)}\n{template.text}\n{prose(rng, 30)}" for template in TEMPLATES]
+    texts = [f"{prose(rng, 30)}\n{template.text}\n{prose(rng, 30)}" for template in NOTICES]
     assert scanned(spark, texts) == [
-        [(each.license, each.text.rstrip("."), 1.0)] for each in TEMPLATES
+        [(each.license, each.text.rstrip("."), 1.0)] for each in NOTICES
     ]
 
 
@@ -77,7 +80,7 @@ def test_reworded_repeated_scattered_and_odd_texts(spark):
 
 
 def paragraph(name):
-    return next(each.text for each in TEMPLATES if each.license == name)
+    return next(each.text for each in NOTICES if each.license == name)
 
 
 def test_no_single_word_decides_whether_a_license_paragraph_is_found(spark):
@@ -134,3 +137,64 @@ def test_the_report_names_exactly_the_notices_in_the_corpus(spark, data_dir):
         )
         families[row.licenses] = row.family
     assert [families[name] for name in ("", "MIT", "GPL-3.0")] == [None, "permissive", "copyleft"]
+
+
+def test_a_full_text_is_itself_and_absorbs_the_licenses_that_it_mentions(spark):
+    rng, names = random.Random(25), [each.license for each in FULL_TEXTS]
+    texts = [f"{prose(rng, 50)}\n{each.text}\n{prose(rng, 50)}" for each in FULL_TEXTS]
+    found = [[(name, coverage) for name, _, coverage in each] for each in scanned(spark, texts)]
+    assert found == [[(name, 1.0)] for name in names]
+
+    def worn(text):
+        return " ".join(rng.choice([word] * 27 + ["", "x", f"{word} x"]) for word in text.split())
+
+    bundle = "\n".join(worn(each.text) for each in FULL_TEXTS for _ in range(2))
+    (matches,) = scanned(spark, [bundle])
+    assert [match[0] for match in matches] == [name for name in names for _ in range(2)]
+
+
+def test_the_family_follows_what_binds_the_user(spark):
+    reserved, tag = "Copyright 2020 Nobody. All rights reserved.\n", "# SPDX-License-Identifier:"
+    cases = {
+        reserved: ([RESERVED], "restricted"),
+        reserved + paragraph("BSD-3-Clause"): ([RESERVED, "BSD-3-Clause"], "permissive"),
+        reserved + paragraph("Apache-2.0"): ([RESERVED, "Apache-2.0"], "permissive"),
+        reserved + "far " * 300 + paragraph("MIT"): ([RESERVED, "MIT"], "restricted"),
+        "Licensed under CC BY-NC 3.0": (["CC-BY-NC-3.0"], "restricted"),
+        f"{tag} MIT OR GPL-3.0": (["MIT", "GPL-3.0"], "permissive"),
+        f"{tag} MIT AND GPL-2.0+ */": (["MIT", "GPL-2.0"], "copyleft"),
+        f"{tag} (GPL-2.0-only WITH Some-note OR ISC) AND cc0-1.0": (
+            ["GPL-2.0", "ISC", "CC0-1.0"],
+            "permissive",
+        ),
+        f"{tag} LicenseRef-House\nMIT": (["LicenseRef-House"], "unknown"),
+        f"{tag} {'(' * 5000}MIT": (["MIT"], "permissive"),
+        tag: ([], None),
+    }
+    found = scan_licenses(table(spark, enumerate(cases)))
+    found = found.select("license_matches.license", strictest_family(found.license_matches))
+    assert found.collect() == list(cases.values())
+
+
+def test_matches_across_the_cuts_of_a_long_text_keep_their_offsets(monkeypatch):
+    rng, scanner = random.Random(26), LicenseScanner(NOTICES, 0.8)
+    texts = pa.array([" “İ” ".join(f"{prose(rng, 70)} {each.text}" for each in NOTICES[:20])])
+    whole = scanner.scan(texts)
+    monkeypatch.setattr(splitting, "PIECE_BYTES", 500)
+    assert scanner.scan(texts).equals(whole) and len(whole[0]) == 20
+
+
+def test_pivots_find_what_aligning_every_window_finds():
+    rng, outcomes = random.Random(27), []
+    for name in ("ISC", "MIT"):
+        template = re.findall(r"\w+", paragraph(name).lower())
+        scanner = LicenseScanner([Template(name, paragraph(name))], 0.8)
+        for _ in range(40):
+            worn = [rng.choice([word] * 9 + ["", "x"]) for word in template]
+            text = " ".join([prose(rng, 15, "qz"), *worn, prose(rng, 15, "qz")]).split()
+            windows = (text[at : at + 2 * len(template)] for at in range(len(text)))
+            best = max(len(align(window, template)) for window in windows) / len(template)
+            found = [match["coverage"] for match in scanner.scan(pa.array([" ".join(text)]))[0]]
+            outcomes.append(best >= 0.8)
+            assert found[0].as_py() >= best if best >= 0.8 else best > 0.75 or not found
+    assert 10 < sum(outcomes) < 70
