@@ -12,16 +12,19 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.checks import DataCheckError
 from stayscope.llm.decontamination import decontaminate
 from stayscope.llm.lines import remove_repeated_lines
-from stayscope.llm.mixing import fit_mixture, with_tokens_and_topic
-from stayscope.llm.queries import quality_model
+from stayscope.llm.queries import balanced_mix, quality_model
 from stayscope.llm.simhash import drop_near_duplicates
 from stayscope.session import get_session
-from stayscope.sources.tables import read_table
+from stayscope.sources.tables import read_table, table_path
 from stayscope.storage import is_published, new_folder, staged
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+INPUTS = ("documents", "labels", "benchmark")
+# A document is a copy if other documents had this share of its different lines, by length, first.
+COPIED_SHARE = 0.8
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +34,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and recount ``n_chars``; a document goes if that leaves it blank."""
-    cut, changed = remove_repeated_lines(docs.select(COLUMNS)), F.col("n_removed") > 0
+    """Cut the lines that a smaller id or an earlier line has, and recount ``n_chars``.
+
+    Of a near copy only the edited lines would be left, which no later stage could recognise. So a
+    document that loses ``COPIED_SHARE`` to others goes whole. Null and blank texts stay.
+    """
+    own_lines = F.array_join(F.array_distinct(F.split("text", "\n")), "")
+    cut = remove_repeated_lines(docs.select(*COLUMNS, F.length(own_lines).alias("before")))
+    changed, left = F.col("n_removed") > 0, F.length(own_lines)
+    stays = F.col("text").rlike(r"\S") & (left > (1 - COPIED_SHARE) * F.col("before"))
     return (
-        cut.where(~changed | F.col("text").rlike(r"\S"))
+        cut.where(~changed | stays)
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(COLUMNS)
     )
@@ -53,10 +63,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens in a balanced mix; texts without words are never drawn.
 
-    Adds each document's ``n_tokens``, ``topic`` and sampling ``probability``.
+    Adds each document's ``n_tokens``, ``topic`` and sampling ``probability``, and the ``residual``
+    by which the mix misses targets that conflict. A null source or language is a value of its own.
     """
-    profiled = with_tokens_and_topic(docs.select(COLUMNS))
-    return fit_mixture(profiled).sample(profiled)
+    drawn, _ = balanced_mix(docs.select(COLUMNS))
+    return drawn
 
 
 STAGES = [
@@ -68,13 +79,33 @@ STAGES = [
 ]
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row that changes with the name, size or modification time of any input file."""
+    files = spark.read.load(
+        [table_path(sf_dir, name) for name in INPUTS], "binaryFile", recursiveFileLookup=True
+    )
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("inputs"))
+
+
+def _claim(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Tie an output folder to its inputs, so that no run builds on the stages of another corpus."""
+    path, fingerprint = f"{output_dir}/inputs", _fingerprint(spark, sf_dir)
+    if not is_published(spark, path):
+        with staged(spark, path) as folder:
+            fingerprint.write.parquet(folder)
+    elif spark.read.parquet(path).first() != fingerprint.first():
+        raise DataCheckError(f"{output_dir} holds a run on other inputs than those in {sf_dir}")
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take ``documents`` through all stages, each of which reads what the one before it wrote.
 
     Stages are published under ``output_dir``, or else in a new folder in shared storage. A second
-    run into the same folder resumes after the last stage that finished.
+    run into the same folder resumes after the last stage that finished, and is refused if the input
+    files are no longer the same.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
+    _claim(spark, sf_dir, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{output_dir}/{name}"

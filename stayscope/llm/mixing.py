@@ -5,6 +5,7 @@ as source, language and topic. The documents are then drawn by a hash of their i
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,19 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.arrays import owners
-from stayscope.llm.frames import BROADCAST_BYTES, SALTS, attach, with_fields
-from stayscope.llm.words import Words, per_text
-from stayscope.session import ship_with_tasks
+from stayscope.llm.frames import BROADCAST_BYTES, SALTS, attach
 from stayscope.storage import materialize
 
-ship_with_tasks(__name__)
-
 # Cells of up to this measured size are raked in memory, and larger ones in Spark.
 LOCAL_BYTES = 64 << 20
-MAX_SWEEPS = 1000
+# A dimension's gap is the sum of its misses, as a share of the sample's tokens. Raking ends once
+# no gap exceeds the tolerance, or so many sweeps have not narrowed the largest by this share.
 TOLERANCE = 1e-9
-CONTENT_WORD_BYTES = 5
+PATIENCE = 50
+MIN_PROGRESS = 0.01
+HARMLESS_GAP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -93,28 +92,14 @@ class Tempered:
 BALANCED = {"source": Tempered(0.0), "lang": Tempered(0.5), "topic": Tempered(1.0)}
 
 
-def with_tokens_and_topic(
-    documents: DataFrame, topics: int = 8, text_col: str = "text"
-) -> DataFrame:
-    """Add ``n_tokens`` and ``topic``, or replace them, for a corpus that has no better ones.
-
-    Tokens are words between white space. The topic is a coarse vocabulary cluster, the min-hash of
-    a text's longer words: the more of them two texts share, the likelier they share it. It is null
-    for a text without such words.
-    """
+class UnmetTargets(UserWarning):
+    """Raking has stalled short of its targets, because no sample can meet all of them at once."""
 
-    def profile(texts: pa.Array) -> pa.Array:
-        words = Words.normalised(texts)
-        content = words.lengths >= CONTENT_WORD_BYTES
-        none = np.iinfo(np.uint64).max
-        least = np.full(len(texts), none, np.uint64)
-        np.minimum.at(least, owners(words.counts)[content], words.hashes()[content])
-        topic = pa.array((least % topics).astype(np.int32), mask=least == none)
-        tokens = Words.verbatim(texts).counts
-        return pa.StructArray.from_arrays([tokens, topic], ["n_tokens", "topic"])
 
-    fields = per_text(profile, "n_tokens long, topic int", documents[text_col])
-    return with_fields(documents, fields)
+def _settled(gaps: Sequence[float]) -> bool:
+    """Whether the gaps of the sweeps so far have closed, or have stopped closing."""
+    stalled = len(gaps) > PATIENCE and gaps[-1] > (1 - MIN_PROGRESS) * gaps[-1 - PATIENCE]
+    return bool(gaps) and (gaps[-1] <= TOLERANCE or stalled)
 
 
 def _attainable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
@@ -133,8 +118,8 @@ def _attainable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.nda
 
 def rake(
     tokens: np.ndarray, levels: Sequence[np.ndarray], shares: Sequence[np.ndarray], budget: float
-) -> np.ndarray:
-    """Probabilities for cells with these ``tokens`` that meet every dimension's ``shares``.
+) -> tuple[np.ndarray, float]:
+    """Probabilities for cells of ``tokens`` that meet all ``shares``, and the largest gap left.
 
     ``levels`` gives each cell's level per dimension. A probability cannot exceed 1, so the cells
     that are not used up make good those that are. Where targets conflict, the first one prevails.
@@ -145,27 +130,33 @@ def rake(
         for level, share in zip(levels, shares)
     ]
     rates = allowed * budget / max(tokens.sum(), 1)
-    for _ in range(MAX_SWEEPS):
-        error = 0.0
+
+    def compare(level: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, float]:
+        drawn = np.bincount(level, tokens * np.minimum(rates, 1), len(wanted))
+        factors = np.divide(wanted, drawn, out=np.ones(len(wanted)), where=drawn > 0)
+        return factors, float(np.abs(drawn - wanted).sum() / (budget or 1))
+
+    gaps = []
+    while not _settled(gaps):
+        gaps.append(0.0)
         for level, wanted in reversed(margins):
-            drawn = np.bincount(level, tokens * np.minimum(rates, 1), len(wanted))
-            error = max(error, np.abs(drawn - wanted).max(initial=0))
-            factors = np.divide(wanted, drawn, out=np.ones(len(wanted)), where=drawn > 0)
-            rates = np.minimum(rates * factors[level], 1 / TOLERANCE)
-        if error <= TOLERANCE * budget:
-            break
-    return np.minimum(rates, 1)
+            factors, gap = compare(level, wanted)
+            rates, gaps[-1] = np.minimum(rates * factors[level], 1 / TOLERANCE), max(gaps[-1], gap)
+    return np.minimum(rates, 1), max(compare(*margin)[1] for margin in margins)
 
 
-def _rake_in_memory(cells: DataFrame, margins: Sequence[DataFrame], budget: float) -> DataFrame:
+def _rake_in_memory(
+    cells: DataFrame, margins: Sequence[DataFrame], budget: float
+) -> tuple[DataFrame, float]:
     """Add each cell's ``probability``, given per dimension a table of ``value, tokens, share``."""
     table, levels, shares = cells.toArrow(), [], []
     for position, margin in enumerate(each.toArrow() for each in margins):
         values = pc.list_element(table["cell"], position)
         levels.append(pc.index_in(values, margin["value"].combine_chunks()).to_numpy())
         shares.append(margin["share"].to_numpy())
-    probabilities = pa.array(rake(table["tokens"].to_numpy(), levels, shares, budget))
-    return cells.sparkSession.createDataFrame(table.append_column("probability", probabilities))
+    probabilities, gap = rake(table["tokens"].to_numpy(), levels, shares, budget)
+    table = table.append_column("probability", pa.array(probabilities))
+    return cells.sparkSession.createDataFrame(table), gap
 
 
 def _bytes(values: Column) -> Column:
@@ -188,7 +179,9 @@ def _attainable_in_spark(levels: DataFrame, budget: float) -> DataFrame:
         scale = (budget - given) / open_shares
 
 
-def _rake_in_spark(cells: DataFrame, margins: Sequence[DataFrame], budget: float) -> DataFrame:
+def _rake_in_spark(
+    cells: DataFrame, margins: Sequence[DataFrame], budget: float
+) -> tuple[DataFrame, float]:
     """The steps of ``rake`` as grouped sums and joins, which collect neither cells nor levels."""
     # A value is wrapped in an array so that null joins like any other.
     shares = [margin.select(F.array("value").alias("level"), "share") for margin in margins]
@@ -213,18 +206,22 @@ def _rake_in_spark(cells: DataFrame, margins: Sequence[DataFrame], budget: float
         by_level = joined(cells.where("rate > 0"), position, share).groupBy("level", "share")
         wanted.append(_attainable_in_spark(by_level.agg(F.sum("tokens").alias("supply")), budget))
 
-    for _ in range(MAX_SWEEPS):
-        error = 0.0
-        for position in reversed(range(len(margins))):
-            by_level = cells.groupBy(F.slice("cell", position + 1, 1).alias("level"))
-            drawn = by_level.agg(F.expr("sum(tokens * least(rate, 1)) AS drawn"))
-            step = materialize(drawn.join(wanted[position], "level"))
-            error = max(error, step.agg(F.expr("max(abs(drawn - wanted))")).first()[0] or 0.0)
+    def compare(position: int) -> tuple[DataFrame, float]:
+        by_level = cells.groupBy(F.slice("cell", position + 1, 1).alias("level"))
+        drawn = by_level.agg(F.expr("sum(tokens * least(rate, 1)) AS drawn"))
+        step = materialize(drawn.join(wanted[position], "level"))
+        return step, (step.agg(F.expr("sum(abs(drawn - wanted))")).first()[0] or 0.0) / budget
+
+    gaps, positions = [], range(len(margins))
+    while not _settled(gaps):
+        gaps.append(0.0)
+        for position in reversed(positions):
+            step, gap = compare(position)
             cells = scaled(joined(cells, position, step), F.try_divide("wanted", "drawn"))
+            gaps[-1] = max(gaps[-1], gap)
         cells = _restarted(cells)
-        if error <= TOLERANCE * budget:
-            break
-    return cells.select("cell", "tokens", F.least("rate", F.lit(1.0)).alias("probability"))
+    fitted = cells.select("cell", "tokens", F.least("rate", F.lit(1.0)).alias("probability"))
+    return fitted, max(compare(position)[1] for position in positions)
 
 
 def _restarted(rows: DataFrame) -> DataFrame:
@@ -259,23 +256,30 @@ class Mixture:
 
     ``margins`` has, per ``dimension`` and ``value`` (null for the rest), the ``tokens`` on offer,
     the ``target_tokens`` and the ``expected_tokens``, which shows any target that cannot be met.
+    ``residual`` is the share of the sample's tokens by which conflicts leave the worst dimension
+    off what it could reach alone; it is about 0 if the targets agree.
     """
 
     targets: Mapping[str, Weights | Tempered]
     tokens_col: str
     probabilities: DataFrame
     margins: DataFrame
+    residual: float
     cell_bytes: int
 
     def sample(self, documents: DataFrame, seed: int = 42, id_col: str = "doc_id") -> DataFrame:
         """The drawn rows, with all their columns and their ``probability`` in place of any such.
 
-        A draw depends only on the seed and the id, so reruns agree, and rows with the same id or
-        with none share a draw. Rows without tokens are never drawn. The corpus is shuffled only if
-        the cells are too large to broadcast, and then a large cell is spread over many tasks.
+        A draw depends only on the seed and the id, so reruns agree and rows with the same id share
+        a draw. A row without an id draws by all its strings, and one without tokens is never drawn.
+        The corpus is shuffled only if the cells are too large to broadcast, and then a large cell
+        is spread over many tasks.
         """
+        documents = documents.drop("probability")
         cell = _cell(self.targets, [documents[name] for name in self.targets])
-        hashed = F.xxhash64(F.lit(seed), documents[id_col])
+        strings = [documents[f"`{name}`"] for name, kind in documents.dtypes if kind == "string"]
+        stand_in = F.when(documents[id_col].isNull(), F.xxhash64(F.lit(seed), *strings))
+        hashed = F.xxhash64(F.lit(seed), documents[id_col], stand_in)
         offered = documents.where(documents[self.tokens_col] > 0)
         if self.cell_bytes <= BROADCAST_BYTES:
             key, plan = cell, F.broadcast(self.probabilities.toDF("key", "probability"))
@@ -285,7 +289,7 @@ class Mixture:
             plan = materialize(keys.join(self.probabilities, "cell").drop("cell")).hint("merge")
         draw = F.shiftrightunsigned(hashed, 11) / 2.0**53
         drawn = (key == plan["key"]) & (draw < plan["probability"])
-        return offered.drop("probability").join(plan, drawn).drop(plan["key"])
+        return offered.join(plan, drawn).drop(plan["key"])
 
 
 def fit_mixture(
@@ -299,6 +303,8 @@ def fit_mixture(
     Every row with a positive token count is counted, repeated rows too. No document is drawn twice:
     a value with too few tokens gives all it has, and the others make up for it. An empty table
     gives an empty mix. Every combination of levels that occurs is raked, however many there are.
+
+    Targets that conflict give the warning ``UnmetTargets``; the first of them then prevails.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("a mix needs a target and a token share above 0 and at most 1")
@@ -318,6 +324,10 @@ def fit_mixture(
     ]
     size, total = cells.agg(_bytes(F.col("cell")), tokens).first()
     budget = token_share * (total or 0.0)
-    fitted = (_rake_in_memory if size <= LOCAL_BYTES else _rake_in_spark)(cells, margins, budget)
+    raking = _rake_in_memory if size <= LOCAL_BYTES else _rake_in_spark
+    fitted, gap = raking(cells, margins, budget)
+    if gap > HARMLESS_GAP:
+        message = f"the targets conflict and are missed by {gap:.1%} of the sample; see the margins"
+        warnings.warn(message, UnmetTargets, stacklevel=2)
     report = _report(dict(zip(targets, margins)), fitted, budget)
-    return Mixture(targets, tokens_col, fitted.select("cell", "probability"), report, size)
+    return Mixture(targets, tokens_col, fitted.select("cell", "probability"), report, gap, size)

@@ -8,14 +8,16 @@ from stayscope.llm.embeddings import near_duplicate_vectors
 from stayscope.llm.language import fit_language_model
 from stayscope.llm.licenses import scan_licenses, strictest_family
 from stayscope.llm.lines import remove_repeated_lines
-from stayscope.llm.mixing import fit_mixture, with_tokens_and_topic
+from stayscope.llm.mixing import fit_mixture
 from stayscope.llm.periodic import collapse_periodic_runs
 from stayscope.llm.quality import RuleEnsemble, fit_rule_ensemble
 from stayscope.llm.secrets import BASE_RULES, SecretLedger
 from stayscope.llm.simhash import near_duplicate_groups
 from stayscope.llm.substrings import remove_repeated_substrings
+from stayscope.llm.topics import fit_topics
 from stayscope.llm.toxicity import audited_prior, fit_toxicity_model
 from stayscope.llm.whitening import fit_whitening
+from stayscope.sources.outputs import publish
 from stayscope.sources.tables import read_table
 from stayscope.storage import new_folder
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from stayscope.llm import mixing
-from stayscope.llm.mixing import Tempered, Weights, fit_mixture, rake, with_tokens_and_topic
+from stayscope.llm.mixing import Tempered, UnmetTargets, Weights, fit_mixture, rake
 from stayscope.llm.queries import balanced_sample
-from tests.llm.made_up import table, with_clashing_columns
+from stayscope.llm.topics import fit_topics
+from tests.llm.made_up import prose, table, with_clashing_columns
 
 COUNTED = pa.schema(
     {"doc_id": pa.int64(), "source": pa.string(), "lang": pa.string(), "topic": pa.int32()}
@@ -19,17 +20,21 @@ GRID = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
 EVEN = np.ones(2)
 
 
+def with_topics(documents, **options):
+    return fit_topics(documents, **options).label(documents)
+
+
 def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 100, 100])
-    assert tokens * rake(tokens, GRID, [EVEN, EVEN], 120) == pytest.approx([40, 20, 20, 40])
+    assert tokens * rake(tokens, GRID, [EVEN, EVEN], 120)[0] == pytest.approx([40, 20, 20, 40])
 
 
 def test_cells_and_levels_that_run_out_are_made_good_by_the_others():
     tokens = np.array([1000.0, 1000, 1000, 10])
-    drawn = tokens * rake(tokens, GRID, [np.array([7.0, 3]), EVEN], 2000)
+    drawn = tokens * rake(tokens, GRID, [np.array([7.0, 3]), EVEN], 2000)[0]
     assert (drawn <= tokens).all() and drawn[3] == 10
     assert drawn == pytest.approx([410, 990, 590, 10], rel=1e-3)
-    assert rake(np.array([900.0, 100]), [np.arange(2)], [EVEN], 550) == pytest.approx([0.5, 1])
+    assert rake(np.array([900.0, 100]), [np.arange(2)], [EVEN], 550)[0] == pytest.approx([0.5, 1])
 
 
 def test_the_sample_meets_three_targets_despite_a_hot_source(spark):
@@ -76,8 +81,9 @@ def test_thousands_of_sources_and_languages_each_meet_their_margin(spark):
     assert all(row.expected_tokens == pytest.approx(row.target_tokens) for row in margins)
 
 
-@pytest.mark.parametrize("token_share, sweeps", [(0.5, 3), (1, mixing.MAX_SWEEPS)])
-def test_raking_in_spark_equals_raking_in_memory(spark, monkeypatch, token_share, sweeps):
+@pytest.mark.parametrize("token_share", [0.5, 1])
+@pytest.mark.filterwarnings("ignore::stayscope.llm.mixing.UnmetTargets")
+def test_raking_in_spark_equals_raking_in_memory(spark, monkeypatch, token_share):
     rng, sources = random.Random(21), [None, *["hot"] * 150, *(f"s{n}" for n in range(300))]
     rows = [
         (number, rng.choice(sources), rng.choice(["en", "fr", "xx", None]), 0, rng.randint(1, 200))
@@ -86,13 +92,15 @@ def test_raking_in_spark_equals_raking_in_memory(spark, monkeypatch, token_share
     documents = table(spark, rows, COUNTED).selectExpr("*", "1 AS key", "2 AS cell", "3 AS salt")
     languages = Weights({"en": 2, "xx": int(token_share), "absent": 1}, rest=3)
     targets = {"source": Tempered(0), "lang": languages}
-    monkeypatch.setattr(mixing, "MAX_SWEEPS", sweeps)
+    monkeypatch.setattr(mixing, "PATIENCE", 2)
+    monkeypatch.setattr(mixing, "MIN_PROGRESS", 1)
 
     def outcome():
         mixture = fit_mixture(documents, targets, token_share)
         drawn = {row[:-1]: row.probability for row in mixture.sample(documents).collect()}
         assert drawn
-        return drawn | {row[:3]: row.expected_tokens for row in mixture.margins.collect()}
+        margins = {row[:3]: row.expected_tokens for row in mixture.margins.collect()}
+        return drawn | margins | {"met": 1 - mixture.residual}
 
     in_memory = outcome()
     monkeypatch.setattr(mixing, "LOCAL_BYTES", 0)
@@ -103,18 +111,18 @@ def test_raking_in_spark_equals_raking_in_memory(spark, monkeypatch, token_share
 
 def test_odd_rows_are_all_drawn_when_all_tokens_are_wanted(spark):
     rows = [
-        (1, None, "en", "a"), (2, " ", "en", "a"), (3, "a b"), (None, "longer words", None, "b")
+        (1, None, "en", "a"), (2, " ", "en", "a"), (3, "? !"), (None, "longer words", None, "b")
     ]
     rows += [(4, "Longer, WORDS " * 100_000, "fr", None)] * 2
-    documents = with_tokens_and_topic(with_clashing_columns(table(spark, rows)))
+    documents = with_topics(with_clashing_columns(table(spark, rows)))
     drawn = fit_mixture(documents, token_share=1).sample(documents).drop("text").collect()
     assert [(row.doc_id, row.n_tokens) for row in drawn] == [(3, 2), (None, 2), *[(4, 200_000)] * 2]
     assert all(row.probability == pytest.approx(1) and row.cell == "mine" for row in drawn)
-    assert drawn[0].topic is None and drawn[1].topic == drawn[2].topic is not None
+    assert drawn[0].topic is None and drawn[2].topic == drawn[3].topic is not None
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    documents = with_tokens_and_topic(table(spark, []))
+    documents = with_topics(table(spark, []))
     assert fit_mixture(documents).sample(documents).collect() == []
 
 
@@ -125,6 +133,66 @@ def test_invalid_targets_are_refused(spark):
         fit_mixture(table(spark, [], COUNTED), token_share=1.5)
 
 
-def test_the_balanced_sample_favours_small_languages(spark, data_dir):
-    rates = dict(balanced_sample(spark, data_dir).groupBy("lang").avg("probability").collect())
-    assert 0 < rates["en"] < 0.5 < rates["es"] <= 1
+def test_the_balanced_sample_favours_small_languages(spark, data_dir, tmp_path):
+    sample = balanced_sample(spark, data_dir, str(tmp_path))
+    rates = dict(sample.groupBy("lang").avg("probability").collect())
+    assert 0 < rates["en"] < 0.5 < rates["es"] <= 1 and sample.first().residual < 1e-6
+    margins = spark.read.parquet(str(tmp_path / "mixing_margins")).where("dimension = 'topic'")
+    assert all(row.expected_tokens == pytest.approx(row.tokens / 2) for row in margins.collect())
+
+
+def test_probabilities_equal_raking_the_documents_one_by_one(spark):
+    rng = random.Random(22)
+    rows = [
+        (number, rng.choice("aaabc"), rng.choice("xxy"), rng.choice([0, 1, 1]), rng.randint(1, 99))
+        for number in range(600)
+    ]
+    shares = [{"a": 0.2, "b": 0.5, "c": 0.3}, {"x": 0.4, "y": 0.6}, {0: 0.5, 1: 0.5}]
+    budget, chances = 0.1 * sum(row[4] for row in rows), [1.0] * len(rows)
+    for column, wanted in list(enumerate(shares, 1)) * 50:
+        drawn = Counter()
+        for row, chance in zip(rows, chances):
+            drawn[row[column]] += chance * row[4]
+        factors = [budget * wanted[row[column]] / drawn[row[column]] for row in rows]
+        chances = [chance * factor for chance, factor in zip(chances, factors)]
+
+    documents = table(spark, rows, COUNTED)
+    targets = dict(zip(["source", "lang", "topic"], map(Weights, shares)))
+    sample = fit_mixture(documents, targets, token_share=0.1).sample(documents).collect()
+    assert len(sample) > 30
+    assert all(row.probability == pytest.approx(chances[row.doc_id]) for row in sample)
+
+
+def test_conflicting_targets_are_reported_and_the_first_prevails(spark):
+    documents = table(spark, [(1, "a", "en", 0, 1000), (2, "b", "fr", 0, 1000)], COUNTED)
+    targets = {"source": Weights({"a": 1, "b": 1}), "lang": Weights({"en": 7, "fr": 3})}
+    with pytest.warns(UnmetTargets, match="40.0%"):
+        mixture = fit_mixture(documents, targets)
+    assert mixture.residual == pytest.approx(0.4)
+    margins = mixture.margins.where("tokens > 0").collect()
+    assert [row.expected_tokens for row in margins] == pytest.approx([500] * 4)
+
+
+def test_rows_without_an_id_are_drawn_each_by_itself(spark):
+    documents = table(spark, [(None, f"text {number}", "en") for number in range(400)])
+    documents = documents.selectExpr("*", "2 AS n_tokens")
+    assert 160 < fit_mixture(documents, {"lang": Tempered(1)}).sample(documents).count() < 240
+
+
+def test_planted_topics_are_recovered_across_languages_and_a_target_moves_them(spark):
+    rng = random.Random(23)
+    common = {"x": prose(rng, 300, "bcdf").split(), "y": prose(rng, 300, "ghjq").split()}
+    jargon = [prose(rng, 40).split() for _ in range(3)]
+    rows, planted = [], []
+    for number in range(900):
+        lang, size = rng.choice("xxy"), rng.randint(60, 400)
+        planted.append(rng.choice([0, 0, 0, 1, 2]))
+        words = rng.choices(common[lang], k=size) + rng.choices(jargon[planted[-1]], k=size // 4)
+        rows.append((number, " ".join(words), lang))
+    documents = with_topics(table(spark, rows), topics=3, start_texts=150)
+    pairs = {(planted[row.doc_id], row.topic) for row in documents.collect()}
+    assert len(pairs) == len({topic for _, topic in pairs}) == 3
+
+    target = {"topic": Weights({dict(pairs)[2]: 3}, rest=1)}
+    drawn = fit_mixture(documents, target, token_share=0.2).sample(documents).collect()
+    assert np.mean([planted[row.doc_id] == 2 for row in drawn]) == pytest.approx(0.75, abs=0.08)

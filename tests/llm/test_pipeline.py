@@ -7,18 +7,22 @@ import pytest
 
 import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES, run
+from stayscope.checks import DataCheckError
 from stayscope.llm.quality import RuleEnsemble
+from stayscope.llm.simhash import near_duplicate_groups
 from stayscope.sources.tables import read_table
 from tests.llm.made_up import prose, table, with_clashing_columns
 
+MIXING_COLUMNS = ["n_tokens", "topic", "probability", "residual"]
+
 
 def test_a_run_narrows_the_corpus_stage_by_stage_and_resumes(
-    spark, small_dir, tmp_path, monkeypatch
+    spark, small_dir, data_dir, tmp_path, monkeypatch
 ):
     mix = run(spark, small_dir, str(tmp_path)).collect()
     before = read_table(spark, small_dir, "documents")
     for name, _ in STAGES:
-        after = spark.read.parquet(str(tmp_path / name)).drop("n_tokens", "topic", "probability")
+        after = spark.read.parquet(str(tmp_path / name)).drop(*MIXING_COLUMNS)
         assert after.dtypes == before.dtypes
         assert {row.doc_id for row in after.collect()} <= {row.doc_id for row in before.collect()}
         before = after
@@ -31,6 +35,8 @@ def test_a_run_narrows_the_corpus_stage_by_stage_and_resumes(
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in STAGES])
     assert sorted(run(spark, small_dir, str(tmp_path)).collect()) == sorted(mix)
+    with pytest.raises(DataCheckError, match="other inputs"):
+        run(spark, data_dir, str(tmp_path))
 
 
 @pytest.fixture
@@ -54,7 +60,33 @@ def test_each_stage_drops_its_own_kind_of_document_among_odd_rows(spark, small_d
         assert Counter(row.doc_id for row in rows) == expected
     assert (7, long, None, None, len(long)) in rows
     drawn = STAGES[-1][1](spark, with_clashing_columns(table(spark, rows)), small_dir).collect()
-    assert {row.doc_id for row in drawn} <= {0, 7, 8, None}
+    assert drawn and {row.doc_id for row in drawn} <= {0, 7, 8, None}
+    assert all(row.probability == pytest.approx(0.5) for row in drawn)
+
+
+def test_one_document_of_each_group_of_near_copies_survives(spark, small_dir):
+    rng, rows = random.Random(24), []
+    footer = prose(rng, 12)
+    for group in range(8):
+        lines = [prose(rng, 60) for _ in range(25)]
+        for copy in range(3):
+            edited = [f"{line} edited" if at + 1 == copy else line for at, line in enumerate(lines)]
+            rows.append((10 * group + copy, "\n".join([*edited, footer])))
+    rows += [(100, f"{prose(rng, 15)}\n{footer}"), (110, f"{prose(rng, 15)}\n" * 50)]
+    documents = table(spark, rows)
+    assert near_duplicate_groups(documents).where("doc_id > component_id").count() >= 8
+    for _, stage in STAGES[1:3]:
+        documents = table(spark, stage(spark, documents, small_dir).collect())
+    assert sorted(row.doc_id for row in documents.collect()) == [*range(0, 80, 10), 100, 110]
+
+
+def test_the_learned_rules_judge_odd_rows(spark, small_dir):
+    good = read_table(spark, small_dir, "labels").where("quality = 1")
+    text = read_table(spark, small_dir, "documents").join(good, "doc_id").first().text
+    rows = [*[(None, text)] * 2, (1, None), (2, "")]
+    kept = STAGES[0][1](spark, with_clashing_columns(table(spark, rows)), small_dir)
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert ids[None] == 2 and ids[1] == ids[2]
 
 
 @pytest.mark.usefixtures("fixed_rules")
