@@ -1,15 +1,14 @@
 """Removing passages that an earlier document already has, behind a count-min prefilter.
 
 A sketch is only useful while it has more counters than the corpus has windows, so it cannot be
-broadcast. Documents are dealt into blocks and the sketch into as many shards, all of bounded size,
-and each block exchanges one row with each shard:
+broadcast. Documents are dealt into blocks of bounded size, which use a ``MergeTree`` twice:
 
-1. A block sends its own sketch in sparse form. Each shard merges what it receives and answers
-   which entries have an estimate above one. Counters only overestimate, so no repeat is lost.
-2. A block sends just those windows, as 128-bit digests with their smallest id. Each shard groups
-   them exactly and answers which of them have a smaller id elsewhere.
+1. Each block counts its windows in a count-min sketch of its own. The sketches are added up, and a
+   block learns which of its counters exceed one. Counters only overestimate, so no repeat is lost.
+2. A block sends just the windows whose estimate exceeds one, as 128-bit digests with their smallest
+   id. They are grouped exactly, and the block learns which of them have a smaller id elsewhere.
 
-A block sends a window at most twice, however often it occurs there.
+Either time a block sends a window once, however often it occurs there.
 """
 
 import math
@@ -17,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import named
-from stayscope.llm.arrays import GOLDEN, as_lists, mix, run_hashes, running_total
+from stayscope.llm.arrays import GOLDEN, mix, run_hashes, running_total
 from stayscope.llm.frames import LAST_ID
+from stayscope.llm.merge_tree import MESSAGES, MergeTree, answered_marks, from_bitmap, to_bitmap
 from stayscope.llm.words import Words, pieces
 from stayscope.operators.joins import lookup
 from stayscope.session import ship_with_tasks
@@ -33,144 +32,153 @@ ship_with_tasks(__name__)
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
-SKETCH_DEPTH = 3
-COUNTERS_PER_ENTRY = 4
+# The sketch has so many rows, each with so many counters per byte of the corpus. It then lets
+# through fewer than one in a hundred of the windows of ordinary prose that occur only once.
+SKETCH_DEPTH = 2
+COUNTERS_PER_BYTE = 2
 
 _ROW_BYTES = 64
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def count_min_estimates(keys: np.ndarray) -> np.ndarray:
-    """For each key, an estimate of how often it occurs among ``keys`` that is never too low."""
-    width_bits = max(COUNTERS_PER_ENTRY * len(keys), 1).bit_length()
-    hashes, estimates = keys.astype(np.uint64), np.full(len(keys), len(keys), np.uint32)
-    for _ in range(SKETCH_DEPTH):
-        hashes = mix(hashes + GOLDEN)
-        cells = (hashes >> (64 - width_bits)).view(np.int64)
-        counters = np.zeros(1 << width_bits, np.uint32)
-        np.add.at(counters, cells, np.uint32(1))
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
-
-
-def _group(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Group digests in ascending order: their groups, and per group a member and smallest id."""
-    order = np.argsort(high)
-    if ((np.diff(high[order]) == 0) & (np.diff(low[order]) != 0)).any():
-        order = np.lexsort((low, high))
-    opens = np.ones(len(order), np.bool_)
-    opens[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
-    groups = np.empty(len(order), np.int64)
-    groups[order] = np.cumsum(opens) - 1
-    return groups, order[opens], np.minimum.reduceat(ids[order], np.flatnonzero(opens))
-
-
-def _to_shards(block: pa.Table, shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per shard, with its stretch of ``columns`` as lists; ``shards`` must be sorted."""
-    shards, counts = np.unique(shards, return_counts=True)
-    lists = {name: as_lists(values, counts) for name, values in columns.items()}
-    return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards} | lists)
+@dataclass(frozen=True)
+class Sketch:
+    """The non-zero counters of a count-min sketch that has ``width`` of them in each shard.
 
+    A counter saturates at two, so it is known by its number and whether it is ``full``.
+    """
 
-def _entries(rows: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(rows[column]).to_numpy()
+    width: int
+    cells: np.ndarray
+    full: np.ndarray
+
+    @classmethod
+    def counting(cls, hashes: np.ndarray, shards: int, row_width: int) -> "Sketch":
+        """One increment per row of the sketch and hash, not yet merged. The rows interleave."""
+        rows = np.arange(SKETCH_DEPTH, dtype=np.uint64)[:, None]
+        columns = mix(hashes + rows * GOLDEN) % (shards * row_width)
+        cells = (columns * SKETCH_DEPTH + rows).ravel().view(np.int64)
+        return cls(SKETCH_DEPTH * row_width, cells, np.zeros(len(cells), np.bool_))
+
+    def __len__(self) -> int:
+        return len(self.cells)
+
+    def merge(self) -> tuple["Sketch", np.ndarray, np.ndarray]:
+        """Add up the counters, and mark those whose sum exceeds one."""
+        cells, places, counts = np.unique(self.cells, return_inverse=True, return_counts=True)
+        full = counts > 1
+        full[places[self.full]] = True
+        return Sketch(self.width, cells, full), places, full[places]
+
+    def shards(self, total: int) -> np.ndarray:
+        return self.cells // self.width
+
+    def pack(self, start: int, end: int) -> bytes:
+        """The gap before each counter with its one bit, in as few bytes as the largest needs."""
+        cells = self.cells[start:end]
+        codes = (np.diff(cells, prepend=cells[0]) << 1 | self.full[start:end]).astype("<i8")
+        size = max(math.ceil(int(codes.max()).bit_length() / 8), 1)
+        header = np.array([self.width, cells[0], size], "<i8")
+        return header.tobytes() + codes.view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+    @classmethod
+    def unpack(cls, contents: list[bytes]) -> "Sketch":
+        cells, full = [], []
+        for content in contents:
+            width, first, size = header = np.frombuffer(content, "<i8", 3)
+            planes = np.frombuffer(content, np.uint8, offset=header.nbytes).reshape(size, -1)
+            codes = sum(plane.astype(np.int64) << 8 * byte for byte, plane in enumerate(planes))
+            cells.append(first + np.cumsum(codes >> 1))
+            full.append(planes[0] & 1 == 1)
+        return cls(width, np.concatenate(cells), np.concatenate(full))
 
 
-def _answers(marks: np.ndarray, lists: pa.ChunkedArray) -> pa.Array:
-    """One bitmap per list, with the marks of its entries."""
-    parts = np.split(marks, np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
-    return pa.array([np.packbits(part).tobytes() for part in parts], pa.binary())
+@dataclass(frozen=True)
+class FirstSeen:
+    """Windows as ``rows`` of the two halves of a digest and the smallest id known to have it."""
 
+    rows: np.ndarray
 
-def _marks(shards: np.ndarray, answers: pa.Table, column: str) -> np.ndarray:
-    """The marks that a block's entries, which went to the sorted ``shards``, were answered with."""
-    marks = np.zeros(len(shards), np.bool_)
-    for shard, bitmap in zip(answers["shard"].to_pylist(), answers[column].to_pylist()):
-        start, end = np.searchsorted(shards, [shard, shard + 1])
-        marks[start:end] = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=end - start)
-    return marks
+    def __len__(self) -> int:
+        return len(self.rows)
 
+    def merge(self) -> tuple["FirstSeen", np.ndarray, np.ndarray]:
+        """Group equal digests, and mark the rows whose group has a smaller id."""
+        high, low, ids = self.rows.T
+        order = np.argsort(high)
+        if ((np.diff(high[order]) == 0) & (np.diff(low[order]) != 0)).any():
+            order = np.lexsort((low, high))
+        opens = np.ones(len(order), np.bool_)
+        opens[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+        places = np.empty(len(order), np.int64)
+        places[order] = np.cumsum(opens) - 1
+        merged = self.rows[order[opens]]
+        merged[:, 2] = np.minimum.reduceat(ids[order], np.flatnonzero(opens))
+        return FirstSeen(merged), places, ids > merged[places, 2]
 
-def _merge_sketches(rows: pa.Table) -> pa.Table:
-    repeated = count_min_estimates(_entries(rows, "keys")) > 1
-    return rows.drop_columns("keys").append_column("repeated", _answers(repeated, rows["keys"]))
+    def shards(self, total: int) -> np.ndarray:
+        return ((self.rows[:, 0] >> 32) + (1 << 31)) * total >> 32
 
+    def pack(self, start: int, end: int) -> bytes:
+        return self.rows[start:end].T.tobytes()
 
-def _group_exactly(rows: pa.Table) -> pa.Table:
-    ids = _entries(rows, "ids")
-    groups, _, first_ids = _group(_entries(rows, "high"), _entries(rows, "low"), ids)
-    preceded = _answers(ids > first_ids[groups], rows["ids"])
-    return rows.select(["block", "shard", "repeated"]).append_column("preceded", preceded)
+    @classmethod
+    def unpack(cls, contents: list[bytes]) -> "FirstSeen":
+        return cls(np.hstack([np.frombuffer(each, np.int64).reshape(3, -1) for each in contents]).T)
 
 
 @dataclass(frozen=True)
 class _BlockSteps:
-    """What a block does in each step. Nothing it sends depends on the order of its rows."""
+    """What a block does in each step. It sorts its rows first, so a retried task does the same."""
 
     window_words: int
-    shards: int
-
-    def _hashes(self, block: pa.Table, seed: int) -> np.ndarray:
-        """Half of the digest of every window, text after text."""
-        hashes = []
-        for texts in pieces(block["text"].combine_chunks()):
-            words = Words.verbatim(texts)
-            firsts, _ = words.runs(self.window_words)
-            hashes.append(run_hashes(words.hashes(seed), self.window_words)[firsts])
-        return np.concatenate(hashes)
-
-    def _shard(self, high: np.ndarray) -> np.ndarray:
-        return ((high >> 32) * self.shards >> 32).view(np.int64)
+    tree: MergeTree
+    row_width: int
 
-    def _addresses(self, high: np.ndarray) -> np.ndarray:
-        """The shard of each window, followed by its 32-bit key in that shard's sketch."""
-        return self._shard(high) << 32 | (high & 0xFFFFFFFF).view(np.int64)
+    @staticmethod
+    def _sorted(block: pa.Table) -> tuple[pa.Table, int]:
+        order = [("id", "ascending"), ("text", "ascending")]
+        return block.sort_by(order), block["block"][0].as_py()
+
+    def _windows(self, block: pa.Table, seeds: range) -> list[np.ndarray]:
+        """The number of windows in each text, followed by every window's hash for each seed."""
+        parts = []
+        for words in map(Words.verbatim, pieces(block["text"].combine_chunks())):
+            firsts, counts = words.runs(self.window_words)
+            hashes = (run_hashes(words.hashes(seed), self.window_words)[firsts] for seed in seeds)
+            parts.append((counts, *hashes))
+        return [np.concatenate(columns) for columns in zip(*parts)]
+
+    def _increments(self, hashes: np.ndarray) -> Sketch:
+        return Sketch.counting(hashes, self.tree.nodes, self.row_width)
 
     @staticmethod
-    def _at_most_twice(ordered: np.ndarray) -> np.ndarray:
-        """Which sorted addresses are the first or second of their kind."""
-        sent = np.ones(len(ordered), np.bool_)
-        sent[2:] = ordered[2:] != ordered[:-2]
-        return sent
+    def _first_seen(block: pa.Table, windows: list[np.ndarray], chosen: np.ndarray) -> FirstSeen:
+        counts, high, low = windows
+        ids = np.repeat(block["id"].fill_null(LAST_ID).to_numpy(), counts)
+        return FirstSeen(np.stack([each[chosen].view(np.int64) for each in (high, low, ids)]).T)
 
     def sketch(self, block: pa.Table) -> pa.Table:
-        addresses = np.sort(self._addresses(self._hashes(block, seed=0)))
-        addresses = addresses[self._at_most_twice(addresses)]
-        return _to_shards(block, addresses >> 32, keys=addresses.astype(np.int32))
-
-    def _suspects(self, block: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
-        """The windows estimated to repeat: their row, first word, id and both digest halves."""
-        high = self._hashes(block, seed=0)
-        addresses = self._addresses(high)
-        order = np.argsort(addresses)
-        sent = self._at_most_twice(addresses[order])
-        repeated = _marks(addresses[order[sent]] >> 32, answers, "repeated")
-        windows = np.sort(order[repeated[np.cumsum(sent) - 1]])
-
-        texts = pieces(block["text"].combine_chunks())
-        word_counts = np.concatenate([Words.verbatim(piece).counts for piece in texts])
-        bounds = running_total(np.maximum(word_counts - self.window_words + 1, 0))
-        rows = np.searchsorted(bounds, windows, "right") - 1
-        ids = block["id"].fill_null(LAST_ID).to_numpy()[rows]
-        low = self._hashes(block, seed=1)
-        return rows, windows - bounds[rows], ids, high[windows], low[windows]
+        block, number = self._sorted(block)
+        _, hashes = self._windows(block, range(1))
+        return self.tree.send(self._increments(hashes).merge()[0], number)
 
     def nominate(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, _, ids, high, low = self._suspects(block, answers)
-        _, members, first_ids = _group(high, low, ids)
-        high, low = high[members], low[members]
-        digests = {"high": high.view(np.int64), "low": low.view(np.int64)}
-        rows = _to_shards(block, self._shard(high), **digests, ids=first_ids)
-        # The first answers travel on with the second ones, as the last step needs both.
-        answered = pc.index_in(rows["shard"], answers["shard"].combine_chunks())
-        return rows.append_column("repeated", answers["repeated"].take(answered))
+        block, number = self._sorted(block)
+        windows = self._windows(block, range(2))
+        _, places, _ = self._increments(windows[1]).merge()
+        repeated = answered_marks(answers)[places].reshape(SKETCH_DEPTH, -1).all(axis=0)
+        merged, _, _ = self._first_seen(block, windows, repeated).merge()
+        return self.tree.send(merged, number, note=to_bitmap(repeated))
 
     def cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, firsts, ids, high, low = self._suspects(block, answers)
-        groups, members, first_ids = _group(high, low, ids)
-        elsewhere = _marks(self._shard(high[members]), answers, "preceded")
-        copied = elsewhere[groups] | (ids > first_ids[groups])
-        by_row = np.split(firsts[copied], np.searchsorted(rows[copied], np.arange(1, len(block))))
+        block, _ = self._sorted(block)
+        windows = self._windows(block, range(2))
+        bounds, note = running_total(windows[0]), b"".join(answers["note"].to_pylist())
+        repeated = np.flatnonzero(from_bitmap(note, 8 * len(note)))
+        _, places, preceded = self._first_seen(block, windows, repeated).merge()
+        copied = repeated[preceded | answered_marks(answers)[places]]
+        by_row = map(np.subtract, np.split(copied, np.searchsorted(copied, bounds[1:-1])), bounds)
         texts = block["text"].fill_null("").cast(pa.binary()).to_pylist()
         counts, spans, kept = zip(*map(self._without_windows, texts, by_row))
         columns = [block["id"], pa.array(counts), pa.array(spans, _SPANS), pa.array(kept)]
@@ -186,8 +194,8 @@ class _BlockSteps:
         return len(words), list(zip(starts, ends)), b" ".join(b" ".join(gap) for gap in gaps if gap)
 
 
-def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Give every row a ``block`` of about ``block_bytes``, and return the number of blocks too.
+def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, MergeTree]:
+    """Give every row a ``block`` of about ``block_bytes``, and return a tree with a node for each.
 
     Rows are dealt by their content, so a retried task deals them alike. The copies of a row that
     would fill a block alone have nothing to tell them apart: they are numbered and stored first.
@@ -204,8 +212,8 @@ def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
             "id", "text", F.xxhash64(F.monotonically_increasing_id()).alias("key")
         )
         keyed = marked.where("copies IS NULL").select(keyed.columns).union(materialize(numbered))
-    count = max(math.ceil((size or 0) / block_bytes), 1)
-    return keyed.select("id", "text", F.pmod("key", F.lit(count)).alias("block")), count
+    tree = MergeTree.over(math.ceil((size or 0) / block_bytes))
+    return keyed.select("id", "text", *named(block=f"int(pmod(key, {tree.nodes}))")), tree
 
 
 def remove_repeated_substrings(
@@ -222,35 +230,25 @@ def remove_repeated_substrings(
     white space and compared unchanged, and windows are judged on the input.
 
     A null text has no words. Repeats within a document, or between rows with the same id, stay.
-    Rows without an id come after all others. Other columns are ignored. ``block_bytes`` of text
-    take about 25 times as much task memory; larger blocks exchange fewer rows, with equal results.
+    Rows without an id come after all others. Other columns are ignored, and an empty table stays
+    empty. A task takes about 30 times ``block_bytes`` of memory, or 30 times its longest text if
+    that is more; the result does not depend on it.
     """
     if window_words < 1 or block_bytes < 1:
         raise ValueError("window_words and block_bytes must be positive")
     texts = documents.select(
         documents[id_col].cast("long").alias("id"), documents[text_col].cast("string").alias("text")
     )
-    dealt, count = _deal(texts, block_bytes)
-    steps = _BlockSteps(window_words, shards=count)
+    dealt, tree = _deal(texts, block_bytes)
+    steps = _BlockSteps(window_words, tree, row_width=max(COUNTERS_PER_BYTE * block_bytes, 1))
 
     # All three steps read this one shuffle of the texts.
-    blocks = dealt.repartition("block").groupBy("block")
-    route = "block long, shard long"
-    estimated = (
-        blocks.applyInArrow(lambda block: steps.sketch(block), f"{route}, keys array<int>")
-        .groupBy("shard")
-        .applyInArrow(_merge_sketches, f"{route}, repeated binary")
-    )
-    confirmed = (
-        blocks.cogroup(estimated.groupBy("block"))
-        .applyInArrow(
-            lambda block, answers: steps.nominate(block, answers),
-            f"{route}, high array<long>, low array<long>, ids array<long>, repeated binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(_group_exactly, f"{route}, repeated binary, preceded binary")
+    blocks = tree.at_nodes(dealt, "block")
+    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), MESSAGES)
+    nominated = blocks.cogroup(tree.at_nodes(tree.answers(sketches, Sketch))).applyInArrow(
+        lambda block, answers: steps.nominate(block, answers), MESSAGES
     )
-    cut = blocks.cogroup(confirmed.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(tree.at_nodes(tree.answers(nominated, FirstSeen))).applyInArrow(
         lambda block, answers: steps.cut(block, answers),
         "id long, n_words long, removed_spans array<struct<start long, end long>>, kept binary",
     )

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stayscope.llm import queries_sql, substrings
+from stayscope.llm import merge_tree, queries_sql, substrings
+from stayscope.llm.merge_tree import MergeTree
 from stayscope.llm.queries import repeated_substrings
-from stayscope.llm.substrings import count_min_estimates, remove_repeated_substrings
+from stayscope.llm.substrings import Sketch, remove_repeated_substrings
 from tests.compare import assert_matches_sql
 from tests.llm.made_up import prose, table, with_clashing_columns
 
@@ -62,18 +63,36 @@ def test_any_blocking_equals_brute_force(spark, size, block_bytes):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_saturated_sketch_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "COUNTERS_PER_ENTRY", 0)
+    monkeypatch.setattr(substrings, "COUNTERS_PER_BYTE", 0)
     rows = awkward_rows()
     result = remove_repeated_substrings(table(spark, rows), block_bytes=1 << 16)
     assert Counter(listed(result)) == Counter(brute_force(rows, 13))
 
 
-def test_the_sketch_never_underestimates_and_clears_most_single_keys():
-    keys = np.random.default_rng(9).integers(-200_000, 200_000, 60_000, dtype=np.int32)
+def test_merging_over_several_hops_equals_brute_force_with_one_shuffle_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(merge_tree, "MAX_FAN", 3)
+    rows = awkward_rows()
+    result = remove_repeated_substrings(table(spark, rows), block_bytes=1 << 15)
+    assert Counter(listed(result)) == Counter(brute_force(rows, 13))
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange \S*block#", plan)) == 1
+
+
+def test_the_rows_of_a_merge_grow_with_the_blocks_and_not_with_their_square():
+    for blocks in (0, 1, 100, 5000, 200_000, 12_000_000):
+        tree = MergeTree.over(blocks)
+        assert blocks <= tree.nodes <= 1.1 * blocks + 1
+        assert tree.hops <= 2 and tree.fan <= merge_tree.MAX_FAN
+
+
+def test_merged_sketches_miss_no_repeat_and_clear_most_single_keys():
+    keys = np.random.default_rng(9).integers(0, 400_000, 60_000, dtype=np.uint64)
+    own = [Sketch.counting(part, 4, 180_000).merge()[0] for part in np.split(keys, 6)]
+    merged, _, _ = Sketch.unpack([each.pack(0, len(each)) for each in own]).merge()
+    cells = Sketch.counting(keys, 4, 180_000).cells.reshape(substrings.SKETCH_DEPTH, -1)
+    estimated = merged.full[np.searchsorted(merged.cells, cells)].all(axis=0)
     _, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    estimates = count_min_estimates(keys)
-    assert (estimates >= counts[group]).all()
-    assert (estimates[counts[group] == 1] > 1).mean() < 0.02
+    assert estimated[counts[group] > 1].all() and estimated[counts[group] == 1].mean() < 0.01
 
 
 def test_tables_without_repeats_or_without_rows(spark):
@@ -96,8 +115,8 @@ def test_copies_of_one_row_are_spread_over_the_blocks_and_all_returned(spark):
     others = [(number, prose(rng, 35)) for number in range(1, 400)]
     documents = table(spark, [(0, passage), *others, *[(None, f"{passage} {ending}")] * 400])
 
-    dealt, blocks = substrings._deal(documents.selectExpr("doc_id AS id", "text"), 20_000)
+    dealt, tree = substrings._deal(documents.selectExpr("doc_id AS id", "text"), 20_000)
     sizes = [row["count"] for row in dealt.groupBy("block").count().collect()]
-    assert blocks > 8 and sum(sizes) == 800 and max(sizes) < 2 * 800 / blocks
+    assert tree.nodes > 8 and sum(sizes) == 800 and max(sizes) < 2 * 800 / tree.nodes
     cut = remove_repeated_substrings(documents, block_bytes=20_000).where("n_removed > 0")
     assert cut.select("doc_id", "n_removed", "kept_text").collect() == [(None, 20, ending)] * 400
