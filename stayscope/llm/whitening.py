@@ -4,7 +4,6 @@ Spark adds up the mean and the covariance over all vectors. Only that matrix, wh
 the dimension alone, is decomposed on the driver; the projection then runs without a shuffle.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from stayscope.llm.arrays import running_total
 from stayscope.llm.eigenvectors import eigendecomposition
 from stayscope.llm.frames import WithCode, with_fields
+from stayscope.operators.array_sums import sum_over_batches
 from stayscope.session import ship_with_tasks
 from stayscope.storage import staged
 
@@ -60,25 +60,14 @@ class Moments:
 
 
 def _products(vectors: DataFrame, centre: np.ndarray, rows: int) -> np.ndarray:
-    """The first ``rows`` of the sum of ``z z'``, where ``z`` is 1 followed by vector - centre.
+    """The first ``rows`` of the sum of ``z z'``, where ``z`` is 1 followed by vector - centre."""
 
-    A task hands on one upper triangle, and Spark adds the triangles up cell by cell.
-    """
-    shape = (rows, len(centre) + 1)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            block = _as_matrix(batch["vector"], len(centre))
-            centred = np.insert(block[np.isfinite(block).all(axis=1)] - centre, 0, 1.0, axis=1)
-            total += centred[:, :rows].T @ centred
-        cells = np.flatnonzero(np.triu(total))
-        yield pa.record_batch([cells, total.ravel()[cells]], ["cell", "value"])
-
-    partial = vectors.mapInArrow(add_up, "cell long, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(shape)
-    total.ravel()[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        block = _as_matrix(batch["vector"], len(centre))
+        centred = np.insert(block[np.isfinite(block).all(axis=1)] - centre, 0, 1.0, axis=1)
+        return centred[:, :rows].T @ centred
+
+    total = sum_over_batches(vectors, product, (rows, len(centre) + 1))
     if not np.isfinite(total).all():
         raise OverflowError("the vectors are too large for a covariance in double precision")
     return total
@@ -101,8 +90,8 @@ def moments(embeddings: DataFrame, vector_col: str = "embedding") -> Moments:
 
     vectors = vectors.where(size == dimension)
     centre = _products(vectors, np.zeros(dimension), 1)[0, 1:] / count
-    upper = _products(vectors, centre, dimension + 1) / count
-    rest, products = upper[0, 1:], upper[1:, 1:] + np.triu(upper[1:, 1:], 1).T
+    means = _products(vectors, centre, dimension + 1) / count
+    rest, products = means[0, 1:], (means + means.T)[1:, 1:] / 2
     return Moments(count, centre + rest, products - np.outer(rest, rest))
 
 
