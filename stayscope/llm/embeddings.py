@@ -4,16 +4,19 @@ Distinct vectors are dealt into tiles, and every two tiles meet as int8 codes. A
 bound shows which vectors may have a link there. Only those are fetched in full, and only pairs that
 the bound cannot decide are recomputed. Tasks return counts and stars, never the pairs themselves.
 
-No link is missed, so the screening grows with the square of the number of distinct vectors.
+No link is missed, so the screening grows with the square of the number of distinct vectors. Tiles
+travel in blocks, and a task screens all tiles of two blocks, so few copies of a tile are shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import named
@@ -26,8 +29,10 @@ ship_with_tasks(__name__)
 
 MIN_COSINE = 0.9
 TILE_ROWS = 4096
+BLOCK_BYTES = 32 << 20
 
 _LEVELS = 127
+_ROW_BYTES = 24
 _ROWS_AT_ONCE = 256
 _VALUES_AT_ONCE = 1 << 21
 # Covers the rounding of the floating-point arithmetic that evaluates a bound.
@@ -101,23 +106,29 @@ def _pack_tile(rows: pa.Table) -> pa.Table:
         "scales": [tile.scales],
         "errors": [tile.errors],
     }
-    return pa.table({name: rows[name][:1] for name in ("width", "tiles", "tile")} | packed)
+    return pa.table({name: rows[name][:1] for name in ("width", "blocks", "tile")} | packed)
 
 
-def _shortlist(pair: pa.Table, min_cosine: float) -> pa.Table:
-    """The vectors of one or two packed tiles that may have a link between those tiles."""
-    tiles, slots = [], []
-    for row in pair.to_struct_array():
-        slots.append(row["slots"].values.to_numpy())
-        codes = np.frombuffer(row["codes"].as_buffer(), np.int8).reshape(len(slots[-1]), -1)
-        scales, errors = (row[name].values.to_numpy() for name in ("scales", "errors"))
-        tiles.append(Quantised(codes, scales, errors))
-    listed = [np.zeros(len(each), np.bool_) for each in slots]
-    for left, right, _ in tiles[0].possible_links(tiles[-1], min_cosine):
-        listed[0][left] = listed[-1][right] = True
-    chosen = np.concatenate(slots)[np.concatenate(listed)]
-    where = {name: pa.repeat(pair[name][0], len(chosen)) for name in ("low_tile", "high_tile")}
-    return pa.table(where | {"slot": chosen})
+def _unpack_tile(row: pa.StructScalar) -> tuple[int, np.ndarray, Quantised]:
+    slots, scales, errors = (row[name].values.to_numpy() for name in ("slots", "scales", "errors"))
+    codes = np.frombuffer(row["codes"].as_buffer(), np.int8).reshape(len(slots), -1)
+    return row["tile"].as_py(), slots, Quantised(codes, scales, errors)
+
+
+def _shortlists(packed: pa.Table, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each pair of tiles between two blocks, or within one: the vectors that may link there."""
+    blocks, *meeting = (packed[name][0].as_py() for name in ("blocks", "low_block", "high_block"))
+    tiles = map(_unpack_tile, packed.sort_by("tile").to_struct_array())
+    for pair in combinations_with_replacement(tiles, 2):
+        numbers, slots, (low, high) = zip(*pair)
+        if sorted(number % blocks for number in numbers) != meeting:
+            continue
+        listed = [np.zeros(len(each), np.bool_) for each in slots]
+        for left, right, _ in low.possible_links(high, min_cosine):
+            listed[0][left] = listed[1][right] = True
+        chosen = np.union1d(slots[0][listed[0]], slots[1][listed[1]])
+        columns = [*(np.full(len(chosen), number) for number in numbers), chosen]
+        yield pa.record_batch(columns, ["low_tile", "high_tile", "slot"])
 
 
 def _link(rows: pa.Table, min_cosine: float) -> pa.Table:
@@ -145,22 +156,32 @@ def _link(rows: pa.Table, min_cosine: float) -> pa.Table:
     )
 
 
+def _layout(tile_rows: int, spark: SparkSession) -> list[Column]:
+    """The ``tiles`` for the vectors of one width, and enough ``blocks`` to keep all cores busy."""
+    for_cores = math.ceil(2 * math.sqrt(spark.sparkContext.defaultParallelism))
+    for_memory = f"ceil(count(*) * (width + {_ROW_BYTES}) / {BLOCK_BYTES})"
+    tiles = f"ceil(count(*) / {tile_rows})"
+    return named(tiles=tiles, blocks=f"least({tiles}, greatest({for_memory}, {for_cores}))")
+
+
 def _tile_links(tiled: DataFrame, min_cosine: float) -> DataFrame:
     """``slot, links, node, parent`` for each vector and pair of tiles in which it has links."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _shortlists(pa.Table.from_batches(batches), min_cosine)
+
     pair = ["width", "low_tile", "high_tile"]
     shortlists = (
         tiled.groupBy("width", "tile")
         .applyInArrow(
             _pack_tile,
-            "width int, tiles long, tile long, slots array<long>, codes binary,"
+            "width int, blocks long, tile long, slots array<long>, codes binary,"
             " scales array<double>, errors array<double>",
         )
-        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
-        .groupBy(*pair)
-        .applyInArrow(
-            lambda tiles: _shortlist(tiles, min_cosine), "low_tile long, high_tile long, slot long"
-        )
+        .selectExpr("*", "tile % blocks AS block", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+        .groupBy("width", "low_block", "high_block")
+        .applyInArrow(screen, "low_tile long, high_tile long, slot long")
     )
     return materialize(
         shortlists.join(tiled, "slot")
@@ -185,7 +206,7 @@ def near_duplicate_vectors(
     smallest id reachable) and ``kept`` (it has that id). Equal vectors are merged before any are
     compared. A row links with nothing if its id is null, or its vector is null, empty or zero or
     holds a null or non-finite value; nor do vectors of different lengths link. Repeated rows link
-    with each other, and other columns are ignored.
+    with each other, other columns are ignored, and an empty table stays empty.
     """
     if not -1 <= min_cosine <= 1 or tile_rows < 1:
         raise ValueError("min_cosine must lie between -1 and 1, and tile_rows must be positive")
@@ -204,7 +225,7 @@ def near_duplicate_vectors(
         .selectExpr("*", "size(vector) AS width", "monotonically_increasing_id() AS slot")
     )
     # One row per vector length, so there are no more rows than the longest vector has values.
-    tiles = distinct.groupBy("width").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    tiles = distinct.groupBy("width").agg(*_layout(tile_rows, embeddings.sparkSession))
     tiled = distinct.drop("digest").join(F.broadcast(tiles), "width")
     links = _tile_links(tiled.withColumn("tile", F.pmod(F.xxhash64("slot"), "tiles")), min_cosine)
 
