@@ -14,6 +14,7 @@ from stayscope.llm.components import connected_components
 from stayscope.llm.covering import Anchors
 from stayscope.llm.frames import attach, document_key, filter_by_keys
 from stayscope.llm.words import between_words, per_text
+from stayscope.operators.joins import lookup
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
@@ -22,6 +23,9 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+# An anchor with more visitors is split into tiles. One in so many is counted to find such anchors.
+TILE_FINGERPRINTS = 1 << 14
+COUNTED_ONE_IN = 64
 
 _FINGERPRINTS_AT_ONCE = 512
 
@@ -82,13 +86,31 @@ def _at_anchors(classes: DataFrame, distance: int) -> DataFrame:
 def fingerprint_links(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """All pairs of the distinct ``fingerprint`` that differ in ``max_distance`` bits or fewer.
 
-    Every anchor compares the fingerprints at home there with those that visit it.
+    Every anchor compares the fingerprints at home there with those that visit it. At a crowded
+    anchor both kinds are dealt into tiles, and each two tiles meet apart from the others.
     """
-    homes = _at_anchors(classes, 0).toDF("home_fingerprint", "anchor")
+    counted = classes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(COUNTED_ONE_IN)) == 0)
+    by_anchor = _at_anchors(counted, max_distance).groupBy("anchor")
+    needed = by_anchor.agg(*named(tiles=f"ceil(count(*) * {COUNTED_ONE_IN} / {TILE_FINGERPRINTS})"))
+    crowded = materialize(needed.where("tiles > 1"))
+    size = 32 * crowded.count()
+
+    def tiled(distance: int) -> DataFrame:
+        copies = _at_anchors(classes, distance)
+        return lookup(copies, crowded, ["anchor"], "tiles", size).selectExpr(
+            "fingerprint",
+            "anchor",
+            "pmod(xxhash64(fingerprint, anchor), coalesce(tiles, 1))",
+            "explode(sequence(0, coalesce(tiles, 1) - 1))",
+        )
+
+    meeting = F.expr("if(tile + home_tile = 0, anchor, xxhash64(anchor, tile, home_tile)) meeting")
+    homes = tiled(0).toDF("home_fingerprint", "anchor", "home_tile", "tile")
+    visitors = tiled(max_distance).toDF("fingerprint", "anchor", "tile", "home_tile")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("home_fingerprint")))
     return (
-        _at_anchors(classes, max_distance)
-        .join(homes.hint("shuffle_hash"), "anchor")
+        visitors.select("fingerprint", meeting)
+        .join(homes.select("home_fingerprint", meeting).hint("shuffle_hash"), "meeting")
         .where(distance.between(1, max_distance))
         .select("fingerprint", "home_fingerprint")
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from stayscope.llm import simhash as fingerprinting
 from stayscope.llm import words as splitting
 from stayscope.llm.covering import Anchors
 from stayscope.llm.queries import simhash_groups
@@ -120,3 +121,13 @@ def test_reading_a_text_in_parts_does_not_change_its_fingerprint(spark, monkeypa
     documents = table(spark, enumerate(texts))
     found = [row[0] for row in documents.select(simhash(documents.text)).collect()]
     assert found == signed(list(map(fingerprint, texts))).tolist()
+
+
+def test_a_large_family_is_compared_in_tiles_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(fingerprinting, "TILE_FINGERPRINTS", 40)
+    monkeypatch.setattr(fingerprinting, "COUNTED_ONE_IN", 4)
+    rng = random.Random(7)
+    centre = rng.getrandbits(63)
+    family = {centre ^ sum(1 << bit for bit in rng.sample(range(0, 63, 3), 3)) for _ in range(300)}
+    links = fingerprint_links(table(spark, [(each,) for each in family], CLASSES)).collect()
+    assert {tuple(sorted(link)) for link in links} == set(close_pairs(dict(zip(family, family)), 2))
