@@ -23,8 +23,6 @@ from stayscope.storage import is_published, new_folder, staged
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 INPUTS = ("documents", "labels", "benchmark")
-# A document is a copy if other documents had this share of its different lines, by length, first.
-COPIED_SHARE = 0.8
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,25 +32,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a smaller id or an earlier line has, and recount ``n_chars``.
+    """Cut repeated lines and recount ``n_chars``; a document goes if that leaves it blank.
 
-    Of a near copy only the edited lines would be left, which no later stage could recognise. So a
-    document that loses ``COPIED_SHARE`` to others goes whole. Null and blank texts stay.
+    The smallest id keeps a line. Texts that are null or blank to begin with stay as they are.
     """
-    own_lines = F.array_join(F.array_distinct(F.split("text", "\n")), "")
-    cut = remove_repeated_lines(docs.select(*COLUMNS, F.length(own_lines).alias("before")))
-    changed, left = F.col("n_removed") > 0, F.length(own_lines)
-    stays = F.col("text").rlike(r"\S") & (left > (1 - COPIED_SHARE) * F.col("before"))
+    cut, changed = remove_repeated_lines(docs.select(COLUMNS)), F.col("n_removed") > 0
     return (
-        cut.where(~changed | stays)
+        cut.where(~changed | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(COLUMNS)
     )
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, per near-duplicate group; blank texts are one group."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    """Keep one row, of the smallest id, per near-duplicate group; blank texts are one group.
+
+    Line dedup has taken from a near copy what it shared with its original, so the rows of ``docs``
+    are compared both as they are and as they were before that.
+    """
+    uncut = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs.select(COLUMNS), originals=uncut)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

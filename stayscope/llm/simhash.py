@@ -116,15 +116,20 @@ def fingerprint_links(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     )
 
 
-def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add to each row of ``key, fingerprint`` the ``least`` key that links lead to.
+def _grouped(prints: DataFrame, max_distance: int, aliases: DataFrame | None = None) -> DataFrame:
+    """Add to each stored row of ``key, fingerprint`` the ``least`` key that links lead to.
 
     The fingerprints themselves are the nodes, so keys may be null or repeat, and need not travel
-    to the anchors.
+    to the anchors. ``aliases`` repeats some of the rows with a second fingerprint, ``alias``.
     """
-    prints = materialize(prints.toDF("key", "fingerprint"))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("own")))
-    stars = connected_components(fingerprint_links(classes, max_distance))
+    nodes = prints.select("key", "fingerprint")
+    if aliases is not None:
+        nodes = nodes.union(aliases.select("key", "alias"))
+    classes = materialize(nodes.groupBy("fingerprint").agg(F.min("key").alias("own")))
+    links = fingerprint_links(classes, max_distance)
+    if aliases is not None:
+        links = links.union(aliases.select("fingerprint", "alias"))
+    stars = connected_components(links)
     roots = stars.select("component_id").distinct().select("component_id", "component_id")
     members = stars.union(roots).toDF("fingerprint", "root")
     by_root = members.join(classes, "fingerprint").groupBy("root").agg(F.min("own").alias("least"))
@@ -151,26 +156,49 @@ def near_duplicate_groups(
     shuffled, and a long one is read in parts, at twice its size in memory.
     """
     fingerprint = simhash(documents[text_col], shingle_words)
-    groups = _grouped(documents.select(documents[id_col].cast("long"), fingerprint), max_distance)
+    prints = documents.select(documents[id_col].cast("long"), fingerprint)
+    groups = _grouped(materialize(prints.toDF("key", "fingerprint")), max_distance)
     return groups.select("key", "fingerprint", "least").toDF(id_col, "fingerprint", "component_id")
 
 
+def _aliases(prints: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
+    """The fingerprints of ``originals`` (id, text) for the ``prints`` that were cut from them."""
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.hash(line)))
+    uncut = originals.toDF("id", "text").select(
+        "id", simhash(F.col("text"), shingle_words).alias("alias"), lines.alias("lines")
+    )
+    by_line = materialize(uncut).dropna().distinct().select("id", "alias", F.explode("lines"))
+    was_cut = F.expr("key.id = id AND first_line = col AND alias != fingerprint")
+    found = prints.distinct().join(by_line.hint("merge"), was_cut)
+    return materialize(found.select("key", "fingerprint", "alias"))
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
     id_col: str = "doc_id",
     text_col: str = "text",
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: the one with the smallest id.
 
     Rows without an id come last, and texts with one id are ordered by a hash. Of rows with the same
     id and text any one stays. The groups are those of ``near_duplicate_groups``.
+
+    Near copies no longer look alike once their common lines are cut. If ``documents`` have lost
+    lines, pass their ``originals``: a row then also links through the text there that has its id
+    and holds its first line. Originals that no row was cut from have no influence.
     """
     key = document_key(documents[id_col], documents[text_col])
     fingerprint = simhash(documents[text_col], shingle_words)
+    first_line = F.hash(F.substring_index(documents[text_col], "\n", 1))
+    prints = documents.select(key, fingerprint, first_line).toDF("key", "fingerprint", "first_line")
+    prints, aliases = materialize(prints), None
+    if originals is not None:
+        aliases = _aliases(prints, originals.select(id_col, text_col), shingle_words)
     duplicates = materialize(
-        _grouped(documents.select(key, fingerprint), max_distance)
+        _grouped(prints, max_distance, aliases)
         .groupBy("key")
         .agg(*named(copies="count(*)", stays="bool_or(key = least)"))
         .where("copies > 1 OR NOT stays")
