@@ -54,12 +54,13 @@ def segment_keys(text: Column, length: Column, allowance: Allowance) -> Column:
     """
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
-        indexed = length.cast("long") - shorter_by
+        indexed = F.greatest(length - shorter_by, F.lit(0)).cast("double")
         segments = allowance.as_shorter(indexed) + 1
         start, end = ((indexed * edge / segments).cast("int") for edge in (segment, segment + 1))
         edits = max(1, shorter_by, segment + abs(shift - shorter_by))
         hashed = F.xxhash64(indexed, F.lit(segment), text.substr(start + shift + 1, end - start))
-        return F.when(indexed >= allowance.shortest(edits), hashed)
+        # Spark shares no arithmetic between branches, so the hash is computed outside of one.
+        return hashed.bitwiseXOR(F.when(indexed >= allowance.shortest(edits), 0))
 
     numbers = range(allowance.max_edits + 1)
     own = [(0, segment, 0) for segment in numbers]
