@@ -47,7 +47,8 @@ class SlidingRiskMonitor(ScoringJob):
     window's end, the window is appended to ``closed_windows`` and forgotten.
 
     Files must come in the order of ``received_at``, give or take ``max_disorder``. A row from
-    further back is taken for a redelivery, which is what lets request ids be forgotten too.
+    further back is taken for a redelivery, which is what lets request ids be forgotten too;
+    ``unaccounted`` shows whether that was ever wrong.
     """
 
     window_days: int = WINDOW_DAYS
@@ -127,6 +128,14 @@ class SlidingRiskMonitor(ScoringJob):
     def late_requests(self) -> DataFrame:
         return self._late().read()
 
+    def unaccounted(self, delivered: DataFrame) -> DataFrame:
+        """The distinct requests of the stored feed that were neither counted nor set aside.
+
+        Once the job has caught up, there are none unless files came too far out of order.
+        """
+        requests = delivered.select("request_id", "submitted_at", "received_at").distinct()
+        return requests.join(self._arrivals().read(), "request_id", "left_anti")
+
     def closed_windows(self) -> DataFrame:
         """The final figures of the windows that no on-time request can reach any more."""
         return self._closed().read()

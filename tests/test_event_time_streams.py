@@ -100,6 +100,19 @@ def test_a_window_closes_as_soon_as_no_request_can_be_on_time(abroad, model, tmp
     )
 
 
+@pytest.mark.parametrize("max_disorder, missed", [(timedelta(0), [2]), (timedelta(3), [])])
+def test_a_file_out_of_order_is_counted_or_shows_up_as_unaccounted(
+    abroad, model, tmp_path, max_disorder, missed
+):
+    job = SlidingRiskMonitor(abroad, str(tmp_path), model, max_disorder=max_disorder)
+    feed = Feed(job, "score_requests")
+    for number, at in [(1, START + timedelta(2)), (2, START)]:
+        feed.deliver([request(number, {"submitted_at": at, "received_at": at})] * 2)
+    unaccounted = job.unaccounted(abroad.read.parquet(str(feed.folder)))
+    assert [row.request_id for row in unaccounted.collect()] == missed
+    assert sum(row.requests for row in job.windows().collect()) == 7 * (2 - len(missed))
+
+
 def test_sessions_agree_between_batch_and_stream(abroad, eventful_dir, model, tmp_path):
     rows = random.Random(6).sample(TABLES["score_requests"], len(TABLES["score_requests"]))
     job = SessionTracking(abroad, str(tmp_path), model)
