@@ -1,5 +1,7 @@
 """The command line's arguments, refusals and stream commands."""
 
+from pathlib import Path
+
 import pytest
 
 from stayscope.cli import COMMANDS, main
@@ -35,6 +37,31 @@ def test_a_stream_catches_up_and_stops(awkward_dir, tmp_path):
     assert len(scores) == 201 and scores.high_risk.all()
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("history {subscribers} {subscriber_updates}", "history"),
+        ("revenue {subscribers} {subscriber_updates}", "bridge"),
+        ("drift {subscribers} {score_requests}", "drift"),
+        ("recalibrate {subscribers} {subscriber_updates} {model_terms}", "scores"),
+        ("lookback --period 14d {subscriber_updates} {score_requests} {model_terms}", "warnings"),
+        (
+            "point-in-time {score_requests} {subscribers} {subscriber_updates} {model_terms}",
+            "compared",
+        ),
+        ("stream-sliding-risk --allowed-delay 1h {requests} {model_terms}", "closed_windows"),
+        ("stream-sessions --gap 10min {requests} {model_terms}", "sessions"),
+        ("stream-alerts --overdue-after 7d {updates} {subscribers} {model_terms}", "alerts"),
+    ],
+)
+def test_the_jobs_over_time_publish_their_tables(spark, eventful_dir, tmp_path, command, table):
+    paths = {path.stem: path for path in Path(eventful_dir).iterdir()}
+    paths["requests"] = feed_path(eventful_dir, "score_requests")
+    paths["updates"] = feed_path(eventful_dir, "subscriber_updates")
+    main([*command.format_map(paths).split(), str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / table), recursiveFileLookup=True).count() > 0
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

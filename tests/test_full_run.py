@@ -119,3 +119,5 @@ def test_planners_can_select_simulate_and_pilot_from_the_command_line(run, tmp_p
     free_offers = "--offer-cost-multiplier 0 --contact-cost-per-target 1111"
     main(f"simulate {campaign} --size 7 {free_offers}".split())
     assert "7777.0" in capsys.readouterr().out
+    main(f"sensitivity {campaign} --incremental-save-rate 0.4321".split())
+    assert "0.4321" in capsys.readouterr().out
