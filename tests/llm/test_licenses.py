@@ -1,7 +1,10 @@
 """Patience alignment and license scans. The altered notices are made up for the test."""
 
+import pickle
 import random
 import re
+import subprocess
+import sys
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -10,6 +13,7 @@ from hypothesis import strategies as st
 
 from stayscope.llm import words as splitting
 from stayscope.llm.alignment import align, longest_increasing
+from stayscope.llm.frames import WithCode
 from stayscope.llm.license_templates import FULL_TEXTS, NOTICES, RESERVED, Template
 from stayscope.llm.licenses import LicenseScanner, scan_licenses, strictest_family
 from stayscope.llm.queries import license_findings
@@ -198,3 +202,12 @@ def test_pivots_find_what_aligning_every_window_finds():
             outcomes.append(best >= 0.8)
             assert found[0].as_py() >= best if best >= 0.8 else best > 0.75 or not found
     assert 10 < sum(outcomes) < 70
+
+
+def test_a_broadcast_scanner_works_in_a_process_without_the_package():
+    scan = (
+        "import pickle, sys, pyarrow; sys.modules['stayscope'] = None;"
+        "assert pickle.load(sys.stdin.buffer).scan(pyarrow.array(['under CC0 1.0']))[0]"
+    )
+    scanner = pickle.dumps(WithCode(LicenseScanner(NOTICES + FULL_TEXTS, 0.8)))
+    subprocess.run([sys.executable, "-c", scan], input=scanner, check=True)
