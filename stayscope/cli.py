@@ -41,9 +41,16 @@ from stayscope.plans.history import export_history, export_revenue_bridge
 from stayscope.plans.monitoring import monitor_inputs, monitor_model
 from stayscope.plans.pilot import CONTROL_SHARE, export_pilot
 from stayscope.plans.pilot_results import HORIZON_DAYS, evaluate_pilot
+from stayscope.plans.pilot_safety import (
+    COMPARED_ATTRIBUTES,
+    REVIEW_DAYS,
+    check_guardrails,
+    compare_groups,
+)
 from stayscope.plans.recalibration import recalibrate_model
 from stayscope.plans.reconciliation import reconcile_delivery
 from stayscope.plans.refresh import merge_updates
+from stayscope.plans.rollout import plan_rollout
 from stayscope.plans.training import train_and_select
 from stayscope.queries.catalogue import GROUPS, QUERIES
 from stayscope.session import get_session
@@ -60,7 +67,9 @@ from stayscope.streaming.windows import ALLOWED_DELAY, WINDOW_DAYS, SlidingRiskM
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
 # Arguments that name a Parquet table. They are opened before the job is called.
-TABLE_ARGUMENTS = "clean features records scores split campaign assignment updates requests".split()
+TABLE_ARGUMENTS = (
+    "clean features records scores split campaign assignment lift updates requests".split()
+)
 
 
 def duration(text: str) -> timedelta:
@@ -94,6 +103,8 @@ OPTIONS = {
     "hierarchy": {"action": "store_true", "help": "subtotals from the last dimension up only"},
     "start": {"type": date.fromisoformat, "required": True, "help": "first day, as YYYY-MM-DD"},
     "horizons": {"nargs": "+", "type": int, "default": HORIZON_DAYS, "help": "days from the start"},
+    "days": {"type": int, "default": REVIEW_DAYS, "help": "from the start; default: %(default)s"},
+    "attributes": {"nargs": "+", "default": COMPARED_ATTRIBUTES},
     "period": _duration_option(WARNING_PERIOD, "how far to look back, such as '14 days'"),
     "window_days": {"type": int, "default": WINDOW_DAYS},
     "allowed_delay": _duration_option(ALLOWED_DELAY, "a request that takes longer is set aside"),
@@ -263,6 +274,25 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
         "assignment updates output start horizons",
         lambda _, a: evaluate_pilot(a.assignment, a.updates, a.start, a.output, a.horizons),
     ),
+    "pilot-guardrails": (
+        "test whether a pilot makes customers downgrade, drop services or grow less satisfied",
+        "assignment records updates output start days",
+        lambda _, a: check_guardrails(
+            a.assignment, a.records, a.updates, a.start, a.output, a.days
+        ),
+    ),
+    "pilot-groups": (
+        "compare a pilot's lift between groups of customers",
+        "assignment features updates output start days attributes",
+        lambda _, a: compare_groups(
+            a.assignment, a.features, a.updates, a.start, a.output, a.days, a.attributes
+        ),
+    ),
+    "rollout": (
+        "cost the campaign with a pilot's measured saves, and decide what to scale",
+        f"campaign lift output {' '.join(BASE.settings())}",
+        lambda _, a: plan_rollout(a.campaign, a.lift, a.output, _assumptions(a)),
+    ),
     "monitor": (
         "judge a saved model by the churn reported after the snapshot",
         "records updates model output threshold",

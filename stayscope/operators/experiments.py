@@ -9,12 +9,19 @@ and Walker, 2013). Everything is a sum over units, so a stratum may be of any si
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.functions.intervals import CONFIDENCE, critical_value
 from stayscope.functions.sql import literal, named
+from stayscope.functions.tails import chi_square_p_value
 from stayscope.operators.joins import lookup
 from stayscope.storage import materialize
 
+# With fewer units in an arm, a standard error is too uncertain to weight an effect by.
+MIN_ARM_UNITS = 30
+# A smaller standard error is what rounding leaves of outcomes that the covariate fully explains.
+NEGLIGIBLE_ERROR = 1e-12
+
 
 def _between_arms(value: str) -> str:
     return f"avg({value}) FILTER (WHERE treated) - avg({value}) FILTER (WHERE NOT treated)"
@@ -76,3 +83,39 @@ def with_interval(effects: DataFrame, confidence: float = CONFIDENCE) -> DataFra
     return effects.select(
         "*", *named(ci_lower=f"adjusted_effect - {reach}", ci_upper=f"adjusted_effect + {reach}")
     )
+
+
+def with_p_value(effects: DataFrame) -> DataFrame:
+    """Add the two-sided ``p_value`` of the adjusted effect; it is 1 where nothing varies."""
+    z = f"if(standard_error > {literal(NEGLIGIBLE_ERROR)}, adjusted_effect / standard_error, 0D)"
+    return effects.withColumn("p_value", chi_square_p_value(F.expr(f"pow({z}, 2)"), F.lit(1)))
+
+
+def with_heterogeneity(
+    effects: DataFrame, family: Sequence[str], min_arm_units: int = MIN_ARM_UNITS
+) -> DataFrame:
+    """Test whether a family's effects on disjoint groups of units are equal, by Cochran's Q.
+
+    A row is ``comparable`` if its outcomes vary and each arm has ``min_arm_units``. Every row gets
+    the ``heterogeneity_p_value`` of its family's comparable rows, which is null unless there are
+    two. ``effects`` is read twice.
+    """
+    weighted = effects.select(
+        "*",
+        *named(
+            comparable=f"standard_error > {literal(NEGLIGIBLE_ERROR)}"
+            f" AND least(control_units, units - control_units) >= {min_arm_units}",
+            _weight="if(comparable, pow(standard_error, -2), NULL)",
+        ),
+    )
+    squares, weighted_sum = (f"sum(_weight * pow(adjusted_effect, {power}))" for power in (2, 1))
+    tests = weighted.groupBy(*family).agg(
+        *named(
+            _groups="count(*)",
+            degrees="count(_weight) - 1",
+            q=f"if(count(_weight) > 1, {squares} - pow({weighted_sum}, 2) / sum(_weight), NULL)",
+        )
+    )
+    p_value = chi_square_p_value(F.col("q"), F.col("degrees")).alias("heterogeneity_p_value")
+    tests = materialize(tests.select(*family, "_groups", p_value))
+    return lookup(weighted, tests, family, "_groups").drop("_weight", "_groups")

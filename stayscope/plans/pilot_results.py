@@ -1,7 +1,7 @@
 """Reading a pilot: how many more customers each intervention kept than its control group did."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -19,14 +19,18 @@ from stayscope.storage import materialize
 HORIZON_DAYS = (30, 90, 180, 365)
 ALL_INTERVENTIONS = "all"
 
-_ASSIGNED = ("customer_id", "primary_intervention", "predicted_churn_probability", "arm")
+ASSIGNED = ("customer_id", "primary_intervention", "predicted_churn_probability", "arm")
+# An assigned customer as a unit of an experiment.
+UNIT = ("arm = 'treatment' AS treated", "predicted_churn_probability AS covariate")
+
 _STRATUM = ["horizon_days", "primary_intervention"]
 
 log = logging.getLogger(__name__)
 
 
-def _check_assignment(assignment: DataFrame) -> None:
-    require_columns(assignment, _ASSIGNED, "reading a pilot")
+def check_assignment(assignment: DataFrame) -> None:
+    """Refuse a customer who is listed twice or lacks an arm, an intervention or a probability."""
+    require_columns(assignment, ASSIGNED, "reading a pilot")
     expect_one_row_per_customer(assignment, "the assignment")
     rules = {
         "arms are treatment or control": "arm IN ('treatment', 'control')",
@@ -38,25 +42,38 @@ def _check_assignment(assignment: DataFrame) -> None:
     expect(assignment, "the assignment", {n: f"every(({r}) IS TRUE)" for n, r in rules.items()})
 
 
-def _outcomes(assignment: DataFrame, updates: DataFrame, ends: dict[int, datetime]) -> DataFrame:
+def retention_outcomes(
+    assignment: DataFrame, updates: DataFrame, ends: Mapping[int, datetime]
+) -> DataFrame:
     """Per customer and horizon, 0 if their last update before its end reports a churn, else 1."""
+    require_columns(updates, ["customer_id", "churn_label", *UPDATE_ORDER], "reading a pilot")
     churned = {
         f"churned_{days}": f"""max_by(churn_label = 'Yes', struct({", ".join(UPDATE_ORDER)}))
             FILTER (WHERE changed_at < {timestamp(end)})"""
         for days, end in ends.items()
     }
     latest = updates.groupBy("customer_id").agg(*named(**churned))
-    followed = assignment.select(*_ASSIGNED).join(latest.hint("merge"), "customer_id", "left")
+    followed = assignment.join(latest.hint("merge"), "customer_id", "left")
     horizons = (
         record({"horizon_days": str(days), "outcome": f"if(churned_{days}, 0, 1)"}) for days in ends
     )
-    return materialize(followed.drop("customer_id")).selectExpr(
-        "primary_intervention",
-        "arm",
-        "arm = 'treatment' AS treated",
-        "predicted_churn_probability AS covariate",
-        f"inline(array({', '.join(horizons)}))",
+    units = materialize(followed.drop("customer_id"))
+    return units.selectExpr("*", *UNIT, f"inline(array({', '.join(horizons)}))").drop(*churned)
+
+
+def matured_horizons(updates: DataFrame, ends: Mapping[int, datetime]) -> dict[int, bool]:
+    """Whether the feed reaches the end of each horizon."""
+    reached = updates.selectExpr("max(changed_at)").first()[0]
+    return {days: reached is not None and reached >= end for days, end in ends.items()}
+
+
+def with_overall_effects(units: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each intervention's ``stratum_effects``, and their pooled effect in a row 'all'."""
+    effects = materialize(stratum_effects(units, [*within, "primary_intervention"]))
+    overall = pooled_effects(effects, within).select(
+        "*", *named(primary_intervention=literal(ALL_INTERVENTIONS))
     )
+    return effects.unionByName(overall)
 
 
 def _one_armed(assignment: DataFrame) -> DataFrame:
@@ -91,22 +108,15 @@ def evaluate_pilot(
     """
     if not horizon_days or min(horizon_days) < 1:
         raise ValueError("there must be at least one horizon, and each of at least one day")
-    _check_assignment(assignment)
-    require_columns(updates, ["customer_id", "churn_label", *UPDATE_ORDER], "reading a pilot")
+    check_assignment(assignment)
     ends = {days: datetime.combine(start, time()) + timedelta(days) for days in horizon_days}
-    units, one_armed, reached = run_concurrently(
+    units, one_armed, matured = run_concurrently(
         assignment.sparkSession,
-        lambda: _outcomes(assignment, updates, ends),
+        lambda: retention_outcomes(assignment.select(*ASSIGNED), updates, ends),
         lambda: _one_armed(assignment),
-        lambda: updates.selectExpr("max(changed_at)").first()[0],
-    )
-    matured = {days: reached is not None and reached >= end for days, end in ends.items()}
-
-    effects = materialize(stratum_effects(units, _STRATUM))
-    overall = pooled_effects(effects, ["horizon_days"]).select(
-        "*", *named(primary_intervention=literal(ALL_INTERVENTIONS))
+        lambda: matured_horizons(updates, ends),
     )
-    lift = with_interval(effects.unionByName(overall), confidence).selectExpr(
+    lift = with_interval(with_overall_effects(units, ["horizon_days"]), confidence).selectExpr(
         *_STRATUM,
         f"{translate('horizon_days', matured)} AS matured",
         "units AS customers",

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import economics
 from stayscope.plans.pilot import export_pilot
 from stayscope.plans.pilot_results import evaluate_pilot
+from stayscope.plans.pilot_safety import check_guardrails, compare_groups
 from stayscope.plans.retention import export_campaign, export_simulations
+from stayscope.plans.rollout import plan_rollout
 from stayscope.queries import inputs
 from stayscope.sources.tables import read_table
 from stayscope.storage import new_folder
@@ -86,3 +88,30 @@ def pilot_lift(spark: SparkSession, data_dir: str, output_dir: str | None = None
     folder = output_dir or new_folder(spark, "pilot")
     assignment = pilot_assignment(spark, data_dir, folder)
     return evaluate_pilot(assignment, inputs.updates(spark, data_dir), PILOT_START, folder)
+
+
+def pilot_guardrails(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether the treated downgrade, drop services or grow less satisfied more than controls do."""
+    folder = output_dir or new_folder(spark, "pilot")
+    assignment = pilot_assignment(spark, data_dir, folder)
+    snapshot, updates = inputs.subscribers(spark, data_dir), inputs.updates(spark, data_dir)
+    return check_guardrails(assignment, snapshot, updates, PILOT_START, folder)
+
+
+def pilot_group_lift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether the pilot helps every demographic group and band of predicted risk alike."""
+    folder = output_dir or new_folder(spark, "pilot")
+    assignment = pilot_assignment(spark, data_dir, folder)
+    features, updates = inputs.features(spark, data_dir), inputs.updates(spark, data_dir)
+    return compare_groups(assignment, features, updates, PILOT_START, folder)
+
+
+def pilot_rollout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which interventions to scale, stop or test further, costed with the pilot's own saves."""
+    folder = output_dir or new_folder(spark, "pilot")
+    lift = pilot_lift(spark, data_dir, folder)
+    return plan_rollout(inputs.campaign(spark, data_dir), lift, folder)
