@@ -1,6 +1,7 @@
 """Finding the words, stems and word pairs that set some examples apart from a corpus.
 
-All of them are features of a text, known by 52-bit hashes; the few that tell become cues.
+All of them are features of a text, known by 52-bit hashes; the few that tell become cues. In a
+script without spaces every character is a word, so its cues are characters and pairs of them.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.sql import named
 from stayscope.llm.arrays import as_bits, as_lists, owners, run_hashes
 from stayscope.llm.frames import stored_for_join
-from stayscope.llm.words import PIECE_ROWS, Words, per_text, pieces
+from stayscope.llm.words import PIECE_ROWS, Words, passages, per_text, pieces
 from stayscope.session import ship_with_tasks
 from stayscope.storage import materialize
 
@@ -38,40 +39,89 @@ _SCREEN_BITS = 1 << 24
 _CUE_SCREEN_BITS = 1 << 18
 _PENDING_COUNTS = 1 << 21
 
+# Sorted cells, each a feature above the number of a text, and how often each occurs.
+_Tally = tuple[np.ndarray, np.ndarray]
 
-def _count_features(
-    words: Words, screen: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``feature, text, count`` in that order, for the features that pass a boolean ``screen``."""
+
+def _passages(texts: pa.Array) -> Iterator[Words]:
+    return passages(texts, Words.segmented, overlap=1)
+
+
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Kind by kind: the cells of a passage, the word where each starts, and its width in words.
+
+    A word that is shared with the passage before counts only as the start of a pair.
+    """
     whole, rows = words.hashes(), owners(words.counts).astype(np.uint64)
-    pairs, _ = words.runs(2)
-    cells = [whole << _ROW_BITS | rows, run_hashes(whole, 2)[pairs] << _ROW_BITS | rows[pairs]]
-    longer = np.arange(len(whole))
+    fresh, (pairs, _) = np.arange(min(words.words_before, 1), len(whole)), words.runs(2)
+    yield whole[fresh] << _ROW_BITS | rows[fresh], fresh, 1
+    yield run_hashes(whole, 2)[pairs] << _ROW_BITS | rows[pairs], pairs, 2
     for size in STEM_BYTES:
-        longer = longer[words.lengths[longer] > size]
-        stems = replace(words, starts=words.starts[longer], lengths=np.full(len(longer), size))
-        cells.append(stems.hashes(seed=1) << _ROW_BITS | rows[longer])
-    cells = np.concatenate(cells)
-    if screen is not None:
-        cells = cells[screen[(cells >> _ROW_BITS).view(np.int64) & (len(screen) - 1)]]
-    cells, counts = np.unique(cells, return_counts=True)
-    return (cells >> _ROW_BITS).view(np.int64), (cells & (PIECE_ROWS - 1)).view(np.int64), counts
+        fresh = fresh[words.lengths[fresh] > size]
+        stems = replace(words, starts=words.starts[fresh], lengths=np.full(len(fresh), size))
+        yield stems.hashes(seed=1) << _ROW_BITS | rows[fresh], fresh, 1
+
+
+def _features(cells: np.ndarray) -> np.ndarray:
+    return (cells >> _ROW_BITS).view(np.int64)
+
+
+def _rows(cells: np.ndarray) -> np.ndarray:
+    return (cells & (PIECE_ROWS - 1)).view(np.int64)
+
+
+def _merged(tallies: list[_Tally]) -> _Tally:
+    if len(tallies) == 1:
+        return tallies[0]
+    cells, counts = map(np.concatenate, zip(*tallies))
+    cells, places = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(places, counts).astype(np.int64)
+
+
+def _count_features(
+    texts: pa.Array, screen: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``feature, text, rate`` in that order, for the features that pass a boolean ``screen``."""
+    tallies = []
+    for words in _passages(texts):
+        cells = np.concatenate([cells for cells, _, _ in _occurrences(words)])
+        if screen is not None:
+            cells = cells[screen[_features(cells) & (len(screen) - 1)]]
+        tallies.append(np.unique(cells, return_counts=True))
+        if sum(len(cells) for cells, _ in tallies) > 2 * len(tallies[0][0]):
+            tallies = [_merged(tallies)]
+    cells, counts = _merged(tallies)
+    lengths, rows = np.clip(words.words_before + words.counts, *LENGTH_RANGE), _rows(cells)
+    return _features(cells), rows, counts * RATE_WORDS / lengths[rows]
 
 
 def cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse matrix of a piece of texts by the sorted ``cues``: rows, columns and strengths."""
     screen = np.zeros(_CUE_SCREEN_BITS, np.bool_)
     screen[cues % len(screen)] = True
-    words = Words.normalised(texts)
-    features, rows, counts = _count_features(words, screen)
+    features, rows, rates = _count_features(texts, screen)
     held = np.flatnonzero(np.isin(features, cues))
     held = held[np.argsort(rows[held], kind="stable")]
-    rates = counts[held] * RATE_WORDS / np.clip(words.counts, *LENGTH_RANGE)[rows[held]]
-    return rows[held], np.searchsorted(cues, features[held]), np.sqrt(rates)
+    return rows[held], np.searchsorted(cues, features[held]), np.sqrt(rates[held])
+
+
+def cue_wordings(texts: pa.Array, cues: np.ndarray) -> dict[tuple[int, int], str]:
+    """For each row and column of ``cues_in``, the words that first show the cue, in lower case."""
+    wordings = {}
+    for words in _passages(texts):
+        ends = words.starts + words.lengths
+        for cells, firsts, width in _occurrences(words):
+            held = np.flatnonzero(np.isin(_features(cells), cues))
+            cells, earliest = np.unique(cells[held], return_index=True)
+            entries = zip(_rows(cells).tolist(), np.searchsorted(cues, _features(cells)).tolist())
+            for entry, first in zip(entries, firsts[held[earliest]]):
+                shown = (words.data[words.starts[n] : ends[n]] for n in range(first, first + width))
+                wordings.setdefault(entry, b" ".join(shown).decode())
+    return wordings
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    features, rows, _ = _count_features(Words.normalised(texts))
+    features, rows, _ = _count_features(texts)
     return as_lists(features[np.argsort(rows)], np.bincount(rows, minlength=len(texts)))
 
 
@@ -95,7 +145,7 @@ def _with_corpus_counts(wanted: DataFrame, corpus: DataFrame) -> DataFrame:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         screen, pending = as_bits(bitmap.value).ravel().view(np.bool_), []
         for piece in (piece for batch in batches for piece in pieces(batch["text"])):
-            features, _, _ = _count_features(Words.normalised(piece), screen)
+            features, _, _ = _count_features(piece, screen)
             starts = np.flatnonzero(np.diff(features, prepend=-1))
             counts = np.diff(starts, append=len(features))
             pending.append(pa.table({"feature": features[starts], "n": counts}))

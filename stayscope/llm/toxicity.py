@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.arrays import as_lists
-from stayscope.llm.cues import cues_in, find_cues
+from stayscope.llm.cues import cue_wordings, cues_in, find_cues
 from stayscope.llm.frames import with_fields
 from stayscope.llm.words import per_text
 from stayscope.session import ship_with_tasks
@@ -116,9 +116,10 @@ class ToxicityModel:
     ) -> DataFrame:
         """Add a ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-        Only the text counts, and all of it, at about 150 bytes of memory per word. Null and empty
-        texts hold no cue and get the lowest score. Repeated rows are scored alike, columns with
-        these two names are replaced, and an empty table stays empty. Nothing is shuffled.
+        Only the text counts, and all of it. A long one is read in passages that end at white space,
+        within four times its own size. Null and empty texts hold no cue and get the lowest score.
+        Repeated rows are scored alike, columns with these two names are replaced, and an empty
+        table stays empty. Nothing is shuffled.
         """
 
         def classify(texts: pa.Array) -> pa.Array:
@@ -131,6 +132,29 @@ class ToxicityModel:
         verdict = per_text(classify, "score double, predicted int", documents[text_col])
         return with_fields(documents, verdict)
 
+    def explain(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add the ``cues`` of each text as ``wording, effect``, for whoever reviews a verdict.
+
+        The effects add up to the log-odds of the score minus the intercept. The strongest comes
+        first, and ties go by wording; a stem is worded as the first word that has it. Null and
+        empty texts have an empty list. Other odd rows are treated as in ``score``.
+        """
+
+        def listed(texts: pa.Array) -> pa.Array:
+            rows, columns, strengths = cues_in(texts, self.cues)
+            known = cue_wordings(texts, self.cues)
+            wordings = pa.array([known[entry] for entry in zip(rows, columns)], pa.string())
+            effects = self.weights[columns] * strengths
+            found = pa.record_batch({"row": rows, "wording": wordings, "effect": effects}).sort_by(
+                [("row", "ascending"), ("effect", "descending"), ("wording", "ascending")]
+            )
+            entries = found.drop_columns("row").to_struct_array()
+            return as_lists(entries, np.bincount(rows, minlength=len(texts)))
+
+        returns = "array<struct<wording: string, effect: double>>"
+        cues = per_text(listed, returns, documents[text_col])
+        return with_fields(documents, F.struct(cues.alias("cues")))
+
     def to_json(self) -> str:
         fields = {"cues": self.cues.tolist(), "weights": self.weights.tolist()}
         return json.dumps(fields | {"intercept": self.intercept})

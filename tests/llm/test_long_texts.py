@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stayscope.llm.cues import _count_features, cues_in
 from stayscope.llm.decontamination import BenchmarkIndex, Matching
 from stayscope.llm.language import NGrams
 from stayscope.llm.license_templates import TEMPLATES
@@ -29,7 +30,14 @@ def finds_the_license(texts):
     return LicenseScanner(TEMPLATES, 0.8).scan(texts).flatten().field("license").tolist() == ["MIT"]
 
 
-@pytest.mark.parametrize("reads_all", [counts_every_ngram, finds_the_item, finds_the_license])
+def finds_the_cues(texts):
+    cues, _, _ = _count_features(pa.array([ENDING]))
+    return len(cues_in(texts, cues)[0]) == len(cues)
+
+
+@pytest.mark.parametrize(
+    "reads_all", [counts_every_ngram, finds_the_item, finds_the_license, finds_the_cues]
+)
 def test_fifty_megabytes_are_read_to_the_end_in_bounded_memory(reads_all):
     texts = pa.array([f"{prose(random.Random(1), 130_000)}\n" * 50 + ENDING])
     tracemalloc.start()

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayscope.llm.cues import STEM_BYTES, _count_features, cues_in
+from stayscope.llm.cues import STEM_BYTES, _count_features, cue_wordings, cues_in
 from stayscope.llm.queries import toxicity_scores
 from stayscope.llm.toxicity import (
     Sample,
@@ -20,7 +20,6 @@ from stayscope.llm.toxicity import (
     non_negative_risk,
     train_classifier,
 )
-from stayscope.llm.words import Words
 from tests.compare import by, read
 from tests.llm.made_up import SYLLABLES, prose, table, with_clashing_columns
 
@@ -88,7 +87,7 @@ def test_the_prior_keeps_unlabelled_toxic_texts_from_counting_as_clean():
 
 def test_strengths_equal_plain_counts():
     texts = [prose(random.Random(size), size) for size in (0, 1, 150, 3000)]
-    everything = np.unique(_count_features(Words.normalised(pa.array(texts)))[0])
+    everything = np.unique(_count_features(pa.array(texts))[0])
     rows, _, strengths = cues_in(pa.array(texts), everything)
     for number, text in enumerate(texts):
         words = text.encode().split()
@@ -98,6 +97,44 @@ def test_strengths_equal_plain_counts():
         assert sorted(strengths[rows == number]) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("passage_bytes", [1, 7, 300])
+def test_passages_give_the_cues_of_the_whole_text(monkeypatch, passage_bytes):
+    texts = pa.array([f"  ,  {rude(random.Random(4), 500)} 山水 \n\n . 水火é  last  "])
+    everything = np.unique(_count_features(texts)[0])
+    matrix, wordings = cues_in(texts, everything), cue_wordings(texts, everything)
+    monkeypatch.setattr("stayscope.llm.words.PIECE_BYTES", passage_bytes)
+    assert np.array_equal(cues_in(texts, everything), matrix)
+    assert cue_wordings(texts, everything) == wordings
+
+
+def test_an_insult_is_learned_in_a_script_without_spaces(spark):
+    """Both of its characters are in every text; only side by side are they rude."""
+    rng = random.Random(5)
+
+    def clause() -> str:
+        return "".join(rng.choices("山水火木金土日月田石竹米", k=rng.randint(5, 30)))
+
+    texts = [f"{clause()}云{clause() if n % 5 else ''}马{clause()}。" for n in range(500)]
+    documents = table(spark, enumerate(texts))
+    model = fit_toxicity_model(documents, table(spark, [(n,) for n in range(0, 200, 5)]), 0.2)
+    flagged = model.explain(model.score(documents).where("predicted = 1")).collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(0, 500, 5))
+    assert {row.cues[0].wording for row in flagged} == {"云 马"}
+
+
+def test_the_cues_of_a_text_add_up_to_its_score(spark, model):
+    rows = [(1, None), (2, ""), (3, "Go, FLY! a Snarfle b"), (None, rude(random.Random(6), 300))]
+    documents = with_clashing_columns(table(spark, rows)).selectExpr("*", "'mine' AS cues")
+    explained = by(model.explain(model.score(documents)), "doc_id")
+    assert explained[1].cues == explained[2].cues == []
+    assert {cue.wording for cue in explained[3].cues} == {"go fly", "snarfle"}
+    for row in explained.values():
+        effects = [cue.effect for cue in row.cues]
+        assert effects == sorted(effects, reverse=True)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(effects))))
+    assert model.explain(table(spark, [])).collect() == []
+
+
 def test_toxic_texts_that_nobody_confirmed_are_found(spark, corpus, model):
     scored = by(model.score(table(spark, corpus)), "doc_id")
     flagged = {number for number, row in scored.items() if row.predicted}
