@@ -27,6 +27,7 @@ COMPARISON_DIMENSIONS = (
     "payment_method",
     "customer_engagement_profile",
 )
+SALTS = 32
 
 
 def select_customers(features: DataFrame, choices: Mapping[str, Sequence[Scalar]]) -> DataFrame:
@@ -74,6 +75,7 @@ def _match(cells: DataFrame, definitions: DataFrame) -> DataFrame:
 
     Each filter is indexed by the values it accepts in its first restricted field, or by a key that
     every cell has if it restricts nothing. That makes this an equi-join on ``(slot, choice)``.
+    Most cells may share such a key, so they are salted and the index is copied to every salt.
     """
     restricted = ((f"accepted_{f} IS NOT NULL", slot) for slot, f in enumerate(FILTER_FIELDS))
     accepted = ", ".join(f"accepted_{field}" for field in FILTER_FIELDS)
@@ -86,7 +88,9 @@ def _match(cells: DataFrame, definitions: DataFrame) -> DataFrame:
         "*", f"posexplode(array({', '.join(FILTER_FIELDS)}, '')) AS (slot, choice)"
     )
     meets = (f"(accepted_{f} IS NULL OR array_contains(accepted_{f}, {f}))" for f in FILTER_FIELDS)
-    return keyed.join(index, ["slot", "choice"]).where(" AND ".join(meets))
+    salted = keyed.withColumn("salt", F.pmod(F.hash(*FILTER_FIELDS), F.lit(SALTS)))
+    copies = index.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies, ["slot", "choice", "salt"]).where(" AND ".join(meets))
 
 
 def filter_kpis(features: DataFrame, conditions: DataFrame) -> DataFrame:
