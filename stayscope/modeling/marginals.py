@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayscope.checks import require_columns
-from stayscope.functions.sql import literal, literals, named, sigmoid
+from stayscope.functions.sql import literal, literals, named
 from stayscope.modeling.logistic import LogisticModel
+from stayscope.modeling.shifted_means import shifted_means
+from stayscope.operators.joins import lookup
 from stayscope.operators.quantiles import exact_quantiles
 from stayscope.operators.reshape import constant_table, group_by_each, with_summary
 from stayscope.schema import BLANK_LABELS
@@ -54,8 +55,8 @@ def marginal_profiles(
     """The background's mean probability with each predictor set to each value of its grid.
 
     Setting a predictor swaps its share of the log-odds for a constant, so all settings are averaged
-    in one scan. Labels that the model has not seen share one constant; the number of settings is
-    therefore limited by the model and not by the labels in the data.
+    in one scan. Labels that the model has not seen share one constant, so the driver holds no more
+    settings than the model has labels, and a customer's cost does not grow even with those.
     """
     features = [*numbers, *labels]
     require_columns(background, features, "profiling")
@@ -77,16 +78,18 @@ def marginal_profiles(
             f"CASE feature {' '.join(map(effect_when_set, features))} END AS effect",
         )
     )
-    settings = grid.selectExpr("collect_set(struct(slot, effect)) AS settings")
-    means = (
-        with_summary(background, settings)
-        .select("*", F.inline("settings"))
-        .groupBy("slot", "effect")
-        .agg(
-            *named(
-                mean_probability=f"avg({sigmoid('log_odds - own[slot] + effect')})",
-                change_from_background="mean_probability - avg(probability)",
-            )
-        )
+    settings = grid.groupBy("slot", "effect").count().collect()
+    uses = {(slot, effect): count for slot, effect, count in settings}
+    without_own = background.selectExpr("transform(own, share -> log_odds - share) AS log_odds")
+    means = constant_table(
+        background.sparkSession,
+        ((*shift, uses[shift], mean) for shift, mean in shifted_means(without_own, uses).items()),
+        "slot int, effect double, uses long, mean_probability double",
+    )
+    unchanged = background.select(*named(unchanged="avg(probability)"))
+    return with_summary(lookup(grid, means, ["slot", "effect"], "uses"), unchanged).selectExpr(
+        "feature",
+        "grid_value",
+        "mean_probability",
+        "mean_probability - unchanged AS change_from_background",
     )
-    return grid.join(F.broadcast(means), ["slot", "effect"]).drop("slot", "effect")
