@@ -26,6 +26,7 @@ from stayscope.operators.filters import (
 from stayscope.operators.geography import MAP_MINIMUM
 from stayscope.operators.history import (
     WARNING_PERIOD,
+    label_requests,
     requests_against_records,
     warnings_before_churn,
 )
@@ -105,7 +106,7 @@ OPTIONS = {
     "horizons": {"nargs": "+", "type": int, "default": HORIZON_DAYS, "help": "days from the start"},
     "days": {"type": int, "default": REVIEW_DAYS, "help": "from the start; default: %(default)s"},
     "attributes": {"nargs": "+", "default": COMPARED_ATTRIBUTES},
-    "period": _duration_option(WARNING_PERIOD, "how far to look back, such as '14 days'"),
+    "period": _duration_option(WARNING_PERIOD, "how far to look, such as '14 days'"),
     "window_days": {"type": int, "default": WINDOW_DAYS},
     "allowed_delay": _duration_option(ALLOWED_DELAY, "a request that takes longer is set aside"),
     "max_disorder": _duration_option(timedelta(0), "how far files may be out of arrival order"),
@@ -343,6 +344,13 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
             warnings=warnings_before_churn(a.updates, a.requests, a.model, a.threshold, a.period),
         ),
     ),
+    "outcomes": (
+        "label each scoring request with the churn that followed it",
+        "requests records updates model output period",
+        lambda _, a: store(
+            a.output, outcomes=label_requests(a.requests, a.records, a.updates, a.model, a.period)
+        ),
+    ),
     "merge": (
         "upsert changed records into a stored copy of the snapshot",
         "records updates output",

@@ -6,13 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from stayscope.checks import require_columns
-from stayscope.functions.sql import count_holding, first_match, literal
-from stayscope.functions.times import days_between
+from stayscope.functions.sql import count_holding, first_match, literal, named, translate
+from stayscope.functions.times import days_between, interval
 from stayscope.modeling.candidates import ChurnModel
+from stayscope.operators.reshape import with_summary
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.operators.sequences import Neighbour, Running, over_sequences
 from stayscope.operators.time_joins import as_of_join, trailing_join
 from stayscope.schema import BLANK_LABELS, PREDICTORS, REQUEST_ORDER, SNAPSHOT_COLUMNS, UPDATE_ORDER
+from stayscope.storage import materialize
 
 WARNING_PERIOD = timedelta(days=30)
 
@@ -129,3 +131,44 @@ def warnings_before_churn(
         "first_warning_at",
         f"{days_between('first_warning_at', 'changed_at')} AS lead_days",
     )
+
+
+def label_requests(
+    requests: DataFrame,
+    snapshot: DataFrame,
+    updates: DataFrame,
+    model: ChurnModel,
+    period: timedelta = WARNING_PERIOD,
+) -> DataFrame:
+    """Give each distinct request its score and the ``outcome`` of the ``period`` that followed.
+
+    It is 'churned' if a churn was reported after the request and up to the period's end, and else
+    'stayed'. Only those two have a ``churn_flag`` to evaluate or train on. The others are
+    'no_record' and 'already_churned', by the record in force, and 'censored' while the feed ends
+    before the period does. A censored request gets no flag even if its churn is known: it could
+    only be a 1, which would overstate the churn of the latest weeks.
+    """
+    scored = model.score(requests).select(*REQUEST_ORDER, "customer_id", "probability")
+    asked, known = _once_each(scored, REQUEST_ORDER), versions(snapshot, updates, ["churn_label"])
+    timing = "customer_id", REQUEST_ORDER, UPDATE_ORDER
+    placed = materialize(as_of_join(asked, known, *timing, "record"))
+    reports = known.where("update_id IS NOT NULL AND churn_label = 'Yes'")
+    followed = as_of_join(placed, reports, *timing, "report", "forward", period, same_instant=False)
+    outcomes = [
+        ("record IS NULL", "no_record"),
+        ("record.churn_label = 'Yes'", "already_churned"),
+        (f"(submitted_at + {interval(period)} <= feed_end) IS NOT TRUE", "censored"),
+        ("report IS NOT NULL", "churned"),
+    ]
+    return with_summary(followed, updates.select(*named(feed_end="max(changed_at)"))).select(
+        "request_id",
+        "customer_id",
+        "submitted_at",
+        "probability",
+        *named(
+            outcome=first_match(outcomes, "stayed"),
+            churn_flag=translate("outcome", {"churned": 1, "stayed": 0}),
+            churn_update_id="report.update_id",
+            days_to_churn=days_between("submitted_at", "report.changed_at"),
+        ),
+    )

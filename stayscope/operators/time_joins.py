@@ -1,4 +1,4 @@
-"""Joins on a key and a time: to the version in force, and to the events of a trailing period.
+"""Joins on a key and a time: to the closest row in time, and to the events of a trailing period.
 
 Neither forms pairs of rows. Both sides are merged into one sequence per key and scanned once, so
 the work stays in proportion to the input even if one key holds most rows of both sides.
@@ -11,31 +11,87 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.times import epoch_microseconds, microseconds
 from stayscope.operators.sequences import Running, over_sequences
+from stayscope.storage import materialize
 
 # The names of a table's time column and of the unique id that orders the rows of one instant.
 Timing = tuple[str, str]
 
+DIRECTIONS = ("backward", "forward", "nearest")
 
-def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: Timing, since: Timing, name: str
-) -> DataFrame:
-    """Add the struct ``name``: the row's newest version whose time is not after the row's own.
 
-    The highest id wins among versions of one instant, and a version without a time has always been
-    there. The struct is null if there is no such version; a null key matches nothing.
-    """
+def _carry(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: Timing,
+    since: Timing,
+    name: str,
+    forward: bool,
+    same_instant: bool,
+) -> DataFrame:
+    """Add the last version that a scan passes before each row; ``forward`` reverses its time."""
 
     def entries(side: DataFrame, timing: Timing, payload: str, asks: bool) -> DataFrame:
-        place = {"_time": F.col(timing[0]), "_asks": F.lit(asks), "_id": F.col(timing[1])}
-        columns = (column.alias(alias) for alias, column in place.items())
-        return side.select(key, *columns, F.struct("*").alias(payload))
+        time = f"`{timing[0]}`"
+        if forward:
+            time = f"struct({time} IS NULL AS timeless, -{epoch_microseconds(time)} AS reversed)"
+        return side.selectExpr(
+            f"`{key}` AS _owner",
+            f"{time} AS _time",
+            f"{asks == same_instant} AS _after",
+            f"`{timing[1]}` AS _id",
+            f"struct(*) AS {payload}",
+        )
 
-    known = entries(versions.where(F.col(key).isNotNull()), since, "_version", asks=False)
+    known = entries(versions.dropna(subset=[key]), since, "_version", asks=False)
     merged = known.unionByName(entries(rows, at, "_row", asks=True), allowMissingColumns=True)
     carried = over_sequences(
-        merged, [key], ["_time", "_asks", "_id"], _in_force=Running("last", "_version")
+        merged, ["_owner"], ["_time", "_after", "_id"], _passed=Running("last", "_version")
     )
-    return carried.where("_asks").select("_row.*", F.col("_in_force").alias(name))
+    return carried.where(F.col("_after") == same_instant).selectExpr("_row.*", f"_passed AS {name}")
+
+
+def as_of_join(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: Timing,
+    since: Timing,
+    name: str,
+    direction: str = "backward",
+    tolerance: timedelta | None = None,
+    same_instant: bool = True,
+) -> DataFrame:
+    """Add the struct ``name``: the version of the row's key that is closest to the row in time.
+
+    'backward' takes the newest version up to the row's time, 'forward' the first one from then on,
+    and 'nearest' the closer of the two, or the earlier on a tie. Versions of the row's own time are
+    skipped unless ``same_instant``, and none is taken from further away than the ``tolerance``.
+
+    The highest id wins among versions of one instant. A null time lies before all others, and
+    further from any than every tolerance. The struct is null without a match, and replaces a column
+    of its name; a null key matches nothing.
+    """
+    if direction not in DIRECTIONS:
+        raise ValueError(f"{direction} is not one of {', '.join(DIRECTIONS)}")
+    if tolerance is not None and tolerance < timedelta(0):
+        raise ValueError("the tolerance cannot be negative")
+
+    def distance(version: str) -> str:
+        times = f"`{at[0]}`", f"{version}.`{since[0]}`"
+        return f"abs({' - '.join(map(epoch_microseconds, times))})"
+
+    matched = _carry(rows, versions, key, at, since, "_match", direction == "forward", same_instant)
+    match = "_match"
+    if direction == "nearest":
+        earlier = materialize(matched)
+        matched = _carry(earlier, versions, key, at, since, "_next", True, same_instant)
+        closer = f"coalesce({distance('_next')} < {distance('_match')}, _next IS NOT NULL)"
+        keeps_own = f"`{at[0]}` IS NULL AND _match IS NOT NULL"
+        match = f"if({closer} AND NOT ({keeps_own}), _next, _match)"
+    if tolerance is not None:
+        match = f"if({distance(match)} <= {microseconds(tolerance)}, {match}, NULL)"
+    return matched.withColumn(name, F.expr(match)).drop("_match", "_next")
 
 
 def trailing_join(

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.operators.history import requests_against_records, warnings_before_churn
+from stayscope.operators.history import (
+    label_requests,
+    requests_against_records,
+    warnings_before_churn,
+)
 from stayscope.plans.history import export_history, export_revenue_bridge
 from stayscope.queries import inputs
 from stayscope.storage import new_folder
@@ -59,3 +63,13 @@ def churn_warning_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.requests(spark, data_dir),
         inputs.saved_model(spark, data_dir),
     )
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a churn followed each scoring request within 30 days, where that can be known yet."""
+    return label_requests(
+        inputs.requests(spark, data_dir),
+        inputs.subscribers(spark, data_dir),
+        inputs.updates(spark, data_dir),
+        inputs.saved_model(spark, data_dir),
+    )

@@ -84,3 +84,27 @@ FROM {_VERSIONS} r LEFT JOIN {SCORED_REQUESTS} q ON q.customer_id = r.customer_i
 WHERE update_id NOT NULL AND churn_label = 'Yes'
 GROUP BY update_id, r.customer_id, changed_at
 """
+
+REQUEST_OUTCOMES = f"""
+WITH placed AS (
+    SELECT request_id, q.customer_id, submitted_at, p AS probability, churn_label,
+        r.customer_id NOT NULL AS known, submitted_at + INTERVAL 720 HOUR AS ending
+    FROM {SCORED_REQUESTS} q LEFT JOIN {_VERSIONS} r
+        ON q.customer_id = r.customer_id AND coalesce(changed_at, '-infinity') <= submitted_at
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY {_NEWEST_FIRST}) = 1
+), followed AS (
+    SELECT q.*, update_id, changed_at,
+        coalesce(ending <= (SELECT max(changed_at) FROM subscriber_updates), false) AS observed
+    FROM placed q LEFT JOIN (FROM subscriber_updates WHERE churn_label = 'Yes') u
+        ON q.customer_id = u.customer_id AND changed_at > submitted_at AND changed_at <= ending
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY changed_at, update_id DESC) = 1
+)
+SELECT request_id, customer_id, submitted_at, probability,
+    CASE WHEN NOT known THEN 'no_record' WHEN churn_label = 'Yes' THEN 'already_churned'
+        WHEN NOT observed THEN 'censored' WHEN update_id NOT NULL THEN 'churned' ELSE 'stayed' END
+        AS outcome,
+    CASE outcome WHEN 'churned' THEN 1 WHEN 'stayed' THEN 0 END AS churn_flag,
+    update_id AS churn_update_id,
+    (epoch_us(changed_at) - epoch_us(submitted_at)) / 86400e6 AS days_to_churn
+FROM followed
+"""

@@ -18,7 +18,13 @@ from tests.made_up import CHURNED, START, customer, update
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_revenue_bridge", "point_in_time_requests", "churn_warning_lookback"]
+    "name",
+    [
+        "monthly_revenue_bridge",
+        "point_in_time_requests",
+        "churn_warning_lookback",
+        "request_outcomes",
+    ],
 )
 def test_ties_and_boundaries_agree_with_sql_in_any_time_zone(abroad, eventful_dir, name):
     query, sql = getattr(history, name), getattr(history_sql, name.upper())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.reshape import constant_table
 from stayscope.operators.sequences import Neighbour, Running, block_numbers, over_sequences
-from stayscope.operators.time_joins import as_of_join, trailing_join
+from stayscope.operators.time_joins import DIRECTIONS, as_of_join, trailing_join
 from tests.compare import assert_rows
 
 SCHEMA = "owner string, at timestamp_ntz, id bigint, value bigint"
@@ -73,6 +73,29 @@ def test_an_as_of_join_takes_the_newest_version_that_is_not_later(abroad):
     )
 
 
+@pytest.mark.parametrize("direction", DIRECTIONS)
+@pytest.mark.parametrize(("tolerance", "same_instant"), [(None, True), (timedelta(hours=3), False)])
+def test_every_direction_equals_a_search_of_all_pairs(abroad, direction, tolerance, same_instant):
+    asked, versions = events(400, 6), events(150, 7)
+
+    def closest(owner, at):
+        found = []
+        for other, since, number, _ in versions:
+            gap = (since or datetime.min) - (at or datetime.min)
+            side = "forward" if gap > timedelta(0) else "backward"
+            allowed = direction in (side, "nearest") if gap else same_instant
+            near = tolerance is None or (at and since and abs(gap) <= tolerance)
+            if owner and other == owner and allowed and near:
+                found.append((-abs(gap), -gap, number))
+        return max(found)[2] if found else None
+
+    sides = (constant_table(abroad, rows, SCHEMA) for rows in (asked, versions))
+    settings = direction, tolerance, same_instant
+    joined = as_of_join(*sides, "owner", TIMING, TIMING, "value", *settings)
+    assert joined.columns == ["owner", "at", "id", "value"]
+    assert_rows(joined.select("id", "value.id"), [(row[2], closest(*row[:2])) for row in asked])
+
+
 @pytest.mark.parametrize("hours", [1, 7, 1000])
 def test_a_trailing_join_counts_each_event_of_the_period_once(abroad, hours):
     asked, happened, period = events(200, 4), events(600, 5), timedelta(hours=hours)
@@ -103,3 +126,5 @@ def test_unusable_arguments_are_refused(spark):
         Running("avg", "value")
     with pytest.raises(ValueError, match="positive length"):
         trailing_join(rows, rows, "owner", TIMING, TIMING, timedelta(0))
+    with pytest.raises(ValueError, match="sideways is not one of"):
+        as_of_join(rows, rows, "owner", TIMING, TIMING, "version", "sideways")
