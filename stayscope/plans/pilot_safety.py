@@ -113,6 +113,7 @@ def check_guardrails(
     adjusted for prior risk like the lift. An ``alarm`` is a positive excess that stays significant
     when false discoveries over all rows are held to ``1 - confidence``. That holds for one look,
     so fix ``days`` beforehand; figures are provisional until the feed has ``matured`` that far.
+    A harm that befell nobody, or everybody, gives no variance and thus no interval.
 
     The conditions may use the listed ``columns``, and one that is null is no harm. An assignment is
     refused as by ``evaluate_pilot``, and also unless the snapshot has each of its customers once.
@@ -139,8 +140,8 @@ def check_guardrails(
         "control_units AS control_customers",
         "control_outcomes AS control_harmed",
         "adjusted_effect AS excess",
-        "ci_lower",
-        "ci_upper",
+        "if(standard_error > 0, ci_lower, NULL) AS ci_lower",
+        "if(standard_error > 0, ci_upper, NULL) AS ci_upper",
         "p_value",
         "adjusted_p_value",
         "significant_after_fdr AND adjusted_effect > 0 AS alarm",

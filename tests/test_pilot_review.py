@@ -84,7 +84,8 @@ def test_guardrails_equal_a_loop_over_the_customers(spark, data_dir, tmp_path):
     for key, (customers, harmed, excess, error) in expected.items():
         row = result[key]
         assert (row.customers, row.harmed, row.matured) == (customers, harmed, True)
-        assert (row.excess, row.ci_upper) == approx((excess, excess + Z * error))
+        assert row.excess == approx(excess)
+        assert row.ci_upper == (approx(excess + Z * error) if harmed else None)
         assert row.p_value == approx(math.erfc(abs(excess / error) / 2**0.5) if harmed else 1)
         scaled = (p * len(ranked) / rank for rank, p in ranked if p >= row.p_value)
         assert row.adjusted_p_value == approx(min(scaled))
