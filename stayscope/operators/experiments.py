@@ -21,6 +21,8 @@ from stayscope.storage import materialize
 MIN_ARM_UNITS = 30
 # A smaller standard error is what rounding leaves of outcomes that the covariate fully explains.
 NEGLIGIBLE_ERROR = 1e-12
+# The outcome's slope on the covariate, as an aggregate; null if the covariate does not vary.
+SLOPE = "if(min(covariate) < max(covariate), regr_slope(outcome, covariate), NULL)"
 
 
 def _between_arms(value: str) -> str:
@@ -34,12 +36,7 @@ def stratum_effects(units: DataFrame, strata: Sequence[str]) -> DataFrame:
     slope on the covariate and the variance around that line are taken over both arms together;
     they give the ``adjusted_effect`` and its ``standard_error``.
     """
-    slopes = units.groupBy(*strata).agg(
-        *named(
-            size="count(*)",
-            slope="if(min(covariate) < max(covariate), regr_slope(outcome, covariate), NULL)",
-        )
-    )
+    slopes = units.groupBy(*strata).agg(*named(size="count(*)", slope=SLOPE))
     adjusted = lookup(units, materialize(slopes), strata, "size").selectExpr(
         "*", "outcome - coalesce(slope, 0) * covariate AS residual"
     )

@@ -63,7 +63,8 @@ COMPARED_ATTRIBUTES = (*AUDITED_ATTRIBUTES, "risk_band")
 log = logging.getLogger(__name__)
 
 
-def _period(start: date, days: int) -> tuple[datetime, datetime]:
+def review_period(start: date, days: int) -> tuple[datetime, datetime]:
+    """The midnights at which the first so many days of a pilot begin and end."""
     if days < 1:
         raise ValueError("a pilot is reviewed after at least one day")
     opening = datetime.combine(start, time())
@@ -120,7 +121,7 @@ def check_guardrails(
     """
     if not guardrails:
         raise ValueError("there must be at least one guardrail")
-    period = _period(start, days)
+    period = review_period(start, days)
     require_columns(updates, ["customer_id", *UPDATE_ORDER, *columns], "reviewing a pilot")
     members = _with_snapshot(assignment, snapshot, columns)
     harms = (
@@ -172,7 +173,7 @@ def compare_groups(
     """
     if not attributes:
         raise ValueError("there must be at least one attribute")
-    attributes, ends = list(dict.fromkeys(attributes)), {days: _period(start, days)[1]}
+    attributes, ends = list(dict.fromkeys(attributes)), {days: review_period(start, days)[1]}
     members = _with_snapshot(assignment, features, [a for a in attributes if a != "risk_band"])
     groups = (record({"attribute": literal(a), "segment": f"string(`{a}`)"}) for a in attributes)
     members = members.select("*", *named(risk_band=PREDICTED_RISK_BANDS.label())).select(

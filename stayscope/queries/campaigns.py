@@ -8,6 +8,7 @@ from stayscope.operators import economics
 from stayscope.plans.pilot import export_pilot
 from stayscope.plans.pilot_results import evaluate_pilot
 from stayscope.plans.pilot_safety import check_guardrails, compare_groups
+from stayscope.plans.pilot_tracking import evaluate_targeting, track_pilot
 from stayscope.plans.retention import export_campaign, export_simulations
 from stayscope.plans.rollout import plan_rollout
 from stayscope.queries import inputs
@@ -110,6 +111,20 @@ def pilot_group_lift(
     return compare_groups(assignment, features, updates, PILOT_START, folder)
 
 
+def pilot_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Both arms' retention day by day, with a test that allows stopping on any day."""
+    folder = output_dir or new_folder(spark, "pilot")
+    assignment = pilot_assignment(spark, data_dir, folder)
+    return track_pilot(assignment, inputs.updates(spark, data_dir), PILOT_START, folder)
+
+
+def pilot_targeting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many customers contacting only the riskiest would save, against a random choice."""
+    folder = output_dir or new_folder(spark, "pilot")
+    assignment = pilot_assignment(spark, data_dir, folder)
+    return evaluate_targeting(assignment, inputs.updates(spark, data_dir), PILOT_START, folder)
+
+
 def pilot_rollout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which interventions to scale, stop or test further, costed with the pilot's own saves."""
     folder = output_dir or new_folder(spark, "pilot")

@@ -180,3 +180,83 @@ FROM (
         sqrt(sum((share * standard_error) ** 2))
     FROM weighted GROUP BY horizon_days, matured)
 """
+
+
+# The next two take the relation of assigned customers as the field ``assignment``.
+DAILY_RETENTION_AND_EVIDENCE = """
+WITH days AS (
+    SELECT day::INT AS day, TIMESTAMP '2024-10-01' + to_days(day::INT) AS ending
+    FROM range(1, 366) numbers(day) WHERE ending <= (SELECT max(changed_at) FROM subscriber_updates)
+), members AS (
+    SELECT primary_intervention, arm = 'treatment' AS treated, coalesce((
+        SELECT min(changed_at) FROM subscriber_updates u WHERE u.customer_id = a.customer_id
+            AND churn_label = 'Yes' AND changed_at >= '2024-10-01'), 'infinity') AS left_at
+    FROM {assignment} a
+), strata AS (
+    SELECT primary_intervention, day, count(*) AS size,
+        count_if(treated AND left_at >= ending - INTERVAL 1 DAY) AS n1,
+        count_if(NOT treated AND left_at >= ending - INTERVAL 1 DAY) AS n0,
+        n1 - count_if(treated AND left_at >= ending) AS d1,
+        n0 - count_if(NOT treated AND left_at >= ending) AS d0,
+        (n1 - d1) / count_if(treated) AS s1, (n0 - d0) / count_if(NOT treated) AS s0,
+        if(n1 * n0 = 0, 0, (d1 * n0 - d0 * n1) / (n1 + n0)) AS excess,
+        if(n1 * n0 = 0, 0, n1 * n0 * (d1 + d0) * (n1 + n0 - d1 - d0)
+            / ((n1 + n0) ** 2 * (n1 + n0 - 1))) AS variance
+    FROM members, days GROUP BY 1, 2 HAVING bool_or(treated) AND bool_or(NOT treated)
+), running AS (
+    SELECT *, sum(s1 - s0) OVER so_far AS days_gained, sum(excess) OVER so_far AS u,
+        nullif(sum(variance) OVER so_far, 0) AS v
+    FROM (
+        FROM strata UNION ALL
+        SELECT 'all', day, sum(size), sum(n1), sum(n0), sum(d1), sum(d0), weighted_avg(s1, size),
+            weighted_avg(s0, size), sum(excess), sum(variance)
+        FROM strata GROUP BY day)
+    WINDOW so_far AS (PARTITION BY primary_intervention ORDER BY day)
+), bounded AS (
+    SELECT *, sqrt((v + 1 / 0.09) * ln(400 * (1 + 0.09 * v))) AS boundary,
+        sqrt(1 + 0.09 * v) * exp(-u * u / (2 * (v + 1 / 0.09))) AS p
+    FROM running
+)
+SELECT primary_intervention, day, n1 AS treated_at_risk, n0 AS control_at_risk,
+    d1 AS treated_churned, d0 AS control_churned, s1 AS treated_retention, s0 AS control_retention,
+    s1 - s0 AS lift, days_gained, exp(u / v) AS hazard_ratio,
+    exp((u - boundary) / v) AS ratio_lower,
+    nullif(exp((u + boundary) / v), 'infinity') AS ratio_upper,
+    least(min(p) OVER so_far, 1) AS p_value,
+    coalesce(arg_min(if(u < 0, 'lowers churn', 'raises churn'), day)
+        FILTER (abs(u) >= boundary) OVER so_far, 'undecided') AS verdict
+FROM bounded WINDOW so_far AS (PARTITION BY primary_intervention ORDER BY day)
+"""
+
+LIFT_OF_THE_RISKIEST = """
+WITH outcomes AS (
+    SELECT primary_intervention, arm, predicted_churn_probability AS p,
+        (churn_label IS DISTINCT FROM 'Yes')::INT AS y
+    FROM {assignment} a
+    LEFT JOIN subscriber_updates u ON u.customer_id = a.customer_id AND changed_at < '2024-10-31'
+    QUALIFY row_number() OVER (
+        PARTITION BY a.customer_id ORDER BY changed_at DESC, update_id DESC) = 1
+), gains AS (
+    SELECT p, if(arm = 'control', -1, 1) * count(*) OVER stratum
+        / count(*) OVER (PARTITION BY primary_intervention, arm)
+        * (y - avg(y) OVER stratum - (p - avg(p) OVER stratum)
+            * if(min(p) OVER stratum = max(p) OVER stratum, 0, regr_slope(y, p) OVER stratum)) AS g
+    FROM outcomes WINDOW stratum AS (PARTITION BY primary_intervention)
+    QUALIFY count(DISTINCT arm) OVER stratum = 2
+), placed AS (
+    SELECT *, (rank() OVER (ORDER BY p DESC) - 1) * 20 // count(*) OVER () + 1 AS first_step
+    FROM gains
+), sides AS (
+    SELECT *, first_step <= step AS top
+    FROM placed, (SELECT DISTINCT first_step AS step FROM placed)
+)
+SELECT step, EXISTS (FROM subscriber_updates WHERE changed_at >= '2024-10-31') AS matured,
+    min(p) FILTER (top) AS lowest_probability, count_if(top) AS customers,
+    customers / count(*) AS customer_share, sum(g) FILTER (top) AS customers_saved,
+    avg(g) FILTER (top) AS lift, sqrt(var_samp(g) FILTER (top) / customers) AS standard_error,
+    lift - avg(g) AS advantage,
+    if(bool_and(top), 0, (1 - customer_share)
+        * sqrt(standard_error ** 2 + var_samp(g) FILTER (NOT top) / count_if(NOT top)))
+        AS advantage_error
+FROM sides GROUP BY step
+"""
