@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.checks import require_columns
 from stayscope.functions.sql import count_holding, first_match, literal, named, translate
-from stayscope.functions.times import days_between, interval
+from stayscope.functions.times import days_between, interval, timestamp
 from stayscope.modeling.candidates import ChurnModel
 from stayscope.operators.reshape import with_summary
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.operators.sequences import Neighbour, Running, over_sequences
-from stayscope.operators.time_joins import as_of_join, trailing_join
+from stayscope.operators.time_joins import as_known_join, as_of_join, trailing_join
 from stayscope.schema import BLANK_LABELS, PREDICTORS, REQUEST_ORDER, SNAPSHOT_COLUMNS, UPDATE_ORDER
 from stayscope.storage import materialize
 
@@ -94,6 +95,51 @@ def requests_against_records(
     )
 
 
+def records_as_known(
+    requests: DataFrame,
+    snapshot: DataFrame,
+    updates: DataFrame,
+    model: ChurnModel,
+    threshold: float = HIGH_RISK_THRESHOLD,
+) -> DataFrame:
+    """Per distinct request, the record in force beside the newest one that had arrived by then.
+
+    ``knowledge`` is 'current' if they are the same, 'stale' if the one in force was still on its
+    way, 'missing' if none had arrived yet, and 'no_record' if there was none to know. A backtest on
+    the records in force overstates what a live system can do wherever ``decision_differs``: only
+    one of the two shows an active customer at or above the ``threshold``.
+    """
+    require_columns(updates, ["received_at"], "the update feed")
+    on_hand = snapshot.withColumn("received_at", F.expr(timestamp(None)))
+    scored = model.score(versions(on_hand, updates, ["received_at", "churn_label", *PREDICTORS]))
+    at_risk = f"churn_label = 'No' AND probability >= {literal(threshold)} AS at_risk"
+    records = materialize(
+        scored.selectExpr("customer_id", *UPDATE_ORDER, "received_at", "probability", at_risk)
+    )
+    asked = requests.select(*REQUEST_ORDER, "customer_id").distinct()
+    timing = "customer_id", REQUEST_ORDER, UPDATE_ORDER
+    placed = materialize(as_of_join(asked, records, *timing, "record"))
+    states = [
+        ("record IS NULL", "no_record"),
+        ("known IS NULL", "missing"),
+        ("known.update_id <=> record.update_id", "current"),
+    ]
+    wait = days_between("submitted_at", "record.received_at")
+    return as_known_join(placed, records, *timing, "received_at", "known").select(
+        "request_id",
+        "customer_id",
+        *named(
+            knowledge=first_match(states, "stale"),
+            update_id="record.update_id",
+            known_update_id="known.update_id",
+            record_probability="record.probability",
+            known_probability="known.probability",
+            days_until_known=f"if(record.received_at > submitted_at, {wait}, NULL)",
+            decision_differs="(record.at_risk IS TRUE) <> (known.at_risk IS TRUE)",
+        ),
+    )
+
+
 def warnings_before_churn(
     updates: DataFrame,
     requests: DataFrame,

@@ -1,6 +1,6 @@
 """Joins on a key and a time: to the closest row in time, and to the events of a trailing period.
 
-Neither forms pairs of rows. Both sides are merged into one sequence per key and scanned once, so
+None forms pairs of rows. Both sides are merged into one sequence per key and scanned once, so
 the work stays in proportion to the input even if one key holds most rows of both sides.
 """
 
@@ -94,6 +94,43 @@ def as_of_join(
     return matched.withColumn(name, F.expr(match)).drop("_match", "_next")
 
 
+def as_known_join(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: Timing,
+    since: Timing,
+    received: str,
+    name: str,
+) -> DataFrame:
+    """Add the struct ``name``: the newest version that had begun and arrived by the row's time.
+
+    This is what a live lookup would have found, whereas ``as_of_join`` has hindsight. A version
+    that is ``received`` after a newer one never shows. A null in either time lies before all
+    others; ties, null keys and rows without a match are treated as by ``as_of_join``.
+    """
+    usable = versions.dropna(subset=[key]).selectExpr(
+        f"`{key}` AS _owner",
+        f"greatest(`{since[0]}`, `{received}`) AS _time",
+        "false AS _asks",
+        f"`{since[1]}` AS _id",
+        f"struct(`{since[0]}` AS time, `{since[1]}` AS id, struct(*) AS version) AS _ranked",
+    )
+    asking = rows.selectExpr(
+        f"`{key}` AS _owner",
+        f"`{at[0]}` AS _time",
+        "true AS _asks",
+        f"`{at[1]}` AS _id",
+        "struct(*) AS _row",
+    )
+    merged = usable.unionByName(asking, allowMissingColumns=True)
+    carried = over_sequences(
+        merged, ["_owner"], ["_time", "_asks", "_id"], _newest=Running("max", "_ranked")
+    )
+    matched = carried.where("_asks").select("_row.*", "_newest")
+    return matched.withColumn(name, F.col("_newest.version")).drop("_newest")
+
+
 def trailing_join(
     rows: DataFrame,
     events: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators.history import (
     label_requests,
+    records_as_known,
     requests_against_records,
     warnings_before_churn,
 )
@@ -56,6 +57,16 @@ def point_in_time_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_record_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the record in force had arrived when each request was made, and if that mattered."""
+    return records_as_known(
+        inputs.requests(spark, data_dir),
+        inputs.subscribers(spark, data_dir),
+        inputs.updates(spark, data_dir),
+        inputs.saved_model(spark, data_dir),
+    )
+
+
 def churn_warning_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how early the model warned in the 30 days before each reported churn."""
     return warnings_before_churn(

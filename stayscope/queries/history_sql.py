@@ -74,6 +74,31 @@ FROM {SCORED_REQUESTS} q LEFT JOIN records r
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY {_NEWEST_FIRST}) = 1
 """
 
+REQUEST_RECORD_STALENESS = f"""
+WITH versions AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST}) AS place FROM {_VERSIONS}
+), records AS (
+    SELECT place, update_id, received_at, p,
+        coalesce(churn_label = 'No' AND p >= 0.32, false) AS at_risk
+    FROM versions JOIN {model_scores("versions", "place")} ON id = place
+), placed AS (
+    SELECT request_id, q.customer_id, submitted_at, min(place) AS in_force,
+        min(place) FILTER (coalesce(v.received_at <= submitted_at, true)) AS arrived
+    FROM score_requests q LEFT JOIN versions v
+        ON q.customer_id = v.customer_id AND coalesce(changed_at, '-infinity') <= submitted_at
+    GROUP BY ALL
+)
+SELECT request_id, customer_id,
+    CASE WHEN in_force = arrived THEN 'current' WHEN arrived NOT NULL THEN 'stale'
+        WHEN in_force NOT NULL THEN 'missing' ELSE 'no_record' END AS knowledge,
+    r.update_id, k.update_id AS known_update_id, r.p AS record_probability,
+    k.p AS known_probability,
+    if(knowledge IN ('stale', 'missing'),
+        (epoch_us(r.received_at) - epoch_us(submitted_at)) / 86400e6, NULL) AS days_until_known,
+    coalesce(r.at_risk, false) != coalesce(k.at_risk, false) AS decision_differs
+FROM placed LEFT JOIN records r ON r.place = in_force LEFT JOIN records k ON k.place = arrived
+"""
+
 CHURN_WARNING_LOOKBACK = f"""
 SELECT update_id, r.customer_id, changed_at AS reported_at, count(request_id) AS requests,
     max(p) AS max_probability, count(*) FILTER (p >= 0.32) AS warnings,

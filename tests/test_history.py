@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stayscope.checks import DataCheckError
 from stayscope.functions.money import in_cents
+from stayscope.operators.history import records_as_known
 from stayscope.operators.reshape import constant_table
 from stayscope.plans.history import check_bridge, export_history, export_revenue_bridge
-from stayscope.queries import feeds_sql, history, history_sql
+from stayscope.queries import feeds_sql, history, history_sql, inputs
 from stayscope.schema import SNAPSHOT_COLUMNS
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows, published, read
@@ -24,6 +25,7 @@ from tests.made_up import CHURNED, START, customer, update
         "point_in_time_requests",
         "churn_warning_lookback",
         "request_outcomes",
+        "request_record_staleness",
     ],
 )
 def test_ties_and_boundaries_agree_with_sql_in_any_time_zone(abroad, eventful_dir, name):
@@ -42,6 +44,34 @@ def test_the_history_ends_in_the_merged_records(abroad, eventful_dir, tmp_path):
     assert sorted(published(tmp_path, "quarantine").update_id) == sorted(unidentified)
 
 
+def test_an_overtaken_update_is_never_known_and_an_early_one_waits(spark, eventful_dir):
+    def arriving(number, owner, changed, received):
+        arrival = {"received_at": START + timedelta(hours=received)}
+        return update(number, customer(owner), changed) | arrival
+
+    updates = [(1, "a", 1, 6), (2, "a", 3, 4), (3, "a", 9, 0), (4, "new", 1, 25)]
+    asked = [("a", 0), ("a", 3), ("a", 4), ("a", 7), ("a", 9), ("new", 0), ("new", 1), (None, 9)]
+    requests = [made_up.request(n, customer(who), hour) for n, (who, hour) in enumerate(asked)]
+    result = records_as_known(
+        made_up.table(spark, "score_requests", requests * 2),
+        made_up.table(spark, "subscribers", [customer("a")]),
+        made_up.table(spark, "subscriber_updates", [arriving(*each) for each in updates * 2]),
+        inputs.saved_model(spark, eventful_dir),
+    )
+    columns = "request_id", "knowledge", "update_id", "known_update_id", "days_until_known"
+    expected = [
+        (0, "current", None, None, None),
+        (1, "stale", 2, None, 1 / 24),
+        (2, "current", 2, 2, None),
+        (3, "current", 2, 2, None),
+        (4, "current", 3, 3, None),
+        (5, "no_record", None, None, None),
+        (6, "missing", 4, None, 1.0),
+        (7, "no_record", None, None, None),
+    ]
+    assert_rows(result.select(*columns), expected)
+
+
 def test_a_history_by_hand(spark, tmp_path):
     dearer = customer("a", monthly_charge=60.0, offer="Starter Deal")
     feed = [update(9, dearer, 2), update(8, dearer, 2), update(1, customer("a"), 3)] * 2
