@@ -6,6 +6,7 @@ Run again with the same ``output_dir``, they process only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.operators.lateness import feed_delays
 from stayscope.plans.monitoring import monitor_inputs, monitor_model
 from stayscope.plans.recalibration import recalibrate_model
 from stayscope.plans.refresh import merge_updates
@@ -103,6 +104,11 @@ def stream_validate_updates(
     return job.verdicts()
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each allowed delay would set aside as late, and the state that it needs."""
+    return feed_delays(inputs.requests(spark, data_dir), inputs.updates(spark, data_dir))
+
+
 def stream_sliding_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -48,6 +48,24 @@ STREAM_VALIDATE_UPDATES = f"""
 SELECT DISTINCT update_id, {_FLAGS}, NOT ({" OR ".join(FAULTS)}) AS accepted FROM subscriber_updates
 """
 
+FEED_LATENESS = """
+WITH choices AS (
+    SELECT *, date_trunc('hour', received_at) AS hour
+    FROM (
+        SELECT 'requests' AS feed, request_id, submitted_at AS sent, received_at FROM score_requests
+        UNION SELECT 'updates', update_id, changed_at, received_at FROM subscriber_updates
+    ), unnest([1, 6, 24, 72, 168, 720]) delays(delay_hours)
+), held AS (
+    SELECT *, count(*) OVER (PARTITION BY feed, delay_hours ORDER BY hour
+        RANGE BETWEEN to_hours(delay_hours - 1) PRECEDING AND CURRENT ROW) AS ids
+    FROM choices
+)
+SELECT feed, delay_hours, count(*) AS records,
+    count_if(received_at > sent + to_hours(delay_hours)) AS late_records,
+    late_records / records AS late_share, max(ids) AS peak_records
+FROM held GROUP BY feed, delay_hours
+"""
+
 STREAM_SLIDING_RISK = f"""
 SELECT submitted_at::DATE - back::INT AS window_start, window_start + 7 AS window_end,
     count(*) FILTER (NOT late) AS requests, avg(p) FILTER (NOT late) AS mean_probability,

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayscope.operators.lateness import feed_delays
 from stayscope.operators.sessions import describe_sessions, merge_sessions, single_requests
 from stayscope.queries import feeds, feeds_sql, inputs
 from stayscope.sources.batch_log import BatchLog
@@ -81,6 +82,25 @@ def test_every_request_is_counted_or_set_aside_once(abroad, eventful_dir, model,
     assert rows_in_state(job, "progress") < 10 and rows_in_state(job, "closing_progress") <= 8
 
 
+def test_lateness_is_foretold_to_the_microsecond(abroad, eventful_dir):
+    lateness = feeds.feed_lateness(abroad, eventful_dir)
+    assert_matches_sql(lateness, feeds_sql.FEED_LATENESS, eventful_dir)
+
+
+def test_lateness_by_hand(spark):
+    def sent(number, submitted, received):
+        times = {"submitted_at": submitted, "received_at": received}
+        return request(number, {name: START + timedelta(hours=h) for name, h in times.items()})
+
+    rows = [*[sent(1, 0, 1)] * 3, sent(2, 0, 1.01), sent(3, 900, 2.5), sent(4, -1, 3)]
+    no_updates = made_up.table(spark, "subscriber_updates", [])
+    tables = made_up.table(spark, "score_requests", rows), no_updates
+    expected = [("requests", 1, 4, 2, 0.5, 2), ("requests", 2, 4, 1, 0.25, 3)]
+    assert_rows(feed_delays(*tables, [2, 1, 2]), expected)
+    with pytest.raises(ValueError, match="at least one hour"):
+        feed_delays(*tables, [0])
+
+
 def test_a_window_closes_as_soon_as_no_request_can_be_on_time(abroad, model, tmp_path):
     job = SlidingRiskMonitor(abroad, str(tmp_path), model, window_days=1)
     feed, tick = Feed(job, "score_requests"), timedelta(microseconds=1)
