@@ -27,12 +27,15 @@ from stayscope.operators.geography import MAP_MINIMUM
 from stayscope.operators.history import (
     WARNING_PERIOD,
     label_requests,
+    records_as_known,
     requests_against_records,
     warnings_before_churn,
 )
+from stayscope.operators.lateness import DELAY_HOURS, feed_delays
 from stayscope.operators.metrics import MINIMUM_RECALL
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD, current_scores
 from stayscope.operators.sessions import SESSION_GAP
+from stayscope.operators.uplift import STEPS
 from stayscope.plans import analysis, preparation, retention
 from stayscope.plans.dashboard import refresh_dashboard
 from stayscope.plans.evaluation import evaluate_model, score_records
@@ -48,6 +51,7 @@ from stayscope.plans.pilot_safety import (
     check_guardrails,
     compare_groups,
 )
+from stayscope.plans.pilot_tracking import LAST_DAY, evaluate_targeting, track_pilot
 from stayscope.plans.recalibration import recalibrate_model
 from stayscope.plans.reconciliation import reconcile_delivery
 from stayscope.plans.refresh import merge_updates
@@ -105,8 +109,11 @@ OPTIONS = {
     "start": {"type": date.fromisoformat, "required": True, "help": "first day, as YYYY-MM-DD"},
     "horizons": {"nargs": "+", "type": int, "default": HORIZON_DAYS, "help": "days from the start"},
     "days": {"type": int, "default": REVIEW_DAYS, "help": "from the start; default: %(default)s"},
+    "last_day": {"type": int, "default": LAST_DAY, "help": "of the pilot; default: %(default)s"},
+    "steps": {"type": int, "default": STEPS, "help": "points on the curve; default: %(default)s"},
     "attributes": {"nargs": "+", "default": COMPARED_ATTRIBUTES},
     "period": _duration_option(WARNING_PERIOD, "how far to look, such as '14 days'"),
+    "delay_hours": {"nargs": "+", "type": int, "default": DELAY_HOURS, "help": "delays to compare"},
     "window_days": {"type": int, "default": WINDOW_DAYS},
     "allowed_delay": _duration_option(ALLOWED_DELAY, "a request that takes longer is set aside"),
     "max_disorder": _duration_option(timedelta(0), "how far files may be out of arrival order"),
@@ -289,6 +296,18 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
             a.assignment, a.features, a.updates, a.start, a.output, a.days, a.attributes
         ),
     ),
+    "pilot-progress": (
+        "follow a pilot day by day, with a test that allows stopping on any day",
+        "assignment updates output start last_day",
+        lambda _, a: track_pilot(a.assignment, a.updates, a.start, a.output, a.last_day),
+    ),
+    "pilot-targeting": (
+        "show whether the riskiest customers are also those whom a pilot saves",
+        "assignment updates output start days steps",
+        lambda _, a: evaluate_targeting(
+            a.assignment, a.updates, a.start, a.output, a.days, a.steps
+        ),
+    ),
     "rollout": (
         "cost the campaign with a pilot's measured saves, and decide what to scale",
         f"campaign lift output {' '.join(BASE.settings())}",
@@ -336,6 +355,19 @@ COMMANDS: dict[str, tuple[str, str, Job]] = {
             a.output, compared=requests_against_records(a.requests, a.records, a.updates, a.model)
         ),
     ),
+    "staleness": (
+        "find the scoring requests whose record in force had not arrived yet",
+        "requests records updates model output threshold",
+        lambda _, a: store(
+            a.output,
+            staleness=records_as_known(a.requests, a.records, a.updates, a.model, a.threshold),
+        ),
+    ),
+    "lateness": (
+        "weigh the rows that each allowed delay sets aside against the state that it needs",
+        "requests updates output delay_hours",
+        lambda _, a: store(a.output, lateness=feed_delays(a.requests, a.updates, a.delay_hours)),
+    ),
     "lookback": (
         "find the warnings that came before each reported churn",
         "updates requests model output threshold period",

@@ -50,6 +50,11 @@ def test_a_stream_catches_up_and_stops(awkward_dir, tmp_path):
             "compared",
         ),
         ("outcomes {score_requests} {subscribers} {subscriber_updates} {model_terms}", "outcomes"),
+        (
+            "staleness {score_requests} {subscribers} {subscriber_updates} {model_terms}",
+            "staleness",
+        ),
+        ("lateness {score_requests} {subscriber_updates}", "lateness"),
         ("stream-sliding-risk --allowed-delay 1h {requests} {model_terms}", "closed_windows"),
         ("stream-sessions --gap 10min {requests} {model_terms}", "sessions"),
         ("stream-alerts --overdue-after 7d {updates} {subscribers} {model_terms}", "alerts"),
