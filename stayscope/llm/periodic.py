@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.llm.arrays import GOLDEN, as_lists, mix, owners, run_hashes, running_total
 from stayscope.llm.frames import with_fields
-from stayscope.llm.words import per_text
+from stayscope.llm.words import Words, per_text
 from stayscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -135,17 +136,29 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten().filter(is_word), np.bincount(text_of, minlength=len(texts))
 
 
-def _collapse(texts: pa.Array, min_words: int, min_repeats: float) -> pa.Array:
-    words, counts = _split(texts)
-    bounds, numbers = running_total(counts), np.arange(len(texts))
+def _runs_by_text(
+    words: pa.Array, counts: np.ndarray, min_words: int, min_repeats: float
+) -> tuple[np.ndarray, ...]:
+    """The text, start, end and period of each run, with words numbered through all the texts."""
+    bounds, numbers = running_total(counts), np.arange(len(counts))
     # Each text ends in a symbol of its own, so that no run reaches into the next.
     symbols = np.insert(words.dictionary_encode().indices.to_numpy(), bounds[1:], -1 - numbers)
     runs = find_runs(symbols, counts.max())
     long_enough = runs[:, 1] - runs[:, 0] >= np.maximum(min_words, min_repeats * runs[:, 2])
     starts, ends, periods = runs[long_enough].T
     text_of = np.searchsorted(bounds[1:] + numbers, starts)
-    starts, ends = starts - text_of, ends - text_of
+    return text_of, starts - text_of, ends - text_of, periods
+
+
+def _require_findable(min_repeats: float) -> None:
+    if min_repeats < MIN_REPEATS:
+        raise ValueError(f"runs of fewer than {MIN_REPEATS} periods cannot all be found")
 
+
+def _collapse(texts: pa.Array, min_words: int, min_repeats: float) -> pa.Array:
+    words, counts = _split(texts)
+    text_of, starts, ends, periods = _runs_by_text(words, counts, min_words, min_repeats)
+    bounds = running_total(counts)
     kept = ~_covered(len(words), starts + periods, ends)
     n_kept = np.bincount(owners(counts)[kept], minlength=len(texts))
     spans = pa.StructArray.from_arrays(
@@ -179,9 +192,62 @@ def collapse_periodic_runs(
     treated alike, columns with the four names are replaced, and an empty table stays empty.
     Nothing is shuffled. A text of any length is searched whole, in about 100 bytes per word.
     """
-    if min_repeats < MIN_REPEATS:
-        raise ValueError(f"runs of fewer than {MIN_REPEATS} periods cannot all be found")
+    _require_findable(min_repeats)
     collapsed = per_text(
         lambda texts: _collapse(texts, min_words, min_repeats), _RESULT, documents[text_col]
     )
     return with_fields(documents, collapsed)
+
+
+def _cut(texts: pa.Array, missing: pa.Array, min_words: int, min_repeats: float) -> pa.Array:
+    text_of, starts, ends, periods = _runs_by_text(*_split(texts), min_words, min_repeats)
+    words = Words.verbatim(texts)
+    data, word_ends = np.frombuffer(words.data, np.uint8), words.starts + words.lengths
+    edges = words.starts[starts], word_ends[starts + periods - 1], word_ends[ends - 1]
+
+    kept = ~_covered(len(data), *edges[1:])
+    kept[words.text_bounds[1:] - 1] = False
+    sizes = np.add.reduceat(kept, words.text_bounds[:-1], dtype=np.int32)
+    offsets = running_total(sizes).astype(np.int32)
+    rest = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[kept]))
+
+    continuations = np.flatnonzero(data >> 6 == 0b10)
+    origins, *places = (
+        at - np.searchsorted(continuations, at) for at in (words.text_bounds[text_of], *edges)
+    )
+    loops = pa.StructArray.from_arrays([at - origins for at in places], ["start", "cut", "end"])
+    return pa.StructArray.from_arrays(
+        [
+            pc.if_else(missing, None, rest),
+            as_lists(loops, np.bincount(text_of, minlength=len(texts))),
+        ],
+        ["text", "loops"],
+    )
+
+
+def remove_loops(
+    documents: DataFrame,
+    min_words: int = MIN_WORDS,
+    min_repeats: float = MIN_REPEATS,
+    text_col: str = "text",
+) -> DataFrame:
+    """Cut from each text the words that ``collapse_periodic_runs`` drops, and keep its layout.
+
+    A word goes with the white space before it, so line breaks and indentation outside a loop stay,
+    and a text without one is unchanged but for invalid UTF-8. ``loops`` locates every run in the
+    original text in code points: its first turn lies from ``start`` to ``cut``, and what was
+    removed from there to ``end``.
+
+    A null text stays null and has no loops. Repeated rows are treated alike, a column ``loops`` is
+    replaced, and an empty table stays empty. Nothing is shuffled. A text is searched whole, and
+    cutting it takes some ten times its size.
+    """
+    _require_findable(min_repeats)
+    text, loops = documents[text_col], "loops array<struct<start: long, cut: long, end: long>>"
+    cut = per_text(
+        lambda *piece: _cut(*piece, min_words, min_repeats),
+        f"text string, {loops}",
+        text,
+        F.isnull(text),
+    )
+    return with_fields(documents, cut.cast(f"struct<`{text_col}` string, {loops}>"))
