@@ -58,6 +58,17 @@ class Moments:
         """The largest absolute entry of the covariance minus the identity; 0 without vectors."""
         return float(np.abs(self.covariance - np.eye(len(self.mean))).max(initial=0))
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together, so that a growing table is read once."""
+        if not self.count or not other.count:
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"the dimensions {len(self.mean)} and {len(other.mean)} do not mix")
+        count = self.count + other.count
+        mine, theirs, gap = self.count / count, other.count / count, other.mean - self.mean
+        within = mine * self.covariance + theirs * other.covariance
+        return Moments(count, self.mean + theirs * gap, within + mine * theirs * np.outer(gap, gap))
+
 
 def _products(vectors: DataFrame, centre: np.ndarray, rows: int) -> np.ndarray:
     """The first ``rows`` of the sum of ``z z'``, where ``z`` is 1 followed by vector - centre."""
@@ -95,6 +106,35 @@ def moments(embeddings: DataFrame, vector_col: str = "embedding") -> Moments:
     return Moments(count, centre + rest, products - np.outer(rest, rest))
 
 
+@dataclass(frozen=True)
+class _AffineMap:
+    """``(vector - origin) @ matrix + shift``, or null for a vector that does not fit."""
+
+    origin: np.ndarray | float
+    matrix: np.ndarray
+    shift: np.ndarray | float
+
+    def add_to(self, rows: DataFrame, vector_col: str, name: str) -> DataFrame:
+        mapping = rows.sparkSession.sparkContext.broadcast(WithCode(self))
+
+        @F.arrow_udf("array<double>")
+        def mapped(vectors: pa.Array) -> pa.Array:
+            return mapping.value.apply(vectors)
+
+        vector = rows[vector_col]
+        fitting = F.when(F.size(vector) == (len(self.matrix) or None), vector)
+        return with_fields(rows, F.struct(mapped(fitting).alias(name)))
+
+    def apply(self, vectors: pa.Array) -> pa.Array:
+        block = _as_matrix(vectors, len(self.matrix))
+        finite = np.isfinite(block).all(axis=1)
+        images = (block[finite] - self.origin) @ self.matrix + self.shift
+        usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+        usable[usable] = finite
+        bounds = running_total(usable * images.shape[1]).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, images.ravel(), mask=pa.array(~usable))
+
+
 @dataclass(frozen=True)
 class Whitening:
     """A mean, and principal ``axes`` as columns with the falling ``variances`` along them."""
@@ -109,30 +149,28 @@ class Whitening:
         """Each component's share of the variance in all dimensions."""
         return self.variances / self.total_variance
 
-    def transform(self, embeddings: DataFrame, vector_col: str = "embedding") -> DataFrame:
+    def transform(
+        self, embeddings: DataFrame, vector_col: str = "embedding", keep_axes: bool = False
+    ) -> DataFrame:
         """Add ``whitened``, the array of a vector's standardised components, to every row.
 
+        With ``keep_axes`` it is turned back to the original dimensions. Of all whitenings, that one
+        (ZCA) moves the vectors least, and a refit cannot swap or flip its entries.
+
         It is null for a vector that is null, has another length or holds an entry that is null or
         not finite. A column of that name is replaced, and an empty table stays empty.
         """
-        model = embeddings.sparkSession.sparkContext.broadcast(WithCode(self))
-
-        @F.arrow_udf("array<double>")
-        def project(vectors: pa.Array) -> pa.Array:
-            return model.value._project(vectors)
+        matrix = self.axes / np.sqrt(self.variances)
+        mapping = _AffineMap(self.mean, matrix @ self.axes.T if keep_axes else matrix, 0.0)
+        return mapping.add_to(embeddings, vector_col, "whitened")
 
-        vector = embeddings[vector_col]
-        fitting = F.when(F.size(vector) == (len(self.mean) or None), vector)
-        return with_fields(embeddings, F.struct(project(fitting).alias("whitened")))
+    def restore(self, embeddings: DataFrame, vector_col: str = "whitened") -> DataFrame:
+        """Add ``restored``, the vector that has these components and is average in all others.
 
-    def _project(self, vectors: pa.Array) -> pa.Array:
-        block = _as_matrix(vectors, len(self.mean))
-        finite = np.isfinite(block).all(axis=1)
-        whitened = (block[finite] - self.mean) @ self.axes / np.sqrt(self.variances)
-        usable = vectors.is_valid().to_numpy(zero_copy_only=False)
-        usable[usable] = finite
-        bounds = running_total(usable * len(self.variances)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, whitened.ravel(), mask=pa.array(~usable))
+        With all components it undoes ``transform``, and odd rows are treated as they are there.
+        """
+        matrix = (self.axes * np.sqrt(self.variances)).T
+        return _AffineMap(0.0, matrix, self.mean).add_to(embeddings, vector_col, "restored")
 
 
 def whitening_of(measured: Moments, components: int | None = None) -> Whitening:
@@ -175,3 +213,24 @@ def load_whitening(spark: SparkSession, path: str) -> Whitening:
     vectors = np.array([row.values.to_numpy() for row in stored["vector"]])
     variances = stored["variance"].to_numpy()
     return Whitening(vectors[0], vectors[1:].T, variances[1:], float(variances[0]))
+
+
+def save_moments(spark: SparkSession, measured: Moments, path: str) -> None:
+    """Publish moments as Parquet, a row per dimension, to add those of later vectors to."""
+    dimension = len(measured.mean)
+    columns = {
+        "dimension": np.arange(dimension),
+        "count": np.full(dimension, measured.count),
+        "mean": measured.mean,
+        "covariance": pa.array(list(measured.covariance), pa.list_(pa.float64())),
+    }
+    with staged(spark, path) as folder:
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+
+def load_moments(spark: SparkSession, path: str) -> Moments:
+    """What ``save_moments`` has stored."""
+    stored = spark.read.parquet(path).toArrow().sort_by("dimension")
+    covariance = _as_matrix(stored["covariance"].combine_chunks(), len(stored))
+    count = int(stored["count"].to_numpy().max(initial=0))
+    return Moments(count, stored["mean"].to_numpy(), covariance)

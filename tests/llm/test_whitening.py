@@ -6,7 +6,15 @@ import pytest
 
 from stayscope.llm.eigenvectors import eigendecomposition, refinement_step
 from stayscope.llm.queries import whitened_embeddings
-from stayscope.llm.whitening import fit_whitening, load_whitening, moments, save_whitening
+from stayscope.llm.whitening import (
+    Moments,
+    fit_whitening,
+    load_moments,
+    load_whitening,
+    moments,
+    save_moments,
+    save_whitening,
+)
 from tests.compare import by, read
 from tests.llm.made_up import table, with_clashing_columns
 
@@ -87,6 +95,39 @@ def test_a_large_offset_odd_rows_and_a_hot_vector(spark, tmp_path):
     assert moments(whitened, "whitened").identity_error() < 1e-12
 
 
+def test_stored_moments_grow_by_each_delivery(spark, tmp_path):
+    rng, path = np.random.default_rng(3), f"{tmp_path}/moments"
+    deliveries = [rng.normal(size, 1 + size % 7, (size, 4)) + 1e8 for size in (50, 1, 200)]
+    save_moments(spark, moments(table(spark, [], VECTORS)), path)
+    for vectors in deliveries:
+        arrived = moments(table(spark, enumerate(vectors.tolist()), VECTORS))
+        save_moments(spark, load_moments(spark, path) + arrived, path)
+
+    total, everything = load_moments(spark, path), np.vstack(deliveries) - 1e8
+    assert total.count == 251 and np.allclose(total.mean - 1e8, everything.mean(axis=0), rtol=1e-9)
+    assert np.allclose(total.covariance, np.cov(everything.T, bias=True), rtol=1e-9)
+    with pytest.raises(ValueError, match="do not mix"):
+        total + Moments(1, np.zeros(1), np.zeros((1, 1)))
+
+
+def test_whitening_can_keep_the_axes_and_be_undone(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(100, 5)) @ rng.normal(size=(5, 5)) + 3
+    rows = table(spark, enumerate([*vectors.tolist(), None, [np.nan] * 5]), VECTORS)
+    whole, reduced = fit_whitening(rows), fit_whitening(rows, components=2)
+
+    def matrix(result, name):
+        *usable, null, not_finite = (row[name] for row in result.orderBy("vec_id").collect())
+        assert null is not_finite is None
+        return np.array(usable)
+
+    left, sizes, right = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    assert np.allclose(matrix(whole.transform(rows, keep_axes=True), "whitened"), 10 * left @ right)
+    assert np.allclose(matrix(whole.restore(whole.transform(rows)), "restored"), vectors)
+    closest = left[:, :2] * sizes[:2] @ right[:2] + vectors.mean(axis=0)
+    assert np.allclose(matrix(reduced.restore(reduced.transform(rows)), "restored"), closest)
+
+
 def test_directions_without_variance_are_left_out(spark):
     rows = table(spark, [(None, [x, 2.0 * x, 5.0]) for x in (1.0, 2.0, 3.0)], VECTORS)
     whitened = fit_whitening(rows, components=3).transform(rows).collect()
