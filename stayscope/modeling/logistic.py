@@ -23,8 +23,9 @@ from stayscope.modeling.encoding import (
     collect_terms,
     with_features,
 )
-from stayscope.modeling.newton import newton_fit
+from stayscope.modeling.newton import START_ROWS, newton_fit, starting_point
 from stayscope.operators.reshape import constant_table
+from stayscope.session import run_concurrently
 from stayscope.storage import materialize, staged
 
 TOLERANCE = 1e-5
@@ -179,6 +180,18 @@ def _sparse_fit(examples: DataFrame, size: int) -> np.ndarray | None:
     return np.append(fitted.intercept, fitted.coefficients.toArray())
 
 
+def _dense_fit(training: DataFrame, dense: str, width: int, size: int) -> np.ndarray | None:
+    """``newton_fit`` from the optimum of some customers, who are chosen by a hash of their ids."""
+    example = ("churn_flag AS label", f"{dense} AS x")
+    sample = training.where(f"pmod(xxhash64(customer_id), {size}) < {START_ROWS}")
+    examples, start = run_concurrently(
+        training.sparkSession,
+        lambda: materialize(training.selectExpr(*example)),
+        lambda: starting_point(sample.selectExpr(*example), width),
+    )
+    return newton_fit(examples, start, MAX_ITERATIONS)
+
+
 def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
     """Minimise the summed log loss plus half the squared coefficients, the intercept exempt.
 
@@ -200,8 +213,7 @@ def fit_logistic(training: DataFrame, encoding: Encoding) -> LogisticModel:
         examples = with_features(training, dense, width, rare_sets)
         fitted = _sparse_fit(examples, max(encoding.values()))
     else:
-        examples = materialize(training.selectExpr("churn_flag AS label", f"{dense} AS x"))
-        fitted = newton_fit(examples, width, MAX_ITERATIONS)
+        fitted = _dense_fit(training, dense, width, max(encoding.values()))
     if fitted is None:
         raise DataCheckError(f"the logistic fit did not converge in {MAX_ITERATIONS} iterations")
 
