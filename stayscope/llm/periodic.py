@@ -239,8 +239,8 @@ def remove_loops(
     removed from there to ``end``.
 
     A null text stays null and has no loops. Repeated rows are treated alike, a column ``loops`` is
-    replaced, and an empty table stays empty. Nothing is shuffled. A text is searched whole, and
-    cutting it takes some ten times its size.
+    replaced, and an empty table stays empty. Nothing is shuffled. A text is searched whole, in
+    about 100 bytes per word.
     """
     _require_findable(min_repeats)
     text, loops = documents[text_col], "loops array<struct<start: long, cut: long, end: long>>"

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.functions.sql import named, total
 from stayscope.llm.toxicity import fit_toxicity_model
 
 FIRST_GUESS = 0.25
@@ -55,10 +56,11 @@ def estimated_prior(
     score_bin = F.round(BINS_PER_UNIT * F.log(score / (1 - score))).alias("bin")
     counts = (
         model.score(texts)
-        .select("doc_id", score_bin)
+        .groupBy("doc_id", score_bin)
+        .count()
         .join(ids.where(~trains).withColumn("unseen", F.lit(True)), "doc_id", "left")
         .groupBy("bin")
-        .agg(F.count("*").alias("corpus"), F.count("unseen").alias("confirmed"))
+        .agg(*named(corpus=total("`count`"), confirmed=total("`count`", "unseen")))
         .toArrow()
         .sort_by([("bin", "descending")])
     )

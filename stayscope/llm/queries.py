@@ -9,7 +9,7 @@ from stayscope.llm.language import fit_language_model
 from stayscope.llm.licenses import scan_licenses, strictest_family
 from stayscope.llm.lines import remove_repeated_lines
 from stayscope.llm.mixing import fit_mixture
-from stayscope.llm.periodic import collapse_periodic_runs
+from stayscope.llm.periodic import collapse_periodic_runs, remove_loops
 from stayscope.llm.quality import RuleEnsemble, fit_rule_ensemble
 from stayscope.llm.secrets import BASE_RULES, SecretLedger
 from stayscope.llm.simhash import near_duplicate_groups
@@ -161,3 +161,10 @@ def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_periodic_runs(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "runs", "n_removed", "collapsed_text"
     )
+
+
+def documents_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with their layout kept and each loop cut down to one turn."""
+    return remove_loops(read_table(spark, data_dir, "documents")).withColumn(
+        "n_chars", F.when(F.size("loops") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    )
