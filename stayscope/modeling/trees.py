@@ -1,43 +1,30 @@
-"""The tree-based candidates, grown with Spark ML on the same terms as the logistic model.
-
-The single tree and the forest use Spark's regressors on the 0/1 label. Its variance is half the
-Gini impurity, so the splits are those of a classification tree and a leaf predicts its churn share.
-Spark's classifiers would merge neighbouring leaves that have the same majority class, and with
-them most of the differences in risk between customers.
-"""
+"""The tree-based candidates, grown on all training customers and the logistic model's terms."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import astuple, dataclass
 from itertools import chain
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.checks import require_columns
+from stayscope.checks import DataCheckError, require_columns
+from stayscope.modeling.bins import Bins, Examples, as_columns, bin_edges, store_blocks
 from stayscope.modeling.encoding import (
     Encoding,
     Term,
     collect_terms,
+    level_position,
     split_by_width,
     terms_table,
-    with_features,
 )
+from stayscope.modeling.growing import Trees, grow_boosted, grow_forest, grow_tree
 from stayscope.modeling.splits import SEED
 from stayscope.operators.reshape import constant_table
-from stayscope.session import map_concurrently, run_concurrently
-from stayscope.storage import materialize, staged
+from stayscope.session import map_concurrently
+from stayscope.storage import staged
 
 # The candidates' settings, under their Spark ML names.
 TREE_SETTINGS = {"maxDepth": 6, "minInstancesPerNode": 25}
@@ -49,63 +36,74 @@ FOREST_SETTINGS = {
 }
 BOOSTING_SETTINGS = {"maxIter": 180, "stepSize": 0.05, "maxDepth": 2, "minInstancesPerNode": 20}
 
-# The forest is grown as this many equal groves, whose mean is the mean of all its trees.
-GROVES = 8
+# About so many customers place the candidate split points. All customers choose among them.
+EDGE_ROWS = 10_000
 
-_STORED_AS = {
-    "tree": (DecisionTreeRegressionModel, 1),
-    "forest": (RandomForestRegressionModel, GROVES),
-    "boosted": (GBTClassificationModel, 1),
-}
+_TERMS_TRIED = {"sqrt": math.sqrt}
+_TREE_SCHEMA = (
+    "tree int, terms array<int>, cuts array<int>, gains array<double>, leaves array<double>"
+)
 
 
-def _with_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+def _values(terms: Sequence[Term]) -> str:
+    """SQL for the array of a customer's values in the columns of ``Bins``."""
     narrow, wide = split_by_width(terms)
-    return with_features(rows, f"array({', '.join(t.value() for t in narrow)})", len(narrow), wide)
-
-
-def _with_vote(rows: DataFrame, member: Model, vote: str) -> DataFrame:
-    """Add the probability that one Spark ML model gives, as the column ``vote``."""
-    if not isinstance(member, GBTClassificationModel):
-        return member.transform(rows, {member.predictionCol: vote})
-    outputs = {member.probabilityCol: vote, member.rawPredictionCol: "", member.predictionCol: ""}
-    return member.transform(rows, outputs).withColumn(vote, vector_to_array(F.col(vote))[1])
+    values = [term.value() for term in narrow]
+    for levels in wide:
+        fill = next((place for place, term in enumerate(levels) if term.if_null), len(levels))
+        values.append(level_position(levels, fill))
+    return f"array({', '.join(values)})"
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """All terms of the encoding, and the Spark ML models whose votes are averaged."""
+    """All terms of the encoding, their bins, and the trees that vote."""
 
     name: str
     encoding: tuple[Term, ...]
-    members: tuple[Model, ...]
+    bins: Bins
+    trees: Trees
 
     @classmethod
     def load(cls, name: str, terms: DataFrame, folder: str) -> "TreeModel":
-        model_class, count = _STORED_AS[name]
-        paths = [f"{folder}/member_{number}" for number in range(count)]
-        members = map_concurrently(terms.sparkSession, model_class.load, paths)
-        return cls(name, tuple(map(Term.from_row, collect_terms(terms))), tuple(members))
+        read, encoding = terms.sparkSession.read, tuple(map(Term.from_row, collect_terms(terms)))
+        edges, levels = read.parquet(f"{folder}/bins").first()
+        _, *arrays = map(np.array, zip(*sorted(read.parquet(f"{folder}/trees").collect())))
+        return cls(name, encoding, Bins(list(map(np.array, edges)), levels), Trees(*arrays))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        terms = terms_table(spark, self.encoding).withColumn("model", F.lit(self.name))
+        bins = [([edges.tolist() for edges in self.bins.edges], self.bins.levels)]
+        trees = zip(range(len(self.trees.leaves)), *astuple(self.trees))
+        tables = {
+            "terms": terms_table(spark, self.encoding).withColumn("model", F.lit(self.name)),
+            "bins": constant_table(spark, bins, "edges array<array<double>>, levels array<int>"),
+            "trees": constant_table(spark, trees, _TREE_SCHEMA),
+        }
         with staged(spark, folder) as new:
-            saves = (partial(m.save, f"{new}/member_{n}") for n, m in enumerate(self.members))
-            run_concurrently(spark, *saves, partial(terms.write.parquet, f"{new}/terms"))
+            map_concurrently(spark, lambda key: tables[key].write.parquet(f"{new}/{key}"), tables)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``."""
         require_columns(rows, (term.feature for term in self.encoding), "scoring")
-        scored = _with_features(rows, self.encoding)
-        votes = [f"_vote_{number}" for number in range(len(self.members))]
-        for member, vote in zip(self.members, votes):
-            scored = _with_vote(scored, member, vote)
-        mean = F.expr(f"({' + '.join(votes)}) / {len(votes)}")
-        return scored.withColumn("probability", mean).drop("features", *votes)
+        bins, trees, boosted = self.bins, self.trees, self.name == "boosted"
+
+        @F.arrow_udf("double")
+        def probability(values: pa.Array) -> pa.Array:
+            total = trees.total(bins, bins.encode(values))
+            return pa.array((1 + np.tanh(total)) / 2 if boosted else total / len(trees.leaves))
+
+        return rows.withColumn("probability", probability(F.expr(_values(self.encoding))))
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Every term's share of the impurity that the splits remove, ranked; 0 if it has none."""
-        removed = sum(member.featureImportances.toArray() for member in self.members)
+        """Every term's share of the impurity that the splits remove, ranked; 0 if it has none.
+
+        The trees of a forest count equally, and boosted trees by what they remove.
+        """
+        gains = self.trees.gains
+        if self.name == "forest":
+            per_tree = gains.sum(axis=1, keepdims=True)
+            gains = gains / np.where(per_tree > 0, per_tree, 1)
+        removed = np.bincount(self.trees.terms.ravel(), gains.ravel(), len(self.encoding))
         narrow, wide = split_by_width(self.encoding)
         shares = zip(chain(narrow, *wide), (removed / (removed.sum() or 1)).tolist(), strict=True)
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0].feature, pair[0].level))
@@ -116,42 +114,49 @@ class TreeModel:
         )
 
 
-def tree_examples(training: DataFrame, encoding: Encoding) -> DataFrame:
-    """The labels and vectors from which all three learners grow their trees, built once.
+def _fit_bins(training: DataFrame, encoding: Encoding) -> Bins:
+    narrow, wide = split_by_width(encoding)
+    numbers = [term for term in narrow if term.kind == "numeric"]
+    if broken := [t.feature for t in numbers if not math.isfinite(t.center)]:
+        raise DataCheckError(f"trees need finite values of {', '.join(broken)}")
+    sample = (
+        training.where(f"pmod(xxhash64(customer_id), {max(encoding.values())}) < {EDGE_ROWS}")
+        .selectExpr(f"{_values(numbers)} AS x")
+        .limit(2 * EDGE_ROWS)
+    )
+    columns = as_columns(sample.toArrow()["x"].combine_chunks(), len(numbers))
+    edges = dict(zip(numbers, map(bin_edges, columns)))
+    return Bins([edges.get(term, np.array([0.5])) for term in narrow], list(map(len, wide)))
+
+
+def tree_examples(training: DataFrame, encoding: Encoding) -> Examples:
+    """The labels and binned terms from which all three learners grow their trees, built once."""
+    rows = training.selectExpr(
+        "xxhash64(customer_id) AS key", "churn_flag AS label", f"{_values(tuple(encoding))} AS x"
+    )
+    return store_blocks(rows, _fit_bins(training, encoding), max(encoding.values()))
 
-    The partitions of ``training`` are kept. Like the seed, they select the random draws.
-    """
-    # Similar customers take the same paths, so in this order the trees stay in the CPU's cache.
-    alike = ("contract", "internet_type", "tenure_in_months", "customer_id")
-    examples = _with_features(training.sortWithinPartitions(*alike), tuple(encoding))
-    return materialize(examples.selectExpr("churn_flag AS label", "features"))
 
+def _limits(settings: dict) -> tuple[int, int]:
+    return settings["maxDepth"], settings["minInstancesPerNode"]
 
-def fit_tree(examples: DataFrame, encoding: Encoding) -> TreeModel:
-    tree = DecisionTreeRegressor(seed=SEED, **TREE_SETTINGS).fit(examples)
-    return TreeModel("tree", tuple(encoding), (tree,))
 
+def fit_tree(examples: Examples, encoding: Encoding) -> TreeModel:
+    tree = grow_tree(examples, *_limits(TREE_SETTINGS))
+    return TreeModel("tree", tuple(encoding), examples.bins, tree)
 
-def fit_forest(examples: DataFrame, encoding: Encoding) -> TreeModel:
-    """Grow the forest in groves, each of them on bootstrap samples of all training customers.
 
-    Spark ML sends all unfinished trees to every task at every level, so groves keep those tasks
-    small. They also run side by side when the customers alone would not occupy every core.
-    """
-    spark, tasks = examples.sparkSession, examples.rdd.getNumPartitions()
-    settings = FOREST_SETTINGS | {"numTrees": FOREST_SETTINGS["numTrees"] // GROVES}
-    groves = map_concurrently(
-        spark,
-        lambda seed: RandomForestRegressor(seed=seed, cacheNodeIds=True, **settings).fit(examples),
-        np.random.default_rng(SEED).integers(1 << 31, size=GROVES).tolist(),
-        workers=math.ceil(spark.sparkContext.defaultParallelism / tasks),
-    )
-    return TreeModel("forest", tuple(encoding), tuple(groves))
+def fit_forest(examples: Examples, encoding: Encoding) -> TreeModel:
+    count, strategy = FOREST_SETTINGS["numTrees"], FOREST_SETTINGS["featureSubsetStrategy"]
+    tried = math.ceil(_TERMS_TRIED[strategy](len(encoding)))
+    forest = grow_forest(examples, count, *_limits(FOREST_SETTINGS), tried, SEED)
+    return TreeModel("forest", tuple(encoding), examples.bins, forest)
 
 
-def fit_boosted(examples: DataFrame, encoding: Encoding) -> TreeModel:
-    boosted = GBTClassifier(seed=SEED, **BOOSTING_SETTINGS).fit(examples)
-    return TreeModel("boosted", tuple(encoding), (boosted,))
+def fit_boosted(examples: Examples, encoding: Encoding) -> TreeModel:
+    rounds, rate = BOOSTING_SETTINGS["maxIter"], BOOSTING_SETTINGS["stepSize"]
+    boosted = grow_boosted(examples, rounds, rate, *_limits(BOOSTING_SETTINGS))
+    return TreeModel("boosted", tuple(encoding), examples.bins, boosted)
 
 
 TREE_LEARNERS = {"tree": fit_tree, "forest": fit_forest, "boosted": fit_boosted}
