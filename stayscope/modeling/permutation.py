@@ -3,7 +3,7 @@
 Each predictor is shuffled among all holdout customers and the result is ranked exactly, for every
 predictor and repeat. A deal is one repeat's shuffle, and deal 0 leaves everybody their own values.
 
-1. For each deal, a customer's log-odds shares go to a random position, labels as one-byte codes.
+1. For each deal, a customer's log-odds shares go to a random position, recurring ones as bit codes.
 2. A block of customers rescores itself with the shares dealt to it. Most scores recur from deal to
    deal, so a distinct score travels once, with a bit for each deal in which it occurs.
 3. Each band of a predictor's scores is ranked once for all deals, and adds up the precision at its
@@ -13,6 +13,7 @@ predictor and repeat. A deal is one repeat's shuffle, and deal 0 leaves everybod
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -40,6 +41,8 @@ PASS_ROWS = 1_000_000_000
 # These two bound the pilot sample that places the bands, and the broadcast of their edges.
 MAX_BANDS = 32_768
 PILOT_ROWS_PER_BAND = 16
+# A predictor with more distinct shares than this sends them as doubles, not as codes.
+MAX_CODES = 1 << 16
 
 _MASK_BITS = 32
 _FEISTEL_ROUNDS = 8
@@ -141,10 +144,24 @@ class _Deals:
     coded: dict[int, np.ndarray]
     intercept: float
 
+    @cached_property
+    def _code_places(self) -> dict[int, tuple[str, int, int]]:
+        """The word of a card that holds a predictor's code, and the code's shift and mask."""
+        places, used = {}, []
+        for slot in sorted(self.coded, key=lambda slot: -len(self.coded[slot])):
+            bits = (len(self.coded[slot]) - 1).bit_length()
+            if min(used, default=math.inf) + bits > 32:
+                used.append(0)
+            word = used.index(min(used))
+            places[slot] = f"codes_{word}", used[word], (1 << bits) - 1
+            used[word] += bits
+        return places
+
     @property
     def _card(self) -> np.dtype:
-        shares = [(f"{s}", "u1" if s in self.coded else "f8") for s in range(len(PREDICTORS))]
-        return np.dtype([("seat", "u4"), ("churn_flag", "u1"), *shares])
+        words = sorted({(word, "u4") for word, _, _ in self._code_places.values()})
+        shares = [(f"{slot}", "f8") for slot in range(len(PREDICTORS)) if slot not in self.coded]
+        return np.dtype([("seat", "u4"), ("churn_flag", "u1"), *words, *shares])
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block, the cards that a batch of customers sends there over all deals."""
@@ -153,8 +170,11 @@ class _Deals:
             own, positions = np.zeros(len(customers), self._card), customers["position"].to_numpy()
             own["churn_flag"] = customers["churn_flag"].to_numpy()
             for slot, shares in enumerate(_matrix(customers)):
-                coded = slot in self.coded
-                own[f"{slot}"] = np.searchsorted(self.coded[slot], shares) if coded else shares
+                if slot in self.coded:
+                    word, shift, _ = self._code_places[slot]
+                    own[word] |= np.searchsorted(self.coded[slot], shares).astype("u4") << shift
+                else:
+                    own[f"{slot}"] = shares
             targets = np.column_stack([positions, *(order(positions) for order in orders)])
             blocks, places = np.divmod(targets.ravel(), self.block_rows)
             by_block = np.argsort(blocks, kind="stable")
@@ -171,7 +191,10 @@ class _Deals:
         cards = cards.take(np.argsort(cards["seat"])).reshape(len(self.repeats) + 1, -1)
 
         def shares(some: np.ndarray, slot: int) -> np.ndarray:
-            return self.coded[slot][some[f"{slot}"]] if slot in self.coded else some[f"{slot}"]
+            if slot not in self.coded:
+                return some[f"{slot}"]
+            word, shift, mask = self._code_places[slot]
+            return self.coded[slot].take(some[word] >> shift & mask)
 
         own = np.stack([shares(cards[0], slot) for slot in range(len(PREDICTORS))])
         pieces = []
@@ -216,6 +239,14 @@ def _band_edges(customers: DataFrame, intercept: float, bands: int) -> np.ndarra
     return np.quantile(scores, np.arange(1, bands) / bands, axis=1, method="lower").T
 
 
+def _code_books(customers: DataFrame) -> dict[int, np.ndarray]:
+    """The sorted distinct shares of each predictor that has at most ``MAX_CODES`` of them."""
+    shares = materialize(customers.selectExpr("posexplode(shares) AS (slot, share)").distinct())
+    few = [slot for slot, count in shares.groupBy("slot").count().collect() if count <= MAX_CODES]
+    slots, values = map(np.array, shares.where(F.col("slot").isin(few)).toArrow().columns)
+    return {slot: np.sort(values[slots == slot]) for slot in sorted(few)}
+
+
 def _counts_above(pieces: DataFrame) -> DataFrame:
     """Per predictor, band and deal, the ``churners`` and ``customers`` in the higher bands."""
     downward = Window.partitionBy("slot", "deal").orderBy(F.desc("band"))
@@ -277,8 +308,7 @@ def permutation_importance(
     per_pass = min(max(pass_rows // max(size, 1), 1), repeats, _MASK_BITS - 1)
     bands = min(max(math.ceil(size * (per_pass + 1) / band_rows), 1), MAX_BANDS)
     edges = context.broadcast(_band_edges(customers, model.intercept, bands))
-    choices = enumerate(map(model.possible_effects, PREDICTORS))
-    coded = {slot: np.array(few) for slot, few in choices if 0 < len(few) <= 256}
+    coded = _code_books(customers)
 
     def losses_of(some: Sequence[int]) -> DataFrame:
         deals = _Deals(size, block_rows, seed, some, coded, model.intercept)

@@ -1,6 +1,7 @@
 """Dividing customers into training and test sets and into folds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscope.functions.sql import literal, named
 from stayscope.operators.ordering import shuffled_positions
@@ -8,6 +9,8 @@ from stayscope.operators.ordering import shuffled_positions
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
+# The most 64-bit words in the broadcast that screens customers for the holdout.
+SIEVE_WORDS = 1 << 20
 
 
 def assign_split(
@@ -41,10 +44,25 @@ def _holdout_ids(members: DataFrame) -> DataFrame:
 
 
 def holdout_customers(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """The customers whom a stored membership table lists as 'test', once each."""
-    return customers.join(_holdout_ids(members), "customer_id", "left_semi")
+    """The customers whom a stored membership table lists as 'test', once each.
+
+    A Bloom filter of bounded size keeps most other customers out of the exact join's shuffle.
+    """
+    word = f"pmod(shiftright(xxhash64(string(customer_id)), 6), {SIEVE_WORDS})"
+    bit = "shiftleft(1L, int(xxhash64(string(customer_id)) & 63))"
+    listed = members.where("split = 'test'")
+    sieve = listed.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    passes = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+    likely = customers.join(F.broadcast(sieve), passes, "left_semi")
+    return likely.join(_holdout_ids(members), "customer_id", "left_semi")
 
 
 def training_customers(customers: DataFrame, members: DataFrame) -> DataFrame:
     """Everybody else. Somebody listed on both sides does not train, so the holdout stays unseen."""
     return customers.join(_holdout_ids(members), "customer_id", "left_anti")
+
+
+def with_sides(customers: DataFrame, members: DataFrame) -> DataFrame:
+    """Everybody, with ``trains`` true for the ``training_customers``."""
+    tested = _holdout_ids(members).selectExpr("customer_id", "false AS trains")
+    return customers.join(tested, "customer_id", "left").fillna({"trains": True})

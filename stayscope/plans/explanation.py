@@ -11,8 +11,9 @@ from stayscope.modeling.marginals import marginal_profiles
 from stayscope.modeling.permutation import REPEATS, permutation_importance
 from stayscope.modeling.splits import holdout_customers
 from stayscope.operators.reshape import with_summary
+from stayscope.schema import PREDICTORS
 from stayscope.sources.outputs import publish
-from stayscope.storage import materialize_all
+from stayscope.storage import materialize, materialize_all
 
 CAVEAT = "These tables show how the model reaches its scores, not what causes customers to leave."
 
@@ -49,11 +50,15 @@ def export_explanations(
         "the explanations",
         {"probabilities lie within 0..1": "every(predicted_probability BETWEEN 0 AND 1)"},
     )
+    holdout_model = holdout_model or model
+    used = {"customer_id", "churn_flag", *PREDICTORS, *model.features, *holdout_model.features}
+    inputs = features.select(*(column for column in features.columns if column in used))
+    holdout = materialize(holdout_customers(inputs, members))
     example, importance, profiles = materialize_all(
         features,
         lambda f: explainer.explain_riskiest(f.where("active_flag = 1")),
-        lambda f: permutation_importance(holdout_model or model, holdout_customers(f, members)),
-        lambda f: marginal_profiles(model, holdout_customers(f, members)),
+        lambda _: permutation_importance(holdout_model, holdout),
+        lambda _: marginal_profiles(model, holdout),
     )
     metadata = with_summary(
         features.select(
