@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from stayscope.checks import expect, expect_one_row_per_customer
 from stayscope.functions.sql import literal, named, total
-from stayscope.modeling.candidates import ChurnModel, fit_model
+from stayscope.modeling.candidates import ChurnModel, fit_model, model_inputs, pin_for_training
+from stayscope.modeling.encoding import NO_FOLD, fit_encodings
 from stayscope.modeling.logistic import LogisticModel
-from stayscope.modeling.splits import holdout_customers, training_customers
+from stayscope.modeling.splits import holdout_customers, with_sides
 from stayscope.modeling.validation import score_out_of_fold
 from stayscope.operators.calibration import Calibration
 from stayscope.operators.fairness import AUDITED_ATTRIBUTES, audit_groups, widest_gaps
@@ -96,8 +97,11 @@ def evaluate_model(
     if strict:
         expect(mismatches, "the stored split", {"it places every customer once": "count(*) = 0"})
 
+    # One shuffle by id serves the join to the split, the folds and the refit.
+    everybody = pin_for_training(with_sides(model_inputs(features), members))
+
     def try_thresholds() -> DataFrame:
-        unseen = score_out_of_fold(training_customers(features, members), model.name)
+        unseen = score_out_of_fold(everybody.where("trains"), model.name)
         return materialize(threshold_table(unseen, minimum_recall))
 
     tested = model.score(holdout_customers(features, members))
@@ -108,7 +112,7 @@ def evaluate_model(
     thresholds, production, calibrated = run_concurrently(
         spark,
         try_thresholds,
-        lambda: fit_model(model.name, features),
+        lambda: fit_model(model.name, everybody, fit_encodings(everybody)[NO_FOLD]),
         lambda: materialize(calibration.summary),
     )
     threshold = thresholds.where("selected").first().threshold_percent / 100
