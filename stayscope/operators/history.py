Keep single records out of the change history's shuffles

Symptom: customer_change_history shuffled 613 MB for 58 MB of input (1 million subscribers).
Evidence: one exchange wrote 556 MB, all 50 columns of every record, though most customers have one version and need no ordering; another wrote 54 MB to drop a few resent updates.
Fix: count hashes of the ids first and put the repeated ones in a Bloom filter of bounded size; customers with one record go straight to the output, and updates delivered once skip the deduplication.
Effect: at 1 GB of input CPU 1262 -> 955 s, shuffle 6.18 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.33 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 4511 -> 3427 s, shuffle 37.01 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 13.96 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 721 -> 554 MB; with hot keys, at 1 GB of input CPU 994 -> 996 s, shuffle 6.16 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.32 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -10,6 +10,7 @@ from stayscope.checks import require_columns
 from stayscope.functions.sql import count_holding, first_match, literal, named, translate
 from stayscope.functions.times import days_between, interval, timestamp
 from stayscope.modeling.candidates import ChurnModel
+from stayscope.operators.repeats import sift_repeated
 from stayscope.operators.reshape import with_summary
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.operators.sequences import Neighbour, Running, over_sequences
@@ -41,9 +42,18 @@ def change_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     The snapshot's row comes first and has no ``valid_from``. A period excludes its ``valid_to``,
     which is null for the current version. Versions that change nothing, or are replaced in the same
     instant, stay; repeated deliveries and updates without a customer id do not.
+
+    Records are wide, so they skip the shuffles that cannot affect them: a customer with a single
+    record needs no ordering, and an update that was delivered once has no copies to drop.
     """
+    require_columns(snapshot, SNAPSHOT_COLUMNS, "the snapshot")
+    require_columns(updates, [*UPDATE_ORDER, *SNAPSHOT_COLUMNS], "the update feed")
+    records = snapshot.select(*SNAPSHOT_COLUMNS).where("customer_id IS NOT NULL")
+    changes = updates.select(*UPDATE_ORDER, *SNAPSHOT_COLUMNS).where("customer_id IS NOT NULL")
+    revised, unrevised = sift_repeated(records, "customer_id", changes)
+    resent, sent_once = sift_repeated(changes, "update_id")
     ordered = over_sequences(
-        versions(snapshot, updates, SNAPSHOT_COLUMNS),
+        versions(revised, resent, SNAPSHOT_COLUMNS).unionByName(sent_once),
         ["customer_id"],
         UPDATE_ORDER,
         version=Running("sum", "1"),
@@ -51,7 +61,7 @@ def change_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         valid_to=Neighbour("changed_at", following=True),
     )
     changed = ", ".join(f"if({c} <=> previous.{c}, NULL, '{c}')" for c in sorted(SNAPSHOT_COLUMNS))
-    return ordered.selectExpr(
+    history = ordered.selectExpr(
         "version",
         "update_id",
         "changed_at AS valid_from",
@@ -60,6 +70,8 @@ def change_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
         f"if(version > 1, concat_ws(',', {changed}), NULL) AS changed_columns",
         *SNAPSHOT_COLUMNS,
     )
+    only_versions = unrevised.selectExpr("1L AS version", "true AS is_current", "*")
+    return history.unionByName(only_versions, allowMissingColumns=True)
 
 
 def _differs(predictor: str) -> str:
