@@ -11,13 +11,14 @@ from stayscope.operators.drift import bin_counts, stability_report
 from stayscope.operators.fairness import AUDITED_ATTRIBUTES
 from stayscope.operators.features import feature_table
 from stayscope.operators.metrics import score_quality
+from stayscope.operators.ordering import ATTRIBUTE_GROUP
 from stayscope.operators.scores import HIGH_RISK_THRESHOLD
 from stayscope.operators.upserts import newest_per_key
 from stayscope.schema import UPDATE_ORDER
 from stayscope.sources.outputs import store
 from stayscope.storage import materialize
 
-_GROUP = ["attribute", "group_value"]
+_GROUP = list(ATTRIBUTE_GROUP)
 
 
 def _follow_up(snapshot: DataFrame, updates: DataFrame, model: ChurnModel) -> DataFrame:
@@ -51,11 +52,9 @@ def monitor_model(
     group and for 'all'. Also writes the ``calibration`` of the scores against the later outcomes.
     """
     followed = materialize(_follow_up(snapshot, updates, model))
-    members = (
-        followed.withColumn("all", F.lit("all"))
-        .unpivot(followed.drop(*AUDITED_ATTRIBUTES).columns, [*AUDITED_ATTRIBUTES, "all"], *_GROUP)
-        .where("group_value IS NOT NULL")
-    )
+    labelled, attributes = followed.withColumn("all", F.lit("all")), [*AUDITED_ATTRIBUTES, "all"]
+    measures = labelled.drop(*attributes).columns
+    members = labelled.unpivot(measures, attributes, *_GROUP).where("group_value IS NOT NULL")
     volumes = {
         "later_churners": "sum(churn_flag)",
         "flagged_before": f"count_if(probability >= {literal(threshold)})",
@@ -67,7 +66,7 @@ def monitor_model(
     }
     quality = ("precision", "recall", "roc_auc", "brier_score")
     report = (
-        score_quality(members, [threshold], _GROUP)
+        score_quality(labelled, [threshold], attributes, separately=True)
         .join(members.groupBy(*_GROUP).agg(*named(**volumes, **drift)), _GROUP)
         .select(*_GROUP, "customers", *volumes, *quality, *drift)
     )
