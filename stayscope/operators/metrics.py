Rank the monitored scores with one shuffle less

Symptom: model_monitoring_report shuffled 9.46 MB for 5.6 MB of input (100,000 subscribers).
Evidence: the ranking moved the same 76,821 rows twice, 1.45 MB to number their blocks and 1.49 MB to bring each block together.
Fix: take each score's block from quantile edges, so only the second shuffle is needed; the edges affect balance, not results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 723 s, shuffle 1.72 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 369 -> 145 MB; at 6 GB of input CPU 3023 -> 2436 s, shuffle 10.38 -> 4.78 GB, spill 1.12 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 708 -> 780 s, shuffle 1.72 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 145 MB.

@@ -69,8 +69,9 @@ def cumulative_counts(
 ) -> DataFrame:
     """Churners and others per distinct probability, accumulated from the highest one down."""
     counts = scored.groupBy(*group_by, "probability").agg(*named(**CLASS_COUNTS))
-    accumulate = running_totals_by_each if separately else running_totals
-    return accumulate(counts, [F.desc("probability")], list(CLASS_COUNTS), group_by)
+    if separately:
+        return running_totals_by_each(counts, "probability", list(CLASS_COUNTS), group_by)
+    return running_totals(counts, [F.desc("probability")], list(CLASS_COUNTS), group_by)
 
 
 def curve_points(scored: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ portfolio. Here the rows are cut into blocks of consecutive rows, windows run in
 each block adds the totals of the blocks before it.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -116,14 +118,28 @@ def _memberships(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return members.where("group_value IS NOT NULL")
 
 
+def _score_blocks(rows: DataFrame, score: str, count: int) -> DataFrame:
+    """Add a ``BLOCK`` number for about ``count`` even ranges of ``score``, without a shuffle.
+
+    Blocks follow Spark's descending order: NaN first, null last. The quantiles affect only their
+    balance. Zero is always an edge, because ``Bucketizer`` needs at least two ranges.
+    """
+    shares = [k / count for k in range(1, count)]
+    quantiles = rows.approxQuantile(score, shares, 0.01 / count) if shares else []
+    edges = sorted({-math.inf, 0.0, *quantiles, math.inf})
+    ranges = Bucketizer(splits=edges, inputCol=score, outputCol=BLOCK, handleInvalid="keep")
+    downward = F.expr(f"{len(edges)} - coalesce(int({BLOCK}), -1)")
+    return ranges.transform(rows).withColumn(BLOCK, downward)
+
+
 def running_totals_by_each(
-    rows: DataFrame, order_by: Order, amounts: Sequence[str], attributes: Sequence[str]
+    rows: DataFrame, score: str, amounts: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:
     """``running_totals`` within each non-null ``group_value`` of each ``attribute``.
 
-    All groups share one ordering, so a row is repeated per attribute only after it was shuffled.
-    Besides attributes and amounts, ``rows`` has only the columns of ``order_by``; a group's rows
-    that agree in those are added up. With too many groups to share blocks, each is ordered apart.
+    All groups share one ordering, from the highest ``score`` down, so a row is repeated per
+    attribute only after it was shuffled. ``rows`` has only the score, attributes and amounts; a
+    group's ties are added up. With too many groups to share blocks, each is ordered apart.
     """
 
     def per_group(some: DataFrame) -> DataFrame:
@@ -131,14 +147,13 @@ def running_totals_by_each(
         sums = named(**{amount: f"sum({amount})" for amount in amounts})
         return members.groupBy(*members.drop(*amounts).columns).agg(*sums)
 
-    rows = materialize(rows)
+    rows, order_by = materialize(rows), [F.desc(score)]
     size, *groups = rows.select(F.count("*"), *map(F.approx_count_distinct, attributes)).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(size * len(attributes) // BLOCK_ROWS + 1, partitions * len(attributes))
     if count * sum(groups) > MAX_CARRIES:
         return running_totals(per_group(rows), order_by, amounts, ATTRIBUTE_GROUP)
-    ranges = rows.repartitionByRange(count, *order_by)
-    blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    blocks = _score_blocks(rows, score, count)
     members = per_group(blocks.repartitionById(count, BLOCK))
     partial = _within_blocks(members, order_by, amounts, ATTRIBUTE_GROUP)
     return _across_blocks(_memberships(blocks, attributes), partial, amounts, ATTRIBUTE_GROUP)

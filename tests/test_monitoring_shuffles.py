@@ -1,5 +1,6 @@
 """Overlapping groups share one ordering of the scores, and get the figures of their own."""
 
+import math
 import random
 from unittest.mock import Mock
 
@@ -7,7 +8,7 @@ import pytest
 
 from stayscope.modeling.logistic import LogisticModel
 from stayscope.operators import ordering
-from stayscope.operators.metrics import score_quality
+from stayscope.operators.metrics import cumulative_counts, score_quality
 from stayscope.plans.monitoring import monitor_model
 from tests import made_up
 from tests.compare import assert_rows, by
@@ -45,6 +46,21 @@ def test_shared_blocks_keep_ties_nulls_and_repeated_rows(spark, monkeypatch, car
     assert_rows(score_quality(scored, [0.3], ATTRIBUTES, separately=True), apart.collect())
 
 
+@pytest.mark.parametrize(
+    "scores", [[None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.2, 0.5, 0.5, 1.0], [None]]
+)
+def test_odd_scores_keep_their_order_without_a_range_shuffle(spark, monkeypatch, scores):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 4)
+    rows = [(gender, "north", p, flag) for p in scores for gender, flag in [("F", 1), (None, 0)]]
+    scored = spark.createDataFrame(rows * 2, SCORED)
+    members = scored.unpivot(["probability", "churn_flag"], ATTRIBUTES, *ordering.ATTRIBUTE_GROUP)
+    apart = cumulative_counts(members.where("group_value IS NOT NULL"), ordering.ATTRIBUTE_GROUP)
+    refused = Mock(side_effect=AssertionError("the scores were shuffled to find their blocks"))
+    monkeypatch.setattr(type(scored), "repartitionByRange", refused)
+    shared = cumulative_counts(scored, ATTRIBUTES, separately=True).select(*apart.columns)
+    assert sorted(map(repr, shared.collect())) == sorted(map(repr, apart.collect()))
+
+
 def test_without_customers_there_are_no_groups(spark):
     nobody = spark.createDataFrame([], SCORED)
     assert score_quality(nobody, [0.3], ATTRIBUTES, separately=True).collect() == []
